@@ -1,0 +1,74 @@
+"""Listings and small marker files on whichever file system a path names."""
+
+from __future__ import annotations
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
+    system, resolved = _resolve(spark, folder)
+    if not system.exists(resolved):
+        return []
+    names = (entry.getPath().getName() for entry in system.listStatus(resolved))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, resolved = _resolve(spark, path)
+    stream = system.open(resolved)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, resolved = _resolve(spark, path)
+    stream = system.create(resolved)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path that must not be taken yet."""
+    system, resolved = _resolve(spark, target)
+    system.mkdirs(resolved.getParent())
+    if system.exists(resolved):
+        raise FileExistsError(target)
+    if not system.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small new file that readers see either whole or not at all."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    move(spark, draft, f"{folder}/{name}")
+
+
+def create_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder in `parent` that lasts until this application ends."""
+    folder = f"{parent.rstrip('/')}/doseledger-{uuid.uuid4().hex}"
+    system, resolved = _resolve(spark, folder)
+    system.mkdirs(resolved)
+    system.deleteOnExit(resolved)
+    return folder

@@ -1,0 +1,61 @@
+"""Intermediate results that outlive the executors that computed them.
+
+They go to the shared folder that the cluster names in `spark.checkpoint.dir`.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from threading import RLock
+
+from pyspark.sql import DataFrame, SparkSession
+
+from doseledger.sources import files
+
+_SETTING = "spark.checkpoint.dir"
+_application_folders: dict[str, str] = {}
+_lock = RLock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    named = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            folder = files.create_transient_folder(spark, shared_folder(spark))
+            _application_folders[application] = folder
+    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table.
+
+    Later steps read only the columns they use, and Spark knows the table's true size when it
+    decides whether to broadcast it.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, which keeps partitions and row order."""
+    spark = rows.sparkSession
+    with _lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return rows.checkpoint()
