@@ -1,10 +1,18 @@
-"""Typed access to JSON that has been parsed into Spark's variant type."""
+"""Reading JSON records by declared fields, and naming the types of undeclared ones."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doseledger.functions.numbers import as_column
+from doseledger.schemas import ddl
+
 # What Spark calls each kind of JSON value, and what JSON's users call it.
 _JSON_TYPES = {
     "STRING": "string",
@@ -18,7 +26,6 @@ _JSON_TYPES = {
 }
 # An integer too long for 64 bits is parsed as a decimal without a fraction.
 _LONG_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)"
-_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 _NUMERIC_KINDS = ("int", "bigint", "double")
 
 
@@ -29,14 +36,26 @@ def json_type(spark_type: Column | str) -> Column:
     return F.when(F.regexp_like(spark_type, F.lit(_LONG_INTEGER)), "integer").otherwise(named)
 
 
-def json_field(record: Column | str, path: Column | str, kind: str) -> Column:
-    """The field at a dotted path as the given type; null if it is absent or does not fit.
+def record_type(fields: Mapping[str, str]) -> str:
+    """The struct type that `json_field` needs a record parsed as, for fields by dotted path."""
+    members: dict[str, str] = {}
+    nested: dict[str, dict[str, str]] = defaultdict(dict)
+    for path, kind in fields.items():
+        name, _, rest = path.partition(".")
+        if rest:
+            nested[name][rest] = kind
+        else:
+            members[name] = "variant" if kind in _NUMERIC_KINDS else kind
+    members |= {name: record_type(inner) for name, inner in nested.items()}
+    return f"struct<{ddl(members)}>"
+
+
+def json_field(record: Column | str, path: str, kind: str) -> Column:
+    """The field at a dotted path of a parsed record; null if it is absent or does not fit.
 
     A numeric type takes only JSON numbers, where a plain cast would also take "5", true and NaN.
     """
-    path = f"$.{path}" if isinstance(path, str) else F.concat(F.lit("$."), path)
+    field = reduce(getitem, path.split("."), as_column(record))
     if kind not in _NUMERIC_KINDS:
-        return F.try_variant_get(record, path, kind)
-    value = F.try_variant_get(record, path, "variant")
-    number = value.try_cast(kind)
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER) & ~F.isnan(number), number)
+        return field
+    return F.nullif(F.to_json(field), F.lit("NaN")).try_cast(kind)

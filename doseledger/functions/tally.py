@@ -61,6 +61,17 @@ def of_mean(tally: Column | str, extra_digits: int) -> Column:
     )
 
 
+def _long_division(units: Column, n: Column, digits: int) -> Column:
+    """The mean of a sum that a double cannot hold, worked out in decimals.
+
+    Spark keeps six decimals of such a quotient, so the sum is first padded with as many zeros as
+    fit. Parsing the quotient as text moves the point back without rounding a second time.
+    """
+    zeros = F.greatest(F.least(F.lit(38), 31 + F.length(n)) - F.length(units), F.lit(0))
+    padded = F.concat_ws("E", units, zeros).try_cast(WHOLE_NUMBER)
+    return F.concat(F.try_divide(padded, n), F.lit("E-"), zeros + digits).cast("double")
+
+
 def mean(tally: Column | str, digits: int) -> Column:
     """The double nearest to the mean, with the units read as having `digits` decimals.
 
@@ -68,10 +79,10 @@ def mean(tally: Column | str, digits: int) -> Column:
     """
     units, excess, n = _parts(tally)
     count = n.cast("double")
-    total, divisor = F.coalesce(units.cast("double"), F.lit(0.0)), count * float(10**digits)
-    # One division of exact operands is correctly rounded. Larger sums are divided as decimals,
-    # and parsing the quotient as text moves its point without rounding a second time.
+    total, divisor = F.zeroifnull(units.cast("double")), count * float(10**digits)
+    # One division of exact operands is correctly rounded.
     exact_part = F.when(
-        F.greatest(F.abs(total), divisor) < _EXACT_IN_A_DOUBLE, F.try_divide(total, divisor)
-    ).otherwise(F.concat(F.try_divide(units, n), F.lit(f"E-{digits}")).cast("double"))
-    return known(exact_part + F.coalesce(F.try_divide(excess, count), F.lit(0.0)))
+        (total == 0) | (F.greatest(F.abs(total), divisor) < _EXACT_IN_A_DOUBLE),
+        F.try_divide(total, divisor),
+    ).otherwise(_long_division(units, n, digits))
+    return known(exact_part + F.zeroifnull(F.try_divide(excess, count)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import unicodedata
+from functools import cache
+from string import ascii_lowercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,9 @@ ZERO_MARKER = "--"
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _YEAR = r"\A *[0-9]{1,4} *\z"
 
+# No character from here on has a canonical decomposition that holds a Latin letter.
+_LATIN_END = 0x2200
+
 
 def resolve_markers(cell: Column | str) -> Column:
     """The cell, with the missing markers turned into null and the zero marker into "0"."""
@@ -45,12 +51,18 @@ def cell_value(cell: Column | str) -> Column:
     return to_number(without_grouping(resolve_markers(cell)))
 
 
-def plain_name(name: Column | str) -> Column:
-    """The name without case, accents, spaces and punctuation: only a-z and 0-9 remain."""
+@cache
+def _base_letters() -> dict[str, str]:
+    """Each character that is a letter a-z once it is decomposed and in lower case."""
+    forms = {c: unicodedata.normalize("NFD", c).lower()[0] for c in map(chr, range(_LATIN_END))}
+    return {character: base for character, base in forms.items() if base in ascii_lowercase}
 
-    # Spark has no Unicode normalisation of its own.
-    @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD").str.lower()
 
-    return F.regexp_replace(decomposed(name), "[^a-z0-9]", "")
+def plain_name(name: Column | str) -> Column:
+    """The name without case, accents, spaces and punctuation: only a-z and 0-9 remain.
+
+    Spark has no Unicode normalisation, but its effect on these letters is a plain translation.
+    """
+    letters = _base_letters()
+    translated = F.translate(name, "".join(letters), "".join(letters.values()))
+    return F.regexp_replace(translated, "[^a-z0-9]", "")

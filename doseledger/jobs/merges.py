@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.reshape import distinct_values
-from doseledger.plans.editions import edition_values, merge_editions
+from doseledger.plans.editions import replace_series
+from doseledger.plans.macro import SERIES_KEY, series_values
 from doseledger.plans.revisions import FIGURE_KEY, has_figure_key
+from doseledger.schemas import MACRO_EXPORT
 from doseledger.sources.parquet import write_table
 from doseledger.sources.versioned import KeyedTable, YearlyTable
 
@@ -21,9 +23,12 @@ class ObservationStore:
 
     def merge(self, export: DataFrame, edition: int) -> None:
         """Take in an edition, whatever its years and column order. Its series replace older ones."""
-        values = edition_values(export, edition)
+        # Null values are stored too, so that a series without any still has its edition.
+        values = series_values(MACRO_EXPORT.check(export)).withColumn("edition", F.lit(edition))
         if self._table.exists():
-            values = merge_editions(self._table.read(), values)
+            stored = self._table.read()
+            newer = stored.where(F.col("edition") > edition)
+            values = replace_series(stored, values.join(newer, SERIES_KEY, "anti"))
         self._table.overwrite(values)
 
     def read(self) -> DataFrame:

@@ -28,11 +28,10 @@ def store_macro_panel(export: DataFrame, path: str, first_year: int = MACRO_FIRS
 
     It has a column for every subject with values, and always those of the fiscal indicators.
     """
-    observed = macro.observations(schemas.MACRO_EXPORT.check(export), first_year)
-    # The values are needed twice, for their subjects and for the panel, and text is slow to parse.
-    values = materialize(observed.select(*macro.SERIES_KEY, "year", "value"))
-    subjects = dict.fromkeys([*FISCAL_SUBJECTS, *macro.subjects_with_values(values)])
-    return write_table(macro.macro_panel(values, list(subjects)).orderBy(*COUNTRY_YEAR), path)
+    # The series are needed twice, for their subjects and for the panel, and text is slow to parse.
+    series = materialize(macro.series_table(schemas.MACRO_EXPORT.check(export), first_year))
+    subjects = dict.fromkeys([*FISCAL_SUBJECTS, *macro.subjects_with_values(series)])
+    return write_table(macro.macro_panel(series, list(subjects)).orderBy(*COUNTRY_YEAR), path)
 
 
 def import_macro_export(

@@ -2,7 +2,7 @@
 
 A country has a handful of noisy years, too few for a trend of its own. So on a log scale each
 country gets a smoothed level, all share one yearly drift, and the intervals come from how this
-same method would have missed the last known year.
+same method would have missed the last few known years.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ _OUTLIER_BOUND = math.log(1.6)
 # The half-width of an interval where there are too few past forecasts to measure it.
 _DEFAULT_SPREAD = 0.5
 _MIN_PAST_FORECASTS = 20
+_PAST_FORECASTS_PER_COUNTRY = 3
 _MAX_EXPONENT = 700
 
 
@@ -67,6 +68,7 @@ def _past_misses(
     measured = (
         levels.join(outcomes, "country_code")
         .withColumn("ahead", F.col("year") - F.col("origin"))
+        .where("ahead > 0")
         .groupBy("ahead")
         .agg(F.count("*"), _quantile(miss, tail), _quantile(miss, 1 - tail))
     )
@@ -88,9 +90,10 @@ def forecast_per_infant(
     spenders = materialize(mart.select(*COUNTRY_YEAR, F.col("per_infant").alias("actual")).dropna())
     history = spenders.where(F.col("year") <= last_year).withColumn("logged", F.ln("actual"))
     drift = _yearly_drift(history)
-    levels = _levels(history, range(last_year - horizon, last_year + 1), drift)
+    first_origin = last_year - horizon - _PAST_FORECASTS_PER_COUNTRY + 1
+    levels = _levels(history, range(first_origin, last_year + 1), drift)
     levels = materialize(levels.where(F.col("n_history") >= min_history))
-    misses = _past_misses(levels, history.where(F.col("year") == last_year), drift, coverage)
+    misses = _past_misses(levels, history, drift, coverage)
 
     def forecast(ahead: int) -> Column:
         low, high = misses.get(ahead, (-_DEFAULT_SPREAD, _DEFAULT_SPREAD))

@@ -47,15 +47,15 @@ def nearest_peers(profiles: DataFrame, k: int = 5) -> DataFrame:
 
 def _assign_groups(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
     """Add the `prediction` of the best of several k-means runs."""
-    count = profiles.count()
-    if not count:
-        return profiles.withColumn("prediction", F.lit(0))
+    location = F.array(*(round_scaled(axis, 9) for axis in AXES))
+    count, n_locations = profiles.agg(F.count("*"), F.count_distinct(location)).first()
+    if n_locations <= k:
+        return profiles.withColumn("prediction", location)
     # The seeding samples by partition and position, so both are fixed for the sake of reruns.
-    features = array_to_vector(F.array(*(round_scaled(axis, 9) for axis in AXES)))
     points = checkpoint(
         profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "country_code")
         .sortWithinPartitions("country_code")
-        .withColumn("features", features)
+        .withColumn("features", array_to_vector(location))
     )
 
     def fit(seed: int) -> KMeansModel:

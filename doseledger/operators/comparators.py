@@ -29,33 +29,36 @@ def blank_other_years(rows: DataFrame, years: Sequence[int]) -> DataFrame:
     return rows.withColumn("year", F.when(F.col("year").isin(*years), F.col("year")))
 
 
-def nest_years(cells: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    """One row per key with `by_year`, a map from year to value in order of year.
+def nest_years(
+    cells: DataFrame, keys: Sequence[str], years: Sequence[int], dense: Column
+) -> DataFrame:
+    """One row per key with `by_year`, a map in order of year to the cell's value.
 
-    `cells` has one row per key and year. A null year registers the key and adds no entry.
+    `cells` has one row per key and year. Several value columns become a struct. A key for which
+    `dense` holds gets all `years`, with nulls where it has no cell; any other just those it has.
     """
-    entries = F.collect_list(F.when(F.col("year").isNotNull(), F.struct("year", value)))
-    return cells.groupBy(*keys).agg(F.map_from_entries(F.sort_array(entries)).alias("by_year"))
+    values = [name for name in cells.columns if name not in (*keys, "year")]
 
+    def entry(year: int) -> Column:
+        fields = [F.expr(f"max({name}) FILTER (WHERE year = {year})").alias(name) for name in values]
+        value = F.struct(*fields) if len(fields) > 1 else fields[0]
+        return F.when(dense | F.expr(f"bool_or(year = {year})"), F.struct(F.lit(year), value))
 
-def with_every_year(by_year: Column | str, years: Sequence[int]) -> Column:
-    """The map with exactly `years` as its keys; those it lacked have a null value."""
-    keys = F.lit(sorted(set(years)))
-    return F.map_from_arrays(keys, F.transform(keys, lambda year: F.try_element_at(by_year, year)))
+    entries = F.array_compact(F.array(*map(entry, sorted(set(years)))))
+    return cells.groupBy(*keys).agg(F.map_from_entries(entries).alias("by_year"))
 
 
 def compare(
-    rows: DataFrame, summary: Column, years: Sequence[int], by: Sequence[str] = ()
+    rows: DataFrame, years: Sequence[int], by: Sequence[str] = (), **summaries: Column
 ) -> DataFrame:
-    """One row per `by`, level and label, with the aggregate `summary` of each report year.
+    """One row per `by`, level and label, with the aggregate `summaries` of each report year.
 
     `rows` has `country`, `region`, `gavi` and `year`. A label is listed even if none of its rows
     falls in `years`. Countries have every report year; the other levels only years with rows.
     """
-    cells = aggregate_levels(blank_other_years(rows, years), [*by, "year"], summary.alias("value"))
-    series = nest_years(cells, [*by, "level", "label"], "value")
-    for_country = F.when(F.col("level") == "country", with_every_year("by_year", years))
-    return series.withColumn("by_year", for_country.otherwise(F.col("by_year")))
+    aggregates = (summary.alias(name) for name, summary in summaries.items())
+    cells = aggregate_levels(blank_other_years(rows, years), [*by, "year"], *aggregates)
+    return nest_years(cells, [*by, "level", "label"], years, dense=F.col("level") == "country")
 
 
 def unnest_years(series: DataFrame) -> DataFrame:

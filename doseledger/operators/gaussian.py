@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 _MAX_COLUMNS = 12
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
-# The weight, in rows, of a prior of uncorrelated columns; it keeps the covariance invertible.
-_PRIOR_ROWS = 1.0
+# The weight, in rows, of a prior of uncorrelated columns. It keeps the covariance invertible, and
+# has to be slight, or it would blur near-identities such as a total and its parts.
+_PRIOR_ROWS = 0.01
 
 
 def _regression(

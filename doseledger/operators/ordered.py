@@ -8,7 +8,7 @@ the other blocks of its group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.operators.joins import join_null_safe
-from doseledger.sources.scratch import checkpoint, materialize
+from doseledger.sources.scratch import checkpoint
 
 Fold = Literal["sum", "min", "max"]
 
+_MAX_BROADCAST_SPANS = 1_000_000
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
@@ -53,49 +54,65 @@ def after(fold: Fold, value: Column | str) -> Running:
     return Running(fold, value, backward=True)
 
 
-def with_running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **running: Running
-) -> DataFrame:
-    """Add running aggregates within `by`. The `order` columns must tell a group's rows apart."""
-    # Range bounds come from a sample, so the blocks are fixed before they are read twice.
-    blocks = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
-    )
+def _carried_in(blocks: DataFrame, by: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
+    """Add `_carry_<name>`: each aggregate over the rows that the group has in other blocks."""
+    carries = {name: f"_carry_{name}" for name in running}
+    if blocks.rdd.getNumPartitions() <= 1:
+        return blocks.withColumns(dict.fromkeys(carries.values(), F.lit(None)))
     block_group = ["_block", *by]
-    carry = {name: f"_carry_{name}" for name in running}
     totals = blocks.groupBy(*block_group).agg(
         *(_AGGREGATE[each.fold](each.value).alias(name) for name, each in running.items())
     )
     carried = totals.select(
         *block_group,
-        *(each.over(name, by, ["_block"]).alias(carry[name]) for name, each in running.items()),
-    ).dropna(how="all", subset=list(carry.values()))
+        *(each.over(name, by, ["_block"]).alias(carries[name]) for name, each in running.items()),
+    ).dropna(how="all", subset=list(carries.values()))
     # Only a block's first and last group can reach into another block, so what is broadcast is
     # at most two rows per shuffle partition.
-    joined = join_null_safe(blocks, F.broadcast(carried), block_group, "left")
-    results = {
-        name: _COMBINE[each.fold](F.col(carry[name]), each.over(each.value, block_group, order))
-        for name, each in running.items()
-    }
-    return joined.withColumns(results).drop("_block", *carry.values())
+    return join_null_safe(blocks, F.broadcast(carried), block_group, "left")
+
+
+def with_running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], **running: Running
+) -> DataFrame:
+    """Add running aggregates within `by`. The `order` columns must tell a group's rows apart."""
+    # Range bounds come from a sample, so the blocks are fixed before they are read twice.
+    blocks = checkpoint(
+        rows.repartitionByRange(*by, *order).withColumn("_block", F.spark_partition_id())
+    )
+    results = []
+    for name, each in running.items():
+        within_block = each.over(each.value, ["_block", *by], order)
+        results.append(_COMBINE[each.fold](F.col(f"_carry_{name}"), within_block).alias(name))
+    return _carried_in(blocks, by, running).select(*rows.columns, *results)
 
 
 def with_position(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows from 1 within `by`, in `order`, with a single shuffle of the rows."""
-    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    """Number the rows from 1 within `by`, in `order`.
+
+    Up to a million groups, the rows are shuffled just once and come back in that order.
+    """
+    in_order = checkpoint(rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order))
     # Within one partition these serial numbers are consecutive.
-    blocks = checkpoint(in_order).withColumns(
+    blocks = in_order.withColumns(
         {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     block_group = ["_block", *by]
+    if in_order.rdd.getNumPartitions() <= 1:
+        within_block = Window.partitionBy(*block_group).orderBy("_serial")
+        position = F.row_number().over(within_block).cast("bigint").alias(name)
+        return blocks.repartition("_block").select(*rows.columns, position)
+
     spans = blocks.groupBy(*block_group).agg(
         F.min("_serial").alias("_first"), F.count("*").alias("_rows")
     )
-    earlier = F.coalesce(before("sum", "_rows").over("_rows", by, ["_block"]), F.lit(0))
-    shifts = spans.select(*block_group, (earlier + 1 - F.col("_first")).alias("_shift"))
-    numbered = join_null_safe(blocks, materialize(shifts), block_group, "left")
+    earlier = F.zeroifnull(before("sum", "_rows").over("_rows", by, ["_block"]))
+    shifts = checkpoint(spans.select(*block_group, (earlier + 1 - F.col("_first")).alias("_shift")))
+    if shifts.count() <= _MAX_BROADCAST_SPANS:
+        shifts = F.broadcast(shifts)
+    numbered = join_null_safe(blocks, shifts, block_group, "left")
     return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doseledger.operators.comparators import compare, unnest_years
+from doseledger.operators.comparators import blank_other_years, compare, unnest_years
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.ordered import ranked_quantile, value_ranks, with_position
 from doseledger.sources.scratch import materialize
@@ -99,12 +99,12 @@ def coverage_comparators(
     """Mean coverage per vaccine and category, by country, region and income group."""
     # Districts are summed up first, so that a country with very many is no hot key in the join.
     sums = (
-        coverage.dropna(subset=MEASUREMENT)
+        blank_other_years(coverage.dropna(subset=MEASUREMENT), years)
         .groupBy(*COUNTRY_YEAR, *MEASUREMENT)
         .agg(F.sum("percentage").alias("total"), F.count("percentage").alias("n"))
     )
-    summary = F.expr("struct(sum(n) AS n, try_divide(sum(total), sum(n)) AS mean)")
-    series = compare(sums.join(dimension, "country_code"), summary, years, by=MEASUREMENT)
+    mean = F.try_divide(F.sum("total"), F.sum("n"))
+    series = compare(sums.join(dimension, "country_code"), years, MEASUREMENT, n=F.sum("n"), mean=mean)
     return unnest_years(series).selectExpr(
         *MEASUREMENT, "level", "label", "year", "zeroifnull(value.n) n_values", "value.mean value"
     )

@@ -2,35 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import round_scaled
+from doseledger.operators.reshape import union_all
 from doseledger.plans.fiscal import fiscal_band, fiscal_measures
-from doseledger.plans.macro import SERIES_KEY, macro_panel, series_values
+from doseledger.plans.macro import SERIES_KEY, macro_panel, series_table, series_values
 from doseledger.vocabulary import BASE_YEAR, COUNTRY_YEAR
 
 _RELATIVE_TOLERANCE = 1e-9
 
 
-def edition_values(export: DataFrame, edition: int) -> DataFrame:
-    """An edition's value per series and year. Null values stay, to show which series it lists."""
-    return series_values(export).withColumn("edition", F.lit(edition))
-
-
-def merge_editions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep each series whole from the highest edition that lists it; `incoming` wins a tie."""
-    both = stored.withColumn("_new", F.lit(False)).unionByName(
-        incoming.withColumn("_new", F.lit(True))
-    )
-    standing = F.struct("edition", "_new")
-    wins = standing == F.max(standing).over(Window.partitionBy(*SERIES_KEY))
-    return both.withColumn("_wins", wins).where("_wins").drop("_new", "_wins")
+def replace_series(stored: DataFrame, reissued: DataFrame) -> DataFrame:
+    """The stored rows, with each series that `reissued` lists replaced whole."""
+    return union_all([stored.join(reissued.select(*SERIES_KEY).distinct(), SERIES_KEY, "anti"), reissued])
 
 
 def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
     """The values that `update` adds, removes or revises in the series it lists."""
-    reissued = export.join(update, ["iso", "subject_code"], "semi")
+    listed = update.select("iso", "subject_code").distinct()
+    reissued = export.join(listed, listed.columns, "semi")
     before = series_values(reissued).withColumnRenamed("value", "old_value")
     after = series_values(update).withColumnRenamed("value", "new_value")
     old, new = F.col("old_value"), F.col("new_value")
@@ -48,12 +40,11 @@ def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
 
 def band_moves(export: DataFrame, update: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """The spending index and fiscal band before and after `update`, for the countries in it."""
-    before = edition_values(export.join(update, "iso", "semi"), 1)
-    after = merge_editions(before, edition_values(update, 2))
+    before = series_table(export.join(update.select("iso").distinct(), "iso", "semi"), base_year)
+    after = replace_series(before, series_table(update, base_year))
 
-    def index(values: DataFrame, name: str) -> DataFrame:
-        panel = macro_panel(values.where(F.col("year") >= base_year))
-        measures = fiscal_measures(panel, base_year)
+    def index(series: DataFrame, name: str) -> DataFrame:
+        measures = fiscal_measures(macro_panel(series), base_year)
         return measures.select(*COUNTRY_YEAR, round_scaled("lcu", 3).alias(name))
 
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.text import MISSING_MARKERS, ZERO_MARKER, cell_value, to_year
-from doseledger.operators.reshape import distinct_values, lengthen, widen
+from doseledger.operators.reshape import distinct_values, lengthen
 from doseledger.operators.series import Series
 from doseledger.schemas import MACRO_PANEL, SchemaError
 from doseledger.vocabulary import ANCHOR_YEAR, COUNTRY_YEAR, FISCAL_SUBJECTS, MACRO_FIRST_YEAR
@@ -66,14 +66,25 @@ def observations(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataF
     )
 
 
+def series_table(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataFrame:
+    """One row per series, whose year columns hold the mean of its known cells, or null.
+
+    Series stay in this wide form until after their last shuffle, which then moves each key once
+    rather than once per year.
+    """
+    means = (F.avg(cell_value(name)).alias(name) for name in year_columns(export, first_year))
+    return listed_series(export).groupBy(*SERIES_KEY).agg(*means)
+
+
 def series_values(export: DataFrame) -> DataFrame:
     """One `value` per series and year: the mean of its known cells, or null."""
-    return observations(export).groupBy(*SERIES_KEY, "year").agg(F.avg("value").alias("value"))
+    return lengthen(series_table(export), SERIES_KEY, year_columns(export), "value")
 
 
-def subjects_with_values(values: DataFrame) -> list[str]:
-    """The subjects that have a known value anywhere."""
-    return distinct_values(values.dropna(subset=["value"]), "subject_code")
+def subjects_with_values(series: DataFrame) -> list[str]:
+    """The subjects that have a known value anywhere in a series table."""
+    any_known = series.dropna(how="all", subset=list(year_columns(series, first_year=0)))
+    return distinct_values(any_known, "subject_code")
 
 
 def subject_column(subject: str) -> str:
@@ -88,15 +99,29 @@ def subject_column(subject: str) -> str:
     return f"{re.sub('[^a-z0-9]', '_', name)}__{hashlib.sha256(subject.encode()).hexdigest()[:12]}"
 
 
-def macro_panel(values: DataFrame, subjects: Sequence[str] = FISCAL_SUBJECTS) -> DataFrame:
-    """One row per country and year with any known value, and a column for each of `subjects`."""
-    columns = {subject: subject_column(subject) for subject in subjects}
-    return widen(values, COUNTRY_YEAR, "subject_code", "value", columns)
+def macro_panel(series: DataFrame, subjects: Sequence[str] = FISCAL_SUBJECTS) -> DataFrame:
+    """Transpose a series table: a column per subject, and a row per country-year with any value."""
+    years = year_columns(series, first_year=0)
+    names = {subject: subject_column(subject) for subject in subjects}
+    values = F.array(*years)
+    known_years = (F.max(F.when(F.isnotnull(name), year)) for name, year in years.items())
+    countries = series.groupBy("country_code").agg(
+        F.array(*known_years).alias("_years"),
+        *(
+            F.first(F.when(F.col("subject_code") == subject, values), ignorenulls=True).alias(name)
+            for subject, name in names.items()
+        ),
+    )
+    return (
+        countries.selectExpr("*", "posexplode(_years) AS (_place, year)")
+        .where("year IS NOT NULL")
+        .selectExpr(*COUNTRY_YEAR, *(f"`{name}`[_place] AS `{name}`" for name in names.values()))
+    )
 
 
 def fiscal_panel(export: DataFrame) -> DataFrame:
     """The panel of the subjects that the fiscal indicators need, straight from the export."""
-    return macro_panel(observations(export))
+    return macro_panel(series_table(export))
 
 
 def panel_overview(panel: DataFrame) -> DataFrame:

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.json import json_field, json_type
+from doseledger.functions.json import json_type
 from doseledger.operators.reshape import union_all
-from doseledger.sources.pages import Fetches, each_page_once, explode_records, record_part
+from doseledger.sources.pages import (
+    ANNOTATIONS,
+    Fetches,
+    all_record_fields,
+    by_table,
+    explode_records,
+    flattened,
+    good_pages,
+)
 from doseledger.sources.scratch import materialize
 
 _TABLE_YEAR = ["source_table", "year"]
@@ -15,17 +23,17 @@ _TABLE_YEAR = ["source_table", "year"]
 
 def annotated_records(pages: DataFrame) -> DataFrame:
     """Every record of every good page, with its entity and its nested annotations as columns."""
-    entities = (json_field("record", name, "string") for name in ("COUNTRY", "COUNTRY_FK", "NAME"))
-    return explode_records(each_page_once(pages)).select(
-        "page_id",
-        "record_no",
-        *_TABLE_YEAR,
-        F.coalesce(*entities).alias("entity"),
-        json_field("record", "SOURCE.CODE", "string").alias("source_code"),
-        json_field("record", "SOURCE.REVIEW.STATE", "string").alias("review_state"),
-        json_field("record", "SOURCE.REVIEW.ROUND", "int").alias("review_round"),
-        json_field("record", "FLAGS", "array<string>").alias("flags"),
-        json_field("record", "NOTE", "string").alias("note"),
+    fields = dict.fromkeys(["COUNTRY", "COUNTRY_FK", "NAME"], "string") | ANNOTATIONS
+    place = ["page_id", "record_no", *_TABLE_YEAR]
+    records = explode_records(good_pages(pages), fields).select(*place, *flattened(fields))
+    return records.selectExpr(
+        *place,
+        "coalesce(COUNTRY, COUNTRY_FK, NAME) AS entity",
+        "`SOURCE.CODE` AS source_code",
+        "`SOURCE.REVIEW.STATE` AS review_state",
+        "`SOURCE.REVIEW.ROUND` AS review_round",
+        "FLAGS AS flags",
+        "NOTE AS note",
     )
 
 
@@ -46,7 +54,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     """Per table and year, in how many records each leaf path occurs with each JSON type."""
     # Records of the same shape have the same leaves, so one of each shape is taken apart.
     shapes = materialize(
-        explode_records(each_page_once(pages))
+        explode_records(good_pages(pages))
         .groupBy(*_TABLE_YEAR, F.schema_of_variant("record").alias("shape"))
         .agg(F.count("*").alias("n_records"), F.any_value("record").alias("record"))
         .selectExpr(*_TABLE_YEAR, "n_records", "record AS value", "string(NULL) AS path")
@@ -69,12 +77,13 @@ def refetch_changes(pages: DataFrame, old_run: int, new_run: int) -> DataFrame:
     fetches = Fetches(pages.where(F.col("run_no").isin(old_run, new_run)))
     source = ["feed_id", *_TABLE_YEAR]
     in_both = fetches.delivered().groupBy(*source).count().where("count = 2")
-    described = fetches.records().withColumnRenamed("request_year", "year").select(
+    records = fetches.records(all_record_fields()).drop("YEAR")
+    described = records.withColumnRenamed("request_year", "year").select(
         *source,
         "run_no",
-        record_part("entity", "string").alias("entity"),
-        record_part("code", "string").alias("code"),
-        record_part("measure", "double").alias("value"),
+        by_table("entity").alias("entity"),
+        by_table("code").alias("code"),
+        by_table("measure").alias("value"),
     )
     return (
         described.join(in_both, source, "semi")

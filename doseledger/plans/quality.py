@@ -11,6 +11,7 @@ from doseledger import schemas
 from doseledger.functions.numbers import known
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import FactSchema
+from doseledger.sources.scratch import materialize
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import LANDED_YEARS
 
@@ -53,13 +54,28 @@ def duplicate_keys(tables: Tables, audited: Sequence[FactSchema] = KEYED_TABLES)
     """The keys with several rows, and how many different values those rows give."""
     key = ["source_table", "entity", "year", "detail"]
     facts = _facts(tables, audited).where("year IS NOT NULL")
-    keys = facts.groupBy(*key).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("measure").alias("n_values"),
-        F.min("measure").alias("min_value"),
-        F.max("measure").alias("max_value"),
+    repeated = materialize(
+        facts.groupBy(*key)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("measure").alias("min_value"),
+            F.max("measure").alias("max_value"),
+        )
+        .where("n_rows > 1")
+    )
+    # A distinct count would shuffle every row a second time. The extremes settle nearly all keys,
+    # so only the values that lie strictly between them are looked up.
+    undecided = materialize(repeated.where("n_rows > 2 AND min_value < max_value"))
+    between = (
+        facts.join(undecided, key)
+        .where("min_value < measure AND measure < max_value")
+        .groupBy(*key)
+        .agg(F.count_distinct("measure").alias("n_between"))
+    )
+    n_extremes = "size(array_distinct(array_compact(array(min_value, max_value))))"
+    return repeated.join(between, key, "left").selectExpr(
+        *key, "n_rows", f"{n_extremes} + zeroifnull(n_between) AS n_values", "min_value", "max_value"
     )
-    return keys.where("n_rows > 1")
 
 
 def reporting_completeness(

@@ -50,7 +50,7 @@ class Report:
     def summarize(self, figures: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
         """The same, from figures that were made earlier."""
         value = round_published(tally.mean(tally.merged("figures"), self.digits))
-        return compare(figures, value, years or self.years)
+        return compare(figures, years or self.years, value=value)
 
 
 def _vaccine_spending(tables: Tables) -> DataFrame:

@@ -43,7 +43,7 @@ def _mean_amount() -> Column:
 
 def _mean_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = _vaccine_totals(spark, data_dir)
-    return comparators.compare(totals, _mean_amount(), VACCINE_SPENDING.years)
+    return comparators.compare(totals, VACCINE_SPENDING.years, value=_mean_amount())
 
 
 def _along_spending(spark: SparkSession, data_dir: str, name: str, value: Column) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.schemas import API_PAGES
-from doseledger.sources.pages import Fetches, flattened, record_fields
+from doseledger.sources.pages import Fetches, record_fields
 from doseledger.sources.parquet import write_table
 from doseledger.sources.scratch import scratch_path
 
@@ -229,6 +229,5 @@ def read_paged_table(
     """Read one table. `fields` maps dotted paths to types; the landed tables have a default."""
     log = scratch_path(feeds.sparkSession, "pages")
     fetches = Fetches(write_table(fetch_pages(service, feeds, [table], years), log))
-    columns = flattened(fields or record_fields(table))
-    records = fetches.records().select("feed_id", "request_year", "record_no", *columns)
+    records = fetches.records(fields or record_fields(table)).drop("source_table", "run_no")
     return PagedTable(records, fetches.errors())

@@ -12,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.json import json_field
+from doseledger.functions.json import json_field, record_type
 from doseledger.operators.paths import hops_taken
+from doseledger.operators.reshape import union_all
 from doseledger.schemas import LANDED
 from doseledger.sources.scratch import materialize
 
@@ -35,23 +36,43 @@ def record_fields(table: str) -> dict[str, str]:
     return {column.upper(): kind for column, kind in LANDED[table].required.items()} | ANNOTATIONS
 
 
-def page_records() -> Column:
-    """The records of a good page, as an array of variants; null for any other page."""
-    # Read as the element of an array, a body may hold a bare NaN, which services do send, and may
-    # not be followed by other text. `try_parse_json` has it the other way around.
-    bracketed = F.concat(F.lit("["), "body", F.lit("]"))
-    reply = F.get(F.from_json(bracketed, "array<variant>", {"allowSingleQuotes": "false"}), 0)
-    return F.when(F.col("status") == 200, F.try_variant_get(reply, "$.value", "array<variant>"))
+def all_record_fields() -> dict[str, str]:
+    """The fields that any of the landed tables declares."""
+    return {path: kind for table in LANDED for path, kind in record_fields(table).items()}
+
+
+def record_count() -> Column:
+    """The number of records on a good page; null for any other page."""
+    # The parser stops at the end of its first value, so an envelope makes it notice trailing text.
+    # A bare NaN, which services do send, passes.
+    parsed = F.from_json(
+        F.concat(F.lit('{"reply":'), "body", F.lit("}")),
+        "reply struct<value array<string>>, fault string",
+        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+    )
+    # Going through an array lets both fields be used while the body is parsed once.
+    sound = F.get(F.filter(F.array(parsed), lambda reply: reply["fault"].isNull()), 0)
+    return F.when(F.col("status") == 200, F.array_size(sound["reply"]["value"]))
 
 
 def each_page_once(pages: DataFrame) -> DataFrame:
-    """The log, or a stream of it, without repeated entries."""
+    """The log without repeated entries."""
     return pages.dropDuplicates(PAGE)
 
 
-def explode_records(pages: DataFrame) -> DataFrame:
-    """One row per `record` of each good page, with its 0-based `record_no` there."""
-    return pages.select("*", F.posexplode(page_records()).alias("record_no", "record")).drop("body")
+def good_pages(pages: DataFrame) -> DataFrame:
+    """Each good page once."""
+    return each_page_once(pages.where(record_count().isNotNull()))
+
+
+def explode_records(good: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per `record` of each of the good pages, with its 0-based `record_no` there.
+
+    The record is parsed for the given `fields`, or else whole, as a variant.
+    """
+    kind = record_type(fields) if fields else "variant"
+    records = F.from_json("body", f"value array<{kind}>")["value"]
+    return good.select("*", F.posexplode(records).alias("record_no", "record")).drop("body")
 
 
 def flattened(fields: Mapping[str, str]) -> list[Column]:
@@ -59,17 +80,16 @@ def flattened(fields: Mapping[str, str]) -> list[Column]:
     return [json_field("record", path, kind).alias(path) for path, kind in fields.items()]
 
 
-def record_part(role: str, kind: str) -> Column:
-    """The 'entity', 'code' or 'measure' of `record`, whichever `source_table` it is from."""
-    fields = {name: getattr(schema, role) for name, schema in LANDED.items()}
-    path = F.coalesce(
+def by_table(role: str) -> Column:
+    """Among flattened fields, the one that is the 'entity', 'code' or 'measure' of `source_table`."""
+    fields = {table: getattr(schema, role) for table, schema in LANDED.items()}
+    return F.coalesce(
         *(
-            F.when(F.col("source_table") == table, field.upper())
+            F.when(F.col("source_table") == table, F.col(field))
             for table, field in fields.items()
             if field
         )
     )
-    return json_field("record", path, kind)
 
 
 class Fetches:
@@ -80,40 +100,35 @@ class Fetches:
 
     def __init__(self, pages: DataFrame):
         self._pages = pages
-        size = F.array_size(page_records()).alias("n_records")
-        self._index = materialize(pages.select(*FETCH, "page_id", "skip_rows", size).distinct())
+        size = record_count().alias("size")
         # Where an offset was answered more than once, the earliest good page counts.
-        answers = (
-            self._index.dropna(subset=["n_records"])
-            .groupBy(*FETCH, F.col("skip_rows").alias("start"))
-            .agg(F.min("page_id").alias("page_id"), F.min_by("n_records", "page_id").alias("size"))
-            .withColumn("end", F.expr("start + nullif(size, 0)"))
+        good_page = F.when(F.isnotnull("size"), F.col("page_id"))
+        self._offsets = materialize(
+            pages.select(*FETCH, F.col("skip_rows").alias("start"), "page_id", size)
+            .distinct()
+            .groupBy(*FETCH, "start")
+            .agg(
+                F.count("*").alias("n_requests"),
+                F.count("size").alias("n_good"),
+                F.min(good_page).alias("page_id"),
+                F.min_by("size", good_page).alias("size"),
+            )
+        )
+        answers = self._offsets.where("n_good > 0").selectExpr(
+            *FETCH, "start", "start + nullif(size, 0) AS end", "page_id"
         )
-        taken = hops_taken(answers, FETCH)
-        self._followed = materialize(answers.join(taken, [*FETCH, "start"], "semi"))
+        self._followed = materialize(hops_taken(answers, FETCH))
 
     def outcomes(self) -> DataFrame:
         """One row per fetch: how its requests were used, where it ended and if it is complete."""
-        requests = self._index.groupBy(*FETCH).agg(
-            F.count("*").alias("n_requests"), F.count("n_records").alias("n_good")
-        )
-        walks = self._followed.groupBy(*FETCH).agg(
-            F.count("*").alias("n_followed"),
-            F.sum("size").alias("end_offset"),
-            F.bool_or(F.col("size") == 0).alias("complete"),
-        )
-        return (
-            requests.join(walks, FETCH, "left")
-            .fillna({"n_followed": 0, "end_offset": 0, "complete": False})
-            .selectExpr(
-                *FETCH,
-                "n_requests",
-                "n_requests - n_good AS n_bad",
-                "n_followed",
-                "n_good - n_followed AS n_unused",
-                "end_offset",
-                "complete",
-            )
+        requests = self._offsets.select(*FETCH, "n_requests", "n_good")
+        return union_all([requests, self._followed]).groupBy(*FETCH).agg(
+            F.expr("sum(n_requests) AS n_requests"),
+            F.expr("sum(n_requests - n_good) AS n_bad"),
+            F.expr("count(page_id) AS n_followed"),
+            F.expr("sum(n_good) - count(page_id) AS n_unused"),
+            F.expr("coalesce(max(end), 0) AS end_offset"),
+            F.expr("coalesce(bool_or(finished), false) AS complete"),
         )
 
     def errors(self) -> DataFrame:
@@ -124,22 +139,22 @@ class Fetches:
 
     def delivered(self) -> DataFrame:
         """The fetches that are complete and have records."""
-        return self._followed.where("size = 0 AND start > 0").select(*FETCH)
+        return self._followed.where("end IS NULL AND start > 0").select(*FETCH)
 
-    def records(self, condition: Column | None = None) -> DataFrame:
-        """One row per `record` of each complete fetch, with its 0-based `record_no` there.
+    def records(self, fields: Mapping[str, str], condition: Column | None = None) -> DataFrame:
+        """The `fields` of each record of each complete fetch, with its 0-based `record_no` there.
 
         `condition` narrows the fetches. The year asked for becomes `request_year`, because records
         have a YEAR of their own.
         """
         condition = F.lit(True) if condition is None else condition
-        landing = self._followed.where(condition).join(self.delivered(), FETCH, "semi")
+        landing = self._followed.where(condition & F.expr("finished AND end IS NOT NULL"))
         pages = each_page_once(self._pages.where(condition).join(landing, PAGE, "semi"))
-        return explode_records(pages).selectExpr(
+        return explode_records(pages, fields).select(
             "source_table",
-            "year AS request_year",
             "feed_id",
             "run_no",
-            "skip_rows + record_no AS record_no",
-            "record",
+            F.col("year").alias("request_year"),
+            F.expr("skip_rows + record_no AS record_no"),
+            *flattened(fields),
         )

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from doseledger.functions.json import json_field
 from doseledger.schemas import API_PAGES, LANDED
 from doseledger.session import run_together
-from doseledger.sources.pages import PAGE, explode_records, page_records, record_fields
+from doseledger.sources.pages import (
+    PAGE,
+    all_record_fields,
+    by_table,
+    explode_records,
+    flattened,
+    record_count,
+)
 from doseledger.sources.parquet import read_declared, write_partitions
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming.job import StreamJob, on_changes
@@ -32,22 +38,22 @@ class LandPages(StreamJob):
         return {"landing": pages.writeStream.foreachBatch(self._land)}
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        sized = {"batch_id": F.lit(batch_id), "n_records": F.array_size(page_records())}
+        sized = {"batch_id": F.lit(batch_id), "n_records": record_count()}
         pages = batch.withColumns(sized).persist()
-        fields = {path: kind for table in LANDED for path, kind in record_fields(table).items()}
-        columns = (
-            json_field("record", path, kind).alias("RECORD_YEAR" if path == "YEAR" else path)
-            for path, kind in fields.items()
-        )
-        records = explode_records(pages.where("n_records > 0")).select(
-            *_RUN_TABLE_YEAR, "batch_id", "feed_id", "page_id", "record_no", *columns
+        fields = all_record_fields()
+        columns = dict(zip(fields, flattened(fields)))
+        columns["YEAR"] = columns["YEAR"].alias("RECORD_YEAR")
+        # Pages are grouped by their output folder, or each task would write a file to every one.
+        # Ranges do that and still spread a large table-year over many tasks.
+        good = pages.where("n_records > 0").repartitionByRange("source_table", "year", "page_id")
+        records = explode_records(good, fields).select(
+            *_RUN_TABLE_YEAR, "batch_id", "feed_id", "page_id", "record_no", *columns.values()
         )
         receipts = pages.groupBy(*_RUN_TABLE_YEAR, "batch_id").agg(
             F.count("n_records").alias("n_good"), F.count_if(F.isnull("n_records")).alias("n_bad")
         )
-        layout = ["source_table", "year", "batch_id"]
         writes = [
-            (records.hint("rebalance", *layout), f"{self.folder}/records", *layout),
+            (records, f"{self.folder}/records", "source_table", "year", "batch_id"),
             (pages.where("n_records IS NULL"), f"{self.folder}/quarantine", "batch_id"),
         ]
         try:
@@ -59,9 +65,7 @@ class LandPages(StreamJob):
     def result(self) -> DataFrame:
         """Per run, table and year: the good and bad pages, and the records and values landed."""
         measures = {schema.measure: "double" for schema in LANDED.values()}
-        measure = F.coalesce(
-            *(F.when(F.col("source_table") == t, F.col(s.measure)) for t, s in LANDED.items())
-        )
+        measure = by_table("measure")
         records = read_declared(self.spark, f"{self.folder}/records", _RUN_TABLE_YEAR | measures)
         landed = records.groupBy(*_RUN_TABLE_YEAR).agg(
             F.count("*").alias("n_records"),

@@ -1,6 +1,8 @@
 """Arithmetic, exact means, and the parsing of text and JSON."""
 
 import random
+import re
+import unicodedata
 from fractions import Fraction
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doseledger.functions import numbers, tally, text
-from doseledger.functions.json import json_field
+from doseledger.functions.json import json_field, record_type
 from tests.builders import INF, NAN
 from tests.comparison import rows_of
 
@@ -107,8 +109,15 @@ def test_plain_names_ignore_case_accents_and_punctuation(table):
     assert evaluated(names, text.plain_name("name")) == ["iledor2", "iledor2", "", None]
 
 
+def test_plain_names_equal_unicode_decomposition_for_every_character(table):
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    expected = re.sub("[^a-z0-9]", "", unicodedata.normalize("NFD", everything).lower())
+    assert evaluated(table("name string", [(everything,)]), text.plain_name("name")) == [expected]
+
+
 def test_only_json_numbers_are_measures(table):
-    written = ["5", "5.25", "5e2", '"5"', "true", "null", "[5]", '{"A": 5}']
+    written = ["5", "5.25", "5e2", '"5"', "true", "null", "[5]", '{"A": 5}', "NaN"]
     records = table("body string", [(f'{{"X": {{"V": {value}}}}}',) for value in written])
-    measures = evaluated(records, json_field(F.parse_json("body"), "X.V", "double"))
-    assert measures == [5, 5.25, 500, None, None, None, None, None]
+    parsed = F.from_json("body", record_type({"X.V": "double"}))
+    measures = evaluated(records, json_field(parsed, "X.V", "double"))
+    assert measures == [5, 5.25, 500, *[None] * 6]

@@ -10,7 +10,7 @@ import pytest
 from doseledger.plans import payloads
 from doseledger.sources import paged_api
 from doseledger.sources.paged_api import ODataTransport, PagedService, PageRequest, Reply
-from doseledger.sources.pages import Fetches, flattened, page_records
+from doseledger.sources.pages import Fetches, record_count
 from tests.builders import fetch, page
 from tests.comparison import assert_rows, rows_of
 
@@ -28,7 +28,7 @@ def test_only_an_object_with_a_value_array_makes_a_good_page(inputs):
     bad = [None, "", "<html>", '{"value": [', '{"value": []', '{"value": []} x', '[{"value": []}]']
     bad += ['{"value": "[]"}', '{"value": null}', '{"Value": []}', "{'value': []}"]
     pages = [page(n, 0, body) for n, body in enumerate(good + bad)] + [page(99, 0, [], status=500)]
-    readable = inputs(api_pages=pages).api_pages.where(page_records().isNotNull())
+    readable = inputs(api_pages=pages).api_pages.where(record_count().isNotNull())
     assert_rows(readable.select("body"), [(body,) for body in good])
     assert [Reply(200, body).record_count() for body in good + bad] == [0, 1] + [None] * len(bad)
 
@@ -47,7 +47,7 @@ def test_a_fetch_follows_the_earliest_good_page_of_each_offset(inputs):
     broken = [page(8, 0, named("lost"), feed_id=2), page(9, 5, [], feed_id=2)]
     never_started = [page(10, 0, [], status=429, feed_id=3)]
     fetches = Fetches(inputs(api_pages=complete + broken + never_started).api_pages)
-    records = fetches.records().select("record_no", *flattened({"NAME": "string"}))
+    records = fetches.records({"NAME": "string"}).select("record_no", "NAME")
     assert_rows(records, [(0, "a"), (1, "a"), (2, "b")])
     assert_rows(
         fetches.outcomes().drop("run_no", "source_table", "year"),
@@ -56,6 +56,15 @@ def test_a_fetch_follows_the_earliest_good_page_of_each_offset(inputs):
     assert_rows(fetches.errors().select("feed_id", "end_offset"), [(2, 1), (3, 0)])
 
 
+def test_a_mistyped_field_loses_nothing_but_itself(inputs):
+    odd = [{"SOURCE": "x"}, {"SOURCE": {"REVIEW": [1], "CODE": "c"}}, {"FLAGS": {"a": 1}}]
+    odd += [{"FLAGS": []}, {"SOURCE": {"REVIEW": {"ROUND": "two"}}}]
+    log = [page(1, 0, [fields | {"NAME": "Î\t\"𝔸"} for fields in odd])]
+    records = payloads.annotated_records(inputs(api_pages=log).api_pages)
+    assert_rows(records.select("entity", "review_round"), [("Î\t\"𝔸", None)] * 5)
+    assert_rows(records.select("source_code", "flags").dropna("all"), [("c", None), (None, [])])
+
+
 def test_drift_descends_to_any_depth_and_tells_integers_from_floats(inputs):
     body = '{"value": [{"a": 5, "n": {"m": {"k": {"z": null}}, "e": {}}, "l": [{"x": 1}]},'
     body += ' {"a": 5.0, "A": true}, {"a": 5e0}, {"a": 100000000000000000000}, {}]}'

@@ -111,7 +111,7 @@ def test_comparing_lists_every_label_and_fills_in_years_for_countries_only(table
         [("A", "North", None, 2019, 1), (None, "North", "Rich", 2019, 3), ("B", "South", None, 2025, 9)],
     )
     assert_rows(
-        comparators.compare(rows, F.avg("v"), [2019, 2018]),
+        comparators.compare(rows, [2019, 2018], mean=F.avg("v")),
         [
             ("country", "A", [(2018, None), (2019, 1)]),
             ("country", "B", [(2018, None), (2019, None)]),
