@@ -21,7 +21,7 @@ from doseledger.schemas import LANDED
 from doseledger.session import build_session
 from doseledger.sources import paged_api
 from doseledger.sources.documents import export_chart_files
-from doseledger.sources.parquet import read_by_prefix, write_partitions, write_table
+from doseledger.sources.parquet import read_by_prefix, write_table
 from doseledger.sources.tables import Tables
 from doseledger.streaming.indicators import GovernmentShare, MacroEditions, ZeroDoseTotals
 from doseledger.streaming.job import StreamJob
@@ -75,8 +75,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         paged_api.ODataTransport(args.url), token, args.page_size, connections=args.connections
     )
     feeds = spark.createDataFrame([(feed,) for feed in args.feeds], "feed_id bigint")
-    pages = paged_api.fetch_pages(service, feeds, args.tables, args.years, args.run)
-    write_partitions(pages, args.out, "run_no", "source_table", "year")
+    paged_api.fetch_pages(service, feeds, args.tables, args.years, args.out, args.run)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:

@@ -22,7 +22,7 @@ class ObservationStore:
         self._table = YearlyTable(spark, folder)
 
     def merge(self, export: DataFrame, edition: int) -> None:
-        """Take in an edition, whatever its years and column order. Its series replace older ones."""
+        """Take in an edition with any years and column order. Its series replace older ones."""
         # Null values are stored too, so that a series without any still has its edition.
         values = series_values(MACRO_EXPORT.check(export)).withColumn("edition", F.lit(edition))
         if self._table.exists():
@@ -83,4 +83,5 @@ class SpendingStore:
 
     @staticmethod
     def _in_force(figures: DataFrame) -> DataFrame:
-        return greatest_per_key(figures, FIGURE_KEY, ["revised", "changed_at", "revision_id", "value"])
+        precedence = ["revised", "changed_at", "revision_id", "value"]
+        return greatest_per_key(figures, FIGURE_KEY, precedence)

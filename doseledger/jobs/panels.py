@@ -23,7 +23,9 @@ from doseledger.vocabulary import (
 )
 
 
-def store_macro_panel(export: DataFrame, path: str, first_year: int = MACRO_FIRST_YEAR) -> DataFrame:
+def store_macro_panel(
+    export: DataFrame, path: str, first_year: int = MACRO_FIRST_YEAR
+) -> DataFrame:
     """Replace the macro panel, sorted by country and year, and return it as stored.
 
     It has a column for every subject with values, and always those of the fiscal indicators.
@@ -80,7 +82,8 @@ def load_gni_files(
 ) -> dict[str, DataFrame]:
     """The two national income tables by name. Records without a year are stored as rejected."""
     loaded = {}
-    for schema, path in ((schemas.GNI_CURRENT, current_path), (schemas.GNI_CONSTANT, constant_path)):
+    sources = ((schemas.GNI_CURRENT, current_path), (schemas.GNI_CONSTANT, constant_path))
+    for schema, path in sources:
         loaded[schema.name], rejected = read_typed_csv(spark, path, schema.required, "year")
         write_table(rejected, f"{rejected_folder}/{schema.name}")
     return loaded

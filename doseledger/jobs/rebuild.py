@@ -11,7 +11,7 @@ from doseledger.jobs.ingest import ingest_tables, read_landed
 from doseledger.jobs.panels import import_macro_export, store_indicator_panel
 from doseledger.jobs.progress import Progress
 from doseledger.jobs.publish import publish_reports, published_cells
-from doseledger.schemas import LANDED
+from doseledger.schemas import GNI_CONSTANT, GNI_CURRENT, LANDED
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import LANDED_YEARS
 
@@ -33,6 +33,9 @@ def rebuild(
     Rebuilding from new inputs takes a new folder.
     """
     spark = inputs.spark
+    # The income tables are used last, and a flaw in them should not wait that long to show.
+    for schema in (GNI_CURRENT, GNI_CONSTANT):
+        inputs.stored(schema)
     progress = progress or Progress(spark, folder)
     landed = f"{folder}/landed"
 

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.functions import tally
 from doseledger.operators.comparators import unnest_years
 from doseledger.operators.reshape import distinct_values
 from doseledger.plans.reports import GOVERNMENT_SHARE, cell_changes
 from doseledger.plans.revisions import FIGURE_KEY, has_figure_key, winning_revisions
 from doseledger.plans.sustainability import SHARE_TYPES, share_figures
 from doseledger.sources.versioned import YearlyTable
-from doseledger.vocabulary import COUNTRY_YEAR
+from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR
 
 
 def _relevant(rows: DataFrame) -> DataFrame:
@@ -37,12 +38,14 @@ class ShareReport:
 
     def build(self, spending: DataFrame) -> None:
         """Make the report from scratch."""
-        self._filings.overwrite(
-            _relevant(spending)
-            .drop("updated_at")
-            .selectExpr("*", "timestamp(NULL) revised_at", "bigint(NULL) revision_id", "false withdrawn")
+        unrevised = _relevant(spending).selectExpr(
+            "* EXCEPT (updated_at)",
+            "timestamp(NULL) AS revised_at",
+            "bigint(NULL) AS revision_id",
+            "false AS withdrawn",
         )
-        self._contributions.overwrite(share_figures(spending, self._labels))
+        self._filings.overwrite(unrevised)
+        self._contributions.overwrite(self._contributions_of(spending))
         self._add_up()
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ class ShareReport:
 
         touched = revisions.select(*COUNTRY_YEAR).distinct()
         standing = self._filings.read().where(in_years & ~F.col("withdrawn"))
-        redone = share_figures(standing.join(touched, COUNTRY_YEAR, "semi"), self._labels)
+        redone = self._contributions_of(standing.join(touched, COUNTRY_YEAR, "semi"))
         kept = self._contributions.read().where(in_years).join(touched, COUNTRY_YEAR, "anti")
         self._contributions.replace_years(kept.unionByName(redone), years)
 
@@ -73,6 +76,10 @@ class ShareReport:
         """The report's cells: level, label, year and value."""
         return self._cells.read()
 
+    def _contributions_of(self, filings: DataFrame) -> DataFrame:
+        pairs = share_figures(filings, self._labels)
+        return pairs.groupBy(*COUNTRY_LABELS, "year").agg(tally.merged("figures").alias("figures"))
+
     def _add_up(self) -> None:
         series = GOVERNMENT_SHARE.summarize(self._contributions.read(), self._years)
         self._cells.overwrite(unnest_years(series))

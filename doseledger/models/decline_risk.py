@@ -51,7 +51,7 @@ def decline_risk(mart: DataFrame, last_training_year: int = LAST_TRAINING_YEAR)
         mart.select(
             *COUNTRY_YEAR, "dtp3", (fall >= DECLINE_POINTS).alias("declined"), signals.alias("x")
         ).where("dtp3 IS NOT NULL")
-    ).withColumns({"features": array_to_vector(F.col("x")), "label": F.col("declined").cast("double")})
+    ).withColumns({"features": array_to_vector(F.col("x")), "label": F.expr("double(declined)")})
     past = examples.where((F.col("year") <= last_training_year) & F.isnotnull("declined"))
     scored = examples.where(F.col("year") > last_training_year)
 

@@ -50,7 +50,8 @@ def _levels(history: DataFrame, origins: range, drift: float) -> DataFrame:
         history.repartition("country_code")
         .withColumn("origin", F.explode(F.lit(list(origins))))
         .where("year <= origin")
-        .withColumns({"median": F.median(carried).over(vintage), "latest": F.max("year").over(vintage)})
+        .withColumn("median", F.median(carried).over(vintage))
+        .withColumn("latest", F.max("year").over(vintage))
         .groupBy("country_code", "origin")
         .agg(
             F.count("*").cast("int").alias("n_history"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import clamp, round_scaled
 from doseledger.operators.gaussian import with_expectations
-from doseledger.operators.reshape import stack_groups, union_all
+from doseledger.operators.reshape import distinct_values, stack_groups, union_all
 from doseledger.session import run_together
 from doseledger.sources.scratch import materialize
 from doseledger.vocabulary import COUNTRY_YEAR, FINANCE_INDICATORS
@@ -59,7 +59,7 @@ def impute_government_share(mart: DataFrame, folds: int = 5) -> DataFrame:
             }
         )
     )
-    informed = {fold for (fold,) in rows.dropna(subset=["observed"]).select("fold").distinct().collect()}
+    informed = set(distinct_values(rows.dropna(subset=["observed"]), "fold"))
     featured = _with_share_features(rows) if informed else rows
 
     def predict(fold: int) -> DataFrame:
@@ -82,7 +82,9 @@ def impute_government_share(mart: DataFrame, folds: int = 5) -> DataFrame:
 
 def _accounts(finance: DataFrame, gni: DataFrame, indicators: Sequence[str]) -> DataFrame:
     """One row per country and year in `finance`, with a column per indicator and `gni`."""
-    means = (F.expr(f"avg(value) FILTER (WHERE indcode = '{code}') AS {code}") for code in indicators)
+    means = (
+        F.expr(f"avg(value) FILTER (WHERE indcode = '{code}') AS {code}") for code in indicators
+    )
     income = gni.groupBy(*COUNTRY_YEAR).agg(F.avg("constant_gni_2015_usd").alias("gni"))
     accounts = finance.dropna(subset=COUNTRY_YEAR).groupBy(*COUNTRY_YEAR).agg(*means)
     return accounts.join(income, COUNTRY_YEAR, "left")

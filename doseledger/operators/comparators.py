@@ -40,7 +40,7 @@ def nest_years(
     values = [name for name in cells.columns if name not in (*keys, "year")]
 
     def entry(year: int) -> Column:
-        fields = [F.expr(f"max({name}) FILTER (WHERE year = {year})").alias(name) for name in values]
+        fields = [F.expr(f"max({name}) FILTER (WHERE year = {year}) AS {name}") for name in values]
         value = F.struct(*fields) if len(fields) > 1 else fields[0]
         return F.when(dense | F.expr(f"bool_or(year = {year})"), F.struct(F.lit(year), value))
 

@@ -22,11 +22,15 @@ _TOLERANCE = 1e-6
 _PRIOR_ROWS = 0.01
 
 
+def _seen(pattern: int, size: int) -> np.ndarray:
+    return (pattern >> np.arange(size) & 1).astype(bool)
+
+
 def _regression(
     pattern: int, mean: np.ndarray, covariance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The matrix that turns (1, known values) into expected values, and their error covariance."""
-    seen = (pattern >> np.arange(len(mean))) & 1 == 1
+    seen = _seen(pattern, len(mean))
     slopes = np.zeros_like(covariance)
     slopes[:, seen] = np.linalg.solve(covariance[np.ix_(seen, seen)], covariance[seen]).T
     return np.column_stack([mean - slopes @ mean, slopes]), covariance - slopes @ covariance
@@ -35,7 +39,7 @@ def _regression(
 def _fit(products: Mapping[int, np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The most likely mean and covariance, given each pattern's sums of products of (1, values)."""
     overall = sum(products.values())
-    counts = sum(sums[0, 0] * (pattern >> np.arange(size) & 1) for pattern, sums in products.items())
+    counts = sum(sums[0, 0] * _seen(pattern, size) for pattern, sums in products.items())
     mean = overall[0, 1:] / np.maximum(counts, 1)
     variances = np.diag(overall)[1:] / np.maximum(counts, 1) - mean**2
     covariance = prior = np.diag(np.maximum(variances, _TOLERANCE))
@@ -67,8 +71,9 @@ def with_expectations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     terms = ["1D", *(f"zeroifnull({name})" for name in columns)]
     upper = np.triu_indices(size + 1)
     sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
+    summaries = patterned.groupBy("_pattern").agg(F.expr(f"array({sums})"))
     products = {}
-    for pattern, values in sorted(patterned.groupBy("_pattern").agg(F.expr(f"array({sums})")).collect()):
+    for pattern, values in sorted(summaries.collect()):
         products[pattern] = np.zeros((size + 1, size + 1))
         products[pattern][upper] = products[pattern].T[upper] = values
 

@@ -49,7 +49,10 @@ def country_vs_peers(mart: DataFrame) -> DataFrame:
     compared = countries
     for level in ("region", "gavi"):
         standing = standings.where(F.col("level") == level).selectExpr(
-            f"label AS {level}", "year", "per_infant", f"struct(n_peers, peer_mean, rank) in_{level}"
+            f"label AS {level}",
+            "year",
+            "per_infant",
+            f"struct(n_peers, peer_mean, rank) AS in_{level}",
         )
         compared = compared.join(standing, [level, "year", "per_infant"], "left")
     return compared.selectExpr(
@@ -66,7 +69,11 @@ def weighted_comparators(mart: DataFrame) -> DataFrame:
     values = (
         _memberships(mart, ["region", "gavi", "world"])
         .groupBy(*_GROUP, "per_infant")
-        .agg(F.count("*").alias("n_equal"), *(F.sum(each).alias(each) for each in ("tev", "infants")))
+        .agg(
+            F.count("*").alias("n_equal"),
+            F.sum("tev").alias("tev"),
+            F.sum("infants").alias("infants"),
+        )
     )
     ranks = with_running(
         values,
@@ -95,11 +102,17 @@ def spending_inequality(mart: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_countries"), F.sum("infants").alias("infants"))
     )
     ranked = with_running(
-        values, _GROUP, ["per_infant"], below=before("sum", "infants"), above=after("sum", "infants")
+        values,
+        _GROUP,
+        ["per_infant"],
+        below=before("sum", "infants"),
+        above=after("sum", "infants"),
     )
     spent = F.expr("infants * per_infant")
     gini = F.sum(spent * F.expr("below - above")) / (F.sum("infants") * F.sum(spent))
-    return ranked.groupBy(*_GROUP).agg(F.sum("n_countries").alias("n_countries"), gini.alias("gini"))
+    return ranked.groupBy(*_GROUP).agg(
+        F.sum("n_countries").alias("n_countries"), gini.alias("gini")
+    )
 
 
 def share_band_transitions(mart: DataFrame) -> DataFrame:

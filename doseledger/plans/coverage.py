@@ -104,7 +104,8 @@ def coverage_comparators(
         .agg(F.sum("percentage").alias("total"), F.count("percentage").alias("n"))
     )
     mean = F.try_divide(F.sum("total"), F.sum("n"))
-    series = compare(sums.join(dimension, "country_code"), years, MEASUREMENT, n=F.sum("n"), mean=mean)
+    labelled = sums.join(dimension, "country_code")
+    series = compare(labelled, years, MEASUREMENT, n=F.sum("n"), mean=mean)
     return unnest_years(series).selectExpr(
         *MEASUREMENT, "level", "label", "year", "zeroifnull(value.n) n_values", "value.mean value"
     )

@@ -16,7 +16,8 @@ _RELATIVE_TOLERANCE = 1e-9
 
 def replace_series(stored: DataFrame, reissued: DataFrame) -> DataFrame:
     """The stored rows, with each series that `reissued` lists replaced whole."""
-    return union_all([stored.join(reissued.select(*SERIES_KEY).distinct(), SERIES_KEY, "anti"), reissued])
+    kept = stored.join(reissued.select(*SERIES_KEY).distinct(), SERIES_KEY, "anti")
+    return union_all([kept, reissued])
 
 
 def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
@@ -26,10 +27,11 @@ def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
     before = series_values(reissued).withColumnRenamed("value", "old_value")
     after = series_values(update).withColumnRenamed("value", "new_value")
     old, new = F.col("old_value"), F.col("new_value")
+    tolerance = _RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
     change = (
         F.when(old.isNull() & new.isNotNull(), "added")
         .when(new.isNull() & old.isNotNull(), "removed")
-        .when(F.abs(new - old) > _RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new)), "revised")
+        .when(F.abs(new - old) > tolerance, "revised")
     )
     return (
         before.join(after, [*SERIES_KEY, "year"], "full")

@@ -5,7 +5,7 @@ Each formula keeps its order of operations, because the last bit decides roundin
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import band, divide, known, round_scaled
@@ -131,4 +131,5 @@ def zero_dose_by_fiscal_band(indicators: DataFrame, years: range = PROJECTION_YE
         .groupBy("year", fiscal_band("lcu").alias("band"))
         .agg(F.count("*").alias("n_countries"), F.sum("zerodose").alias("zerodose"))
     )
-    return bands.selectExpr("*", "try_divide(zerodose, sum(zerodose) OVER (PARTITION BY year)) share")
+    all_bands = F.sum("zerodose").over(Window.partitionBy("year"))
+    return bands.withColumn("share", F.try_divide("zerodose", all_bands))

@@ -127,7 +127,8 @@ def fiscal_panel(export: DataFrame) -> DataFrame:
 def panel_overview(panel: DataFrame) -> DataFrame:
     """A panel's fiscal subjects, and in `n_subjects` how many of all its subjects are known."""
     subjects = F.array(*(f"`{name}`" for name in panel.columns if name not in COUNTRY_YEAR))
-    return panel.select(*MACRO_PANEL.required, F.size(F.array_compact(subjects)).alias("n_subjects"))
+    n_subjects = F.size(F.array_compact(subjects)).alias("n_subjects")
+    return panel.select(*MACRO_PANEL.required, n_subjects)
 
 
 def filled_series(export: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from doseledger.sources.pages import (
     flattened,
     good_pages,
 )
-from doseledger.sources.scratch import materialize
+from doseledger.sources.scratch import checkpoint
 
 _TABLE_YEAR = ["source_table", "year"]
 
@@ -52,8 +52,9 @@ def _members(objects: DataFrame) -> DataFrame:
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per table and year, in how many records each leaf path occurs with each JSON type."""
-    # Records of the same shape have the same leaves, so one of each shape is taken apart.
-    shapes = materialize(
+    # Records of the same shape have the same leaves, so one of each shape is taken apart. They do
+    # not go through Parquet, which may store a field's integers and decimals as one type.
+    shapes = checkpoint(
         explode_records(good_pages(pages))
         .groupBy(*_TABLE_YEAR, F.schema_of_variant("record").alias("shape"))
         .agg(F.count("*").alias("n_records"), F.any_value("record").alias("record"))

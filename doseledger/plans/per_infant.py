@@ -93,8 +93,9 @@ def per_infant_with_income(
 
 def stack_gni(gni_current: DataFrame, gni_constant: DataFrame) -> DataFrame:
     """Both national income tables as one, told apart by `series`."""
-    current = gni_current.selectExpr("'current' AS series", *COUNTRY_YEAR, "current_gni_usd gni_usd")
-    return current.union(gni_constant.selectExpr("'constant'", *COUNTRY_YEAR, "constant_gni_2015_usd"))
+    current = gni_current.select(F.lit("current"), *COUNTRY_YEAR, "current_gni_usd")
+    constant = gni_constant.select(F.lit("constant"), *COUNTRY_YEAR, "constant_gni_2015_usd")
+    return current.union(constant).toDF("series", *COUNTRY_YEAR, "gni_usd")
 
 
 def per_infant_as_of(spending: DataFrame, populations: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def duplicate_keys(tables: Tables, audited: Sequence[FactSchema] = KEYED_TABLES)
         .agg(F.count_distinct("measure").alias("n_between"))
     )
     n_extremes = "size(array_distinct(array_compact(array(min_value, max_value))))"
-    return repeated.join(between, key, "left").selectExpr(
-        *key, "n_rows", f"{n_extremes} + zeroifnull(n_between) AS n_values", "min_value", "max_value"
-    )
+    n_values = f"{n_extremes} + zeroifnull(n_between) AS n_values"
+    audited_keys = repeated.join(between, key, "left")
+    return audited_keys.selectExpr(*key, "n_rows", n_values, "min_value", "max_value")
 
 
 def reporting_completeness(
@@ -100,12 +100,13 @@ def reporting_completeness(
             )
         )
     codes = _facts(tables, audited).groupBy("entity").agg(F.array(*summaries).alias("summaries"))
-    gaps = F.split(F.lpad(F.bin("reported"), len(years), "0"), "1")
+    bits = F.bin("reported")
+    gaps = F.split(F.lpad(bits, len(years), "0"), "1")
     return codes.select("entity", F.inline("summaries")).select(
         F.col("entity").alias("country_code"),
         "source_table",
         "n_rows",
         F.bit_count("reported").alias("n_years"),
-        F.when(F.col("reported") > 0, years[0] - 1 + F.length(F.bin("reported"))).alias("last_year"),
+        F.when(F.col("reported") > 0, years[0] - 1 + F.length(bits)).alias("last_year"),
         F.length(F.array_max(gaps)).alias("longest_gap"),
     )

@@ -7,7 +7,8 @@ back. To keep such output, call the job behind the query with a folder of your o
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,14 +27,15 @@ from doseledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (reports, ingest, economy, coverage, analysis, estimates, quality, measures, shaping, cleaning)
+TOPICS = (reports, ingest, economy, coverage, analysis, estimates, quality)
+SINGLE_STEPS = (measures, shaping, cleaning)
 
 
-def catalogue() -> dict[str, Query]:
-    """All queries by name."""
+def catalogue(topics: Sequence[ModuleType] = TOPICS + SINGLE_STEPS) -> dict[str, Query]:
+    """The queries of the given modules, by name."""
     return {
         name: member
-        for topic in TOPICS
+        for topic in topics
         for name, member in vars(topic).items()
         if inspect.isfunction(member) and member.__module__ == topic.__name__ and name[0] != "_"
     }

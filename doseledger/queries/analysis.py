@@ -65,7 +65,8 @@ def share_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How spending, government share, income and coverage go together in each year."""
-    return benchmarks.indicator_correlations(_mart(spark, data_dir, *benchmarks.CORRELATED_MEASURES))
+    measures = _mart(spark, data_dir, *benchmarks.CORRELATED_MEASURES)
+    return benchmarks.indicator_correlations(measures)
 
 
 def spending_income_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economic export without descriptions, unnamed columns and early years."""
     export = Tables(spark, data_dir).macro_export
-    early = (name for name, year in macro.year_columns(export, 0).items() if year < MACRO_FIRST_YEAR)
+    years = macro.year_columns(export, first_year=0)
+    early = (name for name, year in years.items() if year < MACRO_FIRST_YEAR)
     descriptions = ["country.*", "subject_descriptor", ".*_notes", "units", "scale"]
     return drop_matching(export, *descriptions, "unnamed.*", *early)
 
@@ -107,13 +108,16 @@ def recode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The children reached and missed by each coverage figure."""
     return select_columns(spark, data_dir).selectExpr(
-        *COUNTRY_YEAR, "percentage / 100 * targetnumber AS reached", "targetnumber - reached AS missed"
+        *COUNTRY_YEAR,
+        "percentage / 100 * targetnumber AS reached",
+        "targetnumber - reached AS missed",
     )
 
 
 def divide_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds of a child being reached, which are infinite at full coverage."""
-    return derive_arithmetic(spark, data_dir).withColumn("odds", numbers.divide("reached", "missed"))
+    odds = numbers.divide("reached", "missed")
+    return derive_arithmetic(spark, data_dir).withColumn("odds", odds)
 
 
 def replace_infinite(spark: SparkSession, data_dir: str) -> DataFrame:

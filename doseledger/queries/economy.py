@@ -35,7 +35,8 @@ def detect_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored spending index, constant dollars and zero-dose children per country and year."""
-    return with_stored_panels(Tables(spark, data_dir), scratch_path(spark, "panels")).indicator_panel
+    tables = with_stored_panels(Tables(spark, data_dir), scratch_path(spark, "panels"))
+    return tables.indicator_panel
 
 
 def constant_usd_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

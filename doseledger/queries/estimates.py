@@ -10,7 +10,8 @@ from doseledger.sources.tables import Tables
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return peers.country_profiles(country_year_mart(Tables(spark, data_dir), peers.PROFILE_MEASURES))
+    mart = country_year_mart(Tables(spark, data_dir), peers.PROFILE_MEASURES)
+    return peers.country_profiles(mart)
 
 
 def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:

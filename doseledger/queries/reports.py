@@ -53,7 +53,8 @@ def report_gghed_gge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all five reports, stored by metric and level."""
-    return publish_reports(_with_indicators(Tables(spark, data_dir)), scratch_path(spark, "reports"))
+    tables = _with_indicators(Tables(spark, data_dir))
+    return publish_reports(tables, scratch_path(spark, "reports"))
 
 
 def publish_chart_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ def join_self_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending columns and national income, for every country-year that has either."""
-    return joins.align(pivot_mean(spark, data_dir), Tables(spark, data_dir).gni_current, COUNTRY_YEAR)
+    income = Tables(spark, data_dir).gni_current
+    return joins.align(pivot_mean(spark, data_dir), income, COUNTRY_YEAR)
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def filter_group_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """National income in order of country, year and amount, nulls last, with each row's position."""
+    """The distinct national income rows, numbered by country, year and amount, nulls last."""
     income = Tables(spark, data_dir).gni_current
     distinct = joins.counted(income)
     return with_position(distinct, [], [*map(F.asc_nulls_last, income.columns)], "position")

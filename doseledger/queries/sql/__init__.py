@@ -14,9 +14,9 @@ FOLDER = Path(__file__).parent
 _USES = "-- uses:"
 
 
-def has_statement(name: str) -> bool:
+def has_statement(name: str, folders: Sequence[Path] = (FOLDER,)) -> bool:
     """Whether a query is restated in SQL."""
-    return (FOLDER / f"{name}.sql").exists()
+    return any((folder / f"{name}.sql").exists() for folder in folders)
 
 
 def statement(name: str, folders: Sequence[Path] = (FOLDER,)) -> str:

@@ -1,11 +1,12 @@
 """A source for tables behind a service that hands them out a page at a time.
 
-Executors do the paging, one feed, table and year after another, and produce a page log. The same
-code then lands that log as lands a stored one.
+Executors do the paging and store every request and reply in a page log. Records are then taken
+from that log, so a failure after the fetch never means fetching again.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import time
 import urllib.error
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.schemas import API_PAGES
-from doseledger.sources.pages import Fetches, record_fields
-from doseledger.sources.parquet import write_table
-from doseledger.sources.scratch import scratch_path
+from doseledger.sources.pages import FETCH, Fetches, record_fields
+from doseledger.sources.parquet import read_declared
+from doseledger.sources.scratch import materialize, scratch_path
 
 PAGE_SIZE = 10_000
 
@@ -41,6 +42,9 @@ REMOTE_TABLES = {
 # Statuses that asking again will not change.
 _REFUSALS = (400, 401, 403, 404, 410)
 _CHARACTERS_PER_BATCH = 8_000_000
+_WAVE_GROWTH = 8
+_MAX_SEGMENTS_PER_WAVE = 32_768
+_PAGE_IDS_PER_WAVE = 2**50
 _LOG_ENTRY = pa.schema(
     {
         "feed_id": pa.int64(),
@@ -51,6 +55,7 @@ _LOG_ENTRY = pa.schema(
         "status": pa.int32(),
         "body": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
+        "fills_segment": pa.bool_(),
     }
 )
 
@@ -82,6 +87,14 @@ class Reply(NamedTuple):
         return len(records) if isinstance(records, list) else None
 
 
+class Exchange(NamedTuple):
+    """A request, its reply, and whether that reply brought its segment's last records."""
+
+    request: PageRequest
+    reply: Reply
+    fills_segment: bool
+
+
 Transport = Callable[[PageRequest, str | None], Reply]
 
 
@@ -139,7 +152,8 @@ class PagedService:
 
     The token travels inside the task closure only, so it shows in no plan, option or table. A page
     is asked for `attempts` times, with doubling pauses. `connections` limits how many requests are
-    under way at once, and is the cluster's parallelism by default.
+    under way at once, and is the cluster's parallelism by default. One task pages through at most
+    `segment_rows` records of a fetch.
     """
 
     transport: Transport
@@ -148,41 +162,41 @@ class PagedService:
     attempts: int = 4
     pause_seconds: float = 1.0
     connections: int | None = None
+    segment_rows: int = 100 * PAGE_SIZE
 
-    def exchanges(self, feed_id: int, table: str, year: int) -> Iterator[tuple[PageRequest, Reply]]:
-        """Page through one fetch, yielding every request made with its reply.
+    def exchanges(
+        self, feed_id: int, source_table: str, year: int, start: int = 0
+    ) -> Iterator[Exchange]:
+        """Page through the segment of a fetch that begins at `start`, yielding every request made.
 
         The offset advances by the records received, since a service may send fewer than asked.
         """
-        request = PageRequest(feed_id, table, year, 0, self.page_size)
-        failures = 0
-        while True:
+        offset, end, failures = start, start + self.segment_rows, 0
+        while offset < end:
+            wanted = min(self.page_size, end - offset)
+            request = PageRequest(feed_id, source_table, year, offset, wanted)
             reply = self._ask(request)
-            yield request, reply
             received = reply.record_count()
-            if received == 0:
-                return
-            if received:
-                request, failures = request._replace(skip_rows=request.skip_rows + received), 0
-                continue
-            failures += 1
-            if failures >= self.attempts or reply.status in _REFUSALS:
+            offset += received or 0
+            failures = 0 if received else failures + 1
+            yield Exchange(request, reply, fills_segment=offset >= end)
+            if received == 0 or failures >= self.attempts or reply.status in _REFUSALS:
                 return
-            time.sleep(self.pause_seconds * 2 ** (failures - 1))
-
-    def log_batches(self, fetches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Carry out a task's fetches, handing on their log entries in batches of bounded size."""
-        for batch in fetches:
-            entries, characters = [], 0
-            for fetch in batch.to_pylist():
-                for request, reply in self.exchanges(*fetch.values()):
-                    stamp = {"fetched_at": datetime.now(UTC)}
-                    entries.append(request._asdict() | reply._asdict() | stamp)
-                    characters += len(reply.body or "")
-                    if characters > _CHARACTERS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
-                        entries, characters = [], 0
-            yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
+            if failures:
+                time.sleep(self.pause_seconds * 2 ** (failures - 1))
+
+    def log_batches(self, segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Fetch a task's segments, handing on their log entries in batches of bounded size."""
+        entries, characters = [], 0
+        for segment in (row for batch in segments for row in batch.to_pylist()):
+            for request, reply, fills_segment in self.exchanges(**segment):
+                stamp = {"fetched_at": datetime.now(UTC), "fills_segment": fills_segment}
+                entries.append(request._asdict() | reply._asdict() | stamp)
+                characters += len(reply.body or "")
+                if characters > _CHARACTERS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
+                    entries, characters = [], 0
+        yield pa.RecordBatch.from_pylist(entries, _LOG_ENTRY)
 
     def _ask(self, request: PageRequest) -> Reply:
         reply = self.transport(request, self.token)
@@ -192,31 +206,63 @@ class PagedService:
         return reply
 
 
+def _fetch_segments(service: PagedService, segments: DataFrame, first_page_id: int) -> DataFrame:
+    tasks = service.connections or segments.sparkSession.sparkContext.defaultParallelism
+    return (
+        segments.repartitionByRange(tasks, *segments.columns)
+        .sortWithinPartitions(*segments.columns)
+        .mapInArrow(service.log_batches, from_arrow_schema(_LOG_ENTRY))
+        .withColumn("page_id", first_page_id + F.monotonically_increasing_id())
+    )
+
+
+def _next_segments(service: PagedService, log: DataFrame, count: int) -> DataFrame:
+    """The next `count` segments of each fetch that has reached an offset not yet asked for."""
+    long_fetches = log.where("fills_segment").select(*FETCH).distinct()
+    pages = log.join(long_fetches, FETCH, "semi")
+    asked = pages.selectExpr(*FETCH, "skip_rows AS end_offset")
+    return (
+        Fetches(pages)
+        .outcomes()
+        .join(asked, asked.columns, "anti")
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint"))))
+        .withColumn("start", F.col("end_offset") + F.col("ahead") * service.segment_rows)
+        .select("feed_id", "source_table", "year", "start")
+    )
+
+
 def fetch_pages(
     service: PagedService,
     feeds: DataFrame,
     tables: Sequence[str],
     years: Sequence[int],
+    folder: str,
     run_no: int = 1,
 ) -> DataFrame:
-    """The page log of fetching `tables` and `years` from each `feed_id` in `feeds`.
+    """Fetch `tables` and `years` from each `feed_id` in `feeds`, and return that run's page log.
 
-    Every action on it calls the service again, so write it before using it.
+    The log is kept in `folder` by run, table and year. The first wave of tasks reads one segment
+    of every fetch. A fetch that is longer gets eight times as many segments side by side with each
+    further wave, so that even a very large one takes few waves and is no single task's work.
     """
-    fetches = (
+    segments = (
         feeds.select(F.col("feed_id").cast("bigint"))
         .distinct()
         .withColumn("source_table", F.explode(F.lit(list(tables))))
         .withColumn("year", F.explode(F.lit(list(years))))
     )
-    tasks = service.connections or feeds.sparkSession.sparkContext.defaultParallelism
-    return (
-        fetches.repartitionByRange(tasks, *fetches.columns)
-        .sortWithinPartitions(*fetches.columns)
-        .mapInArrow(service.log_batches, from_arrow_schema(_LOG_ENTRY))
-        .withColumns({"page_id": F.monotonically_increasing_id(), "run_no": F.lit(run_no)})
-        .select(*API_PAGES.columns)
-    )
+    path = f"{folder}/run_no={run_no}"
+    for wave in itertools.count():
+        first_page_id = wave * _PAGE_IDS_PER_WAVE
+        pages = _fetch_segments(service, segments, first_page_id)
+        writer = pages.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, "append" if wave else "overwrite", ["source_table", "year"])
+        log = read_declared(feeds.sparkSession, path, dict(pages.dtypes))
+        log = log.withColumn("run_no", F.lit(run_no))
+        if log.where(F.col("fills_segment") & (F.col("page_id") >= first_page_id)).isEmpty():
+            return log.select(*API_PAGES.columns)
+        count = min(_WAVE_GROWTH ** (wave + 1), _MAX_SEGMENTS_PER_WAVE)
+        segments = materialize(_next_segments(service, log, count))
 
 
 def read_paged_table(
@@ -227,7 +273,7 @@ def read_paged_table(
     fields: Mapping[str, str] | None = None,
 ) -> PagedTable:
     """Read one table. `fields` maps dotted paths to types; the landed tables have a default."""
-    log = scratch_path(feeds.sparkSession, "pages")
-    fetches = Fetches(write_table(fetch_pages(service, feeds, [table], years), log))
+    folder = scratch_path(feeds.sparkSession, "pages")
+    fetches = Fetches(fetch_pages(service, feeds, [table], years, folder))
     records = fetches.records(fields or record_fields(table)).drop("source_table", "run_no")
     return PagedTable(records, fetches.errors())

@@ -81,7 +81,7 @@ def flattened(fields: Mapping[str, str]) -> list[Column]:
 
 
 def by_table(role: str) -> Column:
-    """Among flattened fields, the one that is the 'entity', 'code' or 'measure' of `source_table`."""
+    """The flattened field that is the 'entity', 'code' or 'measure' of the row's table."""
     fields = {table: getattr(schema, role) for table, schema in LANDED.items()}
     return F.coalesce(
         *(

@@ -58,4 +58,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     with _lock:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
-    return rows.checkpoint()
+    # Naming the columns anew lets Spark tell them from those of `rows` if the two are joined.
+    return rows.toDF(*rows.columns).checkpoint()

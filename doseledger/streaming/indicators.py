@@ -23,6 +23,7 @@ from doseledger.vocabulary import COUNTRY_YEAR, MACRO_FIRST_YEAR
 
 EDITION_YEARS = range(MACRO_FIRST_YEAR, 2031)
 
+_EDITION_IN_PATH = r".*edition[-_=](\d+)"
 _SHARES = {
     "country_code": "string",
     "year": "int",
@@ -105,8 +106,8 @@ class ZeroDoseTotals(StreamJob):
 class MacroEditions(StreamJob):
     """Keeps each economic series at the highest edition that lists it.
 
-    Files carry an `edition` number beside the export's columns, and may lack some of `years`. The
-    rows of one series may be spread over any number of files.
+    A file's path says which edition it belongs to, as in `edition-2/part-0.parquet`. A file may
+    lack some of `years`, and the rows of one series may be spread over any number of files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, years: Sequence[int] = EDITION_YEARS):
@@ -118,6 +119,14 @@ class MacroEditions(StreamJob):
         )
         self.series = KeyedTable(spark, f"{folder}/series", SERIES_KEY, precedence=["edition"])
 
+    def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files under `folder` as a stream, each row with the `edition` in its file's path."""
+        path = F.col("_metadata.file_path")
+        number = F.regexp_extract(path, _EDITION_IN_PATH, 1).try_cast("int")
+        unnumbered = F.raise_error(F.concat(F.lit("no edition number in "), path))
+        rows = super().watch(folder, files_per_batch)
+        return rows.withColumn("edition", F.coalesce(number, unnumbered))
+
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         yearly = (
             F.struct(F.lit(year).alias("year"), F.avg(cell_value(column)).alias("value"))

@@ -59,6 +59,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     expected = run_sql(statement, data_dir)
-    columns = [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
+    columns = [
+        (field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema
+    ]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, rows_of(expected))

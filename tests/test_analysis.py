@@ -23,10 +23,14 @@ def test_equal_spending_has_a_gini_of_exactly_zero(table):
 
 
 def test_constant_or_scarce_measures_have_no_correlation_and_no_elasticity(table):
-    rows = [(str(n), 2020, "R", None, n, 0.1) for n in (1, 2, 4)] + [("A", 2021, "S", None, 1, None)]
+    rows = [
+        (str(n), 2020, "R", None, n, 0.1) for n in (1, 2, 4)
+    ] + [("A", 2021, "S", None, 1, None)]
     mart = table(f"{MART}, gni double", rows)
     correlations = benchmarks.indicator_correlations(mart, ["per_infant", "gni"])
-    assert_rows(correlations.drop("measure_a", "measure_b"), [(2020, 3, None, None), (2021, 0, None, None)])
+    assert_rows(
+        correlations.drop("measure_a", "measure_b"), [(2020, 3, None, None), (2021, 0, None, None)]
+    )
     assert_rows(benchmarks.income_elasticity(mart), [("R", 3, None, None, None)])
 
 
@@ -40,7 +44,9 @@ def test_each_label_of_the_dimension_is_the_latest_known_one(inputs):
 
 def test_a_return_to_an_income_group_is_a_new_spell_and_a_gap_is_not(inputs):
     groups = {2018: "x", 2019: None, 2021: "x", 2022: "y", 2023: "x"}
-    tables = inputs(spending=[spent("A", "TEV", 1, y, gavi_income_status=g) for y, g in groups.items()])
+    tables = inputs(
+        spending=[spent("A", "TEV", 1, y, gavi_income_status=g) for y, g in groups.items()]
+    )
     assert_rows(
         countries.income_group_spells(tables.spending, tables.labels).drop("country_code"),
         [(1, "x", 2018, 2021, 2, None), (2, "y", 2022, 2022, 1, "x"), (3, "x", 2023, 2023, 1, "y")],
@@ -51,14 +57,18 @@ def test_empty_names_link_no_codes(inputs):
     names = [("C", "p"), ("B", "p"), ("B", "q"), ("A", "q"), ("A", ""), ("D", ""), ("E", None)]
     spending = inputs(spending=[spent(code, "TEV", 1, nameworken=n) for code, n in names]).spending
     chained = [(code, "A", 3, 2) for code in "ABC"]
-    assert_rows(countries.identity_clusters(spending), [*chained, ("D", "D", 1, 0), ("E", "E", 1, 0)])
+    assert_rows(
+        countries.identity_clusters(spending), [*chained, ("D", "D", 1, 0), ("E", "E", 1, 0)]
+    )
 
 
 def test_a_suggestion_is_the_smallest_of_the_closest_names(inputs):
     spelt = ["Île d'Or", "ile dor", "Mala", "Mali", "Mololo", "??"]
     tables = inputs(
         spending=[spent("A", "TEV", 1, nameworken=name) for name in spelt],
-        bop=[(name, 2020, 1) for name in ["Mali", "ILE D OR", "Malo", "Malo", "!", "Far away", None]],
+        bop=[
+            (name, 2020, 1) for name in ["Mali", "ILE D OR", "Malo", "Malo", "!", "Far away", None]
+        ],
     )
     unmatched = [("!", 1, None, None, 0), ("Far away", 1, None, None, 0)]
     assert_rows(
@@ -96,7 +106,12 @@ def test_the_longest_gap_may_lie_at_either_end(inputs):
 
 
 def test_a_withdrawal_ends_a_version_and_tied_times_go_by_revision(inputs):
-    log = [revision(9, 0, 10), revision(2, 5, 30), revision(1, 5, 20), revision(3, 7, 0, withdrawn=True)]
+    log = [
+        revision(9, 0, 10),
+        revision(2, 5, 30),
+        revision(1, 5, 20),
+        revision(3, 7, 0, withdrawn=True),
+    ]
     history = revisions.version_history(inputs(spending_revisions=log * 2).spending_revisions)
     assert_rows(
         history.select("version_no", "value", "valid_from", "valid_to", "is_current"),

@@ -23,11 +23,20 @@ def test_yearly_files_and_an_export_become_chart_files(tmp_path):
         stored = arrow_table(ddl(schema.required), rows.get(name, []))
         upper_case = stored.rename_columns([column.upper() for column in stored.column_names])
         pq.write_table(upper_case, tmp_path / f"{REMOTE_TABLES[name]}_2020.parquet")
-    subjects = {"GGX_NGDP": 30, "GGXONLB_NGDP": -1, "GGXCNL_NGDP": -6, "NGDPPC": "1,200", "NGDP_D": 125, "NGDPDPC": 600}
+    subjects = {
+        "GGX_NGDP": 30,
+        "GGXONLB_NGDP": -1,
+        "GGXCNL_NGDP": -6,
+        "NGDPPC": "1,200",
+        "NGDP_D": 125,
+        "NGDPDPC": 600,
+    }
     lines = [f"A\t{subject}\t{value}\t2022" for subject, value in subjects.items()]
     header = "ISO\tWEO Subject Code\t2024\tEstimates Start After"
     (tmp_path / "outlook.xls").write_text("\r\n".join([header, *lines]), "utf-16-le")
-    (tmp_path / "gni.csv").write_text("country_code,year,current_gni_usd,constant_gni_2015_usd\nA,2020,1,1\n")
+    (tmp_path / "gni.csv").write_text(
+        "country_code,year,current_gni_usd,constant_gni_2015_usd\nA,2020,1,1\n"
+    )
 
     inputs = "--data {0} --yearly-files {0}"
     run("macro-panel --export {0}/outlook.xls --out {0}/macro_panel.parquet", tmp_path)
@@ -57,7 +66,10 @@ def test_fetching_then_ingesting_signals_incomplete_fetches(tmp_path, monkeypatc
 
 def test_a_stream_and_a_query_store_their_results(tmp_path):
     (tmp_path / "api_pages.parquet").mkdir()
-    pq.write_table(arrow_table(ddl(API_PAGES.columns), [page(1, 0, [])]), tmp_path / "api_pages.parquet" / "1.parquet")
+    pq.write_table(
+        arrow_table(ddl(API_PAGES.columns), [page(1, 0, [])]),
+        tmp_path / "api_pages.parquet" / "1.parquet",
+    )
     run("stream land-pages --inbox {0}/api_pages.parquet --out {0}/stream", tmp_path)
     run("query fetch_audit --data {0} --out {0}/audit", tmp_path)
     assert pq.read_table(tmp_path / "stream" / "receipts")["n_good"].to_pylist() == [1]

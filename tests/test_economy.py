@@ -25,7 +25,9 @@ def test_a_country_without_an_anchor_gets_null_and_is_shown_as_a_borrower(inputs
     assert_rows(fiscal.fiscal_measures(panel).select("usd"), [(None,)] * 3)
     borrowed = fiscal.borrowed_anchors(panel).where("country_code != 'B'").drop("own_value")
     from_b = [("A", "deflator", "B", 125, True), ("A", "fx", "B", INF, True)]
-    assert_rows(borrowed, [*from_b, ("C", "deflator", None, None, False), ("C", "fx", None, None, False)])
+    assert_rows(
+        borrowed, [*from_b, ("C", "deflator", None, None, False), ("C", "fx", None, None, False)]
+    )
 
 
 def test_the_indicator_panel_keeps_both_sides_and_rounds_children_half_to_even(inputs):
@@ -43,15 +45,26 @@ def test_the_indicator_panel_keeps_both_sides_and_rounds_children_half_to_even(i
 
 def test_the_fiscal_band_goes_by_the_rounded_index(table):
     indices = table("lcu double", [(None,), (95,), (95.0004,), (95.001,), (105,), (105.001,)])
-    assert rows_of(indices.select(fiscal.fiscal_band("lcu"))) == [(0,), (1,), (1,), (3,), (3,), (5,)]
+    assert rows_of(
+        indices.select(fiscal.fiscal_band("lcu"))
+    ) == [(0,), (1,), (1,), (3,), (3,), (5,)]
 
 
 def test_observations_skip_early_years_and_keyless_rows_and_flag_estimates(spark):
-    rows = [("A", "LP", "9", "1", "--", "2022"), ("B", "LP", "9", "x", "2", "n/a"), ("", "LP", "9", "9")]
+    rows = [
+        ("A", "LP", "9", "1", "--", "2022"),
+        ("B", "LP", "9", "x", "2", "n/a"),
+        ("", "LP", "9", "9"),
+    ]
     observed = macro.observations(export(spark, [2010, 2022, 2023], rows))
     assert_rows(
         observed.select("country_code", "year", "value", "is_estimate"),
-        [("A", 2022, 1, False), ("A", 2023, 0, True), ("B", 2022, None, False), ("B", 2023, 2, False)],
+        [
+            ("A", 2022, 1, False),
+            ("A", 2023, 0, True),
+            ("B", 2022, None, False),
+            ("B", 2023, 2, False),
+        ],
     )
     with pytest.raises(SchemaError, match="no year column"):
         macro.observations(export(spark, [2010], []))
@@ -62,5 +75,9 @@ def test_an_edition_differs_by_values_and_not_by_formatting(spark):
     new = export(spark, [2030, 2029, 2028, 2027], [("A", "LP", "4", "n/a", "2", "1.2E+03")])
     assert_rows(
         editions.edition_diff(old, new).drop("country_code", "subject_code"),
-        [(2028, 0, 2, "revised", None), (2029, 3, None, "removed", None), (2030, None, 4, "added", None)],
+        [
+            (2028, 0, 2, "revised", None),
+            (2029, 3, None, "removed", None),
+            (2030, None, 4, "added", None),
+        ],
     )

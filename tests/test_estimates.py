@@ -67,7 +67,9 @@ def test_clusters_are_tight_settled_and_independent_of_partitioning(mart, profil
     assert_rows(peers.peer_clusters(peers.country_profiles(mart.repartition(5))), rows_of(result))
 
 
-@pytest.mark.parametrize(("coverages", "n_clusters"), [([], 0), ([1, 1], 1), ([1] * 50 + [2, 3, 4, 90], 5)])
+@pytest.mark.parametrize(
+    ("coverages", "n_clusters"), [([], 0), ([1, 1], 1), ([1] * 50 + [2, 3, 4, 90], 5)]
+)
 def test_there_are_as_many_clusters_as_the_distinct_profiles_allow(table, coverages, n_clusters):
     few = table(MART, [(f"C{n}", 2020, "R", 1, 1, dtp3, 1) for n, dtp3 in enumerate(coverages)])
     clusters = frame(peers.peer_clusters(peers.country_profiles(few)))
@@ -84,7 +86,9 @@ def test_intervals_match_a_row_by_row_bootstrap_even_for_skewed_shares(table):
         "constant": np.full(30, 0.3),
         "small": chance.random(29),
     }
-    rows = table(MART, [("C", 2020, name, None, x) for name, shares in groups.items() for x in shares])
+    rows = table(
+        MART, [("C", 2020, name, None, x) for name, shares in groups.items() for x in shares]
+    )
     result = regions.share_intervals(rows)
     for name, _, count, mean, *bounds in rows_of(result):
         shares = groups[name].clip(max=1)
@@ -96,7 +100,9 @@ def test_intervals_match_a_row_by_row_bootstrap_even_for_skewed_shares(table):
 
 
 def test_the_trend_equals_a_regression_on_country_and_year_dummies(mart):
-    trends = frame(regions.composition_adjusted_trend(mart)).set_index(["region", "year"]).sort_index()
+    trends = frame(
+        regions.composition_adjusted_trend(mart)
+    ).set_index(["region", "year"]).sort_index()
     rows = frame(mart).query("year >= 2018").dropna(subset=["region", "per_infant"])
     for region, members in rows.groupby("region"):
         years = pd.get_dummies(members.year, drop_first=True)
@@ -106,7 +112,14 @@ def test_the_trend_equals_a_regression_on_country_and_year_dummies(mart):
 
 
 def test_years_that_no_country_links_to_the_first_have_no_trend(table):
-    values = [("A", 2018, 1), ("A", 2019, 2), ("B", 2019, 50), ("B", 2021, 75), ("C", 2020, 9), ("C", 2022, 9)]
+    values = [
+        ("A", 2018, 1),
+        ("A", 2019, 2),
+        ("B", 2019, 50),
+        ("B", 2021, 75),
+        ("C", 2020, 9),
+        ("C", 2022, 9),
+    ]
     trend = regions.composition_adjusted_trend(table(MART, [(c, y, "R", v) for c, y, v in values]))
     expected = [(2018, 100), (2019, 200), (2021, 300), (2020, None), (2022, None)]
     assert_rows(trend.select("year", "trend_index"), expected)
@@ -115,8 +128,12 @@ def test_years_that_no_country_links_to_the_first_have_no_trend(table):
 def test_forecasts_beat_the_last_value_and_never_see_the_future(mart):
     result = forecast.forecast_per_infant(mart)
     history = frame(mart).query("year <= 2023").sort_values("year")
-    tested = frame(result).dropna().join(history.groupby("country_code").per_infant.last(), "country_code")
-    miss, naive_miss = (np.log(tested[c] / tested.actual).abs().median() for c in ("predicted", "per_infant"))
+    tested = frame(result).dropna().join(
+        history.groupby("country_code").per_infant.last(), "country_code"
+    )
+    miss, naive_miss = (
+        np.log(tested[c] / tested.actual).abs().median() for c in ("predicted", "per_infant")
+    )
     assert len(tested) >= 300 and miss <= naive_miss
     assert 0.74 <= tested.actual.between(tested.lower, tested.upper).mean() <= 0.86
     blind = forecast.forecast_per_infant(mart.where("year <= 2023"))
@@ -145,15 +162,23 @@ def test_imputed_shares_are_accurate_and_ignore_the_countrys_own(mart):
 
 @pytest.mark.parametrize("codes", ["", "A", "ABCDEFGH"])
 def test_models_give_usable_numbers_with_next_to_nothing_to_learn_from(table, codes):
-    flat = table(MART, [(code, year, None, 5, 0.5, 80) for code in codes for year in (2021, 2022, 2023)])
+    flat = table(
+        MART, [(code, year, None, 5, 0.5, 80) for code in codes for year in (2021, 2022, 2023)]
+    )
     forecasts = frame(forecast.forecast_per_infant(flat))
     assert len(forecasts.query("0 < lower <= predicted <= upper < 100")) == 2 * len(codes)
     assert len(frame(decline_risk.decline_risk(flat)).query("0 < risk < 0.5")) == len(codes)
-    assert_rows(imputation.impute_government_share(flat).select("predicted"), [(0.5,)] * 3 * len(codes))
+    assert_rows(
+        imputation.impute_government_share(flat).select("predicted"), [(0.5,)] * 3 * len(codes)
+    )
 
 
-@pytest.mark.parametrize(("hidden_by", "typical_miss"), [(["country_code", "year"], 0.15), (["country_code"], 0.3)])
-def test_hidden_health_accounts_are_recovered_within_their_intervals(spark, data_dir, hidden_by, typical_miss):
+@pytest.mark.parametrize(
+    ("hidden_by", "typical_miss"), [(["country_code", "year"], 0.15), (["country_code"], 0.3)]
+)
+def test_hidden_health_accounts_are_recovered_within_their_intervals(
+    spark, data_dir, hidden_by, typical_miss
+):
     tables, key = Tables(spark, data_dir), ["country_code", "year", "indcode"]
     hidden = F.pmod(F.xxhash64(*hidden_by, "indcode"), F.lit(8)) == 0
     truth = tables.finance.where(hidden).groupBy(*key).agg(F.avg("value").alias("truth"))
@@ -167,8 +192,12 @@ def test_hidden_health_accounts_are_recovered_within_their_intervals(spark, data
 
 def test_an_indicator_that_nobody_reports_is_not_invented(inputs):
     tables = inputs(finance=[("A", 2020, "LP", 5), ("A", 2021, "EXT_USD", 0)])
-    result = imputation.impute_health_accounts(tables.finance, tables.gni_constant).where("is_imputed")
-    assert_rows(result.select("year", "indcode", "filled").dropna(), [(2021, "LP", 5), (2020, "EXT_USD", 0)])
+    result = imputation.impute_health_accounts(
+        tables.finance, tables.gni_constant
+    ).where("is_imputed")
+    assert_rows(
+        result.select("year", "indcode", "filled").dropna(), [(2021, "LP", 5), (2020, "EXT_USD", 0)]
+    )
     assert_rows(imputation.impute_health_accounts(inputs().finance, tables.gni_constant), [])
 
 
@@ -184,9 +213,13 @@ def test_only_lasting_shifts_are_breaks(table):
         "high inflation": growing * 2.0 ** (years - 2011),
         "constant": np.full(len(years), -1.0),
     }
-    rows = [("A", name, int(y), v) for name, values in series.items() for y, v in zip(years, values)]
+    rows = [
+        ("A", name, int(y), v) for name, values in series.items() for y, v in zip(years, values)
+    ]
     values = table("country_code string, subject_code string, year int, value double", rows)
-    found = sorted(rows_of(breaks.series_breaks(values).select("subject_code", "year", "kind", "shift")))
+    found = sorted(
+        rows_of(breaks.series_breaks(values).select("subject_code", "year", "kind", "shift"))
+    )
     assert found == [
         ("new currency", 2020, "ratio", pytest.approx(0.001, rel=0.1)),
         ("new definition", 2016, "difference", pytest.approx(20, abs=1.5)),

@@ -87,14 +87,17 @@ def test_a_tally_skips_nulls_and_carries_huge_values(table, values, expected):
 
 
 def test_a_mean_of_means_that_do_not_terminate_still_hits_a_tie(table):
-    figures = table("g int, x double", [(1, 2), (1, 2), (1, 2.001), (2, 3.35), (2, 3.35), (2, 3.349)])
+    figures = table(
+        "g int, x double", [(1, 2), (1, 2), (1, 2.001), (2, 3.35), (2, 3.35), (2, 3.349)]
+    )
     inner = figures.groupBy("g").agg(tally.merged(tally.of("x", 3)).alias("t"))
     assert evaluated(inner, tally.mean(tally.merged(tally.of_mean("t", 12)), 15)) == [2.675]
 
 
 def test_cells_are_numbers_only_if_written_as_plain_decimals(table):
     readable = {"1,234.5": 1234.5, " -3 ": -3, "+.5": 0.5, "7.": 7, "1.2E+03": 1200, "--": 0}
-    junk = ["n/a", "NA", "", None, "1d", "0x1p3", "NaN", "Infinity", "3.1*", "−2", " --", "5\n", "٣"]
+    junk = ["n/a", "NA", "", None, "1d", "0x1p3", "NaN", "Infinity"]
+    junk += ["3.1*", "−2", " --", "5\n", "٣"]
     cells = table("cell string", [(cell,) for cell in [*readable, *junk]])
     assert evaluated(cells, text.cell_value("cell")) == [*readable.values(), *[None] * len(junk)]
 
@@ -105,7 +108,7 @@ def test_a_year_is_one_to_four_digits(table):
 
 
 def test_plain_names_ignore_case_accents_and_punctuation(table):
-    names = table("name string", [("Île d'Or 2",), ("ÎLE  D-OR2",), ("推計",), (None,)])
+    names = table("name string", [("Île d'Or 2",), ("I\u0302LE  D-OR2",), ("推計",), (None,)])
     assert evaluated(names, text.plain_name("name")) == ["iledor2", "iledor2", "", None]
 
 

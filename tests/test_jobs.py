@@ -38,7 +38,9 @@ def test_ingest_stores_all_fields_reports_errors_and_never_appends(spark, inputs
         ingest.ingest_tables(pages, ["weather"], [2020], str(tmp_path))
 
 
-def test_a_restarted_ingest_keeps_finished_years_and_replaces_the_begun_one(spark, inputs, tmp_path):
+def test_a_restarted_ingest_keeps_finished_years_and_replaces_the_begun_one(
+    spark, inputs, tmp_path
+):
     class Interrupted(Progress):
         def finish(self, step):
             if step.endswith("2021"):
@@ -61,7 +63,9 @@ def test_a_restarted_ingest_keeps_finished_years_and_replaces_the_begun_one(spar
 
 
 def test_a_refresh_replaces_only_what_was_delivered_again(spark, inputs, tmp_path):
-    first = [entry for feed in range(4) for entry in fetch(2 * feed, protection(1) * 2, feed_id=feed)]
+    first = [
+        entry for feed in range(4) for entry in fetch(2 * feed, protection(1) * 2, feed_id=feed)
+    ]
     second = [
         *fetch(10, protection(2), feed_id=0, run_no=2),
         page(12, 0, [], feed_id=1, run_no=2),
@@ -101,7 +105,11 @@ def test_compacted_coverage_is_in_order_and_rewritten_by_year(inputs, tmp_path,
     assert len(untouched) > 1
     assert pq.read_table(sorted(untouched))["row_no"].to_pylist() == list(range(1, 31))
 
-    corrected = [first_dose("A", 99, 1), first_dose("A", NAN, 9, minutes=5), first_dose("A", 7, 1, minutes=5)]
+    corrected = [
+        first_dose("A", 99, 1),
+        first_dose("A", NAN, 9, minutes=5),
+        first_dose("A", 7, 1, minutes=5),
+    ]
     stored = panels.compact_coverage(inputs(coverage=corrected).coverage, str(tmp_path))
     assert_rows(stored.where("year = 2022").select("row_no", "percentage", "n_rows"), [(1, 7, 3)])
     assert data_files(tmp_path / "year=2021") == untouched
@@ -115,7 +123,9 @@ def test_validation_stores_each_row_whole_under_its_first_fault(inputs, table, t
     expected = [(outcome, outcome in faults, 1) for outcome in [*faults, "missing_value", "ok"]]
     assert_rows(counts.select("outcome", "quarantined", "n_rows"), expected)
     quarantined = pq.read_table(tmp_path / "bop" / "validation=quarantined")
-    assert_rows(quarantined.select(["extra", "validation_outcome"]), [(7, fault) for fault in faults])
+    assert_rows(
+        quarantined.select(["extra", "validation_outcome"]), [(7, fault) for fault in faults]
+    )
 
 
 def test_nothing_is_published_or_validated_if_any_input_is_mistyped(inputs, table, tmp_path):
@@ -129,13 +139,17 @@ def test_nothing_is_published_or_validated_if_any_input_is_mistyped(inputs, tabl
 def test_a_report_can_be_published_for_other_years(inputs, tmp_path):
     tables = inputs(spending=[spent("A", "TEV", 4, 2031), spent("A", "GEV", 1, 2031)])
     cells = publish_reports(tables, str(tmp_path), [reports.GOVERNMENT_SHARE], [2030, 2031])
-    assert_rows(cells.where("level = 'country'").select("year", "value"), [(2030, None), (2031, 25)])
+    assert_rows(
+        cells.where("level = 'country'").select("year", "value"), [(2030, None), (2031, 25)]
+    )
     assert len(list(tmp_path.glob("documents/metric=fin_sus/level=*/*.json"))) == 3
 
 
 def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark, tmp_path):
     first = export(spark, [2028, 2029], [(code, "LP", "1", "1") for code in "ABC"])
-    second = export(spark, [2030, 2029], [("A", "LP", "2", None), ("B", "LP", "NA", ""), ("D", "LP", "2")])
+    second = export(
+        spark, [2030, 2029], [("A", "LP", "2", None), ("B", "LP", "NA", ""), ("D", "LP", "2")]
+    )
     store = ObservationStore(spark, str(tmp_path))
     for edition, number in ((first, 1), (second, 2), (second, 2), (first, 1)):
         store.merge(edition, number)
@@ -146,14 +160,20 @@ def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark,
 
 
 def test_revisions_merge_in_any_order_and_leave_other_years_untouched(spark, inputs, tmp_path):
-    filed = [spent("A", "TEV", 1, updated_at=at(99)), spent("A", "TEV", 5, 2019), spent(None, "TEV", 1)]
+    filed = [
+        spent("A", "TEV", 1, updated_at=at(99)),
+        spent("A", "TEV", 5, 2019),
+        spent(None, "TEV", 1),
+    ]
     store = SpendingStore(spark, str(tmp_path))
     store.load(inputs(spending=filed).spending)
     untouched = {path for path in store.read().inputFiles() if "year=2019" in path}
     newer = [revision(1, 9, 0, withdrawn=True), revision(2, 1, NAN, "B"), revision(3, 1, 1, None)]
     for log in (newer, [revision(4, 5, 7)], newer):
         store.merge(inputs(spending_revisions=log).spending_revisions)
-    assert_rows(store.read(), [("A", 2019, "TEV", 5, None, at(0)), ("B", 2020, "TEV", None, 2, at(1))])
+    assert_rows(
+        store.read(), [("A", 2019, "TEV", 5, None, at(0)), ("B", 2020, "TEV", None, 2, at(1))]
+    )
     assert untouched < set(store.read().inputFiles())
     assert_rows(store.rejected_revisions.read().select("revision_id"), [(3,)])
     assert pq.read_table(tmp_path / "rejected" / "spending").num_rows == 1
@@ -171,7 +191,9 @@ def test_successive_refreshes_build_on_each_other_and_repeat_harmlessly(inputs,
     first = [revision(1, 5, 50, nameworken="New A"), revision(2, 5, None, "B", withdrawn=True)]
     removed = [10, None, "removed"]
     assert refresh(*first) == {"Land A": removed, "Land B": removed, "New A": [None, 20, "added"]}
-    assert refresh(revision(3, 9, 25, type="GEV"), revision(4, 1, 999)) == {"New A": [20, 50, "changed"]}
+    assert refresh(
+        revision(3, 9, 25, type="GEV"), revision(4, 1, 999)
+    ) == {"New A": [20, 50, "changed"]}
     assert refresh(*first) == {"New A": [50, 50, "same"]}
 
 
@@ -180,7 +202,9 @@ def test_a_rebuild_goes_on_after_a_failed_stage(inputs, tmp_path):
         {"COUNTRY": "A", "NAMEWORKEN": "Land A", "YEAR": 2020, "TYPE": kind, "VALUE_TRANSFORMED": v}
         for kind, v in (("TEV", 8), ("GEV", 1))
     ]
-    tables = inputs(api_pages=[*fetch(1, records, source_table="spending"), *fetch(3, protection(70))])
+    tables = inputs(
+        api_pages=[*fetch(1, records, source_table="spending"), *fetch(3, protection(70))]
+    )
     path, folder = tmp_path / "outlook.xls", tmp_path / "out"
     path.write_text("ISO\t2024\nA\t1\n", "utf-16-le")
     with pytest.raises(SchemaError):
@@ -189,5 +213,7 @@ def test_a_rebuild_goes_on_after_a_failed_stage(inputs, tmp_path):
 
     path.write_text("ISO\tWEO Subject Code\t2024\tEstimates Start After\nA\tLP\t1\t\n", "utf-16-le")
     cells = rebuild(tables, str(path), str(folder)).dropna()
-    assert_rows(cells.select("metric", "year", "value"), [("fin_sus", 2020, 12.5), ("bop", 2020, 70)])
+    assert_rows(
+        cells.select("metric", "year", "value"), [("fin_sus", 2020, 12.5), ("bop", 2020, 70)]
+    )
     assert data_files(folder / "landed") == ingested

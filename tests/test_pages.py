@@ -73,15 +73,23 @@ def test_drift_descends_to_any_depth_and_tells_integers_from_floats(inputs):
     assert_rows(drift, [("bop", 2020, *leaf, 5) for leaf in [*leaves, ("n.m.k.z", "null", 1)]])
 
 
+def test_integers_stay_integers_beside_decimals_of_the_same_field(inputs):
+    log = [page(1, 0, [{"BOP": 5}], year=2019), page(2, 0, [{"BOP": 5.5}])]
+    drift = payloads.schema_drift(inputs(api_pages=log).api_pages)
+    assert_rows(drift.select("year", "json_type"), [(2019, "integer"), (2020, "float")])
+
+
 def test_refetches_are_compared_by_value_where_both_runs_delivered(inputs):
     old = fetch(1, [{"NAME": "a", "BOP": 5}, {"NAME": "b", "BOP": 1}, {}])
     new = fetch(3, [{}, {"NAME": "b", "BOP": 2}, {"NAME": "a", "BOP": 5.0}], run_no=2)
     emptied = [*fetch(5, named("c"), feed_id=2), page(7, 0, [], feed_id=2, run_no=2)]
     changes = payloads.refetch_changes(inputs(api_pages=old + new + emptied).api_pages, 1, 2)
-    assert_rows(changes.select("entity", "value", "n_old", "n_new"), [("b", 1, 1, 0), ("b", 2, 0, 1)])
+    assert_rows(
+        changes.select("entity", "value", "n_old", "n_new"), [("b", 1, 1, 0), ("b", 2, 0, 1)]
+    )
 
 
-def test_a_service_that_sends_short_pages_loses_no_rows_and_leaks_no_token(spark, capsys):
+def test_a_service_that_sends_short_pages_loses_no_rows_and_leaks_no_token(spark, tmp_path):
     def transport(request, token):
         if request.year == 2021 and request.skip_rows:
             return Reply(401, f"{token} has expired")
@@ -93,9 +101,24 @@ def test_a_service_that_sends_short_pages_loses_no_rows_and_leaks_no_token(spark
     assert_rows(result.records, [(0, 2020, n, n) for n in range(5)])
     assert_rows(result.errors.select("year", "error"), [(2021, "no good page at offset 2")])
 
-    log = paged_api.fetch_pages(service, feeds, ["any"], [2021])
-    log.explain(extended=True)
-    assert TOKEN not in f"{service} {rows_of(log)} {capsys.readouterr()}"
+    log = paged_api.fetch_pages(service, feeds, ["any"], [2021], str(tmp_path))
+    plans = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(2)
+    assert "MapInArrow" in plans.head().physicalPlanDescription()
+    assert TOKEN not in f"{service} {rows_of(log)} {plans.head().physicalPlanDescription()}"
+
+
+@pytest.mark.parametrize(("n_rows", "fixed_pages"), [(200, False), (17, True)])
+def test_a_long_fetch_is_split_among_tasks_and_arrives_whole(spark, n_rows, fixed_pages):
+    def transport(request, token):
+        if fixed_pages and request.skip_rows % 4:
+            return Reply(404)
+        rows = range(n_rows)[request.skip_rows :][: 4 if fixed_pages else request.top_rows]
+        return Reply(200, json.dumps({"value": [{"N": n} for n in rows]}))
+
+    service = PagedService(transport, page_size=3, segment_rows=7)
+    feeds = spark.range(1).toDF("feed_id")
+    result = paged_api.read_paged_table(service, feeds, "any", [2020], {"N": "int"})
+    assert_rows(result.records.select("record_no", "N"), [(n, n) for n in range(n_rows)])
 
 
 @pytest.mark.parametrize(
@@ -108,7 +131,7 @@ def test_failures_are_retried_a_few_times_and_refusals_are_not(statuses, n_reque
 
 
 def test_the_http_transport_builds_its_request_and_turns_errors_into_replies(monkeypatch):
-    response = io.BytesIO('﻿{"value": []}'.encode())
+    response = io.BytesIO('\ufeff{"value": []}'.encode())
     response.status = 200
     outcomes = [response, urllib.error.HTTPError("", 503, "busy", {}, None), TimeoutError()]
     sent = []

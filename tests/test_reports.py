@@ -16,8 +16,12 @@ def published(report, tables, year=2020):
 
 def test_government_shares_and_bands_at_zero_and_beyond_the_total(inputs):
     figures = [(20, 100), (20.004, 100), (5, 0), (0, 0), (NAN, 0), (150, 100)]
-    rows = [spent(str(n), k, v) for n, pair in enumerate(figures) for k, v in zip(("GEV", "TEV"), pair)]
-    tables = inputs(spending=[*rows, spent(None, "TEV", 1), spent(None, "GEV", 1), spent("0", "gev", 1)])
+    rows = [
+        spent(str(n), k, v) for n, pair in enumerate(figures) for k, v in zip(("GEV", "TEV"), pair)
+    ]
+    tables = inputs(
+        spending=[*rows, spent(None, "TEV", 1), spent(None, "GEV", 1), spent("0", "gev", 1)]
+    )
     shares = sustainability.government_shares(tables.spending, tables.labels)
     expected = [(20, 1), (20, 2), (0, 1), (None, 0), (None, 0), (150, 5)]
     assert_rows(shares.select("share_pct", "band"), expected)
@@ -48,7 +52,9 @@ def test_protection_weighs_spending_rows_and_rounds_twice(inputs):
 
 def test_spending_per_infant_drops_zeros_and_keeps_unknowns_and_infinity(inputs):
     amounts = {"A": (100, None), "B": (100, 0), "C": (0.001, 100), "D": (None, 100), "E": (100, 8)}
-    spending = [spent(c, k, v) for c, pair in amounts.items() for k, v in zip(("TEV", "TERI"), pair)]
+    spending = [
+        spent(c, k, v) for c, pair in amounts.items() for k, v in zip(("TEV", "TERI"), pair)
+    ]
     populations = [*(infants(code, 4) for code in "ABCD"), infants("E", 0)]
     tables = inputs(spending=[*spending, spent("F", "TEV", 100)], populations=populations)
     values = published(reports.VACCINE_SPENDING, tables)
@@ -89,14 +95,20 @@ def test_codes_that_share_a_name_weigh_by_their_matched_rows(inputs):
         populations=[infants("A", 1), infants("A", 2)],
         finance=[("A", 2020, "LP", 1), ("A", 2020, "NGDPD", None), ("B", 2020, "LP", 4)],
     )
-    matrix = health_budget.budget_matrix(tables.spending, tables.populations, tables.finance, tables.labels)
-    assert_rows(matrix.select("tev", "gev", "lp", "ngdpd"), [((4 * 10 + 60) / 5, 0, (2 + 4) / 3, 0)])
+    matrix = health_budget.budget_matrix(
+        tables.spending, tables.populations, tables.finance, tables.labels
+    )
+    assert_rows(
+        matrix.select("tev", "gev", "lp", "ngdpd"), [((4 * 10 + 60) / 5, 0, (2 + 4) / 3, 0)]
+    )
 
 
 def test_ratios_over_a_missing_or_zero_divisor_are_null(inputs):
     spending = [spent("A", "TEV", 40), spent("A", "GEV", 10), spent("A", "TERI", 80)]
     tables = inputs(spending=spending, finance=[("A", 2020, "LP", 3)])
-    ratios = health_budget.financing_ratios(tables.spending, tables.populations, tables.finance, tables.labels)
+    ratios = health_budget.financing_ratios(
+        tables.spending, tables.populations, tables.finance, tables.labels
+    )
     assert_rows(
         ratios.select("scope", *list(health_budget.RATIOS)[:5]),
         [("TEV", 0.5, None, 13.333, 0.25, None), ("TERI", 0.5, None, 26.667, 0, None)],

@@ -20,7 +20,9 @@ EXPORT_HEADER = "ISO\tWEO Subject Code\tUnits\t2024\tEstimates Start After\t"
 
 
 def test_all_schema_problems_are_reported_at_once(table):
-    with pytest.raises(SchemaError, match="bop: required column 'name' is missing; .*'year' is string"):
+    with pytest.raises(
+        SchemaError, match="bop: required column 'name' is missing; .*'year' is string"
+    ):
         schemas.BOP.check(table("year string, bop double", []))
 
 
@@ -38,8 +40,10 @@ def test_an_absent_table_is_named_and_absent_labels_are_built_in(spark, tmp_path
         tables.stored(schemas.FINANCE)
 
 
-@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("﻿", "\r\n")])
-def test_the_export_is_read_verbatim_with_or_without_a_byte_order_mark(spark, tmp_path, mark, line_end):
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_the_export_is_read_verbatim_with_or_without_a_byte_order_mark(
+    spark, tmp_path, mark, line_end
+):
     lines = [EXPORT_HEADER, 'NA\tLP\t" a\t""b""\nc\\ 𝔸 "\tn/a\t\t', "", "Source: a footer"]
     path = tmp_path / "outlook.xls"
     path.write_bytes((mark + line_end.join(lines)).encode("utf-16-le"))
@@ -67,7 +71,8 @@ def test_an_export_without_a_key_column_is_refused(spark, tmp_path):
 
 def test_csv_columns_are_found_by_heading_and_yearless_records_are_set_aside(spark, tmp_path):
     (tmp_path / "gni.csv").write_text(
-        'remark,current_gni_usd,year,country_code\n"a, ""b""\nc",1.5,2020.0,NA\n,NaN,2021,\nx,3,,B\n'
+        "remark,current_gni_usd,year,country_code\n"
+        '"a, ""b""\nc",1.5,2020.0,NA\n,NaN,2021,\nx,3,,B\n'
     )
     path = str(tmp_path / "gni.csv")
     records = delimited.read_typed_csv(spark, path, schemas.GNI_CURRENT.required, "year")
@@ -115,7 +120,12 @@ def test_a_yearly_table_survives_a_failed_update_and_can_lose_a_year(spark, tabl
 
 def test_a_keyed_table_keeps_each_winner_through_repeats_and_compaction(spark, table, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["k"], precedence=["edition"], max_parts=2)
-    batches = [[("a", 2, 9), ("b", 1, 9)], [("a", 1, 5), ("b", 1, 5)], [("a", 1, 5)], [("c", 1, None)]]
+    batches = [
+        [("a", 2, 9), ("b", 1, 9)],
+        [("a", 1, 5), ("b", 1, 5)],
+        [("a", 1, 5)],
+        [("c", 1, None)],
+    ]
     for batch in batches:
         stored.upsert(table("k string, edition int, v int", batch))
     assert_rows(stored.read(), [("a", 2, 9), ("b", 1, 5), ("c", 1, None)])
@@ -136,7 +146,9 @@ def test_documents_are_valid_json_in_code_point_order_and_replaced_whole(spark,
 
     expected = [("m", "country", label, n, years) for n, label in enumerate(labels, start=1)]
     assert_rows(documents.read_documents(spark, folder), expected)
-    parts = sorted(map(strict_json, tmp_path.rglob("level=country/*.json")), key=lambda p: p["first_label_no"])
+    parts = sorted(
+        map(strict_json, tmp_path.rglob("level=country/*.json")), key=lambda p: p["first_label_no"]
+    )
     assert [list(part["labels"]) for part in parts] == [labels[:4], labels[4:]]
     assert parts[0]["labels"][""] == {"2018": None, "2019": "-Infinity", "2020": 2.67}
 

@@ -25,8 +25,8 @@ def deliver(tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(job, *rows):
-        path = inbox / f"{len(list(inbox.iterdir()))}.parquet"
+    def run(job, *rows, name="rows"):
+        path = inbox / f"{len(list(inbox.iterdir()))}-{name}.parquet"
         pq.write_table(arrow_table(ddl(job.source.columns), rows), path)
         job.run(job.watch(str(inbox)))
         return job.result()
@@ -62,7 +62,9 @@ def test_pages_land_once_despite_repeats_and_a_crash(spark, folder, deliver, cra
 
 def test_a_late_request_still_counts_in_its_four_windows(spark, folder, deliver):
     throttled = page(15, 0, None, status=429)
-    deliver(pages.FetchHealth(spark, folder), throttled, page(100_000, 0, [], source_table="finance"))
+    deliver(
+        pages.FetchHealth(spark, folder), throttled, page(100_000, 0, [], source_table="finance")
+    )
     result = deliver(pages.FetchHealth(spark, folder), throttled, page(14, 0, []))
     both = [(at(start), "bop", 2, 1, 1, 0.5) for start in (-30, -15, 0)]
     edges = [(at(-45), "bop", 1, 0, 0, 0), (at(15), "bop", 1, 1, 1, 1)]
@@ -102,10 +104,14 @@ def test_each_pair_is_appended_once_whenever_its_second_half_arrives(spark, fold
     assert_rows(shares, [("A", 2020, 8, 1, 12.5, at(9e5))] * 2)
 
 
-def test_a_correction_takes_back_a_countrys_zero_dose_count(spark, table, folder, deliver, crash_after):
+def test_a_correction_takes_back_a_countrys_zero_dose_count(
+    spark, table, folder, deliver, crash_after
+):
     dimension = table("country_code string, region string, gavi string", [("A", "North")])
     job = ZeroDoseTotals(spark, folder, dimension)
-    crash_after(KeyedTable, "upsert", job, first_dose("A", 50, 100), first_dose("B", 10, 10, 2021, 5))
+    crash_after(
+        KeyedTable, "upsert", job, first_dose("A", 50, 100), first_dose("B", 10, 10, 2021, 5)
+    )
     corrections = [first_dose("A", 90, 100, minutes=1), first_dose("A", NAN, 100, minutes=2)]
     totals = deliver(job, *corrections, first_dose("B", 99, 10, 2021))
     assert_rows(totals, [("North", 2022, 1, 10, 90), ("Unknown", 2021, 1, 9, 10)])
@@ -113,7 +119,12 @@ def test_a_correction_takes_back_a_countrys_zero_dose_count(spark, table, folder
 
 def test_an_older_edition_arriving_late_replaces_nothing(spark, folder, deliver):
     job = MacroEditions(spark, folder, years=[2029, 2030])
-    deliver(job, (2, "A", "LP", "n/a", "10"), (2, "B", "LP", None, "junk"))
-    series = deliver(job, (2, "A", "LP", None, "20"), *((1, code, "LP", "1") for code in "ABC"))
+
+    def row(code, **cells):
+        return {"iso": code, "subject_code": "LP", **cells}
+
+    deliver(job, row("A", y2029="n/a", y2030="10"), row("B", y2030="junk"), name="edition-2")
+    deliver(job, *(row(code, y2029="1") for code in "ABC"), name="edition-1")
+    series = deliver(job, row("A", y2030="20"), name="edition-2")
     expected = [("A", 2, 1, 2030, 15), ("B", 2, 0, None, None), ("C", 1, 1, 2029, 1)]
     assert_rows(series.drop("subject_code"), expected)

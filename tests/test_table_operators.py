@@ -42,7 +42,9 @@ def test_aligning_is_a_full_outer_join(table, right):
 def test_recoding_replaces_whole_cells_once(table):
     labels = table("raw_label string, label string", [("AFR", "EUR"), ("EUR", "Europe")])
     rows = table("a string, b string, c string", [("AFR", "EUR", "EUR"), ("afr", None, None)])
-    assert_rows(joins.recode(rows, labels, ["a", "b"]), [("EUR", "Europe", "EUR"), ("afr", None, None)])
+    assert_rows(
+        joins.recode(rows, labels, ["a", "b"]), [("EUR", "Europe", "EUR"), ("afr", None, None)]
+    )
 
 
 def test_excluding_a_value_keeps_nulls(table):
@@ -85,7 +87,14 @@ def test_too_many_values_to_name_columns_is_an_error(left):
 
 
 def test_gaps_are_filled_within_a_series_only(table):
-    rows = [("a", 1, None), ("a", 2, 10), ("a", 3, None), ("a", 6, 50), ("a", 7, None), ("b", 1, None)]
+    rows = [
+        ("a", 1, None),
+        ("a", 2, 10),
+        ("a", 3, None),
+        ("a", 6, 50),
+        ("a", 7, None),
+        ("b", 1, None),
+    ]
     series = Series("k")
     filled = table("k string, year int, v double", rows).select(
         "year", series.filled_forward("v"), series.filled_backward("v"), series.interpolated("v")
@@ -108,7 +117,11 @@ def test_an_index_takes_the_first_row_as_its_base_whatever_it_holds(table):
 def test_comparing_lists_every_label_and_fills_in_years_for_countries_only(table):
     rows = table(
         "country string, region string, gavi string, year int, v double",
-        [("A", "North", None, 2019, 1), (None, "North", "Rich", 2019, 3), ("B", "South", None, 2025, 9)],
+        [
+            ("A", "North", None, 2019, 1),
+            (None, "North", "Rich", 2019, 3),
+            ("B", "South", None, 2025, 9),
+        ],
     )
     assert_rows(
         comparators.compare(rows, [2019, 2018], mean=F.avg("v")),
