@@ -4,15 +4,12 @@ Figures with three decimals often average to an exact tie at two, where the orde
 floating-point sum would decide the published digit. A tally adds whole units of the last decimal
 instead, so its mean is the same under any partitioning. Tallies can also be weighted and merged,
 which lets a report aggregate each input before joining it.
-
-A tally is a struct column of
-  units   the sum of the figures, counted in their last decimal;
-  excess  the floating-point sum of figures too large for that, infinities included;
-  n       the number of known figures.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,43 +19,65 @@ WHOLE_NUMBER = "decimal(38,0)"
 _EXACT_IN_A_DOUBLE = float(2**53)
 
 
-def _tally(units: Column, excess: Column, n: Column) -> Column:
-    return F.struct(units.alias("units"), excess.alias("excess"), n.alias("n"))
-
-
-def _parts(tally: Column | str) -> list[Column]:
-    tally = as_column(tally)
-    return [tally["units"], tally["excess"], tally["n"]]
-
-
-def of(value: Column | str, digits: int) -> Column:
-    """The tally of one figure, rounded half to even to `digits` decimals."""
-    value = as_column(value)
-    units = F.rint(value * float(10**digits)).try_cast("bigint")
-    return _tally(
-        units.cast(WHOLE_NUMBER), F.when(units.isNull(), value), value.isNotNull().cast("bigint")
-    )
-
-
-def repeated(tally: Column | str, times: Column | str) -> Column:
-    """The tally of the same figures, each occurring `times` as often."""
-    times = as_column(times)
-    return _tally(*(part * times for part in _parts(tally)))
-
-
-def merged(tally: Column | str) -> Column:
-    """Aggregate: the tally of all figures in the group's tallies."""
-    return _tally(*(F.sum(part) for part in _parts(tally)))
+class Tally(NamedTuple):
+    """The sum and number of some figures, as three expressions.
 
+    `units` is their sum counted in their last decimal. `excess` is the floating-point sum of the
+    figures too large for that, infinities included. `n` is the number of known figures.
+    """
 
-def of_mean(tally: Column | str, extra_digits: int) -> Column:
-    """The tally of one figure: this tally's mean, carried to `extra_digits` more decimals."""
-    units, excess, n = _parts(tally)
-    return _tally(
-        F.try_divide(units * 10**extra_digits, n).cast(WHOLE_NUMBER),
-        F.try_divide(excess, n),
-        (n > 0).cast("bigint"),
-    )
+    units: Column
+    excess: Column
+    n: Column
+
+    @classmethod
+    def of(cls, value: Column | str, digits: int) -> Tally:
+        """The tally of one figure, rounded half to even to `digits` decimals."""
+        value = as_column(value)
+        units = F.rint(value * float(10**digits)).try_cast("bigint")
+        excess = F.when(units.isNull(), value)
+        return cls(units.cast(WHOLE_NUMBER), excess, value.isNotNull().cast("bigint"))
+
+    @classmethod
+    def from_column(cls, struct: Column | str) -> Tally:
+        """The tally that `to_column` has put in a column."""
+        struct = as_column(struct)
+        return cls(*(struct[name] for name in cls._fields))
+
+    def to_column(self, name: str) -> Column:
+        """This tally as one struct column."""
+        return F.struct(*(part.alias(field) for field, part in self._asdict().items())).alias(name)
+
+    def repeated(self, times: Column | str) -> Tally:
+        """The same figures, each occurring `times` as often."""
+        times = as_column(times)
+        return Tally(*(part * times for part in self))
+
+    def merged(self) -> Tally:
+        """Aggregate: all figures in the group's tallies."""
+        return Tally(*map(F.sum, self))
+
+    def collapsed(self, extra_digits: int) -> Tally:
+        """The tally of one figure: this tally's mean, carried to `extra_digits` more decimals."""
+        return Tally(
+            F.try_divide(self.units * 10**extra_digits, self.n).cast(WHOLE_NUMBER),
+            F.try_divide(self.excess, self.n),
+            (self.n > 0).cast("bigint"),
+        )
+
+    def mean(self, digits: int) -> Column:
+        """The double nearest to the mean, with the units read as having `digits` decimals.
+
+        It is null without known figures and where opposite infinities meet.
+        """
+        count = self.n.cast("double")
+        total, divisor = F.zeroifnull(self.units.cast("double")), count * float(10**digits)
+        # One division of exact operands is correctly rounded.
+        exact_part = F.when(
+            (total == 0) | (F.greatest(F.abs(total), divisor) < _EXACT_IN_A_DOUBLE),
+            F.try_divide(total, divisor),
+        ).otherwise(_long_division(self.units, self.n, digits))
+        return known(exact_part + F.zeroifnull(F.try_divide(self.excess, count)))
 
 
 def _long_division(units: Column, n: Column, digits: int) -> Column:
@@ -70,19 +89,3 @@ def _long_division(units: Column, n: Column, digits: int) -> Column:
     zeros = F.greatest(F.least(F.lit(38), 31 + F.length(n)) - F.length(units), F.lit(0))
     padded = F.concat_ws("E", units, zeros).try_cast(WHOLE_NUMBER)
     return F.concat(F.try_divide(padded, n), F.lit("E-"), zeros + digits).cast("double")
-
-
-def mean(tally: Column | str, digits: int) -> Column:
-    """The double nearest to the mean, with the units read as having `digits` decimals.
-
-    It is null without known figures and where opposite infinities meet.
-    """
-    units, excess, n = _parts(tally)
-    count = n.cast("double")
-    total, divisor = F.zeroifnull(units.cast("double")), count * float(10**digits)
-    # One division of exact operands is correctly rounded.
-    exact_part = F.when(
-        (total == 0) | (F.greatest(F.abs(total), divisor) < _EXACT_IN_A_DOUBLE),
-        F.try_divide(total, divisor),
-    ).otherwise(_long_division(units, n, digits))
-    return known(exact_part + F.zeroifnull(F.try_divide(excess, count)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
+from doseledger.functions.tally import Tally
 from doseledger.operators.comparators import unnest_years
 from doseledger.operators.reshape import distinct_values
 from doseledger.plans.reports import GOVERNMENT_SHARE, cell_changes
@@ -78,7 +78,8 @@ class ShareReport:
 
     def _contributions_of(self, filings: DataFrame) -> DataFrame:
         pairs = share_figures(filings, self._labels)
-        return pairs.groupBy(*COUNTRY_LABELS, "year").agg(tally.merged("figures").alias("figures"))
+        figures = Tally.from_column("figures").merged().to_column("figures")
+        return pairs.groupBy(*COUNTRY_LABELS, "year").agg(figures)
 
     def _add_up(self) -> None:
         series = GOVERNMENT_SHARE.summarize(self._contributions.read(), self._years)

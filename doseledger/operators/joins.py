@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.tally import WHOLE_NUMBER
+from doseledger.session import shuffle_partitions
+from doseledger.sources.scratch import materialize
 
 COPIES = "copies"
 _COPIES_PER_RUN = 100_000
+_TILE_SIDE = 128
 
 
 def counted(rows: DataFrame) -> DataFrame:
@@ -31,11 +34,47 @@ def combinations(*counts: Column | str) -> Column:
     return product
 
 
+def join_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    side: int = _TILE_SIDE,
+) -> DataFrame:
+    """An inner or left join of distinct rows, in which no key's matches are one task's work.
+
+    Spark splits a key that is large in bytes, but not one whose two modest sides multiply. So for
+    a key with more than `side` rows on the right, both sides are salted into strips of about that
+    many rows, and each pair of strips, a tile, is joined on its own.
+    """
+    keys, right = list(keys), materialize(right)
+    strips = F.ceil(F.count("*") / side)
+    crowded = right.groupBy(keys).agg(strips.alias("_rights")).dropna().where("_rights > 1")
+    if crowded.isEmpty():
+        return left.join(right, keys, how)
+
+    left = materialize(left)
+    crowded = materialize(left.groupBy(keys).agg(strips.alias("_lefts")).join(crowded, keys))
+    tile = [*keys, "_left", "_right"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = rows.join(crowded, keys).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1))").alias(other),
+        )
+        return salted.repartition(shuffle_partitions(rows.sparkSession), *tile).hint("merge")
+
+    tiled = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
+    rest = left.join(crowded, keys, "anti").join(right.join(crowded, keys, "anti"), keys, how)
+    return rest.unionByName(tiled.drop("_left", "_right"))
+
+
 def join_counted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join two counted tables into the counted form of their join."""
-    joined = left.join(right.withColumnRenamed(COPIES, "_matches"), list(keys), how)
+    """Join two counted tables into the counted form of their inner or left join."""
+    joined = join_in_tiles(left, right.withColumnRenamed(COPIES, "_matches"), keys, how)
     return joined.withColumn(COPIES, combinations(COPIES, "_matches")).drop("_matches")
 
 

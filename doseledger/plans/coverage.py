@@ -11,7 +11,14 @@ from doseledger.operators.comparators import blank_other_years, compare, unnest_
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.ordered import ranked_quantile, value_ranks, with_position
 from doseledger.sources.scratch import materialize
-from doseledger.vocabulary import ADMINISTRATIVE, COUNTRY_YEAR, ESTIMATED, FIRST_DOSE, THIRD_DOSE
+from doseledger.vocabulary import (
+    ADMINISTRATIVE,
+    COUNTRY_YEAR,
+    ESTIMATED,
+    FIRST_DOSE,
+    OFFICIAL,
+    THIRD_DOSE,
+)
 
 MEASUREMENT = ["vaccinecode", "coverage_category"]
 COMPARATOR_YEARS = range(2018, 2024)
@@ -93,6 +100,24 @@ def dropout_rates(coverage: DataFrame) -> DataFrame:
     )
 
 
+def source_gaps(coverage: DataFrame, tolerance: float = 10) -> DataFrame:
+    """The national figures on which countries' own reports and the estimate are far apart."""
+    sources = {"estimated": ESTIMATED, "administrative": ADMINISTRATIVE, "official": OFFICIAL}
+    greatest = (
+        F.max(F.when(F.col("coverage_category") == category, F.col("percentage"))).alias(name)
+        for name, category in sources.items()
+    )
+    gap = F.expr("greatest(abs(administrative - estimated), abs(official - estimated))")
+    return (
+        coverage.where("district_id IS NULL AND percentage >= 0")
+        .dropna(subset=["country_code", "vaccinecode"])
+        .groupBy(*COUNTRY_YEAR, "vaccinecode")
+        .agg(*greatest)
+        .withColumn("gap", gap)
+        .where(F.col("gap") > tolerance)
+    )
+
+
 def coverage_comparators(
     coverage: DataFrame, dimension: DataFrame, years: Sequence[int] = COMPARATOR_YEARS
 ) -> DataFrame:

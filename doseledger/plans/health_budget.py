@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
 from doseledger.functions.numbers import round_scaled
+from doseledger.functions.tally import Tally
 from doseledger.operators.joins import combinations, recode
 from doseledger.operators.reshape import stack_groups
 from doseledger.plans.per_infant import surviving_infants
@@ -38,7 +38,7 @@ def budget_spending(spending: DataFrame) -> DataFrame:
 
 def _tallies(code: str, value: str, codes: Sequence[str]) -> list[Column]:
     return [
-        tally.merged(tally.of(F.when(F.col(code) == each, F.col(value)), 3)).alias(each)
+        Tally.of(F.when(F.col(code) == each, F.col(value)), 3).merged().to_column(each)
         for each in codes
     ]
 
@@ -84,12 +84,23 @@ def budget_matrix(
         **dict.fromkeys(types, combinations("n_infants", "n_finance")),
         **dict.fromkeys(indicators, combinations("n_infants", "n_spending")),
     }
-    by_name = recode(matched, labels, ["country"]).groupBy("country", "year").agg(
-        F.expr("sum(known_spending) > 0 AND sum(known_finance) > 0 AS reported"),
-        *(tally.merged(tally.repeated(code, times)).alias(code) for code, times in weights.items()),
+    tallies = (
+        Tally.from_column(code).repeated(times).merged().to_column(code)
+        for code, times in weights.items()
+    )
+    means = F.transform("tallies", lambda each: F.zeroifnull(Tally.from_column(each).mean(3)))
+    columns = (f"means[{place}] AS {code.lower()}" for place, code in enumerate(weights))
+    return (
+        recode(matched, labels, ["country"])
+        .groupBy("country", "year")
+        .agg(
+            F.expr("sum(known_spending) > 0 AND sum(known_finance) > 0 AS reported"),
+            F.array(*tallies).alias("tallies"),
+        )
+        .where("reported")
+        .withColumn("means", means)
+        .selectExpr("country", "year", *columns)
     )
-    means = (F.zeroifnull(tally.mean(code, 3)).alias(code.lower()) for code in weights)
-    return by_name.where("reported").select("country", "year", *means)
 
 
 def financing_ratios(

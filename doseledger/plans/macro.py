@@ -66,14 +66,18 @@ def observations(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataF
     )
 
 
-def series_table(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataFrame:
-    """One row per series, whose year columns hold the mean of its known cells, or null.
+def series_table(
+    export: DataFrame, first_year: int = MACRO_FIRST_YEAR, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series and `by`, whose year columns hold the mean of its known cells, or null.
 
     Series stay in this wide form until after their last shuffle, which then moves each key once
     rather than once per year.
     """
-    means = (F.avg(cell_value(name)).alias(name) for name in year_columns(export, first_year))
-    return listed_series(export).groupBy(*SERIES_KEY).agg(*means)
+    years = year_columns(export, first_year)
+    parsed = listed_series(export).withColumn("_values", F.transform(F.array(*years), cell_value))
+    means = (F.expr(f"avg(_values[{place}]) AS {name}") for place, name in enumerate(years))
+    return parsed.groupBy(*SERIES_KEY, *by).agg(*means)
 
 
 def series_values(export: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def macro_panel(series: DataFrame, subjects: Sequence[str] = FISCAL_SUBJECTS) ->
     years = year_columns(series, first_year=0)
     names = {subject: subject_column(subject) for subject in subjects}
     values = F.array(*years)
-    known_years = (F.max(F.when(F.isnotnull(name), year)) for name, year in years.items())
+    known_years = (F.expr(f"if(count({name}) > 0, {year}, NULL)") for name, year in years.items())
     countries = series.groupBy("country_code").agg(
         F.array(*known_years).alias("_years"),
         *(

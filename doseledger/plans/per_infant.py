@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
 from doseledger.functions.numbers import divide
+from doseledger.functions.tally import Tally
 from doseledger.operators.groups import exclude_value
 from doseledger.operators.joins import COPIES, counted, join_counted, recode, uncounted
 from doseledger.operators.reshape import union_all
@@ -58,16 +58,13 @@ def per_infant_means(spending: DataFrame, populations: DataFrame, labels: DataFr
     behind the two means.
     """
     figures = recode(per_infant_figures(spending, populations), labels, ["country"])
-    figure = tally.repeated(tally.of("per_infant", 3), COPIES)
-    tallies = (
-        tally.merged(F.when(F.col("type") == kind, F.col("figure"))).alias(kind.lower())
-        for kind in TOTAL_TYPES
-    )
+    figure = Tally.of("per_infant", 3).repeated(COPIES).to_column("figure")
+    of_type = {kind.lower(): F.when(F.col("type") == kind, F.col("figure")) for kind in TOTAL_TYPES}
     means = (
-        figures.withColumn("figure", figure)
+        figures.select("*", figure)
         .groupBy("country", "year")
-        .agg(*tallies)
-        .withColumns({f"{name}_per_infant": tally.mean(name, 3) for name in ("tev", "teri")})
+        .agg(*(Tally.from_column(each).merged().to_column(name) for name, each in of_type.items()))
+        .withColumns({f"{name}_per_infant": Tally.from_column(name).mean(3) for name in of_type})
     )
     reported = exclude_value(means.dropna(how="all", subset=_MEANS), _MEANS, 0)
     label_sets = recode(total_spending(spending).select(*COUNTRY_LABELS), labels, COUNTRY_LABELS)

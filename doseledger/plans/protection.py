@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
 from doseledger.functions.numbers import round_scaled
+from doseledger.functions.tally import Tally
 from doseledger.operators.joins import COPIES, counted, join_counted, recode
 from doseledger.vocabulary import ANCHOR_YEAR, COUNTRY_LABELS, COUNTRY_YEAR
 
@@ -30,10 +30,10 @@ def _reporting_rows(spending: DataFrame, bop: DataFrame, columns: Sequence[str])
 def protection_figures(spending: DataFrame, bop: DataFrame, labels: DataFrame) -> DataFrame:
     """Per set of labels and year, the tally `figures` of its `bop` over all matched rows."""
     described = ["country", "region", "gavi"]
-    protection = bop.groupBy(*NAME_YEAR).agg(tally.merged(tally.of("bop", 3)).alias("figures"))
+    protection = bop.groupBy(*NAME_YEAR).agg(Tally.of("bop", 3).merged().to_column("bop"))
     matched = _reporting_rows(spending, bop, described).join(protection, NAME_YEAR, "left")
-    weighted = matched.withColumn("figures", tally.repeated("figures", COPIES))
-    return recode(weighted, labels, described)
+    figures = Tally.from_column("bop").repeated(COPIES).to_column("figures")
+    return recode(matched.select(*described, "year", figures), labels, described)
 
 
 def protection_with_index(

@@ -13,15 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger import schemas
-from doseledger.functions import tally
 from doseledger.functions.numbers import round_published
+from doseledger.functions.tally import Tally
 from doseledger.operators.comparators import compare
 from doseledger.operators.joins import combinations, recode
+from doseledger.operators.reshape import union_all
 from doseledger.plans.health_budget import budget_matrix, budget_spending
 from doseledger.plans.per_infant import per_infant_means
 from doseledger.plans.protection import protection_figures
 from doseledger.plans.sustainability import share_figures
 from doseledger.schemas import TableSchema
+from doseledger.session import run_together
+from doseledger.sources.scratch import materialize
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR
 
@@ -49,7 +52,7 @@ class Report:
 
     def summarize(self, figures: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
         """The same, from figures that were made earlier."""
-        value = round_published(tally.mean(tally.merged("figures"), self.digits))
+        value = round_published(Tally.from_column("figures").merged().mean(self.digits))
         return compare(figures, years or self.years, value=value)
 
 
@@ -59,8 +62,9 @@ def _vaccine_spending(tables: Tables) -> DataFrame:
     for name, income in (("n_current", tables.gni_current), ("n_constant", tables.gni_constant)):
         matches = income.groupBy(*COUNTRY_YEAR).agg(F.count("*").alias(name))
         rows = rows.join(matches, COUNTRY_YEAR, "left")
-    mean = tally.of_mean("tev", _CARRIED_DIGITS)
-    return rows.withColumn("figures", tally.repeated(mean, combinations("n_current", "n_constant")))
+    mean = Tally.from_column("tev").collapsed(_CARRIED_DIGITS)
+    weight = combinations("n_current", "n_constant")
+    return rows.select(*COUNTRY_LABELS, "year", mean.repeated(weight).to_column("figures"))
 
 
 def _protection(tables: Tables) -> DataFrame:
@@ -71,7 +75,7 @@ def _protection(tables: Tables) -> DataFrame:
 def _constant_dollars(tables: Tables) -> DataFrame:
     """A country counts, in all years, once per set of unrecoded labels that it has ever had."""
     dollars = tables.indicator_panel.groupBy(*COUNTRY_YEAR).agg(
-        tally.merged(tally.of("usd", 3)).alias("figures")
+        Tally.of("usd", 3).merged().to_column("figures")
     )
     label_sets = tables.spending.select(*COUNTRY_LABELS).distinct()
     recoded = recode(label_sets, tables.labels, ["country", "region", "gavi"])
@@ -86,7 +90,7 @@ def _health_share(tables: Tables) -> DataFrame:
     )
     label_sets = budget_spending(spending).select(*COUNTRY_LABELS, "year")
     rows = recode(label_sets, labels, COUNTRY_LABELS).distinct().join(shares, ["country", "year"])
-    return rows.withColumn("figures", tally.of("gghed_gge", 3))
+    return rows.select(*COUNTRY_LABELS, "year", Tally.of("gghed_gge", 3).to_column("figures"))
 
 
 def _government_share(tables: Tables) -> DataFrame:
@@ -119,6 +123,33 @@ REPORTS = (VACCINE_SPENDING, PROTECTION, CONSTANT_DOLLARS, HEALTH_SHARE, GOVERNM
 CELL_KEY = ["level", "label", "year"]
 
 
+def country_weights(tables: Tables, reports: Sequence[Report] = REPORTS) -> DataFrame:
+    """How much each country weighs in its region's published mean, per metric and year.
+
+    `weight` is its part of the known figures averaged. `overweight` is that part over an equal one.
+    """
+    region_year = ["metric", "region", "year"]
+
+    def counts(report: Report) -> DataFrame:
+        figures = report.figures(tables).where(F.col("year").isin(*report.years))
+        return figures.select(
+            F.lit(report.metric).alias("metric"), "region", "year", "country", "figures.n"
+        )
+
+    countries = materialize(
+        union_all(run_together(tables.spark, counts, reports))
+        .where("region IS NOT NULL AND n > 0")
+        .groupBy(*region_year, "country")
+        .agg(F.sum("n").cast("double").alias("n_figures"))
+    )
+    regions = countries.groupBy(*region_year).agg(
+        F.sum("n_figures").alias("total"), F.avg("n_figures").alias("usual")
+    )
+    return countries.join(regions, region_year).selectExpr(
+        *countries.columns, "n_figures / total AS weight", "n_figures / usual AS overweight"
+    )
+
+
 def cell_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two versions of a report's cells: 'added', 'removed', 'changed' or 'same'."""
     before = old.selectExpr(*CELL_KEY, "value AS old_value", "true AS was_there")

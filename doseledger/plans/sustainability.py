@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
 from doseledger.functions.numbers import band, divide, finite
+from doseledger.functions.tally import Tally
 from doseledger.operators.joins import COPIES, counted, join_counted, recode, uncounted
 from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR
 
@@ -40,8 +40,9 @@ def share_figures(spending: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct pair under its total's labels, with a tally `figures` of its percentage."""
     pairs = recode(spending_pairs(spending), labels, ["country", "region", "gavi"])
     # A fraction with four decimals is a percentage with two.
-    figures = tally.repeated(tally.of(government_fraction(), 4), COPIES)
-    return pairs.select(*COUNTRY_LABELS, "year", figures.alias("figures"))
+    figures = Tally.of("fraction", 4).repeated(COPIES).to_column("figures")
+    shares = pairs.withColumn("fraction", government_fraction())
+    return shares.select(*COUNTRY_LABELS, "year", figures)
 
 
 def government_shares(spending: DataFrame, labels: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import known
-from doseledger.operators.ordered import with_position
+from doseledger.operators.ordered import after, before, value_ranks, with_position
 from doseledger.plans.countries import with_groups
-from doseledger.vocabulary import COUNTRY_YEAR, ESTIMATED, FIRST_DOSE
+from doseledger.vocabulary import ADMINISTRATIVE, COUNTRY_YEAR, ESTIMATED, FIRST_DOSE
 
 
 def zero_dose_count() -> Column:
@@ -73,3 +73,43 @@ def rollup(coverage: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     rows = totals.select("year", level.alias("level"), "region", "gavi", "n_countries", "zerodose")
     return rows.fillna("All", ["region", "gavi"])
+
+
+def district_concentration(coverage: DataFrame, target: float = 0.5) -> DataFrame:
+    """Per country and year, the fewest districts that hold `target` of its zero-dose children.
+
+    A district counts with the greatest of its administrative figures, if that leaves anyone out.
+    """
+    districts = (
+        zero_dose_rows(coverage, category=ADMINISTRATIVE)
+        .where("country_code IS NOT NULL AND district_id IS NOT NULL")
+        .where("percentage >= 0 AND targetnumber > 0 AND zerodose > 0")
+        .groupBy(*COUNTRY_YEAR, "district_id")
+        .agg(F.max("zerodose").alias("children"))
+    )
+    held = F.expr("children * n_equal")
+    ranks = value_ranks(
+        districts, COUNTRY_YEAR, "children", below=before("sum", held), above=after("sum", held)
+    )
+    # Of equally burdened districts, as many are needed as make up what the larger ones leave.
+    short = target * (F.col("below") + held + F.col("above")) - F.col("above")
+    needed = F.least(F.greatest(F.ceil(short / F.col("children")), F.lit(0)), "n_equal")
+    return ranks.groupBy(*COUNTRY_YEAR).agg(
+        F.sum(held).alias("zerodose"),
+        F.sum("n_equal").alias("n_districts"),
+        F.sum(needed).alias("n_priority_districts"),
+    )
+
+
+def funding_gap(mart: DataFrame, coverage: DataFrame) -> DataFrame:
+    """What reaching a country's zero-dose children would cost at its spending per child reached.
+
+    The children left out tend to be the hardest to reach, so this is a lower bound.
+    """
+    return (
+        mart.join(zero_dose_by_country(coverage), COUNTRY_YEAR)
+        .where("teri > 0 AND zerodose >= 0 AND infants > zerodose")
+        .withColumn("per_child_reached", F.expr("teri / (infants - zerodose)"))
+        .withColumn("gap_usd", F.expr("per_child_reached * zerodose"))
+        .select(*COUNTRY_YEAR, "zerodose", "per_child_reached", "gap_usd")
+    )

@@ -8,6 +8,7 @@ from doseledger.jobs.panels import compact_coverage
 from doseledger.plans import coverage, fiscal, zero_dose
 from doseledger.plans.countries import country_dimension
 from doseledger.plans.macro import fiscal_panel
+from doseledger.plans.mart import country_year_mart
 from doseledger.sources.scratch import scratch_path
 from doseledger.sources.tables import Tables
 
@@ -30,6 +31,22 @@ def zero_dose_by_fiscal_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return fiscal.zero_dose_by_fiscal_band(indicators)
 
 
+def zero_dose_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few districts hold half of each country's zero-dose children."""
+    return zero_dose.district_concentration(Tables(spark, data_dir).coverage)
+
+
+def zero_dose_funding_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reaching each country's zero-dose children would cost at its current cost per child."""
+    tables = Tables(spark, data_dir)
+    return zero_dose.funding_gap(country_year_mart(tables, ["teri", "infants"]), tables.coverage)
+
+
+def coverage_source_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a country's own coverage figures are more than ten points from the estimate."""
+    return coverage.source_gaps(Tables(spark, data_dir).coverage)
+
+
 def district_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly each country's districts are covered, beside the national estimate."""
     return coverage.district_equity(Tables(spark, data_dir).coverage)

@@ -74,6 +74,11 @@ def report_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.refresh(tables.spending_revisions)
 
 
+def report_country_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each country weighs in its region's published means, which count rows."""
+    return reports.country_weights(_with_indicators(Tables(spark, data_dir)))
+
+
 def government_share_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of total and government vaccine spending, with its percentage and band."""
     tables = Tables(spark, data_dir)

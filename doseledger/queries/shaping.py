@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.functions import tally
 from doseledger.functions.numbers import round_published
+from doseledger.functions.tally import Tally
 from doseledger.operators import comparators, joins
 from doseledger.operators.groups import keep_groups_of
 from doseledger.operators.ordered import with_position
@@ -38,7 +38,7 @@ def _vaccine_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mean_amount() -> Column:
-    return round_published(tally.mean(tally.merged(tally.of("amount", 3)), 3))
+    return round_published(Tally.of("amount", 3).merged().mean(3))
 
 
 def _mean_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -55,7 +56,8 @@ def read_by_prefix(
 
     Their columns may differ in presence, order and width. Spark's own schema merging refuses an
     integer column that later became a double, so each distinct schema is read on its own and the
-    union widens them. Any `columns` given come first and are there even if no file has them.
+    union widens them. NaN is read as null. Any `columns` given come first, and are there even if
+    no file has them.
     """
     paths = [
         f"{folder}/{name}"
@@ -69,4 +71,4 @@ def read_by_prefix(
     for schema, path in zip(found, paths):
         alike[schema].append(path)
     frames = (spark.read.schema(schema).parquet(*group) for schema, group in alike.items())
-    return union_all([empty_table(spark, columns or {}), *frames])
+    return union_all([empty_table(spark, columns or {}), *frames]).replace(math.nan, None)

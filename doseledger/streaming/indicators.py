@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doseledger import schemas
-from doseledger.functions.text import cell_value
 from doseledger.operators.groups import greatest_per_key
 from doseledger.plans.countries import with_groups
-from doseledger.plans.macro import SERIES_KEY, listed_series, year_columns
+from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
 from doseledger.plans.sustainability import share_percent
 from doseledger.plans.zero_dose import zero_dose_rows
 from doseledger.sources.parquet import read_declared
@@ -128,17 +127,16 @@ class MacroEditions(StreamJob):
         return rows.withColumn("edition", F.coalesce(number, unnumbered))
 
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        yearly = (
-            F.struct(F.lit(year).alias("year"), F.avg(cell_value(column)).alias("value"))
-            for column, year in year_columns(arrivals).items()
-        )
-        values = F.filter(F.array(*yearly), lambda entry: entry["value"].isNotNull())
-        series = listed_series(arrivals).groupBy(*SERIES_KEY, "edition").agg(values.alias("known"))
-        return {"series": on_changes(series, self.series.upsert)}
+        return {"series": on_changes(series_table(arrivals, by=["edition"]), self.series.upsert)}
 
     def result(self) -> DataFrame:
         """One row per series: its edition, its number of known years and the last of them."""
-        return self.series.read().selectExpr(
+        series = self.series.read()
+        entries = ", ".join(
+            f"if({name} IS NULL, NULL, struct({year} AS year, {name} AS value))"
+            for name, year in year_columns(series).items()
+        )
+        return series.withColumn("known", F.expr(f"array_compact(array({entries}))")).selectExpr(
             *SERIES_KEY,
             "edition",
             "size(known) AS n_years",

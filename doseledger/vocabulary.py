@@ -24,11 +24,14 @@ INFANT_GENDER = "BOTH"
 INFANT_COHORT = "SURVIVING_INFANT"
 INFANT_FIRST_YEAR = 2011
 
-# First and third dose of the three-dose course; estimated and administratively reported coverage.
+# First and third dose of the three-dose course.
 FIRST_DOSE = "DTPCV1"
 THIRD_DOSE = "DTPCV3"
+
+# Coverage categories: the international estimate, counted doses, and the government's own figure.
 ESTIMATED = "WUENIC"
 ADMINISTRATIVE = "ADMIN"
+OFFICIAL = "OFFICIAL"
 
 # Published names of the income groups and region codes, used where no label table is given.
 PUBLISHED_LABELS = {

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from doseledger.functions import numbers, tally, text
+from doseledger.functions import numbers, text
 from doseledger.functions.json import json_field, record_type
+from doseledger.functions.tally import Tally
 from tests.builders import INF, NAN
 from tests.comparison import rows_of
 
@@ -61,8 +62,8 @@ def test_a_tally_gives_the_double_nearest_to_the_exact_weighted_mean(table, as_o
         for _ in range(20)
     ]
     figures = table("g int, thousandths bigint, weight bigint", rows).repartition(7)
-    weighted = tally.repeated(tally.of(F.col("thousandths") / 1000, 3), "weight")
-    means = dict(rows_of(figures.groupBy("g").agg(tally.mean(tally.merged(weighted), 3))))
+    weighted = Tally.of(F.col("thousandths") / 1000, 3).repeated("weight")
+    means = dict(rows_of(figures.groupBy("g").agg(weighted.merged().mean(3))))
     for group, mean in means.items():
         members = [(units, weight) for g, units, weight in rows if g == group]
         total, count = sum(u * w for u, w in members), sum(w for _, w in members)
@@ -82,7 +83,7 @@ def test_a_tally_gives_the_double_nearest_to_the_exact_weighted_mean(table, as_o
 )
 def test_a_tally_skips_nulls_and_carries_huge_values(table, values, expected):
     figures = table("x double", [(value,) for value in values])
-    mean = tally.mean(tally.merged(tally.of("x", 3)), 3)
+    mean = Tally.of("x", 3).merged().mean(3)
     assert evaluated(figures, mean) == [pytest.approx(expected)]
 
 
@@ -90,8 +91,8 @@ def test_a_mean_of_means_that_do_not_terminate_still_hits_a_tie(table):
     figures = table(
         "g int, x double", [(1, 2), (1, 2), (1, 2.001), (2, 3.35), (2, 3.35), (2, 3.349)]
     )
-    inner = figures.groupBy("g").agg(tally.merged(tally.of("x", 3)).alias("t"))
-    assert evaluated(inner, tally.mean(tally.merged(tally.of_mean("t", 12)), 15)) == [2.675]
+    inner = figures.groupBy("g").agg(Tally.of("x", 3).merged().to_column("t"))
+    assert evaluated(inner, Tally.from_column("t").collapsed(12).merged().mean(15)) == [2.675]
 
 
 def test_cells_are_numbers_only_if_written_as_plain_decimals(table):

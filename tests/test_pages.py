@@ -110,7 +110,7 @@ def test_a_service_that_sends_short_pages_loses_no_rows_and_leaks_no_token(spark
 @pytest.mark.parametrize(("n_rows", "fixed_pages"), [(200, False), (17, True)])
 def test_a_long_fetch_is_split_among_tasks_and_arrives_whole(spark, n_rows, fixed_pages):
     def transport(request, token):
-        if fixed_pages and request.skip_rows % 4:
+        if fixed_pages and request.skip_rows not in (*range(0, n_rows, 4), n_rows):
             return Reply(404)
         rows = range(n_rows)[request.skip_rows :][: 4 if fixed_pages else request.top_rows]
         return Reply(200, json.dumps({"value": [{"N": n} for n in rows]}))

@@ -25,6 +25,19 @@ def test_a_counted_join_stands_for_the_plain_join(left, right, how):
     assert_rows(joins.uncounted(counted, run=4), rows_of(left.join(right, "k", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_crowded_on_both_sides_is_joined_whole_by_many_tasks(table, how):
+    sizes = {"hot": (40, 30), "lopsided": (1, 9), "cold": (2, 2), "lone": (3, 0), None: (9, 9)}
+    left, right = (
+        table(f"k string, {name} int", [(k, n) for k in sizes for n in range(sizes[k][side])])
+        for side, name in enumerate("ab")
+    )
+    joined = joins.join_in_tiles(left, right, ["k"], how, side=4)
+    assert_rows(joined, rows_of(left.join(right, "k", how)))
+    placed = rows_of(joined.select("k", F.spark_partition_id()))
+    assert len({partition for key, partition in placed if key == "hot"}) > 2
+
+
 def test_copies_can_multiply_beyond_64_bits(table):
     copies = table("k string, copies bigint", [("x", 10**12)])
     assert_rows(joins.join_counted(copies, copies, ["k"]), [("x", 10**24)])
