@@ -21,16 +21,24 @@ CORRELATED_MEASURES = ("dtp3", "gni", "gov_share", "per_infant")
 _GROUP = ["level", "label", "year"]
 
 
-def _memberships(mart: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """Each row with a known `per_infant`, once for each of its groups at the given levels."""
+def _spenders(mart: DataFrame) -> DataFrame:
+    """The rows with a known `per_infant`, computed once.
+
+    That value becomes a shuffle key. Recomputed after a lost executor, it could differ in its last
+    bit and send its row to two tasks or to none.
+    """
+    return materialize(mart.where("per_infant IS NOT NULL"))
+
+
+def _memberships(spenders: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Each row once for each of its groups at the given levels."""
     groups = {name: {"label": F.lit("World") if name == "world" else name} for name in levels}
-    spenders = mart.where("per_infant IS NOT NULL")
     return spenders.select("*", stack_groups("level", groups)).where("label IS NOT NULL")
 
 
 def country_vs_peers(mart: DataFrame) -> DataFrame:
     """Each country's spending per infant beside the mean of the others in its two groups."""
-    countries = materialize(mart.where("per_infant IS NOT NULL"))
+    countries = _spenders(mart)
     spent = F.expr("per_infant * n_equal")
     # Adding up the others is safe beside a huge outlier; taking it off a total would not be.
     standings = value_ranks(
@@ -67,7 +75,7 @@ def country_vs_peers(mart: DataFrame) -> DataFrame:
 def weighted_comparators(mart: DataFrame) -> DataFrame:
     """Mean, median and pooled spending per infant by region, income group and for the world."""
     values = (
-        _memberships(mart, ["region", "gavi", "world"])
+        _memberships(_spenders(mart), ["region", "gavi", "world"])
         .groupBy(*_GROUP, "per_infant")
         .agg(
             F.count("*").alias("n_equal"),
@@ -97,7 +105,7 @@ def spending_inequality(mart: DataFrame) -> DataFrame:
     taken off once for each above. So running sums give the coefficient without any pairs.
     """
     values = (
-        _memberships(mart, ["region", "world"])
+        _memberships(_spenders(mart), ["region", "world"])
         .groupBy(*_GROUP, "per_infant")
         .agg(F.count("*").alias("n_countries"), F.sum("infants").alias("infants"))
     )

@@ -2,8 +2,8 @@
 
 Overwriting a table that a merge is reading from loses it if the job stops. Here every update
 writes to a new folder under `data/` and then adds one small file under `commits/` that names the
-folders now in force. Readers follow the newest commit. A table takes one writer at a time, and
-superseded folders are left to the storage's retention rules.
+folders now in force. Readers follow the newest commit. A table takes one writer at a time, and it
+never deletes anything.
 """
 
 from __future__ import annotations
@@ -23,25 +23,42 @@ from doseledger.sources import files
 from doseledger.sources.parquet import empty_table
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class _CommittedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._commits = f"{folder}/commits"
+        self._seen = 0
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self._version() > 0
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses. They may go once nothing is running."""
+        parts = self._head()["parts"]
+        in_force = set(parts.values() if isinstance(parts, dict) else parts)
+        stored = (f"data/{name}" for name in files.list_names(self.spark, f"{self.folder}/data"))
+        return [f"{self.folder}/{part}" for part in stored if part not in in_force]
+
     def _version(self) -> int:
-        names = files.list_names(self.spark, self._commits)
-        return int(names[-1].removesuffix(".json")) if names else 0
+        # A long-lived stream has many commits, so they are listed once and then followed.
+        if not self._seen:
+            names = files.list_names(self.spark, self._commits)
+            self._seen = int(names[-1].removesuffix(".json")) if names else 0
+        while files.exists(self.spark, f"{self._commits}/{_commit_name(self._seen + 1)}"):
+            self._seen += 1
+        return self._seen
 
     def _head(self) -> dict:
         version = self._version()
         if not version:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        return json.loads(files.read_text(self.spark, f"{self._commits}/{version:012d}.json"))
+        return json.loads(files.read_text(self.spark, f"{self._commits}/{_commit_name(version)}"))
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         part = f"data/{uuid.uuid4().hex}"
@@ -50,7 +67,7 @@ class _CommittedTable:
 
     def _commit(self, rows: DataFrame, parts: dict | list) -> None:
         commit = json.dumps({"columns": dict(rows.dtypes), "parts": parts})
-        files.publish_text(self.spark, self._commits, f"{self._version() + 1:012d}.json", commit)
+        files.publish_text(self.spark, self._commits, _commit_name(self._version() + 1), commit)
 
 
 class YearlyTable(_CommittedTable):

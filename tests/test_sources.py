@@ -130,6 +130,9 @@ def test_a_keyed_table_keeps_each_winner_through_repeats_and_compaction(spark, t
         stored.upsert(table("k string, edition int, v int", batch))
     assert_rows(stored.read(), [("a", 2, 9), ("b", 1, 5), ("c", 1, None)])
     assert_rows(stored.read(matching=table("k string", [("b",)])), [("b", 1, 5)])
+    superseded = stored.superseded_folders()
+    assert len(superseded) == 3
+    assert not any(folder in path for folder in superseded for path in stored.read().inputFiles())
 
 
 def strict_json(path):
