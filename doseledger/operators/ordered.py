@@ -23,7 +23,7 @@ Fold = Literal["sum", "min", "max"]
 _MAX_BROADCAST_SPANS = 1_000_000
 _AGGREGATE = {"sum": F.sum, "min": F.min, "max": F.max}
 _COMBINE = {
-    "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    "sum": lambda a, b: F.zeroifnull(a) + F.zeroifnull(b),
     "min": F.least,
     "max": F.greatest,
 }
@@ -54,21 +54,35 @@ def after(fold: Fold, value: Column | str) -> Running:
     return Running(fold, value, backward=True)
 
 
+def _is_single_block(blocks: DataFrame) -> bool:
+    """Whether Spark found so little data that it made one partition, which needs no correction."""
+    return blocks.rdd.getNumPartitions() <= 1
+
+
+def _at_block_ends(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows of each group that is some block's last. No other group can span blocks."""
+    if not by:
+        return blocks
+    last_groups = blocks.groupBy("_block").agg(F.max(F.struct(*by)).alias("_last")).select("_last")
+    return blocks.join(F.broadcast(last_groups), F.struct(*by) == F.col("_last"), "semi")
+
+
 def _carried_in(blocks: DataFrame, by: Sequence[str], running: Mapping[str, Running]) -> DataFrame:
-    """Add `_carry_<name>`: each aggregate over the rows that the group has in other blocks."""
+    """Add `_carry_<name>`: each aggregate over the rows that the group has in other blocks.
+
+    What is broadcast on the way is at most two rows per block, that is, per shuffle partition.
+    """
     carries = {name: f"_carry_{name}" for name in running}
-    if blocks.rdd.getNumPartitions() <= 1:
+    if _is_single_block(blocks):
         return blocks.withColumns(dict.fromkeys(carries.values(), F.lit(None)))
     block_group = ["_block", *by]
-    totals = blocks.groupBy(*block_group).agg(
+    totals = _at_block_ends(blocks, by).groupBy(*block_group).agg(
         *(_AGGREGATE[each.fold](each.value).alias(name) for name, each in running.items())
     )
     carried = totals.select(
         *block_group,
         *(each.over(name, by, ["_block"]).alias(carries[name]) for name, each in running.items()),
     ).dropna(how="all", subset=list(carries.values()))
-    # Only a block's first and last group can reach into another block, so what is broadcast is
-    # at most two rows per shuffle partition.
     return join_null_safe(blocks, F.broadcast(carried), block_group, "left")
 
 
@@ -100,7 +114,7 @@ def with_position(
         {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     block_group = ["_block", *by]
-    if in_order.rdd.getNumPartitions() <= 1:
+    if _is_single_block(in_order):
         within_block = Window.partitionBy(*block_group).orderBy("_serial")
         position = F.row_number().over(within_block).cast("bigint").alias(name)
         return blocks.repartition("_block").select(*rows.columns, position)

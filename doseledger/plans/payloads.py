@@ -13,6 +13,7 @@ from doseledger.sources.pages import (
     all_record_fields,
     by_table,
     explode_records,
+    fetched_records,
     flattened,
     good_pages,
 )
@@ -78,7 +79,7 @@ def refetch_changes(pages: DataFrame, old_run: int, new_run: int) -> DataFrame:
     fetches = Fetches(pages.where(F.col("run_no").isin(old_run, new_run)))
     source = ["feed_id", *_TABLE_YEAR]
     in_both = fetches.delivered().groupBy(*source).count().where("count = 2")
-    records = fetches.records(all_record_fields()).drop("YEAR")
+    records = fetched_records(fetches.landing_pages(), all_record_fields()).drop("YEAR")
     described = records.withColumnRenamed("request_year", "year").select(
         *source,
         "run_no",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.schemas import API_PAGES
-from doseledger.sources.pages import FETCH, Fetches, record_fields
+from doseledger.sources.pages import FETCH, Fetches, fetched_records, record_fields
 from doseledger.sources.parquet import read_declared
 from doseledger.sources.scratch import materialize, scratch_path
 
@@ -275,5 +275,5 @@ def read_paged_table(
     """Read one table. `fields` maps dotted paths to types; the landed tables have a default."""
     folder = scratch_path(feeds.sparkSession, "pages")
     fetches = Fetches(fetch_pages(service, feeds, [table], years, folder))
-    records = fetches.records(fields or record_fields(table)).drop("source_table", "run_no")
-    return PagedTable(records, fetches.errors())
+    records = fetched_records(fetches.landing_pages(), fields or record_fields(table))
+    return PagedTable(records.drop("source_table", "run_no"), fetches.errors())

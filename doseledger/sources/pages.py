@@ -80,6 +80,21 @@ def flattened(fields: Mapping[str, str]) -> list[Column]:
     return [json_field("record", path, kind).alias(path) for path, kind in fields.items()]
 
 
+def fetched_records(landing_pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The `fields` of each record on the pages, with its 0-based `record_no` in its fetch.
+
+    The year asked for becomes `request_year`, because records have a YEAR of their own.
+    """
+    return explode_records(landing_pages, fields).select(
+        "source_table",
+        "feed_id",
+        "run_no",
+        F.col("year").alias("request_year"),
+        F.expr("skip_rows + record_no AS record_no"),
+        *flattened(fields),
+    )
+
+
 def by_table(role: str) -> Column:
     """The flattened field that is the 'entity', 'code' or 'measure' of the row's table."""
     fields = {table: getattr(schema, role) for table, schema in LANDED.items()}
@@ -141,20 +156,7 @@ class Fetches:
         """The fetches that are complete and have records."""
         return self._followed.where("end IS NULL AND start > 0").select(*FETCH)
 
-    def records(self, fields: Mapping[str, str], condition: Column | None = None) -> DataFrame:
-        """The `fields` of each record of each complete fetch, with its 0-based `record_no` there.
-
-        `condition` narrows the fetches. The year asked for becomes `request_year`, because records
-        have a YEAR of their own.
-        """
-        condition = F.lit(True) if condition is None else condition
-        landing = self._followed.where(condition & F.expr("finished AND end IS NOT NULL"))
-        pages = each_page_once(self._pages.where(condition).join(landing, PAGE, "semi"))
-        return explode_records(pages, fields).select(
-            "source_table",
-            "feed_id",
-            "run_no",
-            F.col("year").alias("request_year"),
-            F.expr("skip_rows + record_no AS record_no"),
-            *flattened(fields),
-        )
+    def landing_pages(self) -> DataFrame:
+        """The pages that hold the records of the complete fetches, each once."""
+        landing = self._followed.where("finished AND end IS NOT NULL")
+        return each_page_once(self._pages.join(landing, PAGE, "semi"))

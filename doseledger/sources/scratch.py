@@ -40,15 +40,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a scratch table.
 
-    Later steps read only the columns they use, and Spark knows the table's true size when it
-    decides whether to broadcast it.
+    Later steps read only the columns and partitions they use, and Spark knows the table's true
+    size when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 

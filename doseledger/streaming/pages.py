@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -87,9 +87,9 @@ class FetchHealth(StreamJob):
 
     source = API_PAGES
 
-    @property
-    def _windows(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/windows", ["window_start", "source_table"])
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
+        super().__init__(spark, folder, max_lateness)
+        self._windows = KeyedTable(spark, f"{folder}/windows", ["window_start", "source_table"])
 
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         requests = arrivals.select(*PAGE, "fetched_at", "source_table", "status")

@@ -10,7 +10,7 @@ import pytest
 from doseledger.plans import payloads
 from doseledger.sources import paged_api
 from doseledger.sources.paged_api import ODataTransport, PagedService, PageRequest, Reply
-from doseledger.sources.pages import Fetches, record_count
+from doseledger.sources.pages import Fetches, fetched_records, record_count
 from tests.builders import fetch, page
 from tests.comparison import assert_rows, rows_of
 
@@ -47,8 +47,8 @@ def test_a_fetch_follows_the_earliest_good_page_of_each_offset(inputs):
     broken = [page(8, 0, named("lost"), feed_id=2), page(9, 5, [], feed_id=2)]
     never_started = [page(10, 0, [], status=429, feed_id=3)]
     fetches = Fetches(inputs(api_pages=complete + broken + never_started).api_pages)
-    records = fetches.records({"NAME": "string"}).select("record_no", "NAME")
-    assert_rows(records, [(0, "a"), (1, "a"), (2, "b")])
+    records = fetched_records(fetches.landing_pages(), {"NAME": "string"})
+    assert_rows(records.select("record_no", "NAME"), [(0, "a"), (1, "a"), (2, "b")])
     assert_rows(
         fetches.outcomes().drop("run_no", "source_table", "year"),
         [(1, 7, 1, 3, 3, 3, True), (2, 2, 0, 1, 1, 1, False), (3, 1, 1, 0, 0, 0, False)],
