@@ -9,9 +9,9 @@ from doseledger.plans import macro
 from doseledger.plans.coverage import latest_coverage
 from doseledger.plans.fiscal import indicator_panel
 from doseledger.plans.mart import country_year_mart
+from doseledger.scratch import materialize
 from doseledger.sources.delimited import read_export, read_typed_csv
 from doseledger.sources.parquet import write_partitions, write_table
-from doseledger.sources.scratch import materialize
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import (
     ANCHOR_YEAR,

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from doseledger.sources import files
+from doseledger import files
 
 
 class Progress:

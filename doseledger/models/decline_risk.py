@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import clamp, round_scaled
 from doseledger.operators.series import Series
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.vocabulary import COUNTRY_YEAR
 
 LAST_TRAINING_YEAR = 2022

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from doseledger.functions.numbers import clamp, round_scaled
 from doseledger.operators.gaussian import with_expectations
 from doseledger.operators.reshape import distinct_values, stack_groups, union_all
+from doseledger.scratch import materialize
 from doseledger.session import run_together
-from doseledger.sources.scratch import materialize
 from doseledger.vocabulary import COUNTRY_YEAR, FINANCE_INDICATORS
 
 # Incomes per head at which the line through the shares may bend.

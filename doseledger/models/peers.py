@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import clamp, round_scaled, varies
 from doseledger.operators.neighbours import nearest_neighbours
+from doseledger.scratch import checkpoint, materialize
 from doseledger.session import run_together
-from doseledger.sources.scratch import checkpoint, materialize
 
 PROFILE_MEASURES = ("per_infant", "gni", "gov_share", "dtp3")
 PROFILE_YEARS = range(2018, 2024)

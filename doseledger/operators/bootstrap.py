@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.schemas import ddl
+from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
-from doseledger.sources.scratch import materialize
 
 _BINS = 48
 

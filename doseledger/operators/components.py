@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.sources.scratch import checkpoint
+from doseledger.scratch import checkpoint
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

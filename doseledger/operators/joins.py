@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.tally import WHOLE_NUMBER
+from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
-from doseledger.sources.scratch import materialize
 
 COPIES = "copies"
 _COPIES_PER_RUN = 100_000

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.operators.ordered import with_position
+from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
-from doseledger.sources.scratch import materialize
 
 _CURVE_BITS = 60
 

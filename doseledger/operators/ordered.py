@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.operators.joins import join_null_safe
-from doseledger.sources.scratch import checkpoint
+from doseledger.scratch import checkpoint
 
 Fold = Literal["sum", "min", "max"]
 

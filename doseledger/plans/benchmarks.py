@@ -13,7 +13,7 @@ from doseledger.operators.ordered import after, before, ranked_quantile, value_r
 from doseledger.operators.reshape import stack_groups
 from doseledger.operators.series import Series
 from doseledger.plans.sustainability import share_band
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.vocabulary import UNKNOWN_LABEL
 
 CORRELATED_MEASURES = ("dtp3", "gni", "gov_share", "per_infant")

@@ -10,7 +10,7 @@ from doseledger.operators.components import component_roots
 from doseledger.operators.edit_distance import within_two_edits
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.joins import recode
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.vocabulary import COUNTRY_YEAR, UNKNOWN_LABEL
 
 _DESCRIPTIONS = ["country", "region", "gavi"]

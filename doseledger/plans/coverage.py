@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doseledger.operators.comparators import blank_other_years, compare, unnest_years
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.ordered import ranked_quantile, value_ranks, with_position
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.vocabulary import (
     ADMINISTRATIVE,
     COUNTRY_YEAR,

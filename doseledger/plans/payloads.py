@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.json import json_type
 from doseledger.operators.reshape import union_all
+from doseledger.scratch import checkpoint
 from doseledger.sources.pages import (
     ANNOTATIONS,
     Fetches,
@@ -17,7 +18,6 @@ from doseledger.sources.pages import (
     flattened,
     good_pages,
 )
-from doseledger.sources.scratch import checkpoint
 
 _TABLE_YEAR = ["source_table", "year"]
 

@@ -11,7 +11,7 @@ from doseledger import schemas
 from doseledger.functions.numbers import known
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import FactSchema
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import LANDED_YEARS
 

@@ -23,8 +23,8 @@ from doseledger.plans.per_infant import per_infant_means
 from doseledger.plans.protection import protection_figures
 from doseledger.plans.sustainability import share_figures
 from doseledger.schemas import TableSchema
+from doseledger.scratch import materialize
 from doseledger.session import run_together
-from doseledger.sources.scratch import materialize
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR
 

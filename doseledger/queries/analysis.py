@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.jobs.panels import store_mart
 from doseledger.plans import benchmarks, countries, mart, per_infant, spending
-from doseledger.sources.scratch import scratch_path
+from doseledger.scratch import scratch_path
 from doseledger.sources.tables import Tables
 
 

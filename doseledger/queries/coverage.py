@@ -9,7 +9,7 @@ from doseledger.plans import coverage, fiscal, zero_dose
 from doseledger.plans.countries import country_dimension
 from doseledger.plans.macro import fiscal_panel
 from doseledger.plans.mart import country_year_mart
-from doseledger.sources.scratch import scratch_path
+from doseledger.scratch import scratch_path
 from doseledger.sources.tables import Tables
 
 

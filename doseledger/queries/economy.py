@@ -8,7 +8,7 @@ from doseledger.jobs.merges import ObservationStore
 from doseledger.jobs.panels import with_stored_panels
 from doseledger.models.breaks import series_breaks
 from doseledger.plans import editions, fiscal, macro
-from doseledger.sources.scratch import scratch_path
+from doseledger.scratch import scratch_path
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import COUNTRY_YEAR
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.jobs.validate import validate_tables
 from doseledger.plans import countries, quality, spending
-from doseledger.sources.scratch import scratch_path
+from doseledger.scratch import scratch_path
 from doseledger.sources.tables import Tables
 
 

@@ -9,8 +9,8 @@ from doseledger.jobs.publish import publish_documents, publish_reports, publishe
 from doseledger.jobs.share_report import ShareReport
 from doseledger.plans import fiscal, health_budget, per_infant, protection, reports, sustainability
 from doseledger.plans.macro import fiscal_panel
+from doseledger.scratch import scratch_path
 from doseledger.sources.documents import read_documents
-from doseledger.sources.scratch import scratch_path
 from doseledger.sources.tables import Tables
 
 

@@ -19,9 +19,9 @@ from doseledger.plans.protection import NAME_YEAR
 from doseledger.plans.reports import VACCINE_SPENDING
 from doseledger.plans.spending import SPENDING_SERIES, yearly_amounts
 from doseledger.plans.sustainability import spending_pairs
+from doseledger.scratch import scratch_path
 from doseledger.sources.documents import read_documents, write_documents
 from doseledger.sources.parquet import write_partitions, write_table
-from doseledger.sources.scratch import scratch_path
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import (
     ANCHOR_YEAR,

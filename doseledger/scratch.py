@@ -12,7 +12,7 @@ from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.sources import files
+from doseledger import files
 
 _SETTING = "spark.checkpoint.dir"
 _application_folders: dict[str, str] = {}

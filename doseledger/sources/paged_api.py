@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.schemas import API_PAGES
+from doseledger.scratch import materialize, scratch_path
 from doseledger.sources.pages import FETCH, Fetches, fetched_records, record_fields
 from doseledger.sources.parquet import read_declared
-from doseledger.sources.scratch import materialize, scratch_path
 
 PAGE_SIZE = 10_000
 

@@ -16,7 +16,7 @@ from doseledger.functions.json import json_field, record_type
 from doseledger.operators.paths import hops_taken
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import LANDED
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 
 FETCH = ["feed_id", "run_no", "source_table", "year"]
 PAGE = ["run_no", "page_id"]

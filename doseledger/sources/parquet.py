@@ -9,10 +9,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from doseledger import files
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import ddl
 from doseledger.session import run_together
-from doseledger.sources import files
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

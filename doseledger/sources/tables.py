@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger import schemas
+from doseledger import files
 from doseledger.schemas import TableSchema
-from doseledger.sources import files
 from doseledger.vocabulary import PUBLISHED_LABELS
 
 

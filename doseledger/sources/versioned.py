@@ -16,10 +16,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseledger import files
 from doseledger.operators.groups import greatest_per_key
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import ddl
-from doseledger.sources import files
 from doseledger.sources.parquet import empty_table
 
 

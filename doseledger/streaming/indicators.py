@@ -14,8 +14,8 @@ from doseledger.plans.countries import with_groups
 from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
 from doseledger.plans.sustainability import share_percent
 from doseledger.plans.zero_dose import zero_dose_rows
+from doseledger.scratch import materialize
 from doseledger.sources.parquet import read_declared
-from doseledger.sources.scratch import materialize
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming.job import StreamJob, on_changes
 from doseledger.vocabulary import COUNTRY_YEAR, MACRO_FIRST_YEAR

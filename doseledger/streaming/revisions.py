@@ -19,7 +19,7 @@ from doseledger.plans.revisions import (
     winning_revisions,
 )
 from doseledger.schemas import SPENDING_REVISIONS
-from doseledger.sources.scratch import materialize
+from doseledger.scratch import materialize
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming.job import StreamJob, on_changes
 

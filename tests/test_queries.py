@@ -1,4 +1,4 @@
-"""Every ready-made query on the sample tables: its rows against plain SQL, and its plan."""
+"""Every ready-made query on sample and odd rows: its result against plain SQL, and its plan."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from doseledger.plans.mart import country_year_mart
 from doseledger.queries import catalogue, sql
 from doseledger.sources.tables import Tables
 from tests.comparison import assert_matches_sql
+from tests.odd_rows import copy_with_odd_rows
 
 QUERIES = catalogue()
 
@@ -18,14 +19,16 @@ def plan_of(result):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_dir):
+def checks(request, spark, data_dir, tmp_path_factory):
     """The selected queries' checks, started together since each leaves most cores idle."""
+    folder = tmp_path_factory.mktemp("tables")
+    copy_with_odd_rows(data_dir, folder)
 
     def check(name):
-        result = QUERIES[name](spark, data_dir)
+        result = QUERIES[name](spark, str(folder))
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         if sql.has_statement(name):
-            assert_matches_sql(result, sql.statement(name), data_dir)
+            assert_matches_sql(result, sql.statement(name), folder)
         else:
             assert not result.isEmpty()
 

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from doseledger import schemas
+from doseledger import schemas, scratch
 from doseledger.schemas import SchemaError
-from doseledger.sources import delimited, documents, parquet, scratch
+from doseledger.sources import delimited, documents, parquet
 from doseledger.sources.tables import Tables
 from doseledger.sources.versioned import KeyedTable, YearlyTable
 from tests.builders import INF, NAN
