@@ -31,6 +31,8 @@ from doseledger.streaming.revisions import RevisionAlerts, RevisionSessions, Spe
 # The exit status of an ingest that stored its output but met incomplete fetches.
 INCOMPLETE = 3
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
+
 STREAMS: dict[str, Callable[[Tables, str], StreamJob]] = {
     "land-pages": lambda tables, out: LandPages(tables.spark, out),
     "fetch-health": lambda tables, out: FetchHealth(tables.spark, out),
@@ -92,7 +94,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 
 def _macro_panel(spark: SparkSession, args: Namespace) -> None:
     """Turn the text export of economic series into the country-year panel."""
-    panels.import_macro_export(spark, args.export, args.out, args.first_year)
+    line_end = _LINE_ENDS.get(args.split_at)
+    panels.import_macro_export(spark, args.export, args.out, args.first_year, line_end)
 
 
 def _indicator_panel(spark: SparkSession, args: Namespace) -> None:
@@ -181,6 +184,9 @@ def _parser() -> ArgumentParser:
 
     command = job("macro-panel", _macro_panel, export)
     command.add_argument("--first-year", type=int, default=vocabulary.MACRO_FIRST_YEAR)
+    command.add_argument(
+        "--split-at", choices=_LINE_ENDS, help="read a large file in parts; no cell may hold this"
+    )
 
     command = job("indicator-panel", _indicator_panel, inputs)
     command.add_argument("--base-year", type=int, default=vocabulary.BASE_YEAR)

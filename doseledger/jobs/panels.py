@@ -37,10 +37,14 @@ def store_macro_panel(
 
 
 def import_macro_export(
-    spark: SparkSession, export_path: str, panel_path: str, first_year: int = MACRO_FIRST_YEAR
+    spark: SparkSession,
+    export_path: str,
+    panel_path: str,
+    first_year: int = MACRO_FIRST_YEAR,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Replace the macro panel from the text export as it is downloaded."""
-    return store_macro_panel(read_export(spark, export_path), panel_path, first_year)
+    """Replace the macro panel from the text export. `line_end` lets one large file be split."""
+    return store_macro_panel(read_export(spark, export_path, line_end), panel_path, first_year)
 
 
 def store_indicator_panel(

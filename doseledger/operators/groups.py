@@ -15,6 +15,7 @@ def greatest_per_key(
 
     Null ranks lowest, and the remaining columns break ties. This is an aggregate rather than a
     window, so a hot key shrinks to one row per task before the shuffle, and it works on streams.
+    Spark sorts for it, which is fastest if the first key is the one with most values.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *aggregates)

@@ -37,7 +37,7 @@ def national_estimates(coverage: DataFrame) -> DataFrame:
 
 def latest_coverage(coverage: DataFrame) -> DataFrame:
     """The latest row of each key, with the `n_rows` it replaces and its `row_no` in its year."""
-    identified = ["year", "country_code", *MEASUREMENT]
+    identified = [*COUNTRY_YEAR, *MEASUREMENT]
     latest = greatest_per_key(
         coverage.dropna(subset=identified),
         [*identified, "district_id"],

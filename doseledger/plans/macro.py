@@ -157,9 +157,15 @@ def cell_audit(export: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
     counts = (
-        F.count_if(F.col("kind") == name).alias(f"n_{name}")
+        F.expr(f"sum(if(kind = '{name}', count, 0)) AS n_{name}")
         for name in ("numbers", "dashes", "missing", "invalid")
     )
-    first_invalid = F.min(F.when(F.col("kind") == "invalid", cell)).alias("first_invalid")
-    classified = cells(export).withColumn("kind", kind)
-    return classified.groupBy("subject_code", "year").agg(*counts, first_invalid)
+    # A minimum of texts makes Spark sort its input, so the cells are counted by kind first.
+    return (
+        cells(export)
+        .withColumn("kind", kind)
+        .groupBy("subject_code", "year", "kind", F.expr("if(kind = 'invalid', cell, NULL) AS junk"))
+        .count()
+        .groupBy("subject_code", "year")
+        .agg(*counts, F.min("junk").alias("first_invalid"))
+    )

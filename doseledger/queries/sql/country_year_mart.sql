@@ -9,7 +9,8 @@ FROM (SELECT raw_code AS country_code, year,
 JOIN country_dimension USING (country_code)
 LEFT JOIN (SELECT raw_code AS country_code, year, avg(infants) AS infants
            FROM infant_rows GROUP BY ALL) USING (country_code, year)
-LEFT JOIN (SELECT country_code, year, avg(if(isnan(constant_gni_2015_usd), NULL, constant_gni_2015_usd)) AS gni
+LEFT JOIN (SELECT country_code, year,
+                  avg(if(isnan(constant_gni_2015_usd), NULL, constant_gni_2015_usd)) AS gni
            FROM gni_constant GROUP BY ALL) USING (country_code, year)
 LEFT JOIN (SELECT country_code, year, avg(percentage) AS dtp3 FROM coverage_rows
            WHERE vaccinecode = 'DTPCV3' AND coverage_category = 'WUENIC' AND district_id IS NULL

@@ -6,5 +6,6 @@ WITH rounded AS (
     FROM (SELECT DISTINCT * EXCLUDE (year, type, amount, updated_at) FROM spending_rows) s
     LEFT JOIN indicator_panel i ON i.country_code = raw_code
 )
-SELECT *, CASE WHEN lcu IS NULL THEN 0 WHEN lcu <= 95 THEN 1 WHEN lcu <= 105 THEN 3 ELSE 5 END AS band
+SELECT *,
+       CASE WHEN lcu IS NULL THEN 0 WHEN lcu <= 95 THEN 1 WHEN lcu <= 105 THEN 3 ELSE 5 END AS band
 FROM rounded

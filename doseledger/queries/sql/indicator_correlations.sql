@@ -14,7 +14,9 @@ WITH measures AS (
            by_y AS (PARTITION BY year, measure_a, measure_b ORDER BY y NULLS LAST)
 )
 SELECT year, measure_a, measure_b, count(x) AS n_countries,
-       CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
-       CASE WHEN pearson IS NOT NULL THEN corr(rank_x, rank_y) FILTER (x IS NOT NULL) END AS spearman
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END
+           AS pearson,
+       CASE WHEN pearson IS NOT NULL THEN corr(rank_x, rank_y) FILTER (x IS NOT NULL) END
+           AS spearman
 FROM ranked
 GROUP BY year, measure_a, measure_b

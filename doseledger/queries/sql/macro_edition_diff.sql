@@ -1,7 +1,8 @@
 -- uses: edition_values
 WITH compared AS (
     SELECT country_code, subject_code, year,
-           max(value) FILTER (edition = 1) AS old_value, max(value) FILTER (edition = 2) AS new_value
+           max(value) FILTER (edition = 1) AS old_value,
+           max(value) FILTER (edition = 2) AS new_value
     FROM edition_values GROUP BY ALL HAVING max(edition) = 2
 )
 SELECT *, CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'removed'

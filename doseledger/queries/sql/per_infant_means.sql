@@ -8,7 +8,8 @@ WITH means AS (
 )
 SELECT country_code, country, region, gavi, year, tev_per_infant, teri_per_infant,
        if(isnan(current_gni_usd), NULL, current_gni_usd) AS current_gni_usd,
-       if(isnan(constant_gni_2015_usd), NULL, constant_gni_2015_usd) AS constant_gni_2015_usd, tev_sum, tev_count
+       if(isnan(constant_gni_2015_usd), NULL, constant_gni_2015_usd) AS constant_gni_2015_usd,
+       tev_sum, tev_count
 FROM (SELECT DISTINCT country_code, country, region, gavi FROM per_infant_rows)
 JOIN means USING (country)
 LEFT JOIN gni_current USING (country_code, year)

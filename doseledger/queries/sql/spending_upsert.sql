@@ -1,6 +1,7 @@
 -- uses: spending_rows, revision_rows
 WITH filed AS (
-    SELECT DISTINCT ON (raw_code, year, type) raw_code AS country_code, year, type, amount, updated_at
+    SELECT DISTINCT ON (raw_code, year, type) raw_code AS country_code, year, type, amount,
+           updated_at
     FROM spending_rows WHERE raw_code IS NOT NULL AND type IS NOT NULL
     ORDER BY updated_at DESC, amount DESC NULLS LAST
 ), winners AS (

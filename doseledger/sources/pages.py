@@ -19,7 +19,7 @@ from doseledger.schemas import LANDED
 from doseledger.scratch import materialize
 
 FETCH = ["feed_id", "run_no", "source_table", "year"]
-PAGE = ["run_no", "page_id"]
+PAGE = ["page_id", "run_no"]
 
 # Fields that a record of any table may carry besides that table's columns.
 ANNOTATIONS = {
@@ -130,7 +130,7 @@ class Fetches:
             )
         )
         answers = self._offsets.where("n_good > 0").selectExpr(
-            *FETCH, "start", "start + nullif(size, 0) AS end", "page_id"
+            *FETCH, "start", "try_add(start, nullif(size, 0)) AS end", "page_id"
         )
         self._followed = materialize(hops_taken(answers, FETCH))
 

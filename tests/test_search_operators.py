@@ -32,6 +32,11 @@ def test_the_hops_taken_are_those_of_a_step_by_step_walk(table, stretch):
     assert_rows(hops_taken(hops, ["chain"], stretch).select("chain", "start"), expected)
 
 
+def test_a_stray_hop_at_the_greatest_offset_is_just_not_taken(table):
+    hops = table("chain int, start bigint, end bigint", [(1, 0, 5), (1, 5), (1, 2**63 - 1)])
+    assert_rows(hops_taken(hops, ["chain"], 2**32), [(1, 0, 5, True), (1, 5, None, True)])
+
+
 def test_components_are_found_through_a_long_chain_and_around_a_hub(table):
     chance = random.Random(4)
     chain = chance.sample(range(100, 160), 60)
