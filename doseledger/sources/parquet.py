@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from doseledger import files
 from doseledger.operators.reshape import union_all
@@ -70,5 +70,11 @@ def read_by_prefix(
     found = run_together(spark, lambda path: spark.read.parquet(path).schema, paths)
     for schema, path in zip(found, paths):
         alike[schema].append(path)
-    frames = (spark.read.schema(schema).parquet(*group) for schema, group in alike.items())
-    return union_all([empty_table(spark, columns or {}), *frames]).replace(math.nan, None)
+    # A union would try to read text as numbers, if a year without any text stored it as such.
+    texts = {f.name.lower() for schema in alike for f in schema if f.dataType == StringType()}
+    frames = [empty_table(spark, columns or {})]
+    for schema, group in alike.items():
+        rows = spark.read.schema(schema).parquet(*group)
+        names = [name for name in schema.names if name.lower() in texts]
+        frames.append(rows.withColumns({name: rows[f"`{name}`"].cast("string") for name in names}))
+    return union_all(frames).replace(math.nan, None)

@@ -40,6 +40,15 @@ def test_a_million_squared_pairs_of_copies_are_never_formed(inputs):
     assert published(reports.GOVERNMENT_SHARE, tables.replacing(spending=copies))["Land A"] == 12.5
 
 
+def test_a_mean_that_is_an_exact_tie_is_published_alike_in_any_order(inputs, as_on_a_cluster):
+    values = [2.675 + step / 1000 for step in range(-40, 41)]
+    spending = [spent(str(n), "TEV", 1) for n in range(len(values))]
+    for ordered in (values, values[::-1], values[::2] + values[1::2]):
+        indicators = [(str(n), 2024, None, usd) for n, usd in enumerate(ordered)]
+        tables = inputs(spending=spending, indicator_panel=indicators)
+        assert published(reports.CONSTANT_DOLLARS, tables, 2024)[AFRICA] == 2.67
+
+
 def test_protection_weighs_spending_rows_and_rounds_twice(inputs):
     rows = {"A": 4, "B": 2, "C": 1}
     spending = [spent(code, "OTHER", None) for code, count in rows.items() for _ in range(count)]

@@ -98,6 +98,19 @@ def test_yearly_files_are_stacked_although_their_columns_drift(spark, tmp_path):
         parquet.read_by_prefix(spark, str(tmp_path), "finance")
 
 
+def test_a_column_that_is_text_in_any_year_is_text_in_all(spark, tmp_path):
+    for year, group in enumerate([None, 7, "High income"]):
+        pq.write_table(pa.table({"GROUP": [group], "A.B": [NAN]}), tmp_path / f"t_{year}.parquet")
+    stacked = parquet.read_by_prefix(spark, str(tmp_path), "t_")
+    assert_rows(stacked, [(None, None), ("7", None), ("High income", None)])
+
+
+def test_a_csv_file_saved_by_a_spreadsheet_keeps_its_first_heading(spark, tmp_path):
+    (tmp_path / "gni.csv").write_bytes("year,code\r\n2020,A\r\n".encode("utf-8-sig"))
+    records = delimited.read_typed_csv(spark, str(tmp_path), {"year": "int"}, "year")
+    assert_rows(records.accepted, [(2020,)])
+
+
 def test_writing_partitions_keeps_other_years_and_writing_a_table_does_not(table, tmp_path):
     path, schema = str(tmp_path / "t"), "year int, v int"
     parquet.write_partitions(table(schema, [(2018, 1), (2019, 1)]), path, "year")
