@@ -23,10 +23,8 @@ def test_equal_spending_has_a_gini_of_exactly_zero(table):
 
 
 def test_constant_or_scarce_measures_have_no_correlation_and_no_elasticity(table):
-    rows = [
-        (str(n), 2020, "R", None, n, 0.1) for n in (1, 2, 4)
-    ] + [("A", 2021, "S", None, 1, None)]
-    mart = table(f"{MART}, gni double", rows)
+    constant = [(str(n), 2020, "R", None, n, 0.1) for n in (1, 2, 4)]
+    mart = table(f"{MART}, gni double", [*constant, ("A", 2021, "S", None, 1, None)])
     correlations = benchmarks.indicator_correlations(mart, ["per_infant", "gni"])
     assert_rows(
         correlations.drop("measure_a", "measure_b"), [(2020, 3, None, None), (2021, 0, None, None)]

@@ -45,9 +45,8 @@ def test_the_indicator_panel_keeps_both_sides_and_rounds_children_half_to_even(i
 
 def test_the_fiscal_band_goes_by_the_rounded_index(table):
     indices = table("lcu double", [(None,), (95,), (95.0004,), (95.001,), (105,), (105.001,)])
-    assert rows_of(
-        indices.select(fiscal.fiscal_band("lcu"))
-    ) == [(0,), (1,), (1,), (3,), (3,), (5,)]
+    bands = [band for (band,) in rows_of(indices.select(fiscal.fiscal_band("lcu")))]
+    assert bands == [0, 1, 1, 3, 3, 5]
 
 
 def test_observations_skip_early_years_and_keyless_rows_and_flag_estimates(spark):

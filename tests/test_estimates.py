@@ -100,9 +100,8 @@ def test_intervals_match_a_row_by_row_bootstrap_even_for_skewed_shares(table):
 
 
 def test_the_trend_equals_a_regression_on_country_and_year_dummies(mart):
-    trends = frame(
-        regions.composition_adjusted_trend(mart)
-    ).set_index(["region", "year"]).sort_index()
+    result = regions.composition_adjusted_trend(mart)
+    trends = frame(result).set_index(["region", "year"]).sort_index()
     rows = frame(mart).query("year >= 2018").dropna(subset=["region", "per_infant"])
     for region, members in rows.groupby("region"):
         years = pd.get_dummies(members.year, drop_first=True)
@@ -128,9 +127,8 @@ def test_years_that_no_country_links_to_the_first_have_no_trend(table):
 def test_forecasts_beat_the_last_value_and_never_see_the_future(mart):
     result = forecast.forecast_per_infant(mart)
     history = frame(mart).query("year <= 2023").sort_values("year")
-    tested = frame(result).dropna().join(
-        history.groupby("country_code").per_infant.last(), "country_code"
-    )
+    last_values = history.groupby("country_code").per_infant.last()
+    tested = frame(result).dropna().join(last_values, "country_code")
     miss, naive_miss = (
         np.log(tested[c] / tested.actual).abs().median() for c in ("predicted", "per_infant")
     )
@@ -192,12 +190,9 @@ def test_hidden_health_accounts_are_recovered_within_their_intervals(
 
 def test_an_indicator_that_nobody_reports_is_not_invented(inputs):
     tables = inputs(finance=[("A", 2020, "LP", 5), ("A", 2021, "EXT_USD", 0)])
-    result = imputation.impute_health_accounts(
-        tables.finance, tables.gni_constant
-    ).where("is_imputed")
-    assert_rows(
-        result.select("year", "indcode", "filled").dropna(), [(2021, "LP", 5), (2020, "EXT_USD", 0)]
-    )
+    result = imputation.impute_health_accounts(tables.finance, tables.gni_constant)
+    imputed = result.where("is_imputed").select("year", "indcode", "filled").dropna()
+    assert_rows(imputed, [(2021, "LP", 5), (2020, "EXT_USD", 0)])
     assert_rows(imputation.impute_health_accounts(inputs().finance, tables.gni_constant), [])
 
 

@@ -191,9 +191,8 @@ def test_successive_refreshes_build_on_each_other_and_repeat_harmlessly(inputs,
     first = [revision(1, 5, 50, nameworken="New A"), revision(2, 5, None, "B", withdrawn=True)]
     removed = [10, None, "removed"]
     assert refresh(*first) == {"Land A": removed, "Land B": removed, "New A": [None, 20, "added"]}
-    assert refresh(
-        revision(3, 9, 25, type="GEV"), revision(4, 1, 999)
-    ) == {"New A": [20, 50, "changed"]}
+    second = [revision(3, 9, 25, type="GEV"), revision(4, 1, 999)]
+    assert refresh(*second) == {"New A": [20, 50, "changed"]}
     assert refresh(*first) == {"New A": [50, 50, "same"]}
 
 

@@ -48,6 +48,14 @@ def test_positions_count_through_all_partitions_of_a_group(table, skewed, by):
     assert_rows(result, [(*row, place) for row, place in zip(skewed, ahead)])
 
 
+def test_positions_are_the_same_after_all_shuffle_output_is_lost(spark, table, skewed):
+    numbered = ordered.with_position(table(SCHEMA, skewed), ["g"], ["x"], "place")
+    before_the_loss = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), before_the_loss)
+
+
 def test_a_hot_group_is_not_gathered_in_one_partition(table, skewed):
     rows = ordered.with_running(table(SCHEMA, skewed), ["g"], ["i"], s=ordered.before("sum", "x"))
     placed = rows_of(rows.select("g", "s", F.spark_partition_id()))

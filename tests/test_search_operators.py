@@ -60,9 +60,8 @@ def test_every_text_within_two_edits_is_found_whatever_its_length(table):
     def mistyped(text):
         for _ in range(chance.randrange(4)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(["", "a", "b"]) + text[
-                place + chance.randrange(2) :
-            ]
+            inserted, deleted = chance.choice(["", "a", "b"]), chance.randrange(2)
+            text = text[:place] + inserted + text[place + deleted :]
         return text
 
     lengths = [1, 2, 3, 4, 7, 12, 31, 32, 33, 34, 70] * 3
