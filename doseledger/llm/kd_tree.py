@@ -50,7 +50,7 @@ class KdTree:
         return nodes - self.n_leaves
 
     def leaves_near(self, point: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves within a squared distance of a point, and their squared distances, ascending."""
+        """The leaves within a squared distance of a point, nearest first, and their own."""
         nodes, gaps = np.array([_ROOT]), np.zeros(1)
         for _ in range(self._depth):
             nodes = np.concatenate([2 * nodes, 2 * nodes + 1])

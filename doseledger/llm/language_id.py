@@ -160,7 +160,9 @@ def learn_languages(
                         yield pa.record_batch({"lang": names, "gram": grams, "n": counts})
 
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
-    sample = bounded_sample_per_group(labelled.where("lang IS NOT NULL"), "lang", texts_per_language)
+    sample = bounded_sample_per_group(
+        labelled.where("lang IS NOT NULL"), "lang", texts_per_language
+    )
     counts = sample.mapInArrow(count, "lang string, gram bigint, n bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     # A gram's endings are at least as frequent and are smaller numbers, so they come before it.

@@ -43,7 +43,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def below(value: float) -> float:
         powers = (degrees / 2 + term for term in range(int(value) + 100))
-        logs = (power * math.log(value / 2) - value / 2 - math.lgamma(power + 1) for power in powers)
+        logs = (
+            power * math.log(value / 2) - value / 2 - math.lgamma(power + 1) for power in powers
+        )
         return sum(map(math.exp, logs))
 
     low, high = 0.0, 4.0 * degrees + 100
@@ -70,12 +72,12 @@ def _projected(rows: DataFrame, directions: np.ndarray) -> DataFrame:
     """Store the distinct vectors of the right length, each with its projected `point`."""
     length, n_projections = directions.shape
 
-    def project(vectors):
+    def project(vectors: pa.Array) -> pa.Array:
         # Unlike a matrix product, this gives equal vectors equal bits wherever they stand.
         points = np.einsum("ij,jk->ik", _matrix(vectors, length), directions)
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_projections, points.ravel())
 
-    point = F.arrow_udf(project, "array<double>", F.ArrowUDFType.SCALAR)("vector")
+    point = F.arrow_udf(project, "array<double>")("vector")
     distinct = rows.where(F.size("vector") == length).distinct()
     return materialize(distinct.withColumns({"digest": F.xxhash64("vector"), "point": point}))
 
@@ -132,7 +134,9 @@ class _Search:
 def _visit(visits: DataFrame, indexed: DataFrame, search: _Search) -> DataFrame:
     """Search the cell and part of each visit. A cell with many visitors takes them in blocks."""
     per_part = F.sum(1 / F.col("n_parts")) / _QUERIES_PER_BLOCK
-    crowds = F.broadcast(materialize(visits.groupBy("cell").agg(F.ceil(per_part).alias("n_blocks"))))
+    crowds = F.broadcast(
+        materialize(visits.groupBy("cell").agg(F.ceil(per_part).alias("n_blocks")))
+    )
     queries = visits.join(crowds, "cell").withColumn(
         "block", F.pmod(F.xxhash64("cell", *_QUERY), "n_blocks")
     )
@@ -162,12 +166,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest `vectors` of each of the `queries`, other than those with its own id.
 
-    Each true neighbour is found with probability `confidence` or more. The top of the tree is fitted
-    on at most `sample_rows` projections, which also bounds the cells, to a quarter as many. Every
-    vector is indexed: a cell with over twice `cell_rows` of them is salted into parts.
+    Each true neighbour is found with probability `confidence` or more. The top of the tree is
+    fitted on at most `sample_rows` projections, which also bounds the cells, to a quarter as many.
+    Every vector is indexed: a cell with over twice `cell_rows` of them is salted into parts.
 
-    Returns `query_id`, `rank` (from 1), the neighbour's id, and `score`, the exact Euclidean distance
-    in double precision. Ties go to the smaller id. With fewer than `k` candidates all are returned.
+    Returns `query_id`, `rank` (from 1), the neighbour's id, and `score`, the exact Euclidean
+    distance in double precision. Ties go to the smaller id. With fewer than `k` candidates all are
+    returned.
 
     Rows take no part if their id is null, or their vector is null, empty or zero, holds a component
     that is null, not finite or too large to square, or has another length than most `vectors`.
@@ -186,12 +191,12 @@ def nearest_neighbours(
     depth = min(depth_for(stored.count(), cell_rows), depth_for(len(sample), _MIN_SAMPLED_PER_CELL))
     top = broadcast(vectors.sparkSession, KdTree(_matrix(sample, n_projections), depth))
 
-    @F.arrow_udf("bigint", F.ArrowUDFType.SCALAR)
-    def cell_of(points):
+    @F.arrow_udf("bigint")
+    def cell_of(points: pa.Array) -> pa.Array:
         return pa.array(top().leaves_of(_matrix(points, n_projections)))
 
-    @F.arrow_udf("array<bigint>", F.ArrowUDFType.SCALAR)
-    def cells_near(points, bounds):
+    @F.arrow_udf("array<bigint>")
+    def cells_near(points: pa.Array, bounds: pa.Array) -> pa.Array:
         reaches = zip(_matrix(points, n_projections), search.stretch * bounds.to_numpy() ** 2)
         tree = top()
         return pa.array([tree.leaves_near(*reach)[0] for reach in reaches], pa.list_(pa.int64()))
@@ -207,8 +212,9 @@ def nearest_neighbours(
     asked = asked.toDF(*(f"query_{name}" for name in asked.columns))
     asked = asked.withColumn("home", cell_of("query_point"))
     home_part = F.pmod(F.xxhash64(*_QUERY), "n_parts")
-    at_home = asked.withColumns({"cell": F.col("home"), "bound": F.lit(math.inf)}).join(cells, "cell")
-    first = materialize(_visit(at_home.withColumn("part", home_part), indexed, search))
+    at_home = asked.withColumns({"cell": F.col("home"), "bound": F.lit(math.inf)})
+    at_home = at_home.join(cells, "cell").withColumn("part", home_part)
+    first = materialize(_visit(at_home, indexed, search))
 
     bounds = first.groupBy(_QUERY).agg(F.when(F.count("*") == k, F.max("score")).alias("bound"))
     bounded = asked.join(bounds, _QUERY, "left").fillna({"bound": math.inf})

@@ -68,7 +68,7 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def spans_in(text: str, transducers: Sequence[Transducer]) -> list[Span]:
-    """The plain and the disguised identifiers of a text, by start and then in the order of KINDS."""
+    """A text's plain and disguised identifiers, by start and then in the order of KINDS."""
     plain, revealed = set(_identifiers(text)), set()
     normalised = NormalisedText(text, transducers)
     if normalised.text != text:
@@ -81,7 +81,7 @@ def spans_in(text: str, transducers: Sequence[Transducer]) -> list[Span]:
 
 
 def masked(text: str, spans: Sequence[Span]) -> str:
-    """The text with a mark such as [EMAIL] for each span. Overlapping spans share the first mark."""
+    """The text with a mark such as [EMAIL] for each span. Overlapping spans share the first."""
     pieces, reached = [], 0
     for span in spans:
         if span.start >= reached:
@@ -128,8 +128,12 @@ def mask_personal_data(
 
     def analysis(texts: pa.Array) -> list[list]:
         found = _search(texts, cascade)
-        changed = [masked(each.as_py(), spans) if spans else None for each, spans in zip(texts, found)]
+        changed = [
+            masked(each.as_py(), spans) if spans else None for each, spans in zip(texts, found)
+        ]
         return [changed, [len(spans) for spans in found]]
 
     result = analysed(text, "text string, n_masked bigint", lambda: analysis)
-    return docs.withColumns({text: F.coalesce(result["text"], text), "n_masked": result["n_masked"]})
+    return docs.withColumns(
+        {text: F.coalesce(result["text"], text), "n_masked": result["n_masked"]}
+    )

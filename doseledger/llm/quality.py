@@ -82,10 +82,10 @@ class _TermCounter:
             (_recurrence(words), _GAP_TERMS),
         ]
         counts = [
-            np.bincount(words.owner * width + terms, minlength=len(texts) * width).reshape(-1, width)
+            np.bincount(words.owner * width + terms, minlength=len(texts) * width)
             for terms, width in families
         ]
-        return np.hstack(counts, dtype=np.float32, casting="unsafe")
+        return np.hstack([each.reshape(len(texts), -1).astype(np.float32) for each in counts])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -149,7 +149,8 @@ def learn_quality(
     usable = verdicts.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
     usable = materialize(usable.join(texts.select("id").distinct(), "id", "semi"))
     chosen = usable.join(F.broadcast(bounded_sample(usable.select("id"), max_examples)), "id")
-    sample = texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.avg("label").alias("label"))
+    labelled = texts.join(F.broadcast(chosen), "id")
+    sample = labelled.groupBy("text").agg(F.avg("label").alias("label"))
 
     def prepare() -> Analysis:
         count_terms = _TermCounter()
@@ -169,7 +170,9 @@ def learn_quality(
     weighted *= rarity
     directions = _main_directions(_unit(weighted), dimensions)
     examples = _unit((weighted @ directions).astype(np.float64))
-    return QualityModel(rarity[:, None] * directions, examples, np.array([row.label for row in rows]))
+    return QualityModel(
+        rarity[:, None] * directions, examples, np.array([row.label for row in rows])
+    )
 
 
 def score_quality(

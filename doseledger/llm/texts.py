@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Iterator, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ def analysed(text: str, schema: str, prepare: Callable[[], Analysis]) -> Column:
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def analyse_texts(batches):
+    def analyse_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analysis = prepare()
         for batch in batches:
             for texts in slices(batch):
@@ -69,7 +69,7 @@ def analysed(text: str, schema: str, prepare: Callable[[], Analysis]) -> Column:
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
 
-    return F.arrow_udf(analyse_texts, result_type, F.ArrowUDFType.SCALAR_ITER)(whole_text(text))
+    return F.arrow_udf(analyse_texts, result_type)(whole_text(text))
 
 
 def with_analysis(

@@ -39,7 +39,8 @@ class _Chunk:
     def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int):
         self.start, self.end = start, min(end, len(text))
         encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-        self.ids, self._pre_tokens, self._offsets = encoding.ids, encoding.word_ids, encoding.offsets
+        self.ids, self._offsets = encoding.ids, encoding.offsets
+        self._pre_tokens = encoding.word_ids
 
     def boundaries(self, after: int, until: int) -> dict[tuple[int, int], int]:
         """The tokens that begin a pre-token in a stretch of the text, by their offset and id."""
@@ -82,13 +83,13 @@ class ChunkedEncoder:
 
 def _splits_at_spaces(settings: dict) -> bool:
     """Whether a tokenizer is sure to break at every `_SURE_BOUNDARY`."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and not any(" " in token["content"] or token["rstrip"] for token in added)
     )
 
 

@@ -100,7 +100,10 @@ class _Layout:
             "Content-Type": "application/http; msgtype=response",
         }
         if page["original"] not in (None, page["identity"]):
-            reference = {"WARC-Refers-To": _record_id(page["original"]), "WARC-Profile": _SAME_PAYLOAD}
+            reference = {
+                "WARC-Refers-To": _record_id(page["original"]),
+                "WARC-Profile": _SAME_PAYLOAD,
+            }
             yield opening | {"WARC-Type": "revisit"} | reference, warc_records.RESPONSE_HEAD
             return
 
@@ -255,12 +258,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per logical record of the WARC files, plain or gzipped, that `path` names.
 
     The columns are `archive`, `record_id`, `record_type`, `url`, `captured_at`, `page_id`,
-    `refers_to`, `declared_digest` and `content_type`, all text, and the decoded `payload`. A revisit
-    has no payload; see `with_revisited`. A record stored several times is returned as often.
+    `refers_to`, `declared_digest` and `content_type`, all text, and the decoded `payload`. A
+    revisit has no payload; see `with_revisited`. A record stored several times is returned as
+    often.
 
     Damage is reported in `problem`, beside a null payload: segments that are missing or contradict
-    each other, a wrong total length or SHA-1 digest, or broken framing. A file that breaks off gives
-    its records up to there and one such row. A file is held whole in a task, so must be under 2 GB.
+    each other, a wrong total length or SHA-1 digest, or broken framing. A file that breaks off
+    gives its records up to there and one such row. A file is held whole in a task, so must be under
+    2 GB.
     """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
 
@@ -304,7 +309,9 @@ def with_revisited(records: DataFrame, *columns: str) -> DataFrame:
     target = F.coalesce("refers_to", "record_id", "archive")
     keyed = records.drop("revisited").select(F.struct("*").alias("record"), target.alias("target"))
     shared = keyed.groupBy("target").agg(F.count("*").alias(N_ROWS)).where(F.col(N_ROWS) > 1)
-    originals = records.select(F.col("record_id").alias("target"), F.struct(*columns).alias("found"))
+    originals = records.select(
+        F.col("record_id").alias("target"), F.struct(*columns).alias("found")
+    )
     table = shared.join(originals.dropDuplicates(["target"]), "target", "left")
     return lookup(keyed, table, "target", "record.record_id", 0).select(
         "record.*", F.when(F.col("record.refers_to").isNotNull(), F.col("found")).alias("revisited")
