@@ -58,7 +58,8 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Mask personal data and correct `n_chars`. Every row stays, those without any unchanged."""
     n_chars = F.when(F.col("n_masked") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     masked = mask_personal_data(_wrapped(docs))
-    return _unwrapped(masked.withColumn("others", masked.others.withField("n_chars", n_chars)), docs)
+    corrected = F.col("others").withField("n_chars", n_chars)
+    return _unwrapped(masked.withColumn("others", corrected), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
