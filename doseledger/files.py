@@ -1,15 +1,19 @@
-"""Listings and small marker files on whichever file system a path names."""
+"""Listings, marker files and byte streams on whichever file system a path names."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Named in one piece, the class takes one call into the JVM instead of five.
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -28,24 +32,64 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def literal(path: str) -> str:
+    """A pattern that matches just this path, whatever characters are in its name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each visible file that matches a pattern or is in a folder that does."""
+    system, resolved = _resolve(spark, pattern)
+    matches = system.globStatus(resolved)
+    if not matches:
+        raise FileNotFoundError(pattern)
+    entries = (entry for match in matches for entry in system.listStatus(match.getPath()))
+    sizes = {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+    return {path: sizes[path] for path in sorted(sizes) if not re.search("/[_.][^/]*$", path)}
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """A file's first bytes, decompressed if its name says that it is compressed."""
+    system, resolved = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stored = codecs.getCodec(resolved), system.open(resolved)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
+def copy_into(spark: SparkSession, path: str, target: JavaObject, skip: int = 0) -> None:
+    """Append a file, less its first `skip` bytes, to an open stream. Nothing is held in memory."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.open(resolved)) as stream:
+        stream.seek(skip)
+        stream.transferTo(target)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[JavaObject]:
+    """A stream whose bytes take the place of a file in one step, once all are written."""
+    system, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        yield stream
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, _resolve(spark, path)[1], overwrite)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, resolved = _resolve(spark, path)
-    stream = system.open(resolved)
-    try:
+    with closing(system.open(resolved)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
     system, resolved = _resolve(spark, path)
-    stream = system.create(resolved)
-    try:
+    with closing(system.create(resolved)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -65,6 +109,19 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     move(spark, draft, f"{folder}/{name}")
 
 
+class OwnFolder:
+    """A new, uniquely named folder in `parent`, which the run that made it may remove again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Delete the folder with what this run has put into it."""
+        system, resolved = _resolve(self._spark, self.path)
+        system.delete(resolved, True)
+
+
 def create_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that lasts until this application ends."""
     folder = f"{parent.rstrip('/')}/doseledger-{uuid.uuid4().hex}"

@@ -21,9 +21,15 @@ _COPIES_PER_RUN = 100_000
 _TILE_SIDE = 128
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of `copies`."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row of a table stands for, whether or not the table is counted."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def counted(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each distinct row of `columns`, by default all, once with its number of `copies`."""
+    distinct = rows.groupBy(*(columns or rows.drop(COPIES).columns))
+    return distinct.agg(F.sum(copies_of(rows)).alias(COPIES))
 
 
 def combinations(*counts: Column | str) -> Column:
@@ -83,7 +89,7 @@ def uncounted(rows: DataFrame, run: int = _COPIES_PER_RUN) -> DataFrame:
     copies = F.col(COPIES).cast("bigint")
     runs = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(run))))
     length = F.least(copies - F.col("_start"), F.lit(run)).cast("int")
-    spread = runs.repartition(*runs.columns)
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *runs.columns)
     repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), length)))
     return repeated.drop(COPIES, "_start", "_copy")
 
@@ -102,7 +108,7 @@ def align(unique: DataFrame, repeating: DataFrame, keys: Sequence[str]) -> DataF
 
     Spark cannot split a hot key of a full join, so this is a left join plus the unmatched rest.
     """
-    keys = list(keys)
+    keys, repeating = list(keys), materialize(repeating)
     unmatched = unique.join(repeating.select(keys).distinct(), keys, "anti")
     return unmatched.unionByName(repeating.join(unique, keys, "left"), allowMissingColumns=True)
 

@@ -24,12 +24,22 @@ def drop_matching(rows: DataFrame, *patterns: str) -> DataFrame:
     )
 
 
-def distinct_values(rows: DataFrame, column: str, limit: int = 10_000) -> list:
-    """The sorted values of a column that are to name columns or folders, and so must be few."""
-    found = rows.select(column).dropna().distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"column '{column}' has more than {limit} distinct values")
-    return sorted(value for (value,) in found)
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The sorted values of a column that are to name columns or folders, such as years."""
+    return sorted(value for (value,) in rows.select(column).dropna().distinct().collect())
+
+
+def cast_strictly(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert columns. A value that does not fit fails the job by name; only null becomes null."""
+
+    def converted(column: str, kind: str) -> Column:
+        value = F.col(column)
+        complaint = F.format_string(
+            "column '%s' holds '%s', not %s", F.lit(column), value, F.lit(kind)
+        )
+        return F.coalesce(value.try_cast(kind), F.when(value.isNotNull(), F.raise_error(complaint)))
+
+    return rows.withColumns({column: converted(column, kind) for column, kind in types.items()})
 
 
 def widen(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doseledger.functions import numbers, text
 from doseledger.operators.groups import exclude_value
 from doseledger.operators.joins import recode
-from doseledger.operators.reshape import drop_matching
+from doseledger.operators.reshape import cast_strictly, drop_matching
 from doseledger.plans import macro
 from doseledger.plans.health_budget import budget_spending
 from doseledger.plans.per_infant import stack_gni, surviving_infants
@@ -89,9 +89,11 @@ def parse_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each economic series with its last observed year as an integer."""
-    series = macro.listed_series(Tables(spark, data_dir).macro_export)
-    return series.select(*macro.SERIES_KEY, text.to_year("estimates_start_after").alias("year"))
+    """The next edition's cells under their headings as whole years; any other heading fails."""
+    series = macro.listed_series(Tables(spark, data_dir).macro_update)
+    headings = [name for name in series.columns if name.startswith("y")]
+    cells = series.unpivot(macro.SERIES_KEY, headings, "year", "cell")
+    return cast_strictly(cells.withColumn("year", F.expr("substring(year, 2)")), {"year": "int"})
 
 
 def flag_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

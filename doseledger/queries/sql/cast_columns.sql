@@ -1,4 +1,2 @@
 -- uses: edition_cells
-SELECT country_code, subject_code, last_observed AS year
-FROM edition_cells c
-WHERE edition = 1 AND c.year = 2011
+SELECT country_code, subject_code, year, cell FROM edition_cells WHERE edition = 2

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
@@ -18,7 +18,7 @@ from doseledger.session import run_together
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
     nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns.items())
-    return spark.range(0).selectExpr(*nulls)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -37,14 +37,28 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_declared(rows.sparkSession, path, dict(rows.dtypes))
 
 
-def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the partitions that `rows` has, leave all others standing, and return the table."""
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions that `rows` has, and leave all others standing."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, mode="overwrite", partitionBy=list(partition_by)
     )
+
+
+def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the partitions that `rows` has, and return the whole table as stored."""
+    replace_partitions(rows, path, *partition_by)
     return read_declared(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """One table for each distinct schema among some Parquet files or folders."""
+    alike: dict[StructType, list[str]] = defaultdict(list)
+    found = run_together(spark, lambda path: spark.read.parquet(path).schema, paths)
+    for schema, path in zip(found, paths):
+        alike[schema].append(path)
+    return [spark.read.schema(schema).parquet(*group) for schema, group in alike.items()]
+
+
 def read_by_prefix(
     spark: SparkSession,
     folder: str,
@@ -66,15 +80,11 @@ def read_by_prefix(
     ]
     if not paths:
         raise FileNotFoundError(f"nothing in {folder} is named {prefix}*{suffix}")
-    alike: dict[StructType, list[str]] = defaultdict(list)
-    found = run_together(spark, lambda path: spark.read.parquet(path).schema, paths)
-    for schema, path in zip(found, paths):
-        alike[schema].append(path)
+    groups = read_by_schema(spark, paths)
     # A union would try to read text as numbers, if a year without any text stored it as such.
-    texts = {f.name.lower() for schema in alike for f in schema if f.dataType == StringType()}
+    texts = {f.name.lower() for rows in groups for f in rows.schema if f.dataType == StringType()}
     frames = [empty_table(spark, columns or {})]
-    for schema, group in alike.items():
-        rows = spark.read.schema(schema).parquet(*group)
-        names = [name for name in schema.names if name.lower() in texts]
+    for rows in groups:
+        names = [name for name in rows.columns if name.lower() in texts]
         frames.append(rows.withColumns({name: rows[f"`{name}`"].cast("string") for name in names}))
     return union_all(frames).replace(math.nan, None)

@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +51,19 @@ def inputs(spark: SparkSession, **rows: Sequence[tuple | dict]) -> Tables:
     return Tables(spark, **frames)
 
 
+def store_inputs(folder: Path, **rows: Sequence[tuple | dict]) -> str:
+    """Write such tables into a data folder. An export has the years that its rows name."""
+    columns = {schema.name: schema.columns for schema in _INPUTS}
+    for name in ("macro_export", "macro_update"):
+        years = sorted({key for row in rows.get(name, [{"y2024": None}]) for key in row})
+        columns[name] = {**schemas.MACRO_EXPORT.required, **dict.fromkeys(years, "string")}
+    for name, declared in columns.items():
+        stored = arrow_table(schemas.ddl(declared), rows.pop(name, []))
+        pq.write_table(stored, folder / f"{name}.parquet")
+    assert not rows, f"unknown tables: {list(rows)}"
+    return str(folder)
+
+
 def at(minutes: float) -> datetime:
     """An instant that many minutes into a fixed day."""
     return datetime(2026, 11, 2, tzinfo=UTC) + timedelta(minutes=minutes)
@@ -112,6 +126,11 @@ def export(spark: SparkSession, years: Sequence[int], rows: Iterable[tuple]) ->
     return table(spark, schemas.ddl(dict.fromkeys(names, "string")), rows)
 
 
+def series(code: str, subject: str, **cells: str | None) -> dict:
+    """A row of the economic export."""
+    return {"iso": code, "subject_code": subject, **cells}
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew whenever it writes."""
     return set(folder.rglob("*.parquet"))

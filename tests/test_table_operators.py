@@ -93,10 +93,16 @@ def test_dropping_tolerates_absent_columns(table):
     assert reshape.drop_matching(rows, r"_c\d+", "units", "scale").columns == ["iso"]
 
 
-def test_too_many_values_to_name_columns_is_an_error(left):
-    assert reshape.distinct_values(left, "k", limit=2) == ["x", "y"]
-    with pytest.raises(ValueError, match="more than 1 distinct"):
-        reshape.distinct_values(left, "k", limit=1)
+def test_distinct_values_are_sorted_and_leave_out_null(left):
+    assert reshape.distinct_values(left, "k") == ["x", "y"]
+
+
+def test_a_strict_cast_keeps_null_and_names_a_value_that_does_not_fit(table, configure):
+    configure("spark.sql.ansi.enabled", False)
+    years = table("year string", [("2020",), (None,), ("n/a",)])
+    assert_rows(reshape.cast_strictly(years.limit(2), {"year": "int"}), [(2020,), (None,)])
+    with pytest.raises(Exception, match="column 'year' holds 'n/a', not int"):
+        reshape.cast_strictly(years, {"year": "int"}).collect()
 
 
 def test_gaps_are_filled_within_a_series_only(table):
