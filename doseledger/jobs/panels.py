@@ -23,28 +23,29 @@ from doseledger.vocabulary import (
 )
 
 
-def store_macro_panel(
-    export: DataFrame, path: str, first_year: int = MACRO_FIRST_YEAR
-) -> DataFrame:
-    """Replace the macro panel, sorted by country and year, and return it as stored.
+def store_series_panel(series: DataFrame, path: str) -> DataFrame:
+    """Replace the macro panel from a stored series table, sorted by country and year; return it.
 
     It has a column for every subject with values, and always those of the fiscal indicators.
     """
-    # The series are needed twice, for their subjects and for the panel, and text is slow to parse.
-    series = materialize(macro.series_table(schemas.MACRO_EXPORT.check(export), first_year))
     subjects = dict.fromkeys([*FISCAL_SUBJECTS, *macro.subjects_with_values(series)])
     return write_table(macro.macro_panel(series, list(subjects)).orderBy(*COUNTRY_YEAR), path)
 
 
+def store_macro_panel(
+    export: DataFrame, path: str, first_year: int = MACRO_FIRST_YEAR
+) -> DataFrame:
+    """Replace the macro panel from the export's cells, and return it as stored."""
+    # The series are needed twice, for their subjects and for the panel, and text is slow to parse.
+    series = materialize(macro.series_table(schemas.MACRO_EXPORT.check(export), first_year))
+    return store_series_panel(series, path)
+
+
 def import_macro_export(
-    spark: SparkSession,
-    export_path: str,
-    panel_path: str,
-    first_year: int = MACRO_FIRST_YEAR,
-    line_end: str | None = None,
+    spark: SparkSession, export_path: str, panel_path: str, first_year: int = MACRO_FIRST_YEAR
 ) -> DataFrame:
-    """Replace the macro panel from the text export. `line_end` lets one large file be split."""
-    return store_macro_panel(read_export(spark, export_path, line_end), panel_path, first_year)
+    """Replace the macro panel from the text export, and return it as stored."""
+    return store_macro_panel(read_export(spark, export_path), panel_path, first_year)
 
 
 def store_indicator_panel(
@@ -62,9 +63,9 @@ def store_indicator_panel(
 
 
 def with_stored_panels(tables: Tables, folder: str) -> Tables:
-    """Store the macro and the indicator panel in `folder`, and add them to the set of tables."""
-    macro_panel = store_macro_panel(tables.macro_export, f"{folder}/macro_panel.parquet")
-    tables = tables.replacing(macro_panel=macro_panel)
+    """Store the fiscal subjects and the indicator panel in `folder`, and add both to the tables."""
+    fiscal = write_table(macro.fiscal_panel(tables.macro_export), f"{folder}/fiscal_panel.parquet")
+    tables = tables.replacing(macro_panel=fiscal)
     indicators = store_indicator_panel(tables, f"{folder}/indicator_panel.parquet")
     return tables.replacing(indicator_panel=indicators)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import round_scaled
-from doseledger.operators.reshape import union_all
+from doseledger.operators.reshape import lengthen, union_all
 from doseledger.plans.fiscal import fiscal_band, fiscal_measures
-from doseledger.plans.macro import SERIES_KEY, macro_panel, series_table, series_values
+from doseledger.plans.macro import SERIES_KEY, macro_panel, series_table, year_columns
 from doseledger.vocabulary import BASE_YEAR, COUNTRY_YEAR
 
 _RELATIVE_TOLERANCE = 1e-9
@@ -22,10 +22,14 @@ def replace_series(stored: DataFrame, reissued: DataFrame) -> DataFrame:
 
 def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
     """The values that `update` adds, removes or revises in the series it lists."""
-    listed = update.select("iso", "subject_code").distinct()
-    reissued = export.join(listed, listed.columns, "semi")
-    before = series_values(reissued).withColumnRenamed("value", "old_value")
-    after = series_values(update).withColumnRenamed("value", "new_value")
+    return series_diff(series_table(export), series_table(update))
+
+
+def series_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
+    """The same for two series tables."""
+    replaced = stored.join(reissued, SERIES_KEY, "semi")
+    before = lengthen(replaced, SERIES_KEY, year_columns(replaced), "old_value")
+    after = lengthen(reissued, SERIES_KEY, year_columns(reissued), "new_value")
     old, new = F.col("old_value"), F.col("new_value")
     tolerance = _RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
     change = (

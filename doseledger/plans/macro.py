@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,10 +67,8 @@ def observations(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataF
     )
 
 
-def series_table(
-    export: DataFrame, first_year: int = MACRO_FIRST_YEAR, by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per series and `by`, whose year columns hold the mean of its known cells, or null.
+def series_table(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> DataFrame:
+    """One row per series, whose year columns hold the mean of its known cells, or null.
 
     Series stay in this wide form until after their last shuffle, which then moves each key once
     rather than once per year.
@@ -77,7 +76,7 @@ def series_table(
     years = year_columns(export, first_year)
     parsed = listed_series(export).withColumn("_values", F.transform(F.array(*years), cell_value))
     means = (F.expr(f"avg(_values[{place}]) AS {name}") for place, name in enumerate(years))
-    return parsed.groupBy(*SERIES_KEY, *by).agg(*means)
+    return parsed.groupBy(*SERIES_KEY).agg(*means)
 
 
 def series_values(export: DataFrame) -> DataFrame:
@@ -95,31 +94,36 @@ def subject_column(subject: str) -> str:
     """A subject's column in the panel: its code in lower case.
 
     Spark ignores case in column names, so a code that is not plain upper case, or that would
-    shadow a key, gets a suffix that keeps it apart.
+    shadow another column, gets a suffix that keeps it apart.
     """
     name = subject.lower()
-    if re.fullmatch("[A-Z][A-Z0-9_]*", subject) and name not in COUNTRY_YEAR:
+    if re.fullmatch("[A-Z][A-Z0-9_]*", subject) and name not in (*COUNTRY_YEAR, "n_subjects"):
         return name
     return f"{re.sub('[^a-z0-9]', '_', name)}__{hashlib.sha256(subject.encode()).hexdigest()[:12]}"
 
 
 def macro_panel(series: DataFrame, subjects: Sequence[str] = FISCAL_SUBJECTS) -> DataFrame:
-    """Transpose a series table: a column per subject, and a row per country-year with any value."""
+    """Transpose a series table: a column per subject, and a row per country-year with any value.
+
+    `n_subjects` counts the known values of all subjects, whether or not they get a column.
+    """
     years = year_columns(series, first_year=0)
-    names = {subject: subject_column(subject) for subject in subjects}
-    values = F.array(*years)
-    known_years = (F.expr(f"if(count({name}) > 0, {year}, NULL)") for name, year in years.items())
+    chosen = F.lit(np.array(subjects, str))
+    slot = F.nullif(F.array_position(chosen, F.col("subject_code")), F.lit(0))
+    entry = F.when(slot.isNotNull(), F.struct(slot, F.expr(f"array({', '.join(years)})")))
+    counts = (f"struct({year} AS year, int(count({name})) AS n)" for name, year in years.items())
     countries = series.groupBy("country_code").agg(
-        F.array(*known_years).alias("_years"),
-        *(
-            F.first(F.when(F.col("subject_code") == subject, values), ignorenulls=True).alias(name)
-            for subject, name in names.items()
-        ),
+        F.expr(f"array({', '.join(counts)}) AS _years"),
+        F.map_from_entries(F.collect_list(entry)).alias("_series"),
+    )
+    columns = (
+        f"_series[{slot}][_place] AS `{subject_column(subject)}`"
+        for slot, subject in enumerate(subjects, 1)
     )
     return (
-        countries.selectExpr("*", "posexplode(_years) AS (_place, year)")
-        .where("year IS NOT NULL")
-        .selectExpr(*COUNTRY_YEAR, *(f"`{name}`[_place] AS `{name}`" for name in names.values()))
+        countries.selectExpr("country_code", "_series", "posexplode(_years) AS (_place, _year)")
+        .where("_year.n > 0")
+        .selectExpr("country_code", "_year.year", *columns, "_year.n AS n_subjects")
     )
 
 
@@ -130,9 +134,7 @@ def fiscal_panel(export: DataFrame) -> DataFrame:
 
 def panel_overview(panel: DataFrame) -> DataFrame:
     """A panel's fiscal subjects, and in `n_subjects` how many of all its subjects are known."""
-    subjects = F.array(*(f"`{name}`" for name in panel.columns if name not in COUNTRY_YEAR))
-    n_subjects = F.size(F.array_compact(subjects)).alias("n_subjects")
-    return panel.select(*MACRO_PANEL.required, n_subjects)
+    return panel.select(*MACRO_PANEL.required, "n_subjects")
 
 
 def filled_series(export: DataFrame) -> DataFrame:

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Mapping
+from collections import ChainMap, Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from io import StringIO
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from doseledger import files
 from doseledger.functions.text import to_number
-from doseledger.operators.reshape import drop_matching
-from doseledger.schemas import MACRO_EXPORT, require_columns
+from doseledger.operators.reshape import drop_matching, union_all
+from doseledger.schemas import MACRO_EXPORT, SchemaError, require_columns
+from doseledger.session import run_together
+from doseledger.sources.records import split_records
 
 # The headings of the economic export as it is downloaded, and the columns they become.
 EXPORT_HEADINGS = {
@@ -28,8 +36,8 @@ EXPORT_HEADINGS = {
 }
 EXPORT_FORMAT = {"sep": "\t", "encoding": "UTF-16LE"}
 
-# What Spark calls a column whose heading is blank.
 _BLANK_HEADING = r"_c\d+"
+_HEADER_BYTES = 4096
 
 
 class CheckedRecords(NamedTuple):
@@ -39,37 +47,84 @@ class CheckedRecords(NamedTuple):
     rejected: DataFrame
 
 
+class _Header(NamedTuple):
+    names: tuple[str, ...]
+    line_end: str
+
+
+def _header(spark: SparkSession, path: str, sep: str, encoding: str) -> _Header:
+    """A file's first record. A heading that is blank or occurs twice gets its place as a suffix."""
+    n_bytes = _HEADER_BYTES
+    while True:
+        start = files.read_start(spark, path, n_bytes)
+        text = start.decode(encoding, "ignore").removeprefix("\N{BYTE ORDER MARK}")
+        lines = StringIO(text, newline="")
+        headings = next(filter(None, csv.reader(lines, delimiter=sep)), [])
+        if lines.tell() < len(text) or len(start) < n_bytes:
+            break
+        n_bytes *= 2
+    uses = Counter(heading.lower() for heading in headings)
+    names = tuple(
+        heading if heading and uses[heading.lower()] == 1 else f"{heading or '_c'}{place}"
+        for place, heading in enumerate(headings)
+    )
+    line_end = re.search(r"\r\n?\Z", text[: lines.tell()])
+    return _Header(names, line_end[0] if line_end else "\n")
+
+
+def _tables_in(
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", encoding: str = "UTF-8"
+) -> list[DataFrame]:
+    """A table for each large file, and one for all small files with the same header."""
+    patterns = [paths] if isinstance(paths, str) else paths
+    sizes = ChainMap(*(files.file_sizes(spark, pattern) for pattern in patterns))
+    headers = run_together(spark, lambda path: _header(spark, path, sep, encoding), sizes)
+    one_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    dialect, tables, small = {"sep": sep, "escape": '"'}, [], defaultdict(list)
+    for path, (names, line_end) in zip(sizes, headers):
+        if sizes[path] > one_task:
+            records = split_records(spark, files.literal(path), sep, encoding, line_end[-1])
+            places = ", ".join(f"_{place} string" for place in range(len(names)))
+            cells = F.inline(F.array(F.from_csv("record", places, dialect)))
+            tables.append(records.select(cells).toDF(*names))
+        elif names:
+            small[names, line_end].append(files.literal(path))
+    for (names, line_end), group in small.items():
+        schema = StructType([StructField(name, StringType()) for name in names])
+        reader = spark.read.options(header=True, multiLine=True, encoding=encoding, **dialect)
+        tables.append(reader.csv(group, schema, lineSep=line_end))
+    if not tables:
+        raise SchemaError(f"{paths}: no file has a header")
+    return tables
+
+
 def read_cells(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    encoding: str = "UTF-8",
-    line_end: str | None = None,
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read a file, or a folder of files with the same headings, with every cell as text.
+    """Read files or folders with every cell as text, matching columns by each file's headings.
 
     Cells come back exactly as written, and an empty one is null. The file extension and a
-    byte-order mark do not matter. Quoted cells may span lines, so each file is read by one task.
-    For a very large file without such cells, give its `line_end` to have it split among tasks.
+    byte-order mark do not matter. Quoted cells may span lines. A file that is larger than
+    `spark.sql.files.maxPartitionBytes` is read by several tasks.
     """
-    lines = {"multiLine": True} if line_end is None else {"lineSep": line_end}
-    reader = spark.read.options(header=True, sep=sep, encoding=encoding, escape='"', **lines)
-    cells = reader.csv(path)
-    if any(re.fullmatch(_BLANK_HEADING, name) for name in cells.columns):
-        return cells
-    # Spark can refuse a file whose headings differ from the first's, but not around blank ones.
-    return reader.csv(path, cells.schema, enforceSchema=False)
+    return union_all(_tables_in(spark, paths, sep, encoding))
 
 
-def read_export(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    required: Mapping[str, str] = MACRO_EXPORT.required,
+) -> DataFrame:
     """Read an edition of the economic export: tab-separated UTF-16LE, despite its `.xls` name."""
-    cells = read_cells(spark, path, line_end=line_end, **EXPORT_FORMAT)
-    names = (
-        f"y{heading}" if heading.isdigit() else EXPORT_HEADINGS.get(heading, heading)
-        for heading in cells.columns
-    )
-    export = drop_matching(cells.toDF(*names), _BLANK_HEADING)
-    return require_columns(export, MACRO_EXPORT.required, path)
+
+    def conformed(cells: DataFrame) -> DataFrame:
+        names = (
+            f"y{heading}" if heading.isdigit() else EXPORT_HEADINGS.get(heading, heading)
+            for heading in cells.columns
+        )
+        return require_columns(drop_matching(cells.toDF(*names), _BLANK_HEADING), required, paths)
+
+    return union_all(map(conformed, _tables_in(spark, paths, **EXPORT_FORMAT)))
 
 
 def _typed(heading: str, kind: str) -> Column:
@@ -86,7 +141,8 @@ def read_typed_csv(
     spark: SparkSession, path: str, columns: Mapping[str, str], mandatory: str
 ) -> CheckedRecords:
     """Read `columns` by heading, rejecting the records without a valid `mandatory` cell."""
-    cells = require_columns(read_cells(spark, path), dict.fromkeys(columns, "string"), path)
+    headings = dict.fromkeys(columns, "string")
+    cells = union_all(require_columns(each, headings, path) for each in _tables_in(spark, path))
     usable = _typed(mandatory, columns[mandatory]).isNotNull()
     typed = (_typed(heading, kind).alias(heading) for heading, kind in columns.items())
     return CheckedRecords(cells.where(usable).select(*typed), cells.where(~usable))
