@@ -8,7 +8,8 @@ which lets a report aggregate each input before joining it.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass, fields
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,9 +18,35 @@ from doseledger.functions.numbers import as_column, known
 
 WHOLE_NUMBER = "decimal(38,0)"
 _EXACT_IN_A_DOUBLE = float(2**53)
+_FRACTION_DIGITS = 22
 
 
-class Tally(NamedTuple):
+@dataclass(frozen=True)
+class _Sums:
+    """Expressions that are all sums over the same figures."""
+
+    @classmethod
+    def from_column(cls, struct: Column | str) -> Self:
+        """The tally that `to_column` has put in a column."""
+        struct = as_column(struct)
+        return cls(*(struct[field.name] for field in fields(cls)))
+
+    def to_column(self, name: str) -> Column:
+        """This tally as one struct column."""
+        return F.struct(*(part.alias(field) for field, part in vars(self).items())).alias(name)
+
+    def repeated(self, times: Column | str) -> Self:
+        """The same figures, each occurring `times` as often."""
+        times = as_column(times)
+        return type(self)(*(part * times for part in vars(self).values()))
+
+    def merged(self) -> Self:
+        """Aggregate: all figures in the group's tallies."""
+        return type(self)(*map(F.sum, vars(self).values()))
+
+
+@dataclass(frozen=True)
+class Tally(_Sums):
     """The sum and number of some figures, as three expressions.
 
     `units` is their sum counted in their last decimal. `excess` is the floating-point sum of the
@@ -38,33 +65,6 @@ class Tally(NamedTuple):
         excess = F.when(units.isNull(), value)
         return cls(units.cast(WHOLE_NUMBER), excess, value.isNotNull().cast("bigint"))
 
-    @classmethod
-    def from_column(cls, struct: Column | str) -> Tally:
-        """The tally that `to_column` has put in a column."""
-        struct = as_column(struct)
-        return cls(*(struct[name] for name in cls._fields))
-
-    def to_column(self, name: str) -> Column:
-        """This tally as one struct column."""
-        return F.struct(*(part.alias(field) for field, part in self._asdict().items())).alias(name)
-
-    def repeated(self, times: Column | str) -> Tally:
-        """The same figures, each occurring `times` as often."""
-        times = as_column(times)
-        return Tally(*(part * times for part in self))
-
-    def merged(self) -> Tally:
-        """Aggregate: all figures in the group's tallies."""
-        return Tally(*map(F.sum, self))
-
-    def collapsed(self, extra_digits: int) -> Tally:
-        """The tally of one figure: this tally's mean, carried to `extra_digits` more decimals."""
-        return Tally(
-            F.try_divide(self.units * 10**extra_digits, self.n).cast(WHOLE_NUMBER),
-            F.try_divide(self.excess, self.n),
-            (self.n > 0).cast("bigint"),
-        )
-
     def mean(self, digits: int) -> Column:
         """The double nearest to the mean, with the units read as having `digits` decimals.
 
@@ -80,6 +80,52 @@ class Tally(NamedTuple):
         return known(exact_part + F.zeroifnull(F.try_divide(self.excess, count)))
 
 
+@dataclass(frozen=True)
+class TallyOfMeans(_Sums):
+    """The sum and number of some tallies' means, which are seldom whole units.
+
+    Beside the whole `units` stands the sum of their `fractions`, each rounded to 22 decimals. The
+    errors of that rounding average to half of the last decimal at most. So dropping that decimal
+    from the result restores it exactly wherever it terminates, and thus at every rounding tie.
+    """
+
+    units: Column
+    fractions: Column
+    excess: Column
+    n: Column
+
+    @classmethod
+    def of(cls, tally: Tally) -> TallyOfMeans:
+        """The tally of one figure: the mean of `tally`."""
+        units, remainder = _divided(tally.units, tally.n)
+        fraction = F.try_divide(_shifted(remainder, _FRACTION_DIGITS), tally.n).cast(WHOLE_NUMBER)
+        return cls(
+            units, fraction, F.try_divide(tally.excess, tally.n), (tally.n > 0).cast("bigint")
+        )
+
+    def mean(self, digits: int) -> Column:
+        """The mean of the means, with the units read as having `digits` decimals."""
+        units, remainder = _divided(self.units, self.n)
+        parts = _shifted(remainder, _FRACTION_DIGITS) + self.fractions
+        fraction, kept = F.try_divide(parts, self.n * 10).cast(WHOLE_NUMBER), _FRACTION_DIGITS - 1
+        written = F.concat(F.try_add(_shifted(units, kept), fraction), F.lit(f"E-{kept + digits}"))
+        # A mean too large to be written with its fraction is also too large to feel it.
+        exact_part = F.coalesce(
+            written.cast("double"), units.cast("double") / 10**digits, F.lit(0.0)
+        )
+        return known(exact_part + F.try_divide(F.zeroifnull(self.excess), self.n.cast("double")))
+
+
+def _divided(units: Column, n: Column) -> tuple[Column, Column]:
+    """The quotient, rounded down, and the remainder of two whole numbers; nulls if `n` is zero."""
+    remainder = F.pmod(units, F.nullifzero(n))
+    return F.try_divide(units - remainder, n).cast(WHOLE_NUMBER), remainder
+
+
+def _shifted(whole: Column, zeros: int) -> Column:
+    return F.try_multiply(whole, F.lit(f"1E{zeros}").cast(WHOLE_NUMBER))
+
+
 def _long_division(units: Column, n: Column, digits: int) -> Column:
     """The mean of a sum that a double cannot hold, worked out in decimals.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import band, divide, known, round_scaled
-from doseledger.operators.joins import align, recode
+from doseledger.operators.joins import COPIES, align, counted, join_counted, recode, uncounted
 from doseledger.operators.reshape import stack_groups
 from doseledger.operators.series import Series, fill_from_next_entity
 from doseledger.plans.zero_dose import zero_dose_rows
@@ -22,9 +22,13 @@ from doseledger.vocabulary import (
 )
 
 PROJECTION_YEARS = range(2024, 2030)
+# Real spending counts as flat while its index is within this width of the centre.
+FISCAL_CENTRE, FISCAL_WIDTH = 100.0, 5.0
 
 
-def fiscal_band(index: Column | str, centre: float = 100, width: float = 5) -> Column:
+def fiscal_band(
+    index: Column | str, centre: float = FISCAL_CENTRE, width: float = FISCAL_WIDTH
+) -> Column:
     """1 for shrinking, 3 for flat and 5 for growing real spending; 0 if the index is unknown."""
     return band(round_scaled(index, 3), [centre - width, centre + width], [1, 3, 5])
 
@@ -80,17 +84,29 @@ def indicator_panel(
     return align(fiscal, children, COUNTRY_YEAR)
 
 
-def fiscal_bands(spending: DataFrame, indicators: DataFrame, labels: DataFrame) -> DataFrame:
+def counted_fiscal_rows(spending: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each set of labels in `spending` beside its country's indicators, as a counted table."""
+    label_sets = spending.select(*COUNTRY_LABELS).distinct().withColumn(COPIES, F.lit(1))
+    figures = counted(indicators, *COUNTRY_YEAR, "lcu", "usd")
+    return join_counted(label_sets, figures, ["country_code"], "left")
+
+
+def fiscal_bands(
+    spending: DataFrame,
+    indicators: DataFrame,
+    labels: DataFrame,
+    centre: float = FISCAL_CENTRE,
+    width: float = FISCAL_WIDTH,
+) -> DataFrame:
     """Each set of labels in `spending` with its country's rounded indicators and fiscal band."""
-    label_sets = spending.select(*COUNTRY_LABELS).distinct()
-    matched = label_sets.join(indicators, "country_code", "left").select(
+    rows = recode(counted_fiscal_rows(spending, indicators), labels, COUNTRY_LABELS)
+    return uncounted(rows).select(
         *COUNTRY_LABELS,
         "year",
         round_scaled("lcu", 3).alias("lcu"),
         round_scaled("usd", 3).alias("usd"),
-        fiscal_band("lcu").alias("band"),
+        fiscal_band("lcu", centre, width).alias("band"),
     )
-    return recode(matched, labels, COUNTRY_LABELS)
 
 
 def borrowed_anchors(panel: DataFrame, anchor_year: int = ANCHOR_YEAR) -> DataFrame:

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import round_scaled
 from doseledger.functions.tally import Tally
-from doseledger.operators.joins import combinations, recode
+from doseledger.operators.joins import combinations, copies_of, join_in_tiles, recode
 from doseledger.operators.reshape import stack_groups
 from doseledger.plans.per_infant import surviving_infants
-from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR, FINANCE_INDICATORS, SPENDING_TYPES
+from doseledger.vocabulary import (
+    COUNTRY_LABELS,
+    COUNTRY_YEAR,
+    FINANCE_INDICATORS,
+    INFANT_SOURCE,
+    SPENDING_TYPES,
+)
 
 # Total (te) and government (ge) spending of each scope.
 SCOPES = {"TEV": {"te": "tev", "ge": "gev"}, "TERI": {"te": "teri", "ge": "geri"}}
@@ -50,6 +56,7 @@ def budget_matrix(
     labels: DataFrame,
     types: Sequence[str] = SPENDING_TYPES,
     indicators: Sequence[str] = FINANCE_INDICATORS,
+    source: str = INFANT_SOURCE,
 ) -> DataFrame:
     """One row per country name and year with a known spending and a known finance figure.
 
@@ -62,7 +69,7 @@ def budget_matrix(
         .where("country IS NOT NULL")
         .groupBy(*COUNTRY_YEAR, "country")
         .agg(
-            F.count("*").alias("n_spending"),
+            F.sum(copies_of(spending)).alias("n_spending"),
             F.count("amount").alias("known_spending"),
             *_tallies("type", "amount", types),
         )
@@ -76,7 +83,7 @@ def budget_matrix(
             *_tallies("indcode", "value", indicators),
         )
     )
-    infants = surviving_infants(populations).groupBy(*COUNTRY_YEAR).agg(
+    infants = surviving_infants(populations, source).groupBy(*COUNTRY_YEAR).agg(
         F.count("*").alias("n_infants")
     )
     matched = spent.join(financed, COUNTRY_YEAR, "left").join(infants, COUNTRY_YEAR, "left")
@@ -107,14 +114,19 @@ def financing_ratios(
     spending: DataFrame, populations: DataFrame, finance: DataFrame, labels: DataFrame
 ) -> DataFrame:
     """The nine `RATIOS` per scope, for each set of labels and infant count of a matrix row."""
-    infants = surviving_infants(populations).withColumn("infants", round_scaled("infants", 3))
-    label_sets = budget_spending(spending).select(*COUNTRY_LABELS, "year").distinct()
-    described = label_sets.join(infants.distinct(), COUNTRY_YEAR, "left")
+    filed_code = F.col("country_code").alias("filed_code")
+    infants = surviving_infants(populations).select(
+        filed_code, "year", round_scaled("infants", 3).alias("infants")
+    )
+    label_sets = budget_spending(spending).select(filed_code, *COUNTRY_LABELS, "year").distinct()
+    # The matrix is joined first, so that nothing is shuffled by a hot key once it has multiplied.
+    matrix = budget_matrix(spending, populations, finance, labels)
+    described = recode(label_sets, labels, COUNTRY_LABELS).join(matrix, ["country", "year"])
     ratios = (round_scaled(F.try_divide(*parts), 3).alias(name) for name, parts in RATIOS.items())
     return (
-        recode(described, labels, COUNTRY_LABELS)
+        join_in_tiles(described, infants.distinct(), ["filed_code", "year"], "left")
+        .drop("filed_code")
         .distinct()
-        .join(budget_matrix(spending, populations, finance, labels), ["country", "year"])
         .select("*", stack_groups("scope", SCOPES))
         .select(*COUNTRY_LABELS, "year", "scope", "infants", *ratios)
     )

@@ -39,25 +39,29 @@ def total_spending(spending: DataFrame) -> DataFrame:
     return spending.where(F.col("type").isin(*TOTAL_TYPES))
 
 
-def per_infant_figures(spending: DataFrame, populations: DataFrame) -> DataFrame:
+def per_infant_figures(
+    spending: DataFrame, populations: DataFrame, source: str = INFANT_SOURCE
+) -> DataFrame:
     """Each total over each infant count of its country and year, as a counted table.
 
     `per_infant` is null without a count and infinite for a count of zero.
     """
-    totals = total_spending(spending).select(*COUNTRY_YEAR, "country", "type", "amount")
-    infants = surviving_infants(populations)
-    matched = join_counted(counted(totals), counted(infants), COUNTRY_YEAR, "left")
+    totals = counted(total_spending(spending), *COUNTRY_YEAR, "country", "type", "amount")
+    infants = counted(surviving_infants(populations, source))
+    matched = join_counted(totals, infants, COUNTRY_YEAR, "left")
     return matched.withColumn("per_infant", divide("amount", "infants"))
 
 
-def per_infant_means(spending: DataFrame, populations: DataFrame, labels: DataFrame) -> DataFrame:
+def per_infant_means(
+    spending: DataFrame, populations: DataFrame, labels: DataFrame, source: str = INFANT_SOURCE
+) -> DataFrame:
     """Mean spending per infant by country name and year, once for each set of the name's labels.
 
     A year is dropped if neither mean is known or either is zero. The labels have no year, so a
     country that changed income group appears in both throughout. `tev` and `teri` are the tallies
     behind the two means.
     """
-    figures = recode(per_infant_figures(spending, populations), labels, ["country"])
+    figures = recode(per_infant_figures(spending, populations, source), labels, ["country"])
     figure = Tally.of("per_infant", 3).repeated(COPIES).to_column("figure")
     of_type = {kind.lower(): F.when(F.col("type") == kind, F.col("figure")) for kind in TOTAL_TYPES}
     means = (

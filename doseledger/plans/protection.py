@@ -20,10 +20,8 @@ def _reporting_rows(spending: DataFrame, bop: DataFrame, columns: Sequence[str])
 
     That holds exactly if either table has several, so no match has to be formed to find out.
     """
-    several = [
-        counted(table.select(*NAME_YEAR)).where(F.col(COPIES) > 1) for table in (spending, bop)
-    ]
-    rows = counted(spending.select(*columns, "year"))
+    several = [counted(table, *NAME_YEAR).where(F.col(COPIES) > 1) for table in (spending, bop)]
+    rows = counted(spending, *columns, "year")
     return rows.join(several[0].union(several[1]), NAME_YEAR, "semi")
 
 

@@ -14,88 +14,101 @@ from pyspark.sql import functions as F
 
 from doseledger import schemas
 from doseledger.functions.numbers import round_published
-from doseledger.functions.tally import Tally
+from doseledger.functions.tally import Tally, TallyOfMeans
 from doseledger.operators.comparators import compare
 from doseledger.operators.joins import combinations, recode
 from doseledger.operators.reshape import union_all
+from doseledger.plans.fiscal import FISCAL_CENTRE, FISCAL_WIDTH
 from doseledger.plans.health_budget import budget_matrix, budget_spending
 from doseledger.plans.per_infant import per_infant_means
 from doseledger.plans.protection import protection_figures
-from doseledger.plans.sustainability import share_figures
+from doseledger.plans.sustainability import SHARE_BAND_EDGES, share_figures
 from doseledger.schemas import TableSchema
 from doseledger.scratch import materialize
 from doseledger.session import run_together
 from doseledger.sources.tables import Tables
-from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR
+from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR, INFANT_SOURCE
 
-# A mean of thousandths that is averaged again is carried to this many more decimals.
-_CARRIED_DIGITS = 12
+
+@dataclass(frozen=True)
+class Settings:
+    """Whose population figures the reports use, and where the fiscal and share bands end."""
+
+    population_source: str = INFANT_SOURCE
+    fiscal_centre: float = FISCAL_CENTRE
+    fiscal_width: float = FISCAL_WIDTH
+    share_edges: Sequence[float] = SHARE_BAND_EDGES
 
 
 @dataclass(frozen=True)
 class Report:
     """A published metric.
 
-    `figures` gives rows of country, region, gavi and year with a tally `figures` whose units have
-    `digits` decimals. It reads the tables listed in `inputs`.
+    `figures` gives rows of country, region, gavi and year with a `tally` called `figures`, whose
+    units have `digits` decimals. It reads the tables listed in `inputs`.
     """
 
     metric: str
     years: range
     inputs: tuple[TableSchema, ...]
-    figures: Callable[[Tables], DataFrame]
+    figures: Callable[[Tables, Settings], DataFrame]
     digits: int = 3
+    tally: type[Tally | TallyOfMeans] = Tally
 
-    def series(self, tables: Tables, years: Sequence[int] | None = None) -> DataFrame:
+    def series(
+        self, tables: Tables, years: Sequence[int] | None = None, settings: Settings = Settings()
+    ) -> DataFrame:
         """The report as one row per level and label, with the published values in `by_year`."""
-        return self.summarize(self.figures(tables), years)
+        return self.summarize(self.figures(tables, settings), years)
 
     def summarize(self, figures: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
         """The same, from figures that were made earlier."""
-        value = round_published(Tally.from_column("figures").merged().mean(self.digits))
+        value = round_published(self.tally.from_column("figures").merged().mean(self.digits))
         return compare(figures, years or self.years, value=value)
 
 
-def _vaccine_spending(tables: Tables) -> DataFrame:
+def _vaccine_spending(tables: Tables, settings: Settings) -> DataFrame:
     """A name's mean counts once per set of its labels and per matching row of each income table."""
-    rows = per_infant_means(tables.spending, tables.populations, tables.labels)
+    rows = per_infant_means(
+        tables.counted_spending, tables.populations, tables.labels, settings.population_source
+    )
     for name, income in (("n_current", tables.gni_current), ("n_constant", tables.gni_constant)):
         matches = income.groupBy(*COUNTRY_YEAR).agg(F.count("*").alias(name))
         rows = rows.join(matches, COUNTRY_YEAR, "left")
-    mean = Tally.from_column("tev").collapsed(_CARRIED_DIGITS)
+    mean = TallyOfMeans.of(Tally.from_column("tev"))
     weight = combinations("n_current", "n_constant")
     return rows.select(*COUNTRY_LABELS, "year", mean.repeated(weight).to_column("figures"))
 
 
-def _protection(tables: Tables) -> DataFrame:
+def _protection(tables: Tables, _: Settings) -> DataFrame:
     """A country counts once per spending row that it has in the year."""
-    return protection_figures(tables.spending, tables.bop, tables.labels)
+    return protection_figures(tables.counted_spending, tables.bop, tables.labels)
 
 
-def _constant_dollars(tables: Tables) -> DataFrame:
+def _constant_dollars(tables: Tables, _: Settings) -> DataFrame:
     """A country counts, in all years, once per set of unrecoded labels that it has ever had."""
     dollars = tables.indicator_panel.groupBy(*COUNTRY_YEAR).agg(
         Tally.of("usd", 3).merged().to_column("figures")
     )
-    label_sets = tables.spending.select(*COUNTRY_LABELS).distinct()
+    label_sets = tables.counted_spending.select(*COUNTRY_LABELS).distinct()
     recoded = recode(label_sets, tables.labels, ["country", "region", "gavi"])
     return recoded.join(dollars, "country_code", "left")
 
 
-def _health_share(tables: Tables) -> DataFrame:
+def _health_share(tables: Tables, settings: Settings) -> DataFrame:
     """A name counts once per set of its labels in the year, as 0 if its share is unknown."""
-    spending, labels = tables.spending, tables.labels
+    spending, labels, source = tables.counted_spending, tables.labels, settings.population_source
     shares = budget_matrix(
-        spending, tables.populations, tables.finance, labels, types=[], indicators=["GGHED_GGE"]
+        spending, tables.populations, tables.finance, labels, [], ["GGHED_GGE"], source
     )
     label_sets = budget_spending(spending).select(*COUNTRY_LABELS, "year")
     rows = recode(label_sets, labels, COUNTRY_LABELS).distinct().join(shares, ["country", "year"])
     return rows.select(*COUNTRY_LABELS, "year", Tally.of("gghed_gge", 3).to_column("figures"))
 
 
-def _government_share(tables: Tables) -> DataFrame:
+def _government_share(tables: Tables, _: Settings) -> DataFrame:
     """Each pair of a total and a government figure counts once, under the total's labels."""
-    return share_figures(tables.spending, tables.labels)
+    return share_figures(tables.counted_spending, tables.labels)
 
 
 VACCINE_SPENDING = Report(
@@ -103,7 +116,7 @@ VACCINE_SPENDING = Report(
     range(2018, 2024),
     (schemas.SPENDING, schemas.POPULATIONS, schemas.GNI_CURRENT, schemas.GNI_CONSTANT),
     _vaccine_spending,
-    digits=3 + _CARRIED_DIGITS,
+    tally=TallyOfMeans,
 )
 PROTECTION = Report("bop", range(2018, 2024), (schemas.SPENDING, schemas.BOP), _protection)
 CONSTANT_DOLLARS = Report(
@@ -127,11 +140,12 @@ def country_weights(tables: Tables, reports: Sequence[Report] = REPORTS) -> Data
     """How much each country weighs in its region's published mean, per metric and year.
 
     `weight` is its part of the known figures averaged. `overweight` is that part over an equal one.
+    Rows without a name have a weight together, but are no country, and so have no overweight.
     """
-    region_year = ["metric", "region", "year"]
+    tables, region_year = tables.with_spending_counted(), ["metric", "region", "year"]
 
     def counts(report: Report) -> DataFrame:
-        figures = report.figures(tables).where(F.col("year").isin(*report.years))
+        figures = report.figures(tables, Settings()).where(F.col("year").isin(*report.years))
         return figures.select(
             F.lit(report.metric).alias("metric"), "region", "year", "country", "figures.n"
         )
@@ -142,23 +156,25 @@ def country_weights(tables: Tables, reports: Sequence[Report] = REPORTS) -> Data
         .groupBy(*region_year, "country")
         .agg(F.sum("n").cast("double").alias("n_figures"))
     )
+    named = "if(country IS NULL, NULL, n_figures)"
     regions = countries.groupBy(*region_year).agg(
-        F.sum("n_figures").alias("total"), F.avg("n_figures").alias("usual")
+        F.sum("n_figures").alias("total"), F.expr(f"avg({named}) AS usual")
     )
     return countries.join(regions, region_year).selectExpr(
-        *countries.columns, "n_figures / total AS weight", "n_figures / usual AS overweight"
+        *countries.columns, "n_figures / total AS weight", f"{named} / usual AS overweight"
     )
 
 
-def cell_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def cell_changes(old: DataFrame, new: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare two versions of a report's cells: 'added', 'removed', 'changed' or 'same'."""
-    before = old.selectExpr(*CELL_KEY, "value AS old_value", "true AS was_there")
-    after = new.selectExpr(*CELL_KEY, "value AS new_value", "true AS is_there")
+    key = [*by, *CELL_KEY]
+    before = old.selectExpr(*key, "value AS old_value", "true AS was_there")
+    after = new.selectExpr(*key, "value AS new_value", "true AS is_there")
     change = (
         F.when(F.isnull("was_there"), "added")
         .when(F.isnull("is_there"), "removed")
         .when(F.equal_null("old_value", "new_value"), "same")
         .otherwise("changed")
     )
-    both = before.join(after, CELL_KEY, "full")
-    return both.select(*CELL_KEY, "old_value", "new_value", change.alias("change"))
+    both = before.join(after, key, "full")
+    return both.select(*key, "old_value", "new_value", change.alias("change"))

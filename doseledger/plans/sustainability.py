@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,16 +26,17 @@ def share_percent() -> Column:
     return F.rint(government_fraction() * 10_000) / 100
 
 
-def share_band(fraction: Column | str) -> Column:
-    """1 to 5 for each fifth of the spending that the government funds; 0 if unknown."""
-    return band(fraction, SHARE_BAND_EDGES, [1, 2, 3, 4, 5])
+def share_band(fraction: Column | str, edges: Sequence[float] = SHARE_BAND_EDGES) -> Column:
+    """The band, from 1, of the fraction that the government funds; 0 if that is unknown."""
+    return band(fraction, edges, range(1, len(edges) + 2))
 
 
 def spending_pairs(spending: DataFrame) -> DataFrame:
     """Each TEV row beside each GEV row of its country and year, as a counted table."""
-    total = spending.where("type = 'TEV'").selectExpr(*COUNTRY_LABELS, "year", "amount AS tev")
-    funded = spending.where("type = 'GEV'").selectExpr(*COUNTRY_YEAR, "amount AS gev")
-    return join_counted(counted(total), counted(funded), COUNTRY_YEAR)
+    amount = F.col("amount")
+    total = counted(spending.where("type = 'TEV'"), *COUNTRY_LABELS, "year", amount.alias("tev"))
+    funded = counted(spending.where("type = 'GEV'"), *COUNTRY_YEAR, amount.alias("gev"))
+    return join_counted(total, funded, COUNTRY_YEAR)
 
 
 def share_figures(spending: DataFrame, labels: DataFrame) -> DataFrame:
@@ -45,7 +48,9 @@ def share_figures(spending: DataFrame, labels: DataFrame) -> DataFrame:
     return shares.select(*COUNTRY_LABELS, "year", figures)
 
 
-def government_shares(spending: DataFrame, labels: DataFrame) -> DataFrame:
+def government_shares(
+    spending: DataFrame, labels: DataFrame, edges: Sequence[float] = SHARE_BAND_EDGES
+) -> DataFrame:
     """One row per pair of figures, with its percentage and its band, which goes by the fraction."""
     return uncounted(recode(spending_pairs(spending), labels, COUNTRY_LABELS)).select(
         *COUNTRY_LABELS,
@@ -53,5 +58,5 @@ def government_shares(spending: DataFrame, labels: DataFrame) -> DataFrame:
         "tev",
         "gev",
         share_percent().alias("share_pct"),
-        share_band(government_fraction()).alias("band"),
+        share_band(government_fraction(), edges).alias("band"),
     )

@@ -9,10 +9,13 @@ from doseledger.jobs.publish import publish_documents, publish_reports, publishe
 from doseledger.jobs.share_report import ShareReport
 from doseledger.plans import fiscal, health_budget, per_infant, protection, reports, sustainability
 from doseledger.plans.macro import fiscal_panel
+from doseledger.plans.report_review import blank_cells, settings_impact
 from doseledger.scratch import scratch_path
-from doseledger.sources.documents import read_documents
+from doseledger.sources.documents import read_numbered_documents
 from doseledger.sources.tables import Tables
 
+PROPOSED_SETTINGS = reports.Settings("CENSUS", 102, 10, (0.25, 0.5, 0.75, 1))
+
 
 def _published(tables: Tables, report: reports.Report) -> DataFrame:
     folder = scratch_path(tables.spark, "documents")
@@ -61,7 +64,7 @@ def publish_chart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label of the fifteen chart documents, with its place, years and values."""
     folder = scratch_path(spark, "documents")
     publish_documents(_with_indicators(Tables(spark, data_dir)), folder)
-    documents = read_documents(spark, folder)
+    documents = read_numbered_documents(spark, folder)
     arrays = ["map_keys(by_year) AS years", "map_values(by_year) AS year_values"]
     return documents.selectExpr("metric", "level", "label", "label_no", *arrays)
 
@@ -79,6 +82,16 @@ def report_country_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_weights(_with_indicators(Tables(spark, data_dir)))
 
 
+def report_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report cells and band counts that census populations and wider bands would move."""
+    return settings_impact(_with_indicators(Tables(spark, data_dir)), PROPOSED_SETTINGS)
+
+
+def explain_blank_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each blank cell of the country charts is blank, to chase the right missing figure."""
+    return blank_cells(_with_indicators(Tables(spark, data_dir)))
+
+
 def government_share_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of total and government vaccine spending, with its percentage and band."""
     tables = Tables(spark, data_dir)

@@ -210,4 +210,4 @@ def sink_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean total vaccine spending, stored as chart documents and read back."""
     folder = scratch_path(spark, "documents")
     write_documents(_mean_totals(spark, data_dir), folder, "vaccine_total")
-    return comparators.unnest_years(read_documents(spark, folder).drop("metric", "label_no"))
+    return comparators.unnest_years(read_documents(spark, folder).drop("metric"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger import schemas
-from doseledger import files
+from doseledger import files, schemas
+from doseledger.operators.joins import counted
 from doseledger.schemas import TableSchema
-from doseledger.vocabulary import PUBLISHED_LABELS
+from doseledger.scratch import materialize
+from doseledger.vocabulary import COUNTRY_LABELS, PUBLISHED_LABELS, SPENDING_TYPES
+
+_COUNTED_SPENDING = "counted_spending"
 
 
 def published_labels(spark: SparkSession) -> DataFrame:
@@ -47,7 +50,23 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same set with some tables swapped for others."""
-        return Tables(self.spark, self._folder, **{**self._frames, **frames})
+        kept = dict(self._frames)
+        if schemas.SPENDING.name in frames:
+            kept.pop(_COUNTED_SPENDING, None)
+        return Tables(self.spark, self._folder, **kept | frames)
+
+    def with_spending_counted(self) -> Tables:
+        """The same set, after one pass over spending that keeps what the reports tell apart."""
+        reported = F.col("type").isin(*SPENDING_TYPES)
+        figure = (F.when(reported, F.col(name)).alias(name) for name in ("type", "amount"))
+        reduced = materialize(counted(self.spending, *COUNTRY_LABELS, "year", *figure))
+        return self.replacing(**{_COUNTED_SPENDING: reduced})
+
+    @property
+    def counted_spending(self) -> DataFrame:
+        """Spending for the reports: the counted table if one was made, and else the plain rows."""
+        reduced = self._frames.get(_COUNTED_SPENDING)
+        return self.spending if reduced is None else reduced
 
     def stored(self, schema: TableSchema) -> DataFrame:
         """A table with all of its columns as they are stored."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doseledger.functions import numbers, text
 from doseledger.functions.json import json_field, record_type
-from doseledger.functions.tally import Tally
+from doseledger.functions.tally import Tally, TallyOfMeans
 from tests.builders import INF, NAN
 from tests.comparison import rows_of
 
@@ -92,7 +92,23 @@ def test_a_mean_of_means_that_do_not_terminate_still_hits_a_tie(table):
         "g int, x double", [(1, 2), (1, 2), (1, 2.001), (2, 3.35), (2, 3.35), (2, 3.349)]
     )
     inner = figures.groupBy("g").agg(Tally.of("x", 3).merged().to_column("t"))
-    assert evaluated(inner, Tally.from_column("t").collapsed(12).merged().mean(15)) == [2.675]
+    assert evaluated(inner, TallyOfMeans.of(Tally.from_column("t")).merged().mean(3)) == [2.675]
+
+
+def test_a_mean_of_means_is_the_double_nearest_to_the_exact_fraction(table):
+    chance = random.Random(2)
+    groups = {
+        (outer, inner): [chance.randrange(-(10**digits), 10**digits) for _ in range(count)]
+        for outer, digits in enumerate([1, 1, 3, 12] * 100)
+        for inner, count in enumerate(chance.choices([3, 6, 7], k=chance.randint(1, 4)))
+    }
+    rows = [(*key, units) for key, figures in groups.items() for units in figures]
+    inner = table("outer int, inner int, units bigint", rows).groupBy("outer", "inner")
+    tallies = inner.agg(Tally.of(F.col("units") / 1000, 3).merged().to_column("t"))
+    mean = TallyOfMeans.of(Tally.from_column("t")).merged().mean(3)
+    for outer, found in rows_of(tallies.groupBy("outer").agg(mean)):
+        means = [Fraction(sum(each), len(each)) for key, each in groups.items() if key[0] == outer]
+        assert found == float(sum(means) / len(means) / 1000)
 
 
 def test_cells_are_numbers_only_if_written_as_plain_decimals(table):

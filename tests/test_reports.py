@@ -1,10 +1,15 @@
 """The reports and their panels, on cases worked out by hand."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from doseledger import schemas
 from doseledger.operators.comparators import unnest_years
-from doseledger.plans import health_budget, per_infant, reports, sustainability
+from doseledger.plans import fiscal, health_budget, per_infant, reports, sustainability
+from doseledger.plans.report_review import settings_impact
 from tests.builders import INF, NAN, infants, spent
 from tests.comparison import assert_rows, rows_of
+from tests.plans import plan_of
 
 AFRICA = "African Region"
 
@@ -70,6 +75,38 @@ def test_spending_per_infant_drops_zeros_and_keeps_unknowns_and_infinity(inputs)
     assert values == {"Land A": 25, "Land D": None, "Land E": INF, AFRICA: INF, "High Income": INF}
 
 
+def test_thirds_that_add_up_to_a_tie_are_published_as_that_tie(inputs):
+    amounts = {"A": (134, 134, 135), "B": (134, 134, 135), "C": (136, 136, 137)}
+    tables = inputs(
+        spending=[spent(code, "TEV", each) for code, three in amounts.items() for each in three],
+        populations=[infants(code, 1000) for code in amounts],
+    )
+    assert published(reports.VACCINE_SPENDING, tables)[AFRICA] == 0.14
+
+
+def test_equal_settings_move_nothing(inputs):
+    tables = inputs(spending=[spent("A", "TEV", 4), spent("A", "GEV", 1)])
+    assert settings_impact(tables, reports.Settings()).isEmpty()
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_country_crowded_on_both_sides_is_no_single_tasks_work(inputs):
+    tables = inputs(
+        spending=[spent("A", "TEV", 1, whoregionc=str(n)) for n in range(400)],
+        populations=[infants("A", n) for n in range(400)],
+        finance=[("A", 2020, "LP", 3)],
+        indicator_panel=[("A", 2022, 100, 1, n) for n in range(400)],
+    )
+    bands = fiscal.fiscal_bands(tables.spending, tables.indicator_panel, tables.labels)
+    ratios = health_budget.financing_ratios(
+        tables.spending, tables.populations, tables.finance, tables.labels
+    )
+    assert "_left#" in plan_of(ratios)
+    for rows, total in ((bands, 400 * 400), (ratios, 2 * 400 * 400)):
+        per_task = [n for _, n in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+        assert sum(per_task) == total and max(per_task) < total / 3
+
+
 def test_repeated_income_rows_reweight_spending_per_infant(inputs):
     tables = inputs(
         spending=[spent("A", "TEV", 10), spent("B", "TEV", 60)],
