@@ -104,10 +104,12 @@ def district_concentration(coverage: DataFrame, target: float = 0.5) -> DataFram
 def funding_gap(mart: DataFrame, coverage: DataFrame) -> DataFrame:
     """What reaching a country's zero-dose children would cost at its spending per child reached.
 
-    The children left out tend to be the hardest to reach, so this is a lower bound.
+    The children left out tend to be the hardest to reach, so this is a lower bound. A negative
+    percentage or target marks an unknown figure, and such a row is left out.
     """
+    figures = coverage.where("percentage >= 0 AND targetnumber >= 0")
     return (
-        mart.join(zero_dose_by_country(coverage), COUNTRY_YEAR)
+        mart.join(zero_dose_by_country(figures), COUNTRY_YEAR)
         .where("teri > 0 AND zerodose >= 0 AND infants > zerodose")
         .withColumn("per_child_reached", F.expr("teri / (infants - zerodose)"))
         .withColumn("gap_usd", F.expr("per_child_reached * zerodose"))
