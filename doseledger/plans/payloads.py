@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from doseledger.functions.json import json_type
-from doseledger.operators.reshape import union_all
-from doseledger.scratch import checkpoint
+from doseledger.functions.json import json_type, leaves
+from doseledger.scratch import materialize
 from doseledger.sources.pages import (
     ANNOTATIONS,
     Fetches,
@@ -20,6 +25,15 @@ from doseledger.sources.pages import (
 )
 
 _TABLE_YEAR = ["source_table", "year"]
+_LEAF_COUNTS = pa.schema(
+    {
+        "source_table": pa.string(),
+        "year": pa.int32(),
+        "path": pa.string(),
+        "json_type": pa.string(),
+        "n_records": pa.int64(),
+    }
+)
 
 
 def annotated_records(pages: DataFrame) -> DataFrame:
@@ -38,40 +52,32 @@ def annotated_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _members(objects: DataFrame) -> DataFrame:
-    """One row per member of each `value`, with its dotted `path` and `json_type`."""
-    parents = objects.withColumnRenamed("value", "parent")
-    members = objects.sparkSession.tvf.variant_explode(F.col("parent").outer())
-    return parents.lateralJoin(members).select(
-        *_TABLE_YEAR,
-        "n_records",
-        F.concat_ws(".", "path", "key").alias("path"),
-        json_type(F.schema_of_variant("value")).alias("json_type"),
-        "value",
-    )
+def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each batch's records by leaf, and all of them under a null path.
+
+    Spark's own parsers forget how a number was written, and refuse a record with a repeated key.
+    """
+    for batch in batches:
+        counts: Counter[tuple] = Counter()
+        for table, year, body in zip(*batch.to_pydict().values()):
+            for record in json.loads(body)["value"]:
+                found = leaves(record) if isinstance(record, dict) else ()
+                kinds = {(None, None), *((path, json_type(value)) for path, value in found)}
+                counts.update((table, year, *kind) for kind in kinds)
+        rows = [(*key, count) for key, count in counts.items()]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAF_COUNTS)))
 
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per table and year, in how many records each leaf path occurs with each JSON type."""
-    # Records of the same shape have the same leaves, so one of each shape is taken apart. They do
-    # not go through Parquet, which may store a field's integers and decimals as one type.
-    shapes = checkpoint(
-        explode_records(good_pages(pages))
-        .groupBy(*_TABLE_YEAR, F.schema_of_variant("record").alias("shape"))
-        .agg(F.count("*").alias("n_records"), F.any_value("record").alias("record"))
-        .selectExpr(*_TABLE_YEAR, "n_records", "record AS value", "string(NULL) AS path")
-    )
-    depths = [_members(shapes)]
-    while not (nested := depths[-1].where("json_type = 'object'")).isEmpty():
-        depths.append(_members(nested))
-    leaves = (
-        union_all(depths)
-        .where("json_type != 'object'")
+    bodies = good_pages(pages).select(*_TABLE_YEAR, "body")
+    counts = materialize(
+        bodies.mapInArrow(_count_leaves, from_arrow_schema(_LEAF_COUNTS))
         .groupBy(*_TABLE_YEAR, "path", "json_type")
         .agg(F.sum("n_records").alias("n_records"))
     )
-    totals = shapes.groupBy(*_TABLE_YEAR).agg(F.sum("n_records").alias("n_total"))
-    return leaves.join(totals, _TABLE_YEAR)
+    totals = counts.where("path IS NULL").selectExpr(*_TABLE_YEAR, "n_records AS n_total")
+    return counts.where("path IS NOT NULL").join(totals, _TABLE_YEAR)
 
 
 def refetch_changes(pages: DataFrame, old_run: int, new_run: int) -> DataFrame:

@@ -39,6 +39,8 @@ REMOTE_TABLES = {
     "coverage": "AD_COVERAGES",
 }
 
+# The one word outside JSON that services send and that leaves a page good.
+_BARE_CONSTANTS = {"NaN": None}
 # Statuses that asking again will not change.
 _REFUSALS = (400, 401, 403, 404, 410)
 _CHARACTERS_PER_BATCH = 8_000_000
@@ -81,7 +83,7 @@ class Reply(NamedTuple):
         if self.status != 200:
             return None
         try:
-            records = json.loads(self.body)["value"]
+            records = json.loads(self.body, parse_constant=_BARE_CONSTANTS.__getitem__)["value"]
         except (ValueError, KeyError, TypeError):
             return None
         return len(records) if isinstance(records, list) else None

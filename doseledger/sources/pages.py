@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.json import json_field, record_type
+from doseledger.functions.json import MEMBERS, json_field, other_fields, record_type
 from doseledger.operators.paths import hops_taken
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import LANDED
@@ -43,16 +43,28 @@ def all_record_fields() -> dict[str, str]:
 
 def record_count() -> Column:
     """The number of records on a good page; null for any other page."""
-    # The parser stops at the end of its first value, so an envelope makes it notice trailing text.
-    # A bare NaN, which services do send, passes.
+    # The parser stops at the end of its first value, so it would overlook trailing text. The body
+    # is therefore followed by a mark that it cannot forge, and nothing else may stand between them.
+    # A bare NaN, which services do send, becomes a value that is valid wherever null is.
+    mark = F.xxhash64("body").cast("string")
+    body = F.replace("body", F.lit("NaN"), F.lit("{}"))
     parsed = F.from_json(
-        F.concat(F.lit('{"reply":'), "body", F.lit("}")),
-        "reply struct<value array<string>>, fault string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+        F.concat(F.lit('{"parts":['), body, F.lit(',{"value":['), mark, F.lit("]}]}")),
+        "parts array<struct<value array<string>>>, fault string",
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "fault",
+        },
     )
-    # Going through an array lets both fields be used while the body is parsed once.
-    sound = F.get(F.filter(F.array(parsed), lambda reply: reply["fault"].isNull()), 0)
-    return F.when(F.col("status") == 200, F.array_size(sound["reply"]["value"]))
+
+    def size(envelope: Column) -> Column:
+        parts = envelope["parts"]["value"]
+        sound = envelope["fault"].isNull() & (F.get(F.get(parts, 1), 0) == mark)
+        return F.when(sound, F.array_size(F.get(parts, 0)))
+
+    # Going through an array lets several fields be used while the body is parsed once.
+    return F.when(F.col("status") == 200, F.transform(F.array(parsed), size)[0])
 
 
 def each_page_once(pages: DataFrame) -> DataFrame:
@@ -65,14 +77,17 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return each_page_once(pages.where(record_count().isNotNull()))
 
 
-def explode_records(good: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+def explode_records(good: DataFrame, fields: Mapping[str, str], whole: bool = False) -> DataFrame:
     """One row per `record` of each of the good pages, with its 0-based `record_no` there.
 
-    The record is parsed for the given `fields`, or else whole, as a variant.
+    The record is parsed for the given `fields`. With `whole`, all its `members` come beside it.
     """
-    kind = record_type(fields) if fields else "variant"
-    records = F.from_json("body", f"value array<{kind}>")["value"]
-    return good.select("*", F.posexplode(records).alias("record_no", "record")).drop("body")
+    forms = {"record": record_type(fields)} | ({"members": MEMBERS} if whole else {})
+    parsed = (F.from_json("body", f"value array<{kind}>")["value"] for kind in forms.values())
+    lists = good.withColumns(dict(zip(forms, parsed)))
+    page = good.drop("body").columns
+    records = lists.select(*page, F.posexplode(F.arrays_zip(*forms)).alias("record_no", "forms"))
+    return records.select(*page, "record_no", "forms.*")
 
 
 def flattened(fields: Mapping[str, str]) -> list[Column]:
@@ -80,18 +95,23 @@ def flattened(fields: Mapping[str, str]) -> list[Column]:
     return [json_field("record", path, kind).alias(path) for path, kind in fields.items()]
 
 
-def fetched_records(landing_pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def fetched_records(
+    landing_pages: DataFrame, fields: Mapping[str, str], whole: bool = False
+) -> DataFrame:
     """The `fields` of each record on the pages, with its 0-based `record_no` in its fetch.
 
-    The year asked for becomes `request_year`, because records have a YEAR of their own.
+    The year asked for becomes `request_year`, because records have a YEAR of their own. With
+    `whole`, any `other_fields` of a record are kept as a list of paths and values.
     """
-    return explode_records(landing_pages, fields).select(
+    others = [other_fields(F.col("members"), fields).alias("other_fields")] if whole else []
+    return explode_records(landing_pages, fields, whole).select(
         "source_table",
         "feed_id",
         "run_no",
         F.col("year").alias("request_year"),
         F.expr("skip_rows + record_no AS record_no"),
         *flattened(fields),
+        *others,
     )
 
 
@@ -120,17 +140,19 @@ class Fetches:
         good_page = F.when(F.isnotnull("size"), F.col("page_id"))
         self._offsets = materialize(
             pages.select(*FETCH, F.col("skip_rows").alias("start"), "page_id", size)
-            .distinct()
+            .groupBy(*FETCH, "start", "page_id", "size")
+            .count()
             .groupBy(*FETCH, "start")
             .agg(
                 F.count("*").alias("n_requests"),
                 F.count("size").alias("n_good"),
                 F.min(good_page).alias("page_id"),
                 F.min_by("size", good_page).alias("size"),
+                F.min_by(F.col("count") > 1, good_page).alias("repeated"),
             )
         )
         answers = self._offsets.where("n_good > 0").selectExpr(
-            *FETCH, "start", "try_add(start, nullif(size, 0)) AS end", "page_id"
+            *FETCH, "start", "try_add(start, nullif(size, 0)) AS end", "page_id", "repeated"
         )
         self._followed = materialize(hops_taken(answers, FETCH))
 
@@ -156,7 +178,13 @@ class Fetches:
         """The fetches that are complete and have records."""
         return self._followed.where("end IS NULL AND start > 0").select(*FETCH)
 
-    def landing_pages(self) -> DataFrame:
-        """The pages that hold the records of the complete fetches, each once."""
-        landing = self._followed.where("finished AND end IS NOT NULL")
-        return each_page_once(self._pages.join(landing, PAGE, "semi"))
+    def landing_pages(self, wanted: Column | str = "true") -> DataFrame:
+        """The pages that hold the records of the `wanted` complete fetches, each once.
+
+        Only the pages that the log repeats are brought together to be told apart.
+        """
+        pages = self._pages.where(wanted)
+        landing = self._followed.where("finished AND end IS NOT NULL").where(wanted)
+        single = pages.join(landing.where("NOT repeated"), PAGE, "semi")
+        repeated = pages.join(landing.where("repeated"), PAGE, "semi")
+        return single.unionByName(each_page_once(repeated))

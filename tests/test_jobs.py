@@ -1,9 +1,11 @@
 """What the batch jobs store, and how they behave when rerun or stopped."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
-from doseledger.jobs import ingest, panels
+from doseledger.jobs import ingest, panels, rescue
 from doseledger.jobs.merges import ObservationStore, SpendingStore
 from doseledger.jobs.progress import Progress
 from doseledger.jobs.publish import publish_reports
@@ -12,6 +14,7 @@ from doseledger.jobs.share_report import ShareReport
 from doseledger.jobs.validate import validate_tables
 from doseledger.plans import macro, reports
 from doseledger.schemas import SchemaError
+from doseledger.sources import landed as landed_tables
 from tests.builders import NAN, at, data_files, export, fetch, first_dose, page, revision, spent
 from tests.comparison import assert_rows, rows_of
 
@@ -38,6 +41,43 @@ def test_ingest_stores_all_fields_reports_errors_and_never_appends(spark, inputs
         ingest.ingest_tables(pages, ["weather"], [2020], str(tmp_path))
 
 
+def test_ingest_keeps_undeclared_fields_at_any_depth(spark, inputs, tmp_path):
+    record = {"NAME": "A", "name": [1], "SOURCE": {"CODE": "c", "REVIEW": {"BY": "me"}}}
+    ingest.ingest_tables(
+        inputs(api_pages=fetch(1, [record, {}])).api_pages, ["bop"], [2020], str(tmp_path)
+    )
+    kept = dict(landed(spark, tmp_path, "record_no", "other_fields").collect())
+    assert kept == {0: [("name", "[1]"), ("SOURCE.REVIEW.BY", "me")], 1: []}
+
+
+def test_a_strict_ingest_keeps_or_refuses_what_does_not_fit(spark, inputs, tmp_path):
+    records = [
+        '{"NAME": 5, "YEAR": 2020.0, "BOP": {"a": 1},'
+        ' "x": {"y": 1, "y": [2, 2], "z": null}, "e": {}}',
+        '{"NAME": "A", "YEAR": 2147483648, "BOP": NaN, "bop": "\\u00e9",'
+        ' "a.b": 1, "a": {"b": true}}',
+    ]
+    pages = inputs(api_pages=[page(1, 0, f'{{"value": [{",".join(records)}]}}'), page(2, 2, [])])
+    arguments = (pages.api_pages, ["bop"], [2020], str(tmp_path))
+    assert rescue.ingest_strictly(*arguments) == 0
+    assert_rows(
+        landed(spark, tmp_path, "NAME", "YEAR", "BOP"), [(None, 2020, None), ("A", None, None)]
+    )
+    assert_rows(
+        rescue.rescued_values(spark, str(tmp_path)).drop("source_table", "year", "feed_id"),
+        [
+            (0, "NAME", "mistyped", None, 5, "5"),
+            (0, "BOP", "mistyped", None, None, '{"a":1}'),
+            (0, "x.y", "undeclared", None, None, "[2,2]"),
+            (1, "YEAR", "mistyped", None, 2**31, "2147483648"),
+            (1, "bop", "undeclared", "é", None, '"é"'),
+            (1, "a.b", "undeclared", None, None, "true"),
+        ],
+    )
+    with pytest.raises(Exception, match="bop: NAME is 5"):
+        rescue.ingest_strictly(*arguments, fail_on_mistyped=True)
+
+
 def test_a_restarted_ingest_keeps_finished_years_and_replaces_the_begun_one(
     spark, inputs, tmp_path
 ):
@@ -49,17 +89,18 @@ def test_a_restarted_ingest_keeps_finished_years_and_replaces_the_begun_one(
 
     years, folder = [2020, 2021, 2022], str(tmp_path)
     log = [entry for year in years for entry in fetch(year * 2, protection(year), year=year)]
+    log += [page(year, 0, None, feed_id=2, year=year) for year in (2020, 2021)]
     arguments = (inputs(api_pages=log).api_pages, ["bop"], years, folder)
     with pytest.raises(InterruptedError):
         ingest.ingest_resumably(*arguments, progress=Interrupted(spark, folder))
     assert_rows(landed(spark, tmp_path, "BOP"), [(2020,), (2021,)])
     finished = {path for path in data_files(tmp_path) if "request_year=2020" in str(path)}
 
-    ingest.ingest_resumably(*arguments)
+    assert ingest.ingest_resumably(*arguments) == 2
     assert_rows(landed(spark, tmp_path, "BOP", "attempt"), [(2020, 1), (2021, 2), (2022, 2)])
-    stored = data_files(tmp_path)
-    ingest.ingest_resumably(*arguments)
-    assert finished < stored == data_files(tmp_path)
+    stored = data_files(tmp_path / "bop")
+    assert ingest.ingest_resumably(*arguments) == 2
+    assert finished < stored == data_files(tmp_path / "bop")
 
 
 def test_a_refresh_replaces_only_what_was_delivered_again(spark, inputs, tmp_path):
@@ -77,6 +118,23 @@ def test_a_refresh_replaces_only_what_was_delivered_again(spark, inputs, tmp_pat
         assert_rows(landed(spark, tmp_path, "feed_id", "BOP"), [(0, 2), *kept])
 
 
+def test_a_refresh_that_stops_inside_its_commit_loses_no_feed(spark, inputs, tmp_path, monkeypatch):
+    def refresh(*log):
+        ingest.apply_runs(inputs(api_pages=log).api_pages, ["bop"], [2020], str(tmp_path))
+
+    def delete_the_year_and_die(*_):
+        shutil.rmtree(tmp_path / "bop" / "request_year=2020")
+        raise InterruptedError
+
+    refresh(*fetch(1, protection(1)), *fetch(3, protection(1), feed_id=2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(landed_tables, "replace_partitions", delete_the_year_and_die)
+        refresh(*fetch(5, protection(2), run_no=2))
+    assert_rows(landed(spark, tmp_path, "feed_id", "BOP"), [(1, 2), (2, 1)])
+    refresh(*fetch(7, protection(3), run_no=3))
+    assert_rows(pq.read_table(tmp_path / "bop").select(["feed_id", "BOP"]), [(1, 3), (2, 1)])
+
+
 def test_flattening_sets_unreadable_pages_aside(spark, inputs, tmp_path):
     pages = inputs(api_pages=[page(1, 0, protection(1)), page(2, 0, "<html>")] * 2).api_pages
     records = ingest.flatten_pages(pages, str(tmp_path))
@@ -98,6 +156,14 @@ def test_the_macro_panel_is_sorted_and_has_a_column_for_each_subject_with_values
     assert_rows(macro.panel_overview(panel).select("n_subjects"), [(1,), (1,), (4,)])
 
 
+def test_the_indicator_panel_takes_any_number_of_subjects(spark, inputs, tmp_path):
+    rows = [("A", f"S{n}", "1") for n in range(10_001)]
+    tables = inputs().replacing(macro_export=export(spark, [2024], rows))
+    tables = panels.with_stored_panels(tables, str(tmp_path))
+    assert_rows(tables.indicator_panel.select("country_code", "year", "usd"), [("A", 2024, None)])
+    assert len(macro.subjects_with_values(macro.series_table(tables.macro_export))) == 10_001
+
+
 def test_compacted_coverage_is_in_order_and_rewritten_by_year(inputs, tmp_path, as_on_a_cluster):
     rows = [first_dose(f"C{n * 37 % 60:02}", n, 1, 2021 + n % 2) for n in range(60)]
     panels.compact_coverage(inputs(coverage=rows).coverage, str(tmp_path))
@@ -142,7 +208,7 @@ def test_a_report_can_be_published_for_other_years(inputs, tmp_path):
     assert_rows(
         cells.where("level = 'country'").select("year", "value"), [(2030, None), (2031, 25)]
     )
-    assert len(list(tmp_path.glob("documents/metric=fin_sus/level=*/*.json"))) == 3
+    assert len(list(tmp_path.glob("documents/fin_sus_*.json"))) == 3
 
 
 def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark, tmp_path):

@@ -27,7 +27,10 @@ def test_only_an_object_with_a_value_array_makes_a_good_page(inputs):
     # Corrupted on purpose.
     bad = [None, "", "<html>", '{"value": [', '{"value": []', '{"value": []} x', '[{"value": []}]']
     bad += ['{"value": "[]"}', '{"value": null}', '{"Value": []}', "{'value': []}"]
-    pages = [page(n, 0, body) for n, body in enumerate(good + bad)] + [page(99, 0, [], status=500)]
+    bad += ['{"value":[]}}', '{"value":[]},"x":1', '{"value":[{"NAME":"a"}]}} <html>']
+    bad += ['{"value":[]}]}', '{"value":[]},{"value":[1]}', '{"value":[]},{"value":[1]}]}']
+    bad += ['{"value":[{"BOP":+INF}]}', '{"value":[{"BOP":Infinity}]}', '{"value":NaN}', "NaN"]
+    pages = [page(n, 0, body) for n, body in enumerate(good + bad)] + [page(-1, 0, [], status=500)]
     readable = inputs(api_pages=pages).api_pages.where(record_count().isNotNull())
     assert_rows(readable.select("body"), [(body,) for body in good])
     assert [Reply(200, body).record_count() for body in good + bad] == [0, 1] + [None] * len(bad)
@@ -73,6 +76,15 @@ def test_drift_descends_to_any_depth_and_tells_integers_from_floats(inputs):
     assert_rows(drift, [("bop", 2020, *leaf, 5) for leaf in [*leaves, ("n.m.k.z", "null", 1)]])
 
 
+def test_drift_types_numbers_by_spelling_and_counts_a_path_once_per_record(inputs):
+    records = ['{"a": 1, "a": 2}', f'{{"b": {"9" * 40}}}', '{"b": 10000000000000000000.0}']
+    records += ['{"c.d": 1, "c": {"d": 1}}']
+    log = [page(1, 0, f'{{"value": [{",".join(records)}]}}')]
+    leaves = [("a", "integer"), ("b", "integer"), ("b", "float"), ("c.d", "integer")]
+    drift = payloads.schema_drift(inputs(api_pages=log).api_pages)
+    assert_rows(drift, [("bop", 2020, *leaf, 1, 4) for leaf in leaves])
+
+
 def test_integers_stay_integers_beside_decimals_of_the_same_field(inputs):
     log = [page(1, 0, [{"BOP": 5}], year=2019), page(2, 0, [{"BOP": 5.5}])]
     drift = payloads.schema_drift(inputs(api_pages=log).api_pages)
