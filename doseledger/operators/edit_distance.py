@@ -1,71 +1,104 @@
 """An exact join of texts that lie within two edits of each other.
 
-A target text is cut into parts. Two edits touch two parts at most, so masking the right two
-leaves a head, a middle and a tail that the other text also has: the head at its start, the tail
-at its end, and the middle moved by two places at most. Joining on those remainders finds every
-match, and pairs up only texts that are alike outside two small parts. A common beginning such as
-"Republic of" therefore makes no hot key, and a text of any length has a bounded number of keys.
+A target text is cut into three segments. Two edits leave one of them intact, and the other text has
+it at its start, at its end, or in the middle and moved by one place at most (Li et al.,
+"Pass-Join", 2011). Joining on the segments therefore finds every match.
+
+Where many texts of both sides share a segment, such as "Republic of", they are not paired up. The
+segment is cut out of them, along with any beginning and ending they all have, and what is left of a
+match is still within two edits. So the same step is applied to those rests, until no key is
+crowded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.session import shuffle_partitions
+from doseledger.operators.reshape import union_all
+from doseledger.scratch import materialize
 
 MAX_EDITS = 2
-_MAX_PARTS = 32
+# A key is crowded if it would give more pairs than this for each text that has it.
+_PAIRS_PER_TEXT = 16
 
 
-def _remainders(texts: DataFrame, slack: int, name: str) -> DataFrame:
-    """Key each text as it would be keyed if it were up to `slack` edits away from a target."""
-    alignments = ", ".join(
-        f"struct({growth}, {shift})"
-        for growth in range(-slack, slack + 1)
-        for shift in range(-slack, slack + 1)
-        if abs(shift) + abs(growth - shift) <= slack
-    )
+def _keyed(texts: DataFrame) -> DataFrame:
+    """Each segment of each `rest` as a finer `key`, beside the rest without it.
+
+    A probe is cut as a target would be that is shorter by `growth`.
+    """
+    cuts = "struct(0, 0), struct(1, -1), struct(1, 0), struct(1, 1), struct(2, growth AS col2)"
     return (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
-        .selectExpr("text", f"inline(array({alignments})) AS (growth, shift)")
-        .selectExpr("text", "shift", "length(text) - growth AS size")
-        .where("size >= 0")
-        .selectExpr("*", f"greatest(2, least(size, {_MAX_PARTS})) AS parts")
-        .selectExpr("*", "explode(sequence(0, parts - 2)) AS early")
-        .selectExpr("*", "explode(sequence(early + 1, parts - 1)) AS late")
+        texts.selectExpr("*", "length(rest) - growth AS size")
+        .selectExpr("*", f"inline(array({cuts})) AS (no, shift)")
+        .where("size >= 0 AND (no != 1 OR if(is_probe, abs(growth - shift) <= 1, shift = 0))")
         .selectExpr(
-            "*",
-            "left(text, early * size div parts) AS head",
-            "(early + 1) * size div parts AS middle_start",
-            "late * size div parts AS middle_end",
-            "right(text, size - (late + 1) * size div parts) AS tail",
+            "*", "no * size div 3 + shift AS start", "(no + 1) * size div 3 + shift AS finish"
         )
+        .where("start >= 0 AND finish <= length(rest)")
         .selectExpr(
-            "*", "substring(text, middle_start + shift + 1, middle_end - middle_start) AS middle"
-        )
-        .select(
-            F.xxhash64("size", "early", "late", "head", "middle", "tail").alias("remainder"),
-            F.xxhash64("text").alias(name),
+            "id",
+            "is_probe",
+            "growth",
+            "size",
+            "xxhash64(key, size, no, substring(rest, start + 1, finish - start)) AS key",
+            "concat(left(rest, start), substring(rest, finish + 1)) AS rest",
         )
     )
 
 
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many first characters all texts have in common."""
+    first, last = F.min(text), F.max(text)
+    alike = F.zip_with(F.split(first, ""), F.split(last, ""), F.equal_null)
+    return F.least(F.array_position(F.array_append(alike, False), False) - 1, F.length(first))
+
+
+def _trimmed(texts: DataFrame) -> DataFrame:
+    """Strip the beginning and the ending that all rests of a key share, which no edit needs."""
+    rest = F.col("rest")
+    head = _shared_start(rest)
+    tail = F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - head)
+    shared = texts.groupBy("key").agg(head.alias("head"), tail.alias("tail"))
+    middle = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+    return texts.join(materialize(shared), "key").withColumn("rest", middle).drop("head", "tail")
+
+
+def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs of `probe_id` and `target_id`, the texts' hashes, that include every match."""
+    start = ["xxhash64(text) AS id", "0L AS key", "text AS rest"]
+    growths = f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS growth"
+    texts = probes.selectExpr(*start, "true AS is_probe", growths)
+    texts = texts.union(targets.selectExpr(*start, "false", "0"))
+    settled = []
+    while True:
+        keyed = materialize(_keyed(texts))
+        n_pairs = F.count_if("is_probe") * F.count_if(~F.col("is_probe"))
+        # A shorter rest has an empty segment and cannot be cut further. Few texts can share that.
+        is_crowded = (n_pairs > _PAIRS_PER_TEXT * F.count("*")) & (F.max("size") > MAX_EDITS)
+        crowded = keyed.groupBy("key").agg(is_crowded.alias("crowded")).where("crowded")
+        crowded = materialize(crowded.select("key"))
+        settled.append(keyed.join(crowded, "key", "anti"))
+        if crowded.isEmpty():
+            break
+        texts = _trimmed(keyed.join(crowded, "key", "semi").drop("size").distinct())
+
+    keys = union_all(settled)
+    probe_keys = keys.where("is_probe").selectExpr("key", "id AS probe_id")
+    target_keys = keys.where("NOT is_probe").selectExpr("key", "id AS target_id")
+    return probe_keys.join(target_keys, "key").drop("key").distinct()
+
+
 def within_two_edits(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """All pairs of `probe` and `target` with their Levenshtein `distance`, if that is 2 or less.
 
-    Both inputs have one column, `text`, without repeats. Only hashes go through the large join;
-    a collision adds a candidate, which the final comparison of the texts removes.
+    Both inputs have one column, `text`, without repeats. A collision of hashes adds a candidate,
+    which the final comparison of the texts removes.
     """
-    # Spark sizes a side before it is exploded into keys, and might broadcast it without the hint.
-    candidates = (
-        _remainders(probes, MAX_EDITS, "probe_hash")
-        .join(_remainders(targets, 0, "target_hash").hint("merge"), "remainder")
-        .select("probe_hash", "target_hash")
-        .distinct()
-    )
+    candidates = candidate_pairs(probes, targets)
     for side, texts in (("probe", probes), ("target", targets)):
-        spelled = texts.selectExpr(f"xxhash64(text) AS {side}_hash", f"text AS {side}")
-        candidates = candidates.join(spelled, f"{side}_hash")
+        spelled = texts.selectExpr(f"xxhash64(text) AS {side}_id", f"text AS {side}")
+        candidates = candidates.join(spelled, f"{side}_id")
     distance = F.levenshtein("probe", "target", MAX_EDITS).alias("distance")
     return candidates.select("probe", "target", distance).where("distance >= 0")

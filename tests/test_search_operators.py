@@ -1,12 +1,14 @@
 """The operators that avoid all-pairs work, each against its brute-force version."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from doseledger.operators import edit_distance
 from doseledger.operators.components import component_roots
-from doseledger.operators.edit_distance import within_two_edits
+from doseledger.operators.edit_distance import candidate_pairs, within_two_edits
 from doseledger.operators.neighbours import nearest_neighbours
 from doseledger.operators.paths import hops_taken
 from tests.comparison import assert_rows
@@ -54,7 +56,11 @@ def levenshtein(one, other):
     return row[-1]
 
 
-def test_every_text_within_two_edits_is_found_whatever_its_length(table):
+@pytest.mark.parametrize("pairs_per_text", [16, 0.9])
+def test_every_text_within_two_edits_is_found_however_often_keys_are_refined(
+    table, monkeypatch, pairs_per_text
+):
+    monkeypatch.setattr(edit_distance, "_PAIRS_PER_TEXT", pairs_per_text)
     chance = random.Random(5)
 
     def mistyped(text):
@@ -73,6 +79,15 @@ def test_every_text_within_two_edits_is_found_whatever_its_length(table):
     assert_rows(within_two_edits(*sides), expected)
 
 
+def test_names_with_a_long_shared_beginning_are_not_all_paired(table):
+    chance = random.Random(6)
+    names = ["republicof" * 13 + "".join(chance.choices(ascii_lowercase, k=8)) for _ in range(600)]
+    probes, targets = [*names[:300], f"x{names[-1][1:-1]}"], names[300:]
+    sides = [table("text string", [(text,) for text in side]) for side in (probes, targets)]
+    assert candidate_pairs(*sides).count() < 1_000
+    assert_rows(within_two_edits(*sides), [(probes[-1], names[-1], 2)])
+
+
 @pytest.mark.parametrize("count", [0, 1, 4, 400])
 def test_nearest_neighbours_are_exact_despite_twins_and_outliers(table, count):
     places = np.random.default_rng(6).normal(size=(count, 3)).round(1)
