@@ -10,24 +10,30 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger import files
 from doseledger.operators.groups import greatest_per_key
-from doseledger.operators.reshape import union_all
+from doseledger.operators.reshape import distinct_values, union_all
 from doseledger.schemas import ddl
 from doseledger.sources.parquet import empty_table
 
+# The bucket folders in force within each data folder, oldest first.
+Parts = dict[str, list[str]]
+
+_BUCKET = "key_bucket"
+
 
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 
 
-class _CommittedTable:
+class _CommittedTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -40,11 +46,14 @@ class _CommittedTable:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses. They may go once nothing is running."""
-        parts = self._head()["parts"]
-        in_force = set(parts.values() if isinstance(parts, dict) else parts)
+        in_force = set(self._in_force())
         stored = (f"data/{name}" for name in files.list_names(self.spark, f"{self.folder}/data"))
         return [f"{self.folder}/{part}" for part in stored if part not in in_force]
 
+    @abstractmethod
+    def _in_force(self) -> Iterable[str]:
+        """The data folders that the newest commit names."""
+
     def _version(self) -> int:
         # A long-lived stream has many commits, so they are listed once and then followed.
         if not self._seen:
@@ -95,6 +104,9 @@ class YearlyTable(_CommittedTable):
         kept = {year: part for year, part in self._head()["parts"].items() if year not in replaced}
         self._commit(rows, kept | self._write_years(rows))
 
+    def _in_force(self) -> Iterable[str]:
+        return self._head()["parts"].values()
+
     def _write_years(self, rows: DataFrame) -> dict[str, str]:
         part = self._write(rows, "year")
         return dict.fromkeys(files.list_names(self.spark, f"{self.folder}/{part}"), part)
@@ -105,8 +117,11 @@ class KeyedTable(_CommittedTable):
 
     An upsert writes only the changed rows, and reading picks each key's winner: the greatest by
     the `precedence` columns, then the one written last. So repeating an upsert changes nothing,
-    which makes this an exactly-once sink for a stream. Changes are folded into one folder when
-    there are more than `max_parts` of them.
+    which makes this an exactly-once sink for a stream.
+
+    Rows are stored in `n_buckets` folders by a hash of the key columns `bucket_by`, and a lookup
+    reads only the buckets it needs. Both must stay the same for the life of a table. A bucket's
+    changes are folded into one when there are more than `max_parts` of them.
     """
 
     def __init__(
@@ -116,29 +131,69 @@ class KeyedTable(_CommittedTable):
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         max_parts: int = 32,
+        bucket_by: Sequence[str] = (),
+        n_buckets: int = 32,
     ):
         super().__init__(spark, folder)
         self._keys = keys
         self._precedence = precedence
         self._max_parts = max_parts
+        self._bucket_by = bucket_by
+        self._n_buckets = n_buckets
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add or replace the keys in `rows`, and return those rows as they were stored."""
-        parts = [*(self._head()["parts"] if self.exists() else []), self._write(rows)]
+        written = self._write_buckets(rows)
+        parts = (self._head()["parts"] if self.exists() else {}) | written
         self._commit(rows, parts)
-        if len(parts) > self._max_parts:
-            self._commit(rows, [self._write(self.read())])
-        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{parts[-1]}")
+        n_parts = Counter(bucket for buckets in parts.values() for bucket in buckets)
+        if crowded := {bucket for bucket, count in n_parts.items() if count > self._max_parts}:
+            folded = self._winners(self._changes(_only(parts, crowded), dict(rows.dtypes)))
+            others = _only(parts, n_parts.keys() - crowded)
+            self._commit(rows, others | self._write_buckets(folded))
+        return self._changes(written, dict(rows.dtypes)).drop("_written")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with it on its key columns."""
+        """The current rows; with `matching`, only those that agree with it on its key columns.
+
+        Those must include `bucket_by`.
+        """
         head = self._head()
-        reader = self.spark.read.schema(ddl(head["columns"]))
-        changes = union_all(
-            reader.parquet(f"{self.folder}/{part}").withColumn("_written", F.lit(order))
-            for order, part in enumerate(head["parts"])
+        if matching is None:
+            return self._winners(self._changes(head["parts"], head["columns"]))
+        numbers = distinct_values(self._with_bucket(matching), _BUCKET)
+        parts = _only(head["parts"], {f"{_BUCKET}={number}" for number in numbers})
+        changes = self._changes(parts, head["columns"])
+        return self._winners(
+            changes.join(matching, matching.columns, "semi").select(changes.columns)
         )
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "semi")
+
+    def _in_force(self) -> Iterable[str]:
+        return self._head()["parts"]
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        digest = F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in self._bucket_by))
+        return rows.withColumn(_BUCKET, F.pmod(digest, F.lit(self._n_buckets)))
+
+    def _write_buckets(self, rows: DataFrame) -> Parts:
+        part = self._write(self._with_bucket(rows), _BUCKET)
+        buckets = files.list_names(self.spark, f"{self.folder}/{part}")
+        return {part: buckets} if buckets else {}
+
+    def _changes(self, parts: Parts, columns: Mapping[str, str]) -> DataFrame:
+        frames = (
+            self.spark.read.schema(ddl(columns))
+            .parquet(*(f"{self.folder}/{part}/{bucket}" for bucket in buckets))
+            .select(*columns, F.lit(order).alias("_written"))
+            for order, (part, buckets) in enumerate(parts.items())
+        )
+        return union_all([empty_table(self.spark, {**columns, "_written": "int"}), *frames])
+
+    def _winners(self, changes: DataFrame) -> DataFrame:
         current = greatest_per_key(changes, self._keys, [*self._precedence, "_written"])
-        return current.select(*head["columns"])
+        return current.select(changes.columns).drop("_written")
+
+
+def _only(parts: Parts, buckets: Collection[str]) -> Parts:
+    kept = {part: [each for each in held if each in buckets] for part, held in parts.items()}
+    return {part: held for part, held in kept.items() if held}

@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from doseledger import schemas
 from doseledger.operators.groups import greatest_per_key
+from doseledger.operators.joins import COPIES, counted, join_counted, uncounted
 from doseledger.plans.countries import with_groups
-from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
-from doseledger.plans.sustainability import share_percent
+from doseledger.plans.sustainability import SHARE_TYPES, share_percent
 from doseledger.plans.zero_dose import zero_dose_rows
 from doseledger.scratch import materialize
-from doseledger.sources.parquet import read_declared
+from doseledger.sources.parquet import read_declared, write_table
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming.job import StreamJob, on_changes
-from doseledger.vocabulary import COUNTRY_YEAR, MACRO_FIRST_YEAR
-
-EDITION_YEARS = range(MACRO_FIRST_YEAR, 2031)
+from doseledger.vocabulary import COUNTRY_YEAR
 
-_EDITION_IN_PATH = r".*edition[-_=](\d+)"
+_FIGURE = [*COUNTRY_YEAR, "type", "amount", "updated_at"]
 _SHARES = {
     "country_code": "string",
     "year": "int",
@@ -36,31 +32,44 @@ _SHARES = {
 class GovernmentShare(StreamJob):
     """Appends a share for each pair of a total and a government figure, once both have arrived.
 
-    The totals of a country and year are dealt out over `lanes` state partitions, each of which
-    gets all its government figures, so that a hot key is not one task's work. The number of lanes
-    must stay the same across restarts.
+    Each figure is stored once, with its number of copies and its batch. A batch looks up the
+    figures of its own countries and years and joins them in tiles, so a hot key is shared by as
+    many tasks as its size calls for. Its pairs go to a folder of their own, which a rerun
+    overwrites.
     """
 
     source = schemas.SPENDING
 
-    def __init__(self, spark: SparkSession, folder: str, lanes: int = 4):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._lanes = lanes
+        keys = [*_FIGURE, "batch_id"]
+        self._figures = KeyedTable(spark, f"{folder}/figures", keys, bucket_by=COUNTRY_YEAR)
 
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        def figures(kind: str) -> DataFrame:
-            return arrivals.where(F.col("type") == kind.upper()).selectExpr(
-                *COUNTRY_YEAR, f"amount AS {kind}", f"updated_at AS {kind}_at"
+        figures = arrivals.where(F.col("type").isin(*SHARE_TYPES)).dropna(subset=COUNTRY_YEAR)
+        return {"shares": figures.select(*_FIGURE).writeStream.foreachBatch(self._pair)}
+
+    def _pair(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = self._figures.upsert(counted(batch).withColumn("batch_id", F.lit(batch_id)))
+        known = materialize(self._figures.read(matching=arrived.select(COUNTRY_YEAR).distinct()))
+        is_new = F.col("batch_id") == batch_id
+
+        def figures(kind: str, meets_new_totals: Column) -> DataFrame:
+            return known.where(F.col("type") == kind.upper()).select(
+                *COUNTRY_YEAR,
+                COPIES,
+                F.col("amount").alias(kind),
+                F.col("updated_at").alias(f"{kind}_at"),
+                meets_new_totals.alias("total_is_new"),
             )
 
-        lane = F.pmod(F.hash(F.spark_partition_id(), "tev", "tev_at"), F.lit(self._lanes))
-        totals = figures("tev").withColumn("lane", lane)
-        funded = figures("gev").withColumn("lane", F.explode(F.lit(list(range(self._lanes)))))
-        pairs = totals.join(funded, [*COUNTRY_YEAR, "lane"]).withColumns(
+        # A new total meets every government figure, and an old total only the new ones.
+        funded = figures("gev", F.explode(F.array_distinct(F.array(F.lit(True), ~is_new))))
+        pairs = join_counted(figures("tev", is_new), funded, [*COUNTRY_YEAR, "total_is_new"])
+        shares = uncounted(pairs).withColumns(
             {"share_pct": share_percent(), "paired_at": F.greatest("tev_at", "gev_at")}
         )
-        sink = pairs.select(*_SHARES).writeStream.format("parquet")
-        return {"shares": sink.option("path", f"{self.folder}/shares")}
+        write_table(shares.select(*_SHARES), f"{self.folder}/shares/batch_id={batch_id}")
 
     def result(self) -> DataFrame:
         """One row per pair."""
@@ -75,7 +84,7 @@ class ZeroDoseTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
         super().__init__(spark, folder)
         self._dimension = dimension
-        self._countries = KeyedTable(spark, f"{folder}/countries", COUNTRY_YEAR)
+        self._countries = KeyedTable(spark, f"{folder}/countries", COUNTRY_YEAR, bucket_by=["year"])
         self._totals = KeyedTable(spark, f"{folder}/totals", ["region", "year"])
 
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -100,46 +109,3 @@ class ZeroDoseTotals(StreamJob):
     def result(self) -> DataFrame:
         """One row per region and year."""
         return self._totals.read()
-
-
-class MacroEditions(StreamJob):
-    """Keeps each economic series at the highest edition that lists it.
-
-    A file's path says which edition it belongs to, as in `edition-2/part-0.parquet`. A file may
-    lack some of `years`, and the rows of one series may be spread over any number of files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, years: Sequence[int] = EDITION_YEARS):
-        super().__init__(spark, folder)
-        self.source = schemas.TableSchema(
-            name="macro_editions",
-            required={"edition": "int", "iso": "string", "subject_code": "string"},
-            optional={f"y{year}": "string" for year in years},
-        )
-        self.series = KeyedTable(spark, f"{folder}/series", SERIES_KEY, precedence=["edition"])
-
-    def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files under `folder` as a stream, each row with the `edition` in its file's path."""
-        path = F.col("_metadata.file_path")
-        number = F.regexp_extract(path, _EDITION_IN_PATH, 1).try_cast("int")
-        unnumbered = F.raise_error(F.concat(F.lit("no edition number in "), path))
-        rows = super().watch(folder, files_per_batch)
-        return rows.withColumn("edition", F.coalesce(number, unnumbered))
-
-    def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"series": on_changes(series_table(arrivals, by=["edition"]), self.series.upsert)}
-
-    def result(self) -> DataFrame:
-        """One row per series: its edition, its number of known years and the last of them."""
-        series = self.series.read()
-        entries = ", ".join(
-            f"if({name} IS NULL, NULL, struct({year} AS year, {name} AS value))"
-            for name, year in year_columns(series).items()
-        )
-        return series.withColumn("known", F.expr(f"array_compact(array({entries}))")).selectExpr(
-            *SERIES_KEY,
-            "edition",
-            "size(known) AS n_years",
-            "array_max(known).year AS last_year",
-            "array_max(known).value AS last_value",
-        )

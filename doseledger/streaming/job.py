@@ -12,13 +12,17 @@ from doseledger.schemas import TableSchema, ddl
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str],
+    files_per_batch: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under `folder`, as a stream with these columns."""
+    """The files that appear anywhere under `folder`, as a stream with these columns."""
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.load(folder, file_format)
 
 
 def on_changes(rows: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:

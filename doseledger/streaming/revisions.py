@@ -67,7 +67,9 @@ class RevisionAlerts(StreamJob):
         super().__init__(spark, folder)
         self._spending = spending
         self._factor = factor
-        self._history = KeyedTable(spark, f"{folder}/history", [*FIGURE_KEY, *REVISION_ORDER])
+        self._history = KeyedTable(
+            spark, f"{folder}/history", [*FIGURE_KEY, *REVISION_ORDER], bucket_by=FIGURE_KEY
+        )
         self._alerts = KeyedTable(spark, f"{folder}/alerts", ["revision_id"])
 
     def outputs(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

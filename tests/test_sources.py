@@ -1,6 +1,7 @@
 """Reading and writing files and stored tables."""
 
 import json
+import random
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -53,18 +54,44 @@ def test_the_export_is_read_verbatim_with_or_without_a_byte_order_mark(
     assert_rows(export, [("NA", "LP", ' a\t"b"\nc\\ 𝔸 ', "n/a", None), footer])
 
 
-def test_a_large_export_without_line_breaks_in_cells_is_split(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", 2_000)
-    lines = [EXPORT_HEADER, *(f"Ç{n}\tLP\tPersons\t{n}\t2022\t" for n in range(200))]
-    path = tmp_path / "outlook.xls"
-    path.write_bytes("\r\n".join(lines).encode("utf-16-le"))
-    export = delimited.read_export(spark, str(path), line_end="\r\n")
-    assert export.select(F.spark_partition_id()).distinct().count() > 3
-    assert_rows(export.select("iso", "y2024"), [(f"Ç{n}", str(n)) for n in range(200)])
+@pytest.mark.parametrize(("encoding", "line_end"), [("UTF-16LE", "\r\n"), ("UTF-8", "\n")])
+def test_a_large_file_with_quoted_line_breaks_is_split_and_gives_the_same_cells(
+    spark, tmp_path, configure, encoding, line_end
+):
+    chance = random.Random(0)
+    pieces = ["Ç", "𝔸", "\n", "\n\n", "\r\n", "\r", "\t", '"', '""', " ", "\\", "word"]
+    notes = ["".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(300)]
+    notes[100] = "a very long note\n" * 400
+    quoted = ['"' + note.replace('"', '""') + '"' for note in notes]
+    lines = ['\N{BYTE ORDER MARK}n\t"the\nnote"\tsize', "", "footer"]
+    lines += [f'{n}\t{cell}\t{n}" disk' for n, cell in enumerate(quoted)]
+    path = tmp_path / "notes [1].xls"
+    path.write_bytes(line_end.join(lines).encode(encoding))
+    expected = [
+        ("footer", None, None), *((str(n), note, f'{n}" disk') for n, note in enumerate(notes))
+    ]
+
+    assert_rows(delimited.read_cells(spark, str(tmp_path), "\t", encoding), expected)
+    configure("spark.sql.files.maxPartitionBytes", 2_001)
+    cells = delimited.read_cells(spark, str(tmp_path), "\t", encoding)
+    assert cells.columns == ["n", "the\nnote", "size"]
+    assert cells.select(F.spark_partition_id()).distinct().count() > 3
+    assert_rows(cells, expected)
+
+
+def test_export_files_with_different_years_are_aligned_by_heading(spark, tmp_path):
+    for year in (2023, 2024):
+        header = EXPORT_HEADER.replace("2024", f"{year}\t{year + 1}")
+        (tmp_path / f"{year}.xls").write_text(
+            f"{header}\nA\tLP\t\t{year}\t{year + 1}\t\t", "utf-16-le"
+        )
+    export = delimited.read_export(spark, str(tmp_path)).select("y2023", "y2024", "y2025")
+    assert_rows(export, [("2023", "2024", None), (None, "2024", "2025")])
 
 
 def test_an_export_without_a_key_column_is_refused(spark, tmp_path):
     (tmp_path / "outlook.txt").write_bytes("ISO\t2024\nAAA\t1\n".encode("utf-16-le"))
+    (tmp_path / "sound.txt").write_text(EXPORT_HEADER, "utf-16-le")
     with pytest.raises(SchemaError, match="'subject_code' is missing"):
         delimited.read_export(spark, str(tmp_path))
 
@@ -85,8 +112,7 @@ def test_csv_columns_are_found_by_heading_and_yearless_records_are_set_aside(spa
 def test_files_with_different_headings_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        delimited.read_cells(spark, str(tmp_path)).collect()
+    assert_rows(delimited.read_cells(spark, str(tmp_path)).select("a", "b"), [("1", "2")] * 2)
 
 
 def test_yearly_files_are_stacked_although_their_columns_drift(spark, tmp_path):
@@ -148,35 +174,59 @@ def test_a_keyed_table_keeps_each_winner_through_repeats_and_compaction(spark, t
     assert not any(folder in path for folder in superseded for path in stored.read().inputFiles())
 
 
+def test_a_keyed_table_reads_and_compacts_only_the_buckets_concerned(spark, table, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["k"], max_parts=2, bucket_by=["k"], n_buckets=4)
+    stored.upsert(table("k int, v int", [(k, 0) for k in range(40)]))
+    before = set(stored.read().inputFiles())
+    for version in (1, 2):
+        stored.upsert(table("k int, v int", [(7, version)]))
+    found = stored.read(matching=table("k bigint", [(7,)]))
+    assert_rows(found, [(7, 2)])
+    (bucket,) = {path.split("/")[-2] for path in found.inputFiles()}
+    assert before & set(stored.read().inputFiles()) == {
+        path for path in before if bucket not in path
+    }
+    assert_rows(stored.read(), [(k, 2 if k == 7 else 0) for k in range(40)])
+
+
 def strict_json(path):
     return json.loads(path.read_text(), parse_constant=pytest.fail)
 
 
 def test_documents_are_valid_json_in_code_point_order_and_replaced_whole(spark, table, tmp_path):
-    schema, folder = "level string, label string, by_year map<int, double>", str(tmp_path / "docs")
-    labels = ["", "Zed, Rep. of", "outer isle", "Île d'Or", "～", "𝔸"]
+    schema, folder = "level string, label string, by_year map<int, double>", str(tmp_path)
+    labels = ["", '":{\n}\\', "Zed, Rep. of", "long" * 15_000, "outer isle", "Île d'Or", "～", "𝔸"]
     years = [(2018, None), (2019, -INF), (2020, 2.67)]
-    documents.write_documents(table(schema, [("region", "Gone", [])]), folder, "m")
-    series = table(schema, [("country", label, years) for label in reversed(labels)])
-    documents.write_documents(series, folder, "m", labels_per_file=4)
-
-    expected = [("m", "country", label, n, years) for n, label in enumerate(labels, start=1)]
-    assert_rows(documents.read_documents(spark, folder), expected)
-    parts = sorted(
-        map(strict_json, tmp_path.rglob("level=country/*.json")), key=lambda p: p["first_label_no"]
+    documents.write_documents(table(schema, [("region", "Gone", [])]), folder, "a_b")
+    rows = [*(("country", label, years) for label in reversed(labels)), ("gavi", "Low", [])]
+    documents.write_documents(table(schema, rows), folder, "a_b")
+
+    expected = [("a_b", "country", label, years, n) for n, label in enumerate(labels, start=1)]
+    stored = documents.read_numbered_documents(spark, folder)
+    assert_rows(stored, [*expected, ("a_b", "gavi", "Low", [], 1)])
+    countries = strict_json(tmp_path / "a_b_country.json")
+    assert list(countries) == labels
+    assert countries[""] == {"2018": None, "2019": "-Infinity", "2020": 2.67}
+    assert strict_json(tmp_path / "a_b_gavi.json") == {"Low": {}}
+    assert strict_json(tmp_path / "a_b_region.json") == {}
+
+
+def test_a_document_holds_every_label_however_many_tasks_wrote_it(
+    spark, tmp_path, configure, as_on_a_cluster
+):
+    series = spark.range(30_000).selectExpr(
+        "explode(array('country', 'region')) AS level",
+        "string(id) AS label",
+        "map(2020, 1D) AS by_year",
+    )
+    documents.write_documents(series, str(tmp_path), "m")
+    labels = sorted(map(str, range(30_000)))
+    assert all(
+        list(strict_json(tmp_path / f"m_{each}.json")) == labels for each in ("country", "region")
     )
-    assert [list(part["labels"]) for part in parts] == [labels[:4], labels[4:]]
-    assert parts[0]["labels"][""] == {"2018": None, "2019": "-Infinity", "2020": 2.67}
-
-
-def test_single_file_documents_can_be_exported_as_bare_label_maps(spark, table, tmp_path):
-    rows = [("region", "Côte", [(2018, None)]), ("country", "A", []), ("country", "B", [])]
-    series = table("level string, label string, by_year map<int, double>", rows)
-    documents.write_documents(series, str(tmp_path / "docs"), "m", labels_per_file=1)
-    names = documents.export_chart_files(spark, str(tmp_path / "docs"), str(tmp_path))
-    assert names == ["m_gavi.json", "m_region.json"]
-    assert strict_json(tmp_path / "m_region.json") == {"Côte": {"2018": None}}
-    assert strict_json(tmp_path / "m_gavi.json") == {}
+    configure("spark.sql.files.maxPartitionBytes", 100_000)
+    stored = documents.read_numbered_documents(spark, str(tmp_path))
+    assert_rows(stored.select("label_no", "label"), [*enumerate(labels, 1)] * 2)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):

@@ -1,5 +1,6 @@
 """The streaming jobs under late rows, repeats, restarts and a crash in the middle of a batch."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,9 +8,20 @@ from pyspark.errors import StreamingQueryException
 from doseledger.schemas import ddl
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming import pages
-from doseledger.streaming.indicators import GovernmentShare, MacroEditions, ZeroDoseTotals
+from doseledger.streaming.editions import MacroEditions
+from doseledger.streaming.indicators import GovernmentShare, ZeroDoseTotals
 from doseledger.streaming.revisions import RevisionAlerts, RevisionSessions, SpendingUpsert
-from tests.builders import NAN, arrow_table, at, first_dose, page, revision, spent
+from tests.builders import (
+    NAN,
+    arrow_table,
+    at,
+    data_files,
+    first_dose,
+    page,
+    revision,
+    series,
+    spent,
+)
 from tests.comparison import assert_rows
 
 
@@ -117,14 +129,32 @@ def test_a_correction_takes_back_a_countrys_zero_dose_count(
     assert_rows(totals, [("North", 2022, 1, 10, 90), ("Unknown", 2021, 1, 9, 10)])
 
 
-def test_an_older_edition_arriving_late_replaces_nothing(spark, folder, deliver):
-    job = MacroEditions(spark, folder, years=[2029, 2030])
-
-    def row(code, **cells):
-        return {"iso": code, "subject_code": "LP", **cells}
-
-    deliver(job, row("A", y2029="n/a", y2030="10"), row("B", y2030="junk"), name="edition-2")
-    deliver(job, *(row(code, y2029="1") for code in "ABC"), name="edition-1")
-    series = deliver(job, row("A", y2030="20"), name="edition-2")
-    expected = [("A", 2, 1, 2030, 15), ("B", 2, 0, None, None), ("C", 1, 1, 2029, 1)]
-    assert_rows(series.drop("subject_code"), expected)
+def test_an_older_edition_arriving_late_replaces_nothing_and_new_years_are_kept(
+    spark, folder, tmp_path
+):
+    deliveries = {
+        "edition-2-a": [
+            series("A", "LP", y2029="n/a", y2031="10"), series("B", "LP", y2031="junk")
+        ],
+        "edition-1": [series(code, "LP", y2029="1") for code in "ABC"],
+        "edition-2-b": [series("A", "LP", y2031="20")],
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, rows in deliveries.items():
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "inbox" / f"{name}.parquet")
+        job = MacroEditions(spark, folder)
+        job.run(job.watch(str(tmp_path / "inbox")))
+    expected = [("A", 2, 1, 2031, 15), ("B", 2, 0, None, None), ("C", 1, 1, 2029, 1)]
+    assert_rows(job.result().drop("subject_code"), expected)
+
+
+def test_a_crowded_country_year_is_paired_by_many_tasks_once_despite_a_crash(
+    spark, folder, deliver, crash_after, configure, tmp_path
+):
+    configure("spark.sql.shuffle.partitions", 9)
+    job = GovernmentShare(spark, folder)
+    figures = [spent("A", kind, n) for kind in ("TEV", "GEV") for n in range(200)]
+    crash_after(GovernmentShare, "_pair", job, *figures)
+    shares = deliver(job, spent("A", "TEV", -1), spent("A", "GEV", -1))
+    assert shares.count() == shares.distinct().count() == 201 * 201
+    assert len(data_files(tmp_path / "job" / "shares" / "batch_id=0")) == 9
