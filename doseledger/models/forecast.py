@@ -7,6 +7,7 @@ same method would have missed the last few known years.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from doseledger.operators.series import Series
 from doseledger.scratch import materialize
 from doseledger.vocabulary import COUNTRY_YEAR
 
+log = logging.getLogger(__name__)
+
 LAST_REPORTED_YEAR = 2023
 
 # A year weighs this much of the year after it.
@@ -97,6 +100,12 @@ def forecast_per_infant(
     misses = _past_misses(levels, history, drift, coverage)
 
     def forecast(ahead: int) -> Column:
+        if ahead not in misses:
+            log.warning(
+                "too few past forecasts %d years ahead, so the intervals are %.1f in logs",
+                ahead,
+                _DEFAULT_SPREAD,
+            )
         low, high = misses.get(ahead, (-_DEFAULT_SPREAD, _DEFAULT_SPREAD))
         centre = F.col("level") + drift * ahead
         amounts = (

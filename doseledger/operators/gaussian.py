@@ -7,6 +7,7 @@ back by pattern. There are at most 2**d patterns for d columns, however many row
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _MAX_COLUMNS = 12
 _MAX_ITERATIONS = 200
 _TOLERANCE = 1e-6
@@ -55,6 +58,8 @@ def _fit(products: Mapping[int, np.ndarray], size: int) -> tuple[np.ndarray, np.
         covariance = (scatter + _PRIOR_ROWS * prior) / (n + _PRIOR_ROWS)
         if np.abs(covariance - previous).max() < _TOLERANCE:
             break
+    else:
+        log.warning("the joint model has not converged after %d iterations", _MAX_ITERATIONS)
     return mean, covariance
 
 

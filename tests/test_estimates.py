@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doseledger.models import breaks, decline_risk, forecast, imputation, peers, regions
+from doseledger.operators import gaussian
 from doseledger.plans import coverage
 from doseledger.queries import sql
 from doseledger.sources.tables import Tables
@@ -158,13 +159,23 @@ def test_imputed_shares_are_accurate_and_ignore_the_countrys_own(mart):
     assert_rows(again, rows_of(result.where(own).select("year", "predicted")))
 
 
+def test_a_joint_model_that_runs_out_of_iterations_says_so(table, monkeypatch, caplog):
+    rows = table("x double, y double", [(1, 2), (2, 5), (3, 5), (4, None), (None, 1)])
+    gaussian.with_expectations(rows, ["x", "y"])
+    assert "not converged" not in caplog.text
+    monkeypatch.setattr(gaussian, "_MAX_ITERATIONS", 2)
+    gaussian.with_expectations(rows, ["x", "y"])
+    assert "not converged after 2 iterations" in caplog.text
+
+
 @pytest.mark.parametrize("codes", ["", "A", "ABCDEFGH"])
-def test_models_give_usable_numbers_with_next_to_nothing_to_learn_from(table, codes):
+def test_models_give_usable_numbers_with_next_to_nothing_to_learn_from(table, codes, caplog):
     flat = table(
         MART, [(code, year, None, 5, 0.5, 80) for code in codes for year in (2021, 2022, 2023)]
     )
     forecasts = frame(forecast.forecast_per_infant(flat))
     assert len(forecasts.query("0 < lower <= predicted <= upper < 100")) == 2 * len(codes)
+    assert "too few past forecasts 2 years ahead" in caplog.text
     assert len(frame(decline_risk.decline_risk(flat)).query("0 < risk < 0.5")) == len(codes)
     assert_rows(
         imputation.impute_government_share(flat).select("predicted"), [(0.5,)] * 3 * len(codes)
