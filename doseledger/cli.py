@@ -8,22 +8,23 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from doseledger import queries, vocabulary
-from doseledger.jobs import ingest, panels
-from doseledger.jobs.publish import publish_reports
+from doseledger.jobs import ingest, panels, rescue
+from doseledger.jobs.publish import publish_bands, publish_reports
 from doseledger.jobs.rebuild import rebuild
 from doseledger.jobs.validate import validate_tables
 from doseledger.plans.countries import country_dimension
-from doseledger.plans.reports import REPORTS
+from doseledger.plans.report_review import settings_impact
+from doseledger.plans.reports import REPORTS, Settings
 from doseledger.schemas import LANDED
 from doseledger.session import build_session
 from doseledger.sources import paged_api
-from doseledger.sources.documents import export_chart_files
 from doseledger.sources.parquet import read_by_prefix, write_table
 from doseledger.sources.tables import Tables
-from doseledger.streaming.indicators import GovernmentShare, MacroEditions, ZeroDoseTotals
+from doseledger.streaming.editions import ExportToCharts, MacroEditions
+from doseledger.streaming.indicators import GovernmentShare, ZeroDoseTotals
 from doseledger.streaming.job import StreamJob
 from doseledger.streaming.pages import FetchHealth, LandPages
 from doseledger.streaming.revisions import RevisionAlerts, RevisionSessions, SpendingUpsert
@@ -31,20 +32,22 @@ from doseledger.streaming.revisions import RevisionAlerts, RevisionSessions, Spe
 # The exit status of an ingest that stored its output but met incomplete fetches.
 INCOMPLETE = 3
 
-_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
-
 STREAMS: dict[str, Callable[[Tables, str], StreamJob]] = {
-    "land-pages": lambda tables, out: LandPages(tables.spark, out),
-    "fetch-health": lambda tables, out: FetchHealth(tables.spark, out),
     "macro-editions": lambda tables, out: MacroEditions(tables.spark, out),
+    "export-to-charts": ExportToCharts,
     "government-share": lambda tables, out: GovernmentShare(tables.spark, out),
-    "spending-upsert": lambda tables, out: SpendingUpsert(tables.spark, out),
-    "revision-sessions": lambda tables, out: RevisionSessions(tables.spark, out),
     "revision-alerts": lambda tables, out: RevisionAlerts(tables.spark, out, tables.spending),
     "zero-dose-totals": lambda tables, out: ZeroDoseTotals(
         tables.spark, out, country_dimension(tables.spending, tables.labels)
     ),
 }
+# The streams that remember ids, and may forget them after a longest lateness.
+FORGETFUL_STREAMS: dict[str, type[StreamJob]] = {
+    "land-pages": LandPages,
+    "fetch-health": FetchHealth,
+    "spending-upsert": SpendingUpsert,
+    "revision-sessions": RevisionSessions,
+}
 
 
 def year_range(text: str) -> range:
@@ -56,6 +59,14 @@ def year_range(text: str) -> range:
     return years
 
 
+def table_order(text: str) -> tuple[str, str]:
+    """Read "bop=NAME,YEAR" as a landed table and the fields that its pages are ordered by."""
+    table, _, fields = text.partition("=")
+    if table not in LANDED or not fields:
+        raise ValueError(text)
+    return table, fields
+
+
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
     frames = {}
     if args.landed:
@@ -70,32 +81,39 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return Tables(spark, args.data, **frames)
 
 
-def _fetch(spark: SparkSession, args: Namespace) -> None:
+def _fetch(spark: SparkSession, args: Namespace) -> int:
     """Page through the service and add the requests and replies to a page log."""
     token = Path(args.token_file).read_text().strip() if args.token_file else None
-    service = paged_api.PagedService(
-        paged_api.ODataTransport(args.url), token, args.page_size, connections=args.connections
-    )
+    transport = paged_api.ODataTransport(args.url, order_by=dict(args.order_by))
+    service = paged_api.PagedService(transport, token, args.page_size, connections=args.connections)
     feeds = spark.createDataFrame([(feed,) for feed in args.feeds], "feed_id bigint")
-    paged_api.fetch_pages(service, feeds, args.tables, args.years, args.out, args.run)
+    pages = paged_api.fetch_pages(service, feeds, args.tables, args.years, args.out, args.run)
+    return INCOMPLETE if args.land and _land_run(pages, args.land, args) else 0
+
+
+def _land_run(pages: DataFrame, folder: str, args: Namespace) -> int:
+    arguments = (pages, args.tables, args.years, folder, args.run)
+    if args.mistyped:
+        return rescue.ingest_strictly(*arguments, fail_on_mistyped=args.mistyped == "fail")
+    return ingest.ingest_tables(*arguments)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Land a page log as typed Parquet, by table and year."""
-    arguments = (spark.read.parquet(args.pages), args.tables, args.years, args.out)
+    pages = spark.read.parquet(args.pages)
+    arguments = (pages, args.tables, args.years, args.out)
     if args.all_runs:
         n_incomplete = ingest.apply_runs(*arguments)
     elif args.resume:
         n_incomplete = ingest.ingest_resumably(*arguments, args.run)
     else:
-        n_incomplete = ingest.ingest_tables(*arguments, args.run)
+        n_incomplete = _land_run(pages, args.out, args)
     return INCOMPLETE if n_incomplete else 0
 
 
 def _macro_panel(spark: SparkSession, args: Namespace) -> None:
     """Turn the text export of economic series into the country-year panel."""
-    line_end = _LINE_ENDS.get(args.split_at)
-    panels.import_macro_export(spark, args.export, args.out, args.first_year, line_end)
+    panels.import_macro_export(spark, args.export, args.out, args.first_year)
 
 
 def _indicator_panel(spark: SparkSession, args: Namespace) -> None:
@@ -104,12 +122,21 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> None:
     panels.store_indicator_panel(_tables(spark, args), args.out, *years)
 
 
+def _settings(args: Namespace) -> Settings:
+    return Settings(args.population_source, args.fiscal_centre, args.fiscal_width, args.share_edges)
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the reports as JSON documents and as a table."""
-    chosen = [report for report in REPORTS if report.metric in args.metrics]
-    publish_reports(_tables(spark, args), args.out, chosen, args.years)
-    if args.chart_files:
-        export_chart_files(spark, f"{args.out}/documents", args.chart_files)
+    tables, chosen = _tables(spark, args), [each for each in REPORTS if each.metric in args.metrics]
+    publish_reports(tables, args.out, chosen, args.years, _settings(args), args.chart_files)
+    if args.bands:
+        publish_bands(tables, args.out, _settings(args))
+
+
+def _compare_settings(spark: SparkSession, args: Namespace) -> None:
+    """Store the report cells and band counts that these settings would move from the defaults."""
+    write_table(settings_impact(_tables(spark, args), _settings(args)), args.out)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -123,8 +150,13 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the Parquet files that appear in a folder."""
-    job = STREAMS[args.job](_tables(spark, args), args.out)
+    """Run a streaming job on the files that appear in a folder."""
+    if args.job in FORGETFUL_STREAMS:
+        job = FORGETFUL_STREAMS[args.job](spark, args.out, args.max_lateness)
+    elif args.max_lateness:
+        raise SystemExit(f"--max-lateness applies only to {', '.join(FORGETFUL_STREAMS)}")
+    else:
+        job = STREAMS[args.job](_tables(spark, args), args.out)
     job.run(job.watch(args.inbox, args.files_per_batch), args.every)
 
 
@@ -149,6 +181,15 @@ def _input_options() -> ArgumentParser:
     return options
 
 
+def _setting_options() -> ArgumentParser:
+    options, usual = ArgumentParser(add_help=False), Settings()
+    options.add_argument("--population-source", default=usual.population_source)
+    options.add_argument("--fiscal-centre", type=float, default=usual.fiscal_centre)
+    options.add_argument("--fiscal-width", type=float, default=usual.fiscal_width)
+    options.add_argument("--share-edges", nargs="+", type=float, default=usual.share_edges)
+    return options
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="doseledger", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]")
@@ -176,17 +217,26 @@ def _parser() -> ArgumentParser:
     command.add_argument("--feeds", nargs="+", type=int, default=[1])
     command.add_argument("--page-size", type=int, default=paged_api.PAGE_SIZE)
     command.add_argument("--connections", type=int, help="most requests under way at once")
+    command.add_argument(
+        "--order-by",
+        nargs="+",
+        type=table_order,
+        default=[],
+        metavar="TABLE=FIELDS",
+        help="ask for a stable order, without which pages may overlap",
+    )
+    command.add_argument("--land", help="then land this run in this folder")
+    mistyped = {"choices": ["keep", "fail"], "help": "type strictly, and keep or refuse the rest"}
+    command.add_argument("--mistyped", **mistyped)
 
     mode = (command := job("ingest", _ingest, tables)).add_mutually_exclusive_group()
     command.add_argument("--pages", required=True, help="the page log")
     mode.add_argument("--resume", action="store_true", help="skip finished table-years")
     mode.add_argument("--all-runs", action="store_true", help="apply every run, in order")
+    mode.add_argument("--mistyped", **mistyped)
 
     command = job("macro-panel", _macro_panel, export)
     command.add_argument("--first-year", type=int, default=vocabulary.MACRO_FIRST_YEAR)
-    command.add_argument(
-        "--split-at", choices=_LINE_ENDS, help="read a large file in parts; no cell may hold this"
-    )
 
     command = job("indicator-panel", _indicator_panel, inputs)
     command.add_argument("--base-year", type=int, default=vocabulary.BASE_YEAR)
@@ -194,19 +244,22 @@ def _parser() -> ArgumentParser:
     command.add_argument("--zero-dose-year", type=int, default=vocabulary.ZERO_DOSE_YEAR)
 
     metrics = [report.metric for report in REPORTS]
-    command = job("reports", _reports, inputs)
+    command = job("reports", _reports, inputs, _setting_options())
     command.add_argument("--metrics", nargs="+", choices=metrics, default=metrics)
     command.add_argument("--years", type=year_range, help="in place of each report's own years")
-    command.add_argument("--chart-files", help="also write <metric>_<level>.json to this folder")
+    command.add_argument("--chart-files", help="put the documents here instead of within --out")
+    command.add_argument("--bands", action="store_true", help="also store both band tables")
+    job("compare-settings", _compare_settings, inputs, _setting_options())
 
     job("rebuild", _rebuild, inputs, run, export)
     job("validate", _validate, inputs, years)
 
     command = job("stream", _stream, inputs)
-    command.add_argument("job", choices=STREAMS)
+    command.add_argument("job", choices=[*STREAMS, *FORGETFUL_STREAMS])
     command.add_argument("--inbox", required=True, help="the folder to watch")
     command.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--max-lateness", help='forget ids older than this, such as "14 days"')
 
     listing = (f"{name}: {query.__doc__}" for name, query in queries.catalogue().items())
     command = commands.add_parser(

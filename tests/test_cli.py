@@ -8,7 +8,8 @@ import pytest
 from doseledger import cli
 from doseledger.schemas import API_PAGES, LANDED, ddl
 from doseledger.sources.paged_api import REMOTE_TABLES, Reply
-from tests.builders import arrow_table, infants, page, spent
+from tests.builders import arrow_table, fetch, infants, page, spent, store_inputs
+from tests.comparison import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -55,7 +56,7 @@ def test_fetching_then_ingesting_signals_incomplete_fetches(tmp_path, monkeypatc
         status = 200 if (request.year, token) == (2020, "made-up") else 404
         return Reply(status, json.dumps({"value": [{"NAME": "Land A"}][request.skip_rows :]}))
 
-    monkeypatch.setattr(cli.paged_api, "ODataTransport", lambda url: transport)
+    monkeypatch.setattr(cli.paged_api, "ODataTransport", lambda url, order_by: transport)
     # The token is made up for this test.
     (tmp_path / "token").write_text("made-up\n")
     scope = "--tables bop --years 2020-2021"
@@ -64,6 +65,79 @@ def test_fetching_then_ingesting_signals_incomplete_fetches(tmp_path, monkeypatc
     assert pq.read_table(tmp_path / "landed" / "bop")["NAME"].to_pylist() == ["Land A"]
 
 
+def test_a_fetch_asks_for_a_stable_order_and_can_land_strictly(tmp_path, monkeypatch):
+    class Echo(cli.paged_api.ODataTransport):
+        def __call__(self, request, token):
+            records = [{"BOP": self.address(request)}][request.skip_rows :]
+            return Reply(200, json.dumps({"value": records}))
+
+    monkeypatch.setattr(cli.paged_api, "ODataTransport", Echo)
+    options = "--tables bop --years 2020 --order-by bop=NAME,YEAR --land {0}/landed --mistyped keep"
+    assert run(f"fetch --url unused --out {{0}}/pages {options}", tmp_path) == 0
+    ((kept,),) = pq.read_table(tmp_path / "landed" / "bop")["rescued"].to_pylist()
+    assert kept["reason"] == "mistyped" and kept["text_value"].endswith("$orderby=NAME,YEAR")
+
+
+def test_an_ingest_keeps_fields_that_no_schema_declares(tmp_path):
+    store_inputs(tmp_path, api_pages=fetch(1, [{"UNIT": "%"}]))
+    assert run("ingest --pages {0}/api_pages.parquet --tables bop --out {0}/landed", tmp_path) == 0
+    kept = pq.read_table(tmp_path / "landed" / "bop")["other_fields"]
+    assert kept.to_pylist() == [[{"path": "UNIT", "value": "%"}]]
+
+
+def test_the_population_source_and_band_limits_reach_the_reports(tmp_path):
+    store_inputs(
+        tmp_path,
+        spending=[spent("A", "TEV", 100), spent("A", "GEV", 45)],
+        populations=[infants("A", 8), ("A", 2020, "CENSUS", "BOTH", "SURVIVING_INFANT", 5)],
+        indicator_panel=[("A", 2024, 110)],
+    )
+    settings = "--population-source CENSUS --fiscal-centre 102 --fiscal-width 10 --share-edges 0.5"
+    run(
+        f"reports --data {{0}} --out {{0}}/out --metrics vaccine_spent --bands {settings}", tmp_path
+    )
+    chart = json.loads((tmp_path / "out" / "documents" / "vaccine_spent_gavi.json").read_text())
+    assert chart == {"High Income": {"2020": 20}}
+    assert pq.read_table(tmp_path / "out" / "fiscal_bands")["band"].to_pylist() == [3]
+    assert pq.read_table(tmp_path / "out" / "share_bands")["band"].to_pylist() == [1]
+
+
+def test_downloaded_editions_are_carried_through_to_the_charts_in_any_order(tmp_path):
+    store_inputs(tmp_path, spending=[spent("A", "TEV", 1)])
+    subjects = dict.fromkeys(["GGX_NGDP", "GGXONLB_NGDP", "GGXCNL_NGDP", "NGDPPC", "NGDP_D"], 50)
+    first = [f"A\t{subject}\t{value}" for subject, value in (subjects | {"NGDPDPC": 600}).items()]
+    editions = {
+        2: ["2031\tISO\tWEO Subject Code\t2024\t", "7\tA\tNGDPDPC\t800\t"],
+        1: ["ISO\tWEO Subject Code\t2024", *first],
+    }
+    (tmp_path / "inbox").mkdir()
+    for number, lines in editions.items():
+        (tmp_path / "inbox" / f"WEO edition-{number}.xls").write_text("\r\n".join(lines), "utf-16")
+        run("stream export-to-charts --data {0} --inbox {0}/inbox --out {0}/out", tmp_path)
+
+    chart = json.loads((tmp_path / "out" / "documents" / "usd_region.json").read_text())
+    assert chart == {"African Region": {"2024": 400}}
+    assert_rows(
+        pq.read_table(tmp_path / "out" / "editions" / "2" / "changes").select(["year", "change"]),
+        [(2024, "revised"), (2031, "added")],
+    )
+    before = pq.read_table(tmp_path / "out" / "editions" / "1" / "cells")
+    assert set(before["value"].to_pylist()) == {None, 300}
+
+
+def test_a_longest_lateness_sets_a_watermark_where_a_stream_can_use_one(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table(ddl(API_PAGES.columns), [page(1, 0, [])]), tmp_path / "inbox" / "1")
+    options = [
+        "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/out", "--max-lateness", "1 day"
+    ]
+    cli.main(["stream", "fetch-health", *options])
+    commit = (tmp_path / "out" / "checkpoints" / "windows" / "commits" / "0").read_text()
+    assert json.loads(commit.splitlines()[1])["nextBatchWatermarkMs"] > 0
+    with pytest.raises(SystemExit, match="applies only to"):
+        cli.main(["stream", "macro-editions", *options])
+
+
 def test_a_stream_and_a_query_store_their_results(tmp_path):
     (tmp_path / "api_pages.parquet").mkdir()
     pq.write_table(
