@@ -1,4 +1,4 @@
-"""Every ready-made query on sample and odd rows: its result against plain SQL, and its plan."""
+"""Every ready-made query on sample and odd rows: its result against plain SQL, and its plans."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
@@ -10,12 +10,13 @@ from doseledger.queries import catalogue, sql
 from doseledger.sources.tables import Tables
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import copy_with_odd_rows
+from tests.plans import plan_of, watch_plans
 
 QUERIES = catalogue()
 
 
-def plan_of(result):
-    return result._jdf.queryExecution().executedPlan().toString()
+def assert_scales(plan):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,6 @@ def checks(request, spark, data_dir, tmp_path_factory):
 
     def check(name):
         result = QUERIES[name](spark, str(folder))
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
         if sql.has_statement(name):
             assert_matches_sql(result, sql.statement(name), folder)
         else:
@@ -34,8 +34,10 @@ def checks(request, spark, data_dir, tmp_path_factory):
 
     tests = (item for item in request.session.items if "checks" in item.fixturenames)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(check, name) for name in (test.callspec.id for test in tests)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        watch_plans(patch, assert_scales)
+        yield {name: pool.submit(check, name) for name in (test.callspec.id for test in tests)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -49,3 +51,23 @@ def test_the_mart_reads_only_the_tables_columns_and_rows_it_needs(spark, data_di
     assert plan.count("FileScan") == 2
     assert "EqualTo(vaccinecode,DTPCV3)" in plan and "IsNull(district_id)" in plan
     assert "targetnumber" not in plan and "value_transformed" not in plan
+
+
+def test_all_reports_together_read_spending_and_coverage_once(
+    spark, data_dir, configure, monkeypatch
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    QUERIES["report_all"](spark, data_dir)
+    scanned = re.findall(r"sf0\.01/(\w+)\.parquet", "".join(plans))
+    assert scanned.count("spending") == scanned.count("coverage") == 1
+
+
+def test_a_single_run_is_landed_straight_from_the_page_log(spark, data_dir, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    QUERIES["ingest_tables"](spark, data_dir)
+    scans = re.findall("FileScan.*body:string", "".join(plans))
+    assert scans and all("api_pages.parquet" in scan for scan in scans)
