@@ -17,6 +17,7 @@ from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
 
 _CURVE_BITS = 60
+_MAX_BROADCAST_BOXES = 100_000
 
 
 def _z_order(axes: Sequence[str]) -> Column:
@@ -57,6 +58,9 @@ def _descend(
             *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in axes),
             *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in axes),
         )
+        # Near the root all searches share a few nodes. Lower down there are enough to shuffle by.
+        if n_leaves <= _MAX_BROADCAST_BOXES * leaves_per_node:
+            boxes = F.broadcast(boxes)
         searches = (
             searches.join(boxes.selectExpr("*", f"child div {fan_out} AS node"), "node")
             .where(in_reach)
