@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that other libraries find what Spark finds."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
     system, resolved = _resolve(spark, folder)
