@@ -56,6 +56,16 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert not different, f"{len(different)} rows differ, as (actual, expected): {different[:5]}"
 
 
+def changed_cells(old: str, new: str, key: str) -> str:
+    """A statement that sets the `value` of two statements' cells side by side."""
+    return f"""
+        SELECT {key}, o.value AS old_value, n.value AS new_value,
+               CASE WHEN o.label IS NULL THEN 'added' WHEN n.label IS NULL THEN 'removed'
+                    WHEN o.value IS DISTINCT FROM n.value THEN 'changed' ELSE 'same' END AS change
+        FROM ({old}) o FULL JOIN ({new}) n USING ({key})
+    """
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Assert that a result has the columns, types and rows of a DuckDB statement."""
     expected = run_sql(statement, data_dir)

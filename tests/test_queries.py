@@ -8,7 +8,7 @@ import pytest
 from doseledger.plans.mart import country_year_mart
 from doseledger.queries import catalogue, sql
 from doseledger.sources.tables import Tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, changed_cells
 from tests.odd_rows import copy_with_odd_rows
 from tests.plans import plan_of, watch_plans
 
@@ -45,6 +45,21 @@ def test_query(checks, name):
     checks[name].result()
 
 
+def test_the_impact_of_settings_is_that_of_rewriting_them_in_the_sql(spark, data_dir):
+    bands = {"fiscal_band": "fiscal_bands", "share_band": "government_share_bands"}
+    old = new = f"FROM ({sql.statement('report_all')})" + "".join(
+        f" UNION ALL SELECT '{metric}', 'band', band::TEXT, year, count(*)::DOUBLE"
+        f" FROM ({sql.statement(name)}) WHERE year IS NOT NULL GROUP BY band, year"
+        for metric, name in bands.items()
+    )
+    changes = {"UNPD2022": "CENSUS", "<= 95": "<= 92", "<= 105": "<= 112"}
+    changes |= {f"<= {fifths / 5} ": f"<= {fifths / 4} " for fifths in range(1, 5)}
+    for usual, proposed in changes.items():
+        new = new.replace(usual, proposed)
+    moved = changed_cells(old, new, "metric, level, label, year") + " WHERE change != 'same'"
+    assert_matches_sql(QUERIES["report_settings_impact"](spark, data_dir), moved, data_dir)
+
+
 def test_the_mart_reads_only_the_tables_columns_and_rows_it_needs(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(country_year_mart(Tables(spark, data_dir), ["dtp3"]))
