@@ -12,77 +12,101 @@ automaton of a block needs only the corpus counts of the n-grams in that block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 
 from doseledger.llm.texts import split_words, utf8
 
 # The token that ends a text. It is also the history of the next text's first word.
-END = 0
+END = 1
 
 _ROOT = 0
 _LANE_TOKENS = 256
+_NGRAMS_AT_ONCE = 1 << 16
 _ODD_MULTIPLIER = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 
-@dataclass(frozen=True)
-class Ngrams:
-    """A block's distinct n-grams of one length, in the order of `prefix` and then last `word`.
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's rank among the distinct keys, and for each rank one place where it occurs."""
+    by_key = np.argsort(keys).astype(np.int32)
+    keys = keys[by_key]
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    ranks = np.empty_like(by_key)
+    ranks[by_key] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ranks, by_key[is_first]
 
-    `prefix` and `suffix` number the shorter n-grams that lack the last and the first word.
-    """
 
-    prefix: np.ndarray
-    suffix: np.ndarray
-    word: np.ndarray
-    train_count: np.ndarray
+class NgramTrie:
+    """A block's texts as one run of `tokens`, and the distinct n-grams in it.
 
+    END stands before the first text and after each, and no n-gram reaches across it. Node 0 is the
+    empty n-gram. The others follow by length, then by `prefix` and last `word`, so a word's number
+    is that of its node. `prefix` and `suffix` are the nodes without the last and the first word.
+    """
 
-class TokenStream:
-    """A block's texts as one run of word numbers, with END before the first and after each text."""
+    def __init__(self, texts: pa.Array, in_training: np.ndarray, order: int):
+        self._read(texts)
+        # Arrow would keep the memory of the split words, while all that follows needs it.
+        pa.default_memory_pool().release_unused()
+        counted = np.concatenate([[False], np.repeat(in_training, self.n_tokens)])
+        self.word = np.arange(len(self._word_hashes), dtype=np.int32)
+        self.prefix = self.suffix = np.full_like(self.word, _ROOT)
+        self.train_count = np.bincount(self.tokens[counted], minlength=len(self)).astype(np.int32)
+        self.level_ends = [len(self)]
+
+        nodes, fits = self.tokens.copy(), np.ones(len(self.tokens), bool)
+        fits[0] = False
+        for _ in range(1, order):
+            self._add_level(nodes, np.flatnonzero(fits).astype(np.int32), counted)
+            fits[1:] = fits[:-1] & (self.tokens[:-1] != END)
 
-    def __init__(self, texts: pa.Array, in_training: np.ndarray):
+    def __len__(self) -> int:
+        return len(self.word)
+
+    def _read(self, texts: pa.Array) -> None:
         words = split_words(pc.ascii_lower(texts))
         n_words = np.bincount(words.owner, minlength=len(texts))
-        self.tokens = np.insert(words.ids + 1, np.concatenate([[0], np.cumsum(n_words)]), END)
+        self.tokens = np.insert(words.ids + END + 1, np.append(0, np.cumsum(n_words)), END)
         self.n_tokens = n_words + 1
-        self._in_training = np.concatenate([[False], np.repeat(in_training, self.n_tokens)])
-        spellings = [b"", *utf8(words.vocabulary)]
+        spellings = [b"", b" ", *utf8(words.vocabulary)]
         self._word_hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64)
 
-    def ngrams(self, order: int) -> list[Ngrams]:
-        """The n-grams of each length up to `order`. None reaches into an earlier text."""
-        n_words = len(self._word_hashes)
-        root = np.zeros(n_words, np.int32)
-        counts = np.bincount(self.tokens[self._in_training], minlength=n_words)
-        levels = [Ngrams(root, root, np.arange(n_words, dtype=np.int32), counts)]
-        ending_here, fits = self.tokens, np.arange(len(self.tokens)) > 0
-        for _ in range(1, order):
-            places = np.flatnonzero(fits)
-            keys = ending_here[places - 1].astype(np.int64) * n_words + self.tokens[places]
-            keys, numbers = np.unique(keys, return_inverse=True)
-            suffix = np.empty(len(keys), np.int32)
-            suffix[numbers] = ending_here[places]
-            prefix, word = (part.astype(np.int32) for part in np.divmod(keys, n_words))
-            counts = np.bincount(numbers[self._in_training[places]], minlength=len(keys))
-            levels.append(Ngrams(prefix, suffix, word, counts.astype(np.int32)))
-            ending_here = np.zeros_like(self.tokens)
-            ending_here[places] = numbers
-            fits[1:] = fits[:-1] & (self.tokens[:-1] != END)
-        return levels
-
-    def hashes(self, levels: Sequence[Ngrams]) -> list[np.ndarray]:
-        """For each level, 64-bit hashes of its n-grams that are the same in every block."""
-        hashes = [self._word_hashes]
-        for level in levels[1:]:
-            history = hashes[-1] * _ODD_MULTIPLIER
-            history ^= history >> np.uint64(32)
-            hashes.append(history[level.prefix] + self._word_hashes[level.word])
+    def _add_level(self, nodes: np.ndarray, places: np.ndarray, counted: np.ndarray) -> None:
+        """Add the next longer n-grams, which end at `places`, and advance those places' `nodes`."""
+        ranks, firsts = _numbered(self.label(nodes[places - 1], self.tokens[places]))
+        first_node, examples = len(self), places[firsts]
+        counts = np.bincount(ranks[counted[places]], minlength=len(examples)).astype(np.int32)
+        self.train_count = np.append(self.train_count, counts)
+        self.prefix = np.append(self.prefix, nodes[examples - 1])
+        self.suffix = np.append(self.suffix, nodes[examples])
+        self.word = np.append(self.word, self.tokens[examples])
+        self.level_ends.append(len(self))
+        nodes[places] = first_node + ranks
+
+    @staticmethod
+    def label(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """One number for each pair of a node and a word after it, ordered as the nodes are."""
+        return prefixes.astype(np.int64) << 32 | words
+
+    def longer_ngrams(self) -> Iterator[slice]:
+        """The nodes of two words and more in portions, each after its prefixes and suffixes."""
+        for start, end in pairwise(self.level_ends):
+            for first in range(start, end, _NGRAMS_AT_ONCE):
+                yield slice(first, min(first + _NGRAMS_AT_ONCE, end))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each n-gram that is the same in every block."""
+        hashes = self._word_hashes[self.word]
+        for nodes in self.longer_ngrams():
+            history = hashes[self.prefix[nodes]] * _ODD_MULTIPLIER
+            hashes[nodes] += history ^ history >> np.uint64(32)
         return hashes
 
     def sum_by_text(self, values: np.ndarray) -> np.ndarray:
@@ -91,55 +115,44 @@ class TokenStream:
 
 
 class BackoffAutomaton:
-    """States and arcs for some n-grams, given their `counts` in the corpus, level after level.
+    """A trie's n-grams as states and arcs, given their `counts` in the corpus.
 
-    The root has an arc for every word, with its count raised by a half. Unknown words share one
-    more half, and lead back to the root.
+    Each n-gram that the corpus has is an arc from its prefix, and unless it is of the longest kind,
+    also a state. The root has an arc for every word, with its count raised by a half. Unknown words
+    share one more half, and lead back to the root.
     """
 
     def __init__(
-        self, levels: Sequence[Ngrams], counts: np.ndarray, n_tokens: int, n_words: int, prior: float
+        self, trie: NgramTrie, counts: np.ndarray, n_tokens: int, n_words: int, prior: float
     ):
-        self._order, self._width = len(levels), len(levels[0].word)
-        counts_by_level = np.split(counts, np.cumsum([len(level.word) for level in levels]))
-        count = counts_by_level[0]
-        probability = (count + 0.5) / (n_tokens + 0.5 * (n_words + 1))
-        first_state = _ROOT + 1
-        target = np.where((count > 0) & (self._order > 1), first_state + levels[0].word, _ROOT)
-        self.word_weights = np.log10(probability)
-        arcs = [(levels[0].word.astype(np.int64), self.word_weights, target)]
-        failures = [(np.zeros(1), np.array([_ROOT]))]
-
-        shorter_states = _ROOT + levels[0].suffix
-        for length, level in enumerate(levels[1:], start=2):
-            failures.append((np.log10(prior / (count + prior)), shorter_states))
-            source, shorter_states = first_state + level.prefix, first_state + level.suffix
-            first_state += len(count)
-            history_count, count = count[level.prefix], counts_by_level[length - 1]
-            probability = (count + prior * probability[level.suffix]) / (history_count + prior)
-            seen = count > 0
-            target = target[level.suffix]
-            if length < self._order:
-                histories = np.flatnonzero(seen & (level.word != END))
-                target[histories] = first_state + histories
-            labels = self._label(source[seen], level.word[seen])
-            arcs.append((labels, np.log10(probability[seen]), target[seen]))
-
-        self._labels, self._weights, self._targets = map(np.concatenate, zip(*arcs))
-        self._failure_weights, self._failure_targets = map(np.concatenate, zip(*failures))
-
-    def _label(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return states.astype(np.int64) * self._width + words
+        self._order, self._counts, self._prior = len(trie.level_ends), counts, prior
+        self._labels, self._failure_targets = trie.label(trie.prefix, trie.word), trie.suffix
+        self._is_arc = (counts > 0) | (trie.prefix == _ROOT)
+        self._probabilities = (counts + 0.5) / (n_tokens + 0.5 * (n_words + 1))
+
+        is_state = (counts > 0) & ((trie.word != END) | (trie.prefix == _ROOT))
+        is_state[[0, *trie.level_ends][-2] :] = False
+        self._targets = np.where(is_state, np.arange(len(trie), dtype=np.int32), _ROOT)
+        for nodes in trie.longer_ngrams():
+            suffixes, history_counts = trie.suffix[nodes], counts[trie.prefix[nodes]]
+            smoothed = counts[nodes] + prior * self._probabilities[suffixes]
+            self._probabilities[nodes] = smoothed / (history_counts + prior)
+            np.copyto(self._targets[nodes], self._targets[suffixes], where=~is_state[nodes])
+
+    def root_weights(self, words: np.ndarray) -> np.ndarray:
+        """The log10 probability of each word without a history."""
+        return np.log10(self._probabilities[words])
 
     def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Move each state over its word, failing until an arc fits. Returns the weights passed."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
             here = states[waiting]
-            labels = self._label(here, words[waiting])
+            labels = NgramTrie.label(here, words[waiting])
             arc = np.searchsorted(self._labels, labels).clip(max=len(self._labels) - 1)
-            fits = self._labels[arc] == labels
-            weights[waiting] += np.where(fits, self._weights[arc], self._failure_weights[here])
+            fits = (self._labels[arc] == labels) & self._is_arc[arc]
+            failure = self._prior / (self._counts[here] + self._prior)
+            weights[waiting] += np.log10(np.where(fits, self._probabilities[arc], failure))
             states[waiting] = np.where(fits, self._targets[arc], self._failure_targets[here])
             waiting = waiting[~fits]
         return weights
@@ -152,7 +165,9 @@ class BackoffAutomaton:
         """
         lead = self._order - 1
         padded = np.pad(tokens, (lead, -len(tokens) % _LANE_TOKENS), constant_values=END)
-        lanes = np.lib.stride_tricks.sliding_window_view(padded, lead + _LANE_TOKENS)[::_LANE_TOKENS]
+        lanes = sliding_window_view(padded, lead + _LANE_TOKENS)[::_LANE_TOKENS]
         states = np.full(len(lanes), _ROOT)
-        weights = [self._step(states, words) for words in lanes.T]
-        return np.column_stack(weights[lead:]).ravel()[: len(tokens)]
+        weights = np.empty((len(lanes), _LANE_TOKENS))
+        for place, words in enumerate(lanes.T, -lead):
+            weights[:, max(place, 0)] = self._step(states, words)
+        return weights.ravel()[: len(tokens)]

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doseledger.llm.backoff_automaton import BackoffAutomaton, Ngrams, TokenStream
+from doseledger.llm.backoff_automaton import BackoffAutomaton, NgramTrie
 from doseledger.llm.texts import slices, whole_text
 from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
@@ -75,25 +75,25 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _opened(content: pa.BinaryScalar) -> tuple[pa.RecordBatch, TokenStream]:
-    """A block's rows without their texts, and its tokens."""
+def _opened(content: pa.BinaryScalar, order: int) -> tuple[pa.RecordBatch, NgramTrie]:
+    """A block's rows without their texts, and its n-grams."""
     rows = pa.ipc.open_stream(content.as_buffer()).read_next_batch()
     in_training = ~rows["held_out"].to_numpy(zero_copy_only=False)
-    return rows.drop_columns("text"), TokenStream(rows["text"], in_training)
+    return rows.drop_columns("text"), NgramTrie(rows["text"], in_training, order)
 
 
-def _keys(stream: TokenStream, levels: list[Ngrams]) -> np.ndarray:
-    words, *longer = stream.hashes(levels)
-    return np.concatenate([words | _WORD_BIT, *(hashes & ~_LOW_BYTE for hashes in longer)])
+def _keys(trie: NgramTrie) -> np.ndarray:
+    keys, n_words = trie.hashes(), trie.level_ends[0]
+    keys[:n_words] |= _WORD_BIT
+    keys[n_words:] &= ~_LOW_BYTE
+    return keys
 
 
-def _questions(block: int, content: pa.BinaryScalar, order: int, n_shards: int) -> pa.RecordBatch:
+def _questions(block: int, trie: NgramTrie, n_shards: int) -> pa.RecordBatch:
     """A block's n-grams for each shard: the gaps between their sorted keys, and their counts."""
-    _, stream = _opened(content)
-    levels = stream.ngrams(order)
-    keys = _keys(stream, levels)
-    by_key = np.argsort(keys)
-    keys, counts = keys[by_key], np.concatenate([level.train_count for level in levels])[by_key]
+    keys = _keys(trie)
+    counts = trie.train_count[np.argsort(keys)]
+    keys.sort()
     edges = np.searchsorted(keys, np.arange(n_shards, dtype=np.uint64) * ((2**64 - 1) // n_shards))
     edges = np.append(edges, len(keys))
     shards = np.flatnonzero(np.diff(edges))
@@ -128,6 +128,15 @@ def _answers(questions: pa.Table) -> pa.Table:
     )
 
 
+def _counts_by_node(trie: NgramTrie, answers: pa.Table) -> np.ndarray:
+    """Match a block's answers, which come in the order of their keys, to its n-grams."""
+    unanswered, counts = np.argsort(_keys(trie)), np.empty(len(trie), np.int64)
+    for answer in map(_unpacked, answers.sort_by("shard")["counts"]):
+        counts[unanswered[: len(answer)]] = answer
+        unanswered = unanswered[len(answer) :]
+    return counts
+
+
 def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """Every shard's answers to every block."""
     full_blocks = math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / block_bytes)
@@ -136,7 +145,7 @@ def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int) -> DataFrame
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield _questions(block, content, order, n_shards)
+                yield _questions(block, _opened(content, order)[1], n_shards)
 
     questions = blocks.mapInArrow(ask, "block bigint, shard int, gaps binary, counts binary")
     return materialize(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS))
@@ -165,8 +174,8 @@ def score_texts(
     training), `train_tokens` (all training tokens), `base_score` (the log10 probability by word
     counts alone, each raised by a half) and `score` (that by the model).
 
-    A null or empty text is its end alone, and a very long one is scored whole. A null `held_out`
-    is false, and a null id is carried along. Repeated rows each count and are each returned. Without
+    A null or empty text is its end alone, and a very long one is scored whole. A null `held_out` is
+    false, and a null id is carried along. Repeated rows each count and are each returned. Without
     training texts all scores are 0. An empty table gives no rows. Other columns are ignored.
     """
     if order < 1 or not prior > 0:
@@ -180,20 +189,17 @@ def score_texts(
     n_tokens, n_words = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        described, stream = _opened(block["rows"][0])
-        levels = stream.ngrams(order)
-        by_key = np.argsort(_keys(stream, levels))
-        counts = np.empty_like(by_key)
-        counts[by_key] = np.concatenate([*map(_unpacked, answered.sort_by("shard")["counts"])])
-        automaton = BackoffAutomaton(levels, counts, n_tokens, n_words, prior)
+        described, trie = _opened(block["rows"][0], order)
+        counts = _counts_by_node(trie, answered)
+        automaton = BackoffAutomaton(trie, counts, n_tokens, n_words, prior)
         return pa.table(
             {
                 "id": described["id"],
                 "held_out": described["held_out"],
-                "n_tokens": stream.n_tokens,
-                "n_known": stream.sum_by_text(counts[stream.tokens].clip(max=1)),
-                "base_score": stream.sum_by_text(automaton.word_weights[stream.tokens]),
-                "score": stream.sum_by_text(automaton.traverse(stream.tokens)),
+                "n_tokens": trie.n_tokens,
+                "n_known": trie.sum_by_text(counts[trie.tokens].clip(max=1)),
+                "base_score": trie.sum_by_text(automaton.root_weights(trie.tokens)),
+                "score": trie.sum_by_text(automaton.traverse(trie.tokens)),
             }
         )
 
