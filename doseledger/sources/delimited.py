@@ -7,7 +7,6 @@ import re
 from collections import ChainMap, Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from io import StringIO
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession

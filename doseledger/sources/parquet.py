@@ -18,7 +18,8 @@ from doseledger.session import run_together
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table with the given columns and no rows."""
     nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    # The filter tells the optimizer that it may drop this table from a union.
+    return spark.range(0).selectExpr(*nulls).where("false")
 
 
 def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
