@@ -131,6 +131,5 @@ def drop_near_duplicates(
         doc_id="identity",
     )
     surplus = groups.where("identity != component_id").select("identity").distinct()
-    # Both steps use the same key, so the texts are shuffled once.
     unique = docs.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
     return unique.join(surplus, "identity", "anti").select("document.*")
