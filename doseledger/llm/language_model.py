@@ -30,6 +30,7 @@ from doseledger.session import shuffle_partitions
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _ANSWERS = "block bigint, shard int, counts binary, n_tokens bigint, n_words bigint"
 _SHARDS_PER_BLOCK = 2
+_PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A word's key is its hash with the lowest bit set. A longer n-gram's has the lowest byte cleared.
 _WORD_BIT = np.uint64(1)
 _LOW_BYTE = np.uint64(0xFF)
@@ -137,6 +138,17 @@ def _counts_by_node(trie: NgramTrie, answers: pa.Table) -> np.ndarray:
     return counts
 
 
+def _stored_without_shuffle(rows: DataFrame) -> DataFrame:
+    """Store rows, and have Spark free their shuffle now and not at its next garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_PROMPT_CLEANUP)
+    settings.set(_PROMPT_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_PROMPT_CLEANUP, before)
+
+
 def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int) -> DataFrame:
     """Every shard's answers to every block."""
     full_blocks = math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / block_bytes)
@@ -148,7 +160,7 @@ def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int) -> DataFrame
                 yield _questions(block, _opened(content, order)[1], n_shards)
 
     questions = blocks.mapInArrow(ask, "block bigint, shard int, gaps binary, counts binary")
-    return materialize(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS))
+    return _stored_without_shuffle(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS))
 
 
 def score_texts(
