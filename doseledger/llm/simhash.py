@@ -113,6 +113,9 @@ def drop_near_duplicates(
 
     It is the row with the smallest id, null ids coming last. Rows that tie on the id are told apart
     by a hash of their scalar columns, and of repeated rows one stays.
+
+    The decisions are made on ids and hashes. Texts pass through one join with them, and through a
+    second one only if a row that stays is repeated.
     """
     scalars = [
         F.xxhash64(f"`{field.name}`")
@@ -130,6 +133,14 @@ def drop_near_duplicates(
         max_distance=max_distance,
         doc_id="identity",
     )
-    surplus = groups.where("identity != component_id").select("identity").distinct()
-    unique = docs.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
-    return unique.join(surplus, "identity", "anti").select("document.*")
+    decisions = materialize(
+        groups.groupBy("identity", F.expr("identity = component_id").alias("stays"))
+        .agg(F.count("*").alias(N_ROWS))
+        .where(f"NOT stays OR {N_ROWS} > 1")
+    )
+    rows = docs.select(identity, F.struct("*").alias("document"))
+    kept = lookup(rows, decisions, "identity", "identity", 0).where("stays IS NULL")
+    if not (repeated := decisions.where("stays")).isEmpty():
+        copies = lookup(rows, repeated, "identity", "identity", 0).where("stays")
+        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
+    return kept.select("document.*")

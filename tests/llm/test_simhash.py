@@ -127,5 +127,14 @@ def test_exactly_one_row_of_each_group_stays(table):
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_texts_are_shuffled_once_and_never_aggregated(table):
+    kept = drop_near_duplicates(table(DOCS, [(1, "a b"), (2, "A b"), (2, "A b"), (3, "c")]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, "one for texts and one for decisions"
+    assert "Aggregate" not in plan
+    assert_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_an_empty_table_has_no_groups(table):
     assert near_duplicate_groups(table(DOCS, [])).isEmpty()
