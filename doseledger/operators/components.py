@@ -10,41 +10,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.scratch import checkpoint
+from doseledger.session import shuffle_partitions
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _neighbourhoods(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("node").agg(
+        F.count("*").alias("degree"), F.min("neighbour").alias("smallest")
+    )
+
+
+def with_smallest(pairs: DataFrame, neighbourhoods: DataFrame, hub_degree: float) -> DataFrame:
+    """Distinct pairs of `node` and `neighbour`, each with the node's `smallest` neighbour.
+
+    A node whose `degree` is above `hub_degree` is answered by a broadcast, and its pairs pass
+    through the join under their neighbours, so they never meet in one task. With one task's share
+    of all degrees as `hub_degree`, fewer nodes are broadcast than there are tasks.
+    """
+    is_hub = F.col("degree") > hub_degree
+    hubs = neighbourhoods.where(is_hub).selectExpr("node", "smallest AS of_hub")
+    others = neighbourhoods.where(~is_hub).selectExpr("node AS other", "smallest")
+    return (
+        pairs.join(F.broadcast(hubs), "node", "left")
+        .join(others, F.expr("if(of_hub IS NULL, node, neighbour) = other"), "left")
+        .selectExpr("node", "neighbour", "coalesce(of_hub, smallest) AS smallest")
+    )
+
+
+def _large_star(links: DataFrame, hub_degree: float) -> DataFrame:
     """Point each node's larger neighbours at the smallest node in its neighbourhood."""
     around = _both_ways(links)
-    smallest = around.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("root"))
-    larger = around.where("neighbour > node")
-    return larger.join(smallest, "node").selectExpr("neighbour AS node", "root").distinct()
+    larger = with_smallest(around.where("neighbour > node"), _neighbourhoods(around), hub_degree)
+    return larger.selectExpr("neighbour AS node", "least(node, smallest) AS root").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hub_degree: float) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = links.join(smallest, "node").selectExpr(
-        "if(root = smallest, node, root) AS node", "smallest AS root"
+    smaller = links.selectExpr("node", "root AS neighbour")
+    moved = with_smallest(smaller, _neighbourhoods(smaller), hub_degree).selectExpr(
+        "if(neighbour = smallest, node, neighbour) AS node", "smallest AS root"
     )
     return moved.distinct()
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("neighbour").alias("smallest")
-    )
-    return degrees.where("smallest < node AND degree > 1").isEmpty()
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes have both a smaller neighbour and another one, and the sum of all degrees."""
+    unsettled = F.expr("count_if(smallest < node AND degree > 1)")
+    return _neighbourhoods(_both_ways(links)).agg(unsettled, F.sum("degree")).first()
 
 
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """For each `node` that is connected to a smaller one, the smallest such node, as `root`."""
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = checkpoint(links.where("node != root").distinct())
-    while not _is_settled(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links
+    while True:
+        n_unsettled, total_degree = _progress(links)
+        if not n_unsettled:
+            return links
+        # Neither step adds links, so this bounds the number of hubs in both.
+        hub_degree = total_degree / shuffle_partitions(edges.sparkSession)
+        links = checkpoint(_small_star(_large_star(links, hub_degree), hub_degree))

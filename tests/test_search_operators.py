@@ -5,9 +5,10 @@ from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from doseledger.operators import edit_distance
-from doseledger.operators.components import component_roots
+from doseledger.operators.components import component_roots, with_smallest
 from doseledger.operators.edit_distance import candidate_pairs, within_two_edits
 from doseledger.operators.neighbours import nearest_neighbours
 from doseledger.operators.paths import hops_taken
@@ -47,6 +48,16 @@ def test_components_are_found_through_a_long_chain_and_around_a_hub(table):
     assert_rows(component_roots(table("a int, b int", edges), "a", "b"), [*expected, (2, 1)])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_links_of_a_hub_are_spread_over_tasks(table):
+    links = [*((0, n) for n in range(1, 701)), (5, 3), (5, 9)]
+    degrees = table("node int, degree int, smallest int", [(0, 700, 1), (5, 2, 3)])
+    found = with_smallest(table("node int, neighbour int", links), degrees, hub_degree=100)
+    assert_rows(found, [(node, other, 3 if node else 1) for node, other in links])
+    placed = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed["task"].value_counts().max() < 150
+
+
 def levenshtein(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, start=1):
