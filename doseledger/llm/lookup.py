@@ -20,12 +20,14 @@ def lookup(
     key: str,
     spread_by: Column | str,
     max_broadcast_rows: int = _MAX_BROADCAST_ROWS,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Left-join `rows` to a table with one row per `key`, whose `n_rows` counts that key in `rows`.
 
     Up to `max_broadcast_rows` the table is broadcast, so pass 0 unless its columns are of fixed
     width. Beyond that, a key with more than one task's share of the rows is salted by the value of
     `spread_by` and by input partition. Only those keys are broadcast, fewer than there are tasks.
+    `strategy` is a hint for the salted join. Without one, Spark chooses by its size estimates.
     """
     table = materialize(table)
     n_keys, n_rows = table.agg(F.count("*"), F.zeroifnull(F.sum(N_ROWS))).first()
@@ -38,4 +40,6 @@ def lookup(
     salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
     salted = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop(N_ROWS)
+    if strategy:
+        copies = copies.hint(strategy)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt", "_salts")

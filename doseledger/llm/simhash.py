@@ -115,7 +115,8 @@ def drop_near_duplicates(
     by a hash of their scalar columns, and of repeated rows one stays.
 
     The decisions are made on ids and hashes. Texts pass through one join with them, and through a
-    second one only if a row that stays is repeated.
+    second one only if a row that stays is repeated. The decisions grow with the corpus, so they are
+    never broadcast whole, and a trial on a sample shows the cost per byte of the full run.
     """
     scalars = [
         F.xxhash64(f"`{field.name}`")
@@ -139,8 +140,8 @@ def drop_near_duplicates(
         .where(f"NOT stays OR {N_ROWS} > 1")
     )
     rows = docs.select(identity, F.struct("*").alias("document"))
-    kept = lookup(rows, decisions, "identity", "identity", 0).where("stays IS NULL")
+    kept = lookup(rows, decisions, "identity", "identity", 0, "merge").where("stays IS NULL")
     if not (repeated := decisions.where("stays")).isEmpty():
-        copies = lookup(rows, repeated, "identity", "identity", 0).where("stays")
+        copies = lookup(rows, repeated, "identity", "identity", 0, "merge").where("stays")
         kept = kept.unionByName(copies.dropDuplicates(["identity"]))
     return kept.select("document.*")

@@ -127,7 +127,6 @@ def test_exactly_one_row_of_each_group_stays(table):
     )
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 def test_texts_are_shuffled_once_and_never_aggregated(table):
     kept = drop_near_duplicates(table(DOCS, [(1, "a b"), (2, "A b"), (2, "A b"), (3, "c")]))
     plan = kept._jdf.queryExecution().executedPlan().toString()
