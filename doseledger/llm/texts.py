@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Iterator, TypeVar
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from doseledger.llm.runs import as_binary, flat_bytes
+
 # Takes texts without nulls, and returns one sequence of values for each result column.
 Analysis = Callable[[pa.Array], Sequence[Sequence]]
 
@@ -22,6 +25,10 @@ Model = TypeVar("Model")
 
 _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 2048
+# Maps A-Z to lower case, and the rest of ASCII but for letters and digits to a space.
+_NORMAL_BYTES = np.frombuffer(
+    re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower()), np.uint8
+)
 
 
 def whole_text(column: str) -> Column:
@@ -39,12 +46,12 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of bounded size. A very long text is a run of its own."""
     edges = np.concatenate([[0], np.cumsum(byte_lengths(texts))])
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(edges, edges[start] + _SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(edges, edges[start] + n_bytes, "right")) - 1
         stop = max(start + 1, min(fitting, start + _SLICE_ROWS))
         yield texts[start:stop]
         start = stop
@@ -56,7 +63,9 @@ def broadcast(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(shared.value)
 
 
-def analysed(text: str, schema: str, prepare: Callable[[], Analysis]) -> Column:
+def analysed(
+    text: str, schema: str, prepare: Callable[[], Analysis], slice_bytes: int = _SLICE_BYTES
+) -> Column:
     """The results for each whole text, as a struct. `prepare` is called once in each task."""
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
@@ -64,7 +73,7 @@ def analysed(text: str, schema: str, prepare: Callable[[], Analysis]) -> Column:
     def analyse_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         analysis = prepare()
         for batch in batches:
-            for texts in slices(batch):
+            for texts in slices(batch, slice_bytes):
                 results = zip(analysis(texts), fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
@@ -73,13 +82,17 @@ def analysed(text: str, schema: str, prepare: Callable[[], Analysis]) -> Column:
 
 
 def with_analysis(
-    docs: DataFrame, text: str, schema: str, prepare: Callable[[], Analysis]
+    docs: DataFrame,
+    text: str,
+    schema: str,
+    prepare: Callable[[], Analysis],
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Add the results for each text as columns, which replace any of the same name.
 
     Nothing is shuffled, and only the text leaves the JVM.
     """
-    result = analysed(text, schema, prepare)
+    result = analysed(text, schema, prepare, slice_bytes)
     return docs.withColumns({name: result[name] for name in StructType.fromDDL(schema).names})
 
 
@@ -100,3 +113,9 @@ def split_words(texts: pa.Array) -> Words:
     coded = words.filter(present).dictionary_encode()
     owner = pc.list_parent_indices(pieces).to_numpy()[present]
     return Words(coded.dictionary, coded.indices.to_numpy(), owner)
+
+
+def alphanumeric_words(texts: pa.Array) -> Words:
+    """The runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
+    data, edges = flat_bytes(texts)
+    return split_words(as_binary(_NORMAL_BYTES[data], edges).view(pa.large_string()))
