@@ -12,6 +12,9 @@
 | `language_model`     | Probability of a text     | Weighted backoff automaton                 |
 | `warc`               | Web archives              | Segment reassembly and chunked decoding    |
 | `quality`            | Quality score             | Neighbour voting in latent-semantic space  |
+| `licenses`           | License names and notices | Diagonal voting on word k-grams            |
+| `token_alignment`    | Matching two tokenizers   | Pointer jumping over overlapping tokens    |
+| `lexical_search`     | Ranking documents by BM25 | Dual-tree search on coordinate maxima      |
 
 The rest of the library does not depend on this package.
 """

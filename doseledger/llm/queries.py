@@ -15,15 +15,21 @@ from doseledger.llm import warc
 from doseledger.llm.decontamination import find_contamination
 from doseledger.llm.language_id import identify_languages, learn_languages
 from doseledger.llm.language_model import score_texts
+from doseledger.llm.lexical_search import rank_documents
+from doseledger.llm.license_templates import FAMILY_NAMES
+from doseledger.llm.licenses import find_licenses
 from doseledger.llm.mixing import mix_sources
 from doseledger.llm.nearest_neighbours import nearest_neighbours
 from doseledger.llm.personal_data import KINDS, find_personal_data
 from doseledger.llm.quality import learn_quality, score_quality
 from doseledger.llm.simhash import near_duplicate_groups
+from doseledger.llm.token_alignment import align_tokens
 from doseledger.llm.token_counts import count_tokens
+from doseledger.llm.token_links import with_link_support
 from doseledger.scratch import materialize, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+SECOND_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 
 
@@ -135,3 +141,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the four license families, and all its license labels."""
+
+    def labels(finds: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(finds["label"])), ",")
+
+    named = F.filter("licenses", lambda find: find["template"] < len(FAMILY_NAMES))
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["first_word"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens of each document line up, and how usual its links are."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    sizes = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(
+        read_table(spark, data_dir, "documents"),
+        folder / TOKENIZER,
+        folder / SECOND_TOKENIZER,
+        columns=[*sizes, "notation", "links"],
+    )
+    digest = F.expr("if(n_groups > 0, sha2(notation, 256), '') AS groups_sha256")
+    stored = materialize(aligned.select("doc_id", *sizes, digest, "links"))
+    supported = with_link_support(stored)
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def lexical_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)

@@ -16,6 +16,7 @@ from tests.llm.corpus import by_id
 from tests.llm.test_nearest_neighbours import recall
 from tests.llm.test_personal_data import plain_spans
 from tests.llm.test_simhash import all_links, components, plain_fingerprint
+from tests.llm.test_token_alignment import plain_groups, plain_links, plain_notation, plain_support
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +122,29 @@ def test_quality_scores(spark, folder, documents):
     assert (held_out.predicted == held_out.quality).mean() > 0.95
 
 
+def test_license_mentions(spark, folder):
+    result = queries.license_mentions(spark, folder)
+    assert_matches_sql(result.drop("labels", "score"), statements.LICENSE_FAMILY_NAMES, folder)
+    rows = result.collect()
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
+    assert all(row.score == bool(row.labels) for row in rows)
+    assert {"cc-by,cc-by-nc", "all-rights-reserved"} <= {row.labels for row in rows}
+
+
+def test_tokenizer_alignment(spark, folder, documents):
+    groups = list(map(plain_groups, documents.text))
+    support = plain_support(list(map(plain_links, groups)))
+    result = queries.tokenizer_alignment(spark, folder)
+    found = by_id(result, "n_groups", "n_best", "count_sum", "groups_sha256")
+    for doc_id, each, sums in zip(documents.doc_id, groups, support):
+        digest = hashlib.sha256(plain_notation(each).encode()).hexdigest() if each else ""
+        assert found[doc_id] == (len(each), *sums, digest)
+
+
+def test_lexical_ranking(spark, folder):
+    assert_matches_sql(queries.lexical_ranking(spark, folder), statements.LEXICAL_RANKING, folder)
+
+
 @pytest.mark.parametrize(
     "query",
     [
