@@ -7,9 +7,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
+# The file systems that Arrow knows under another name than Hadoop does.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     # Named in one piece, the class takes one call into the JVM instead of five.
@@ -43,24 +48,58 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def located(spark: SparkSession, path: str) -> str:
+    """Where an existing path really is, past any mount table, so that tasks can open it."""
+    system, resolved = _resolve(spark, path or ".")
+    return system.resolvePath(resolved).toString()
+
+
+def arrow_path(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system of a `located` path, and the path within it."""
+    scheme, host, rest = re.fullmatch(r"(?s)([\w+.-]+):(//[^/]*)?(/.*)", path).groups("//")
+    system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{host}/")
+    return system, root.rstrip("/") + rest
+
+
+def visible_files(path: str, recursive: bool = False) -> dict[str, int]:
+    """The size of a `located` file, or of each file in such a folder that Spark would read."""
+    system, location = arrow_path(path)
+    itself = system.get_file_info(location)
+    if itself.is_file:
+        return {path: itself.size}
+    entries = system.get_file_info(FileSelector(location, recursive=recursive))
+    sizes = {entry.path.removeprefix(location): entry.size for entry in entries if entry.is_file}
+    return {path + name: sizes[name] for name in sorted(sizes) if not re.search("/[_.]", name)}
+
+
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The size of each visible file that matches a pattern or is in a folder that does."""
     system, resolved = _resolve(spark, pattern)
     matches = system.globStatus(resolved)
     if not matches:
         raise FileNotFoundError(pattern)
-    entries = (entry for match in matches for entry in system.listStatus(match.getPath()))
-    sizes = {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+    sizes = {}
+    for match in matches:
+        path = system.resolvePath(match.getPath()).toString()
+        sizes |= visible_files(path) if match.isDirectory() else {path: match.getLen()}
     return {path: sizes[path] for path in sorted(sizes) if not re.search("/[_.][^/]*$", path)}
 
 
-def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """A file's first bytes, decompressed if its name says that it is compressed."""
-    system, resolved = _resolve(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
-    codec, stored = codecs.getCodec(resolved), system.open(resolved)
-    with closing(codec.createInputStream(stored) if codec else stored) as stream:
-        return bytes(stream.readNBytes(n_bytes))
+def is_compressed(path: str) -> bool:
+    """Whether a file's name says that it is compressed, and so can only be read from its start."""
+    return path.endswith((".gz", ".bz2", ".zst"))
+
+
+def open_at(path: str, offset: int = 0) -> pa.NativeFile:
+    """The content of a `located` file from an offset on, decompressed. This works in tasks too."""
+    system, location = arrow_path(path)
+    if is_compressed(path):
+        stream = system.open_input_stream(location)
+        stream.read(offset)
+    else:
+        stream = system.open_input_file(location)
+        stream.seek(min(offset, stream.size()))
+    return stream
 
 
 def copy_into(spark: SparkSession, path: str, target: JavaObject, skip: int = 0) -> None:

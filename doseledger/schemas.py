@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -39,9 +40,28 @@ def require_columns(rows: DataFrame, required: Mapping[str, str], name: str) ->
     return rows
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark takes it literally, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def distinct_names(labels: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """A column name for each of some exact labels, which is the label itself where possible.
+
+    Spark ignores case in names. So of labels that differ only in case, all but the first by code
+    point get a suffix, and so does one that is empty or `reserved`.
+    """
+    taken, names = {"", *(name.casefold() for name in reserved)}, dict.fromkeys(labels)
+    for label in sorted(names):
+        suffix = "__" + hashlib.sha256(label.encode()).hexdigest()[:12]
+        names[label] = label + suffix if label.casefold() in taken else label
+        taken.add(names[label].casefold())
+    return names
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Write columns and their types as a schema string."""
-    return ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+    return ", ".join(f"{quoted(column)} {kind}" for column, kind in columns.items())
 
 
 @dataclass(frozen=True, kw_only=True)

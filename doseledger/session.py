@@ -1,4 +1,4 @@
-"""The Spark session the command line runs on, and a way to run independent jobs side by side."""
+"""The Spark session the command line runs on, and ways to deal work out to jobs and tasks."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for weeks would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Let a filter on a lazily read remote table decide which pages are requested.
+    "spark.sql.python.filterPushdown.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,3 +53,10 @@ def run_together(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose cost lies in computing rather than in bytes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_tasks(spark: SparkSession, work: pa.Table, task_of_row: np.ndarray) -> DataFrame:
+    """A list of work, such as files to read, with one partition for each value of `task_of_row`."""
+    tasks, numbers = np.unique(task_of_row, return_inverse=True)
+    rows = spark.createDataFrame(work.append_column("_task", [numbers.astype(np.int32)]))
+    return rows.repartitionById(len(tasks), "_task").drop("_task")

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import csv
 import re
-from collections import ChainMap, Counter, defaultdict
-from collections.abc import Mapping, Sequence
-from io import StringIO
+from collections import ChainMap, Counter
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from doseledger import files
 from doseledger.functions.text import to_number
-from doseledger.operators.reshape import drop_matching, union_all
-from doseledger.schemas import MACRO_EXPORT, SchemaError, require_columns
-from doseledger.session import run_together
-from doseledger.sources.records import split_records
+from doseledger.operators.reshape import union_all
+from doseledger.schemas import MACRO_EXPORT, SchemaError, quoted, require_columns
+from doseledger.scratch import materialize
+from doseledger.sources.dialect import Dialect
+from doseledger.sources.records import DAMAGE, DelimitedFiles
 
 # The headings of the economic export as it is downloaded, and the columns they become.
 EXPORT_HEADINGS = {
@@ -36,98 +34,92 @@ EXPORT_HEADINGS = {
 EXPORT_FORMAT = {"sep": "\t", "encoding": "UTF-16LE"}
 
 _BLANK_HEADING = r"_c\d+"
-_HEADER_BYTES = 4096
 
 
 class CheckedRecords(NamedTuple):
-    """The usable records of a file, typed, and the others, whole and as text."""
+    """The records of some files, each in one of three tables.
+
+    `accepted` is typed. `rejected` lacks a mandatory cell, and has all its cells as text. `damaged`
+    could not be decoded: it is typed like `accepted` as far as that goes, and has `DAMAGE` besides.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    damaged: DataFrame
 
 
-class _Header(NamedTuple):
-    names: tuple[str, ...]
-    line_end: str
-
-
-def _header(spark: SparkSession, path: str, sep: str, encoding: str) -> _Header:
-    """A file's first record. A heading that is blank or occurs twice gets its place as a suffix."""
-    n_bytes = _HEADER_BYTES
-    while True:
-        start = files.read_start(spark, path, n_bytes)
-        text = start.decode(encoding, "ignore").removeprefix("\N{BYTE ORDER MARK}")
-        lines = StringIO(text, newline="")
-        headings = next(filter(None, csv.reader(lines, delimiter=sep)), [])
-        if lines.tell() < len(text) or len(start) < n_bytes:
-            break
-        n_bytes *= 2
-    uses = Counter(heading.lower() for heading in headings)
-    names = tuple(
+def _names(headings: Sequence[str]) -> list[str]:
+    """A heading that is blank or occurs twice gets its place as a suffix."""
+    uses = Counter([DAMAGE, *(heading.lower() for heading in headings)])
+    return [
         heading if heading and uses[heading.lower()] == 1 else f"{heading or '_c'}{place}"
         for place, heading in enumerate(headings)
-    )
-    line_end = re.search(r"\r\n?\Z", text[: lines.tell()])
-    return _Header(names, line_end[0] if line_end else "\n")
+    ]
 
 
-def _tables_in(
-    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", encoding: str = "UTF-8"
-) -> list[DataFrame]:
-    """A table for each large file, and one for all small files with the same header."""
+def read_records(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    dialect: Dialect = Dialect(),
+    required: Sequence[str] = (),
+    rename: Callable[[str], str] = str,
+    keep: Callable[[str], bool] = bool,
+) -> DataFrame:
+    """Read files or folders with every cell as text, matching columns by each file's headings.
+
+    Cells come back exactly as written. One that is empty, or missing from a short record, is null,
+    and cells beyond the last heading are not read. Quoted cells may span lines. The file extension
+    and a byte-order mark do not matter, and neither do the size and number of the files.
+
+    A cell that is not valid in the encoding is null too, and `DAMAGE` then holds its record byte
+    for byte. No other cell is affected, and no byte becomes a replacement character.
+
+    Columns are named by `rename` of their headings, and only those that `keep` accepts are built.
+    Every file must have the `required` ones.
+    """
     patterns = [paths] if isinstance(paths, str) else paths
-    sizes = ChainMap(*(files.file_sizes(spark, pattern) for pattern in patterns))
-    headers = run_together(spark, lambda path: _header(spark, path, sep, encoding), sizes)
-    one_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    dialect, tables, small = {"sep": sep, "escape": '"'}, [], defaultdict(list)
-    for path, (names, line_end) in zip(sizes, headers):
-        if sizes[path] > one_task:
-            records = split_records(spark, files.literal(path), sep, encoding, line_end[-1])
-            places = ", ".join(f"_{place} string" for place in range(len(names)))
-            cells = F.inline(F.array(F.from_csv("record", places, dialect)))
-            tables.append(records.select(cells).toDF(*names))
-        elif names:
-            small[names, line_end].append(files.literal(path))
-    for (names, line_end), group in small.items():
-        schema = StructType([StructField(name, StringType()) for name in names])
-        reader = spark.read.options(header=True, multiLine=True, encoding=encoding, **dialect)
-        tables.append(reader.csv(group, schema, lineSep=line_end))
+    sizes = dict(ChainMap(*(files.file_sizes(spark, pattern) for pattern in patterns)))
+    found, tables = DelimitedFiles(spark, sizes, dialect), []
+    for headings, ranges in found.ranges.items():
+        names = _names(list(map(rename, headings)))
+        records = found.read(ranges, names, list(filter(keep, names)))
+        tables.append(require_columns(records, dict.fromkeys(required, "string"), str(paths)))
     if not tables:
         raise SchemaError(f"{paths}: no file has a header")
-    return tables
+    return union_all(tables)
 
 
 def read_cells(
     spark: SparkSession, paths: str | Sequence[str], sep: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read files or folders with every cell as text, matching columns by each file's headings.
-
-    Cells come back exactly as written, and an empty one is null. The file extension and a
-    byte-order mark do not matter. Quoted cells may span lines. A file that is larger than
-    `spark.sql.files.maxPartitionBytes` is read by several tasks.
-    """
-    return union_all(_tables_in(spark, paths, sep, encoding))
+    """All cells of all records, as `read_records` gives them."""
+    return read_records(spark, paths, Dialect(sep, encoding)).drop(DAMAGE)
 
 
-def read_export(
+def read_export_records(
     spark: SparkSession,
     paths: str | Sequence[str],
-    required: Mapping[str, str] = MACRO_EXPORT.required,
+    required: Sequence[str] = tuple(MACRO_EXPORT.required),
+    keep: Callable[[str], bool] = bool,
 ) -> DataFrame:
-    """Read an edition of the economic export: tab-separated UTF-16LE, despite its `.xls` name."""
+    """`read_records` for the economic export: tab-separated UTF-16LE, despite its `.xls` name."""
+    return read_records(
+        spark,
+        paths,
+        Dialect(**EXPORT_FORMAT),
+        required,
+        lambda name: f"y{name}" if name.isdigit() else EXPORT_HEADINGS.get(name, name),
+        lambda name: name.lower() in required or keep(name) and not re.match(_BLANK_HEADING, name),
+    )
 
-    def conformed(cells: DataFrame) -> DataFrame:
-        names = (
-            f"y{heading}" if heading.isdigit() else EXPORT_HEADINGS.get(heading, heading)
-            for heading in cells.columns
-        )
-        return require_columns(drop_matching(cells.toDF(*names), _BLANK_HEADING), required, paths)
 
-    return union_all(map(conformed, _tables_in(spark, paths, **EXPORT_FORMAT)))
+def read_export(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The cells of an edition of the economic export. Any that cannot be decoded is null."""
+    return read_export_records(spark, paths).drop(DAMAGE)
 
 
 def _typed(heading: str, kind: str) -> Column:
-    cell = F.col(f"`{heading}`")
+    cell = F.col(quoted(heading))
     if kind == "double":
         return to_number(cell)
     if kind in ("int", "bigint"):
@@ -137,11 +129,19 @@ def _typed(heading: str, kind: str) -> Column:
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], mandatory: str
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    mandatory: str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> CheckedRecords:
-    """Read `columns` by heading, rejecting the records without a valid `mandatory` cell."""
-    headings = dict.fromkeys(columns, "string")
-    cells = union_all(require_columns(each, headings, path) for each in _tables_in(spark, path))
-    usable = _typed(mandatory, columns[mandatory]).isNotNull()
-    typed = (_typed(heading, kind).alias(heading) for heading, kind in columns.items())
-    return CheckedRecords(cells.where(usable).select(*typed), cells.where(~usable))
+    """Read `columns` by heading, once, and sort out the records that cannot be used.
+
+    Those are the damaged ones, and any without a valid `mandatory` cell.
+    """
+    records = materialize(read_records(spark, path, dialect, list(columns)))
+    sound = records.where(F.isnull(DAMAGE)).drop(DAMAGE)
+    usable = _typed(mandatory, columns[mandatory]).isNotNull() if mandatory else F.lit(True)
+    typed = [_typed(heading, kind).alias(heading) for heading, kind in columns.items()]
+    damaged = records.where(F.isnotnull(DAMAGE)).select(*typed, DAMAGE)
+    return CheckedRecords(sound.where(usable).select(*typed), sound.where(~usable), damaged)

@@ -1,107 +1,230 @@
-"""Cutting a large delimited file into records in many tasks, although quoted cells span lines.
+"""Reading delimited files by byte ranges, in many tasks, although quoted cells span lines.
 
-A task cannot tell from its own stretch of the file whether that starts inside a quoted cell. So a
-first pass finds how each stretch would end in either case, which chains into the true state at
-every start. In the second pass each task joins its lines into records, and only the few records
-that cross from one stretch into another are shuffled.
+Every file takes this one path, whatever its size. Ranges start on whole code units. A task cannot
+tell from its own range whether that starts inside a quoted cell, so a first job finds how each
+range would end in either case, and these answers chain into the true state at every start. The same
+job reads the headers. After it, a task parses the records that start in its range, and reads past
+the end only to finish the last. No record is shuffled.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+import sys
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-_PIECES = "stretch bigint, begins boolean, ends boolean, text string"
-_PIECES_PER_BATCH = 1024
-
-
-class _Quoting:
-    """Follows quoted cells from line to line. A quote opens a cell only as its first character."""
-
-    def __init__(self, sep: str):
-        sep = re.escape(sep)
-        closing = rf'(?:[^"]++|"")*+"[^{sep}]*+'
-        cell = rf'(?:"{closing}|(?!")[^{sep}]*+)'
-        self._ends_outside = {
-            False: re.compile(rf"{cell}(?:{sep}{cell})*+"),
-            True: re.compile(rf"{closing}(?:{sep}{cell})*+"),
-        }
-
-    def inside_after(self, line: str, inside: bool) -> bool:
-        """Whether a line ends within quotes, given whether it starts so."""
-        return not self._ends_outside[inside].fullmatch(line) if '"' in line else inside
-
-
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[str]]]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    return ((start, map(itemgetter(1), lines)) for start, lines in groupby(rows, itemgetter(0)))
-
-
-def _states(lines: DataFrame, quoting: _Quoting) -> tuple[list[int], list[bool]]:
-    """The stretches with any quote, and the state before each of them and after the last."""
-
-    def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, stretch in _stretches(batches):
-            states = [False, True]
-            for line in stretch:
-                states = [quoting.inside_after(line, inside) for inside in states]
-            yield pa.record_batch({"stretch": [start], "endings": [states]})
-
-    quoted = lines.where(F.col("line").contains('"'))
-    # This is one row per task.
-    found = sorted(quoted.mapInArrow(endings, "stretch bigint, endings array<boolean>").collect())
-    states = [False]
-    for row in found:
-        states.append(row.endings[states[-1]])
-    return [row.stretch for row in found], states
-
-
-def split_records(
-    spark: SparkSession, path: str, sep: str, encoding: str, newline: str = "\n"
-) -> DataFrame:
-    """Each `record` of one file after its header, without the line end. Blank ones are left out."""
-    raw = spark.read.text(path, lineSep=newline.encode(encoding).decode("ascii"))
-    lines = raw.select(
-        F.col("_metadata.file_block_start").alias("stretch"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
-    )
-    quoting = _Quoting(sep)
-    starts, states = _states(lines, quoting)
-
-    def pieces_of(start: int, stretch: Iterator[str]) -> Iterator[dict]:
-        inside = states[bisect_left(starts, start)]
-        # The header counts as the rest of a record that began before the file.
-        waiting, piece = [], {"stretch": start, "begins": start > 0 and not inside}
-        for line in stretch:
-            waiting.append(line)
-            if not (inside := quoting.inside_after(line, inside)):
-                yield piece | {"ends": True, "text": newline.join(waiting)}
-                waiting, piece["begins"] = [], True
-        if waiting:
-            yield piece | {"ends": False, "text": newline.join(waiting)}
-
-    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (piece for stretch in _stretches(batches) for piece in pieces_of(*stretch))
-        while some := list(islice(found, _PIECES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some)
-
-    pieces = lines.mapInArrow(join_lines, _PIECES)
-    # There are two broken pieces per task at most.
-    number = F.count_if("begins").over(Window.partitionBy(F.lit(0)).orderBy("stretch", "begins"))
-    in_order = F.sort_array(F.collect_list(F.struct("stretch", "text")))["text"]
-    mended = (
-        pieces.where("NOT (begins AND ends)")
-        .withColumn("number", number)
-        .where("number > 0")
-        .groupBy("number")
-        .agg(F.array_join(in_order, "\n").alias("text"))
-    )
-    texts = pieces.where("begins AND ends").select("text").union(mended.select("text"))
-    return texts.select(F.regexp_replace("text", r"\r\z", "").alias("record")).where("record != ''")
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from doseledger.files import is_compressed, open_at
+from doseledger.session import in_tasks
+from doseledger.sources.dialect import Dialect
+
+# Null for a sound record. For one that cannot be decoded: where it stands, the heading and bytes of
+# its first undecodable cell, and all its own bytes but for the line end.
+DAMAGE = "_damage"
+
+_DAMAGE_TYPE = pa.struct(
+    {
+        "file": pa.string(),
+        "offset": pa.int64(),
+        "heading": pa.string(),
+        "cell": pa.binary(),
+        "record": pa.binary(),
+    }
+)
+_SURVEY = pa.schema(
+    {
+        "path": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "ends_inside": pa.list_(pa.bool_()),
+        "headings": pa.list_(pa.string()),
+        "header_end": pa.int64(),
+    }
+)
+_FILE_END = sys.maxsize
+_FIRST_READ_BYTES = 16 << 10
+_MAX_READ_BYTES = 4 << 20
+_MAX_RECORD_BYTES = 256 << 20
+# What opening a file is reckoned to cost, and the least that is worth a task of its own.
+_OPEN_BYTES = 64 << 10
+_MIN_TASK_BYTES = 2 << 20
+
+
+class ByteRange(NamedTuple):
+    """The lines that start in a stretch of a file. The first may start inside a quoted cell."""
+
+    path: str
+    start: int = 0
+    end: int = _FILE_END
+    starts_inside: bool = False
+
+
+def _check_length(piece: ByteRange, offset: int, length: int) -> None:
+    if length > _MAX_RECORD_BYTES:
+        raise ValueError(f"{piece.path}: the record at byte {offset} never ends; is a quote open?")
+
+
+def _whole_lines(piece: ByteRange, dialect: Dialect) -> Iterator[tuple[int, bytes]]:
+    """Blocks of lines with their offsets, from the range's first line to the end of the file."""
+    offset, held, size = max(piece.start - dialect.width, 0), b"", _FIRST_READ_BYTES
+    at_line_start = piece.start == 0
+    with open_at(piece.path, offset) as stream:
+        while data := stream.read(size):
+            if offset + len(held) == piece.start == 0:
+                offset = len(data) - len(data := data.removeprefix(dialect.byte_order_mark))
+            starts, held = (len(held) + dialect.line_starts(data)).tolist(), held + data
+            if starts:
+                first = 0 if at_line_start else starts[0]
+                yield offset + first, held[first : starts[-1]]
+                offset, held, at_line_start = offset + starts[-1], held[starts[-1] :], True
+            _check_length(piece, offset, len(held))
+            size = min(size * 4, _MAX_READ_BYTES)
+    if held and at_line_start:
+        yield offset, held
+
+
+def _whole_records(piece: ByteRange, dialect: Dialect) -> Iterator[tuple[int, bytes]]:
+    """Blocks of the records that start in a range, with their offsets."""
+    inside, begun, held = piece.starts_inside, None, b""
+    for offset, lines in _whole_lines(piece, dialect):
+        starts = dialect.record_starts(lines, inside)
+        inside = dialect.ends_inside(lines, inside)
+        if len(starts):
+            first = starts[0] if begun is None else 0
+            last = starts[min(np.searchsorted(offset + starts, piece.end), len(starts) - 1)]
+            yield int(offset + first) - len(held), held + lines[first:last]
+            begun, held = offset + last, lines[last:]
+        elif begun is not None:
+            held += lines
+            _check_length(piece, begun, len(held))
+        if (offset + len(lines) if begun is None else begun) >= piece.end:
+            return
+    if held:
+        yield int(begun), held
+
+
+def _endings(piece: ByteRange, dialect: Dialect) -> list[bool]:
+    """Whether a range ends inside a quoted cell if it starts outside one, and if inside."""
+    states = [False, True]
+    for offset, lines in _whole_lines(piece, dialect):
+        starts = np.concatenate([[0], dialect.line_starts(lines), [len(lines)]])
+        own = lines[: starts[min(np.searchsorted(offset + starts, piece.end), len(starts) - 1)]]
+        states = [dialect.ends_inside(own, inside) for inside in states]
+        if offset + len(lines) >= piece.end:
+            break
+    return states
+
+
+def _header(path: str, dialect: Dialect) -> dict:
+    """The cells of a file's first record, and the offset that follows its line break."""
+    for offset, block in _whole_records(ByteRange(path), dialect):
+        records = dialect.split(block)
+        if len(records.start):
+            cells = records.cells.slice(records.first_cell[0], records.n_cells[0]).to_pylist()
+            headings = [dialect.decoded(cell) or "" for cell in cells]
+            return {"headings": headings, "header_end": offset + records.end[0] + dialect.width}
+    return {}
+
+
+def _surveyed(piece: ByteRange, dialect: Dialect) -> dict:
+    """What the other ranges of a file need to know of this one. Nothing follows the last."""
+    header = _header(piece.path, dialect) if piece.start == 0 else {}
+    endings = _endings(piece, dialect) if piece.end != _FILE_END else [False, False]
+    return piece._asdict() | header | {"ends_inside": endings}
+
+
+def _task_bytes(spark: SparkSession, sizes: Mapping[str, int], dialect: Dialect) -> int:
+    most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    share = max(sum(sizes.values()) // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
+    # The first range must reach past a byte-order mark, to the start of the first line.
+    return max(min(most, share) // dialect.width, len(dialect.byte_order_mark) + 1) * dialect.width
+
+
+def _damaged_row(record: bytes, dialect: Dialect, names: Sequence[str], origin: dict) -> dict:
+    raw_cells = dialect.split(record).cells.to_pylist()
+    cells = list(map(dialect.decoded, raw_cells))
+    place = cells.index(None)
+    heading = names[place] if place < len(names) else None
+    damage = origin | {"heading": heading, "cell": raw_cells[place], "record": record}
+    return {name: cell or None for name, cell in zip(names, cells)} | {DAMAGE: damage}
+
+
+def _parsed(
+    piece: ByteRange, dialect: Dialect, names: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for offset, block in _whole_records(piece, dialect):
+        if (text := dialect.decoded(block)) is None:
+            sound, damaged, records = [], [], dialect.split(block)
+            for start, end in zip(records.start.tolist(), records.end.tolist()):
+                if (record := dialect.decoded(block[start:end])) is not None:
+                    sound.append(record)
+                else:
+                    origin = {"file": piece.path, "offset": offset + start}
+                    damaged.append(_damaged_row(block[start:end], dialect, names, origin))
+            yield pa.RecordBatch.from_pylist(damaged, schema)
+            text = "\n".join(sound)
+        records = Dialect(dialect.sep).split(text.encode())
+        cells = [records.column(names.index(name)).view(pa.string()) for name in schema.names[:-1]]
+        yield pa.record_batch([*cells, pa.nulls(len(records.start), _DAMAGE_TYPE)], schema=schema)
+
+
+class DelimitedFiles:
+    """Files, given with their sizes, cut into ranges that tasks can parse independently.
+
+    `ranges` lists them by their files' headings. A file without any record has none, and a
+    compressed file is one range.
+    """
+
+    def __init__(self, spark: SparkSession, sizes: Mapping[str, int], dialect: Dialect):
+        self._spark, self._sizes, self._dialect = spark, sizes, dialect
+        self._step = _task_bytes(spark, sizes, dialect)
+        self.ranges: dict[tuple[str, ...], list[ByteRange]] = defaultdict(list)
+        for row in self._survey():
+            if row["start"] == 0:
+                headings, header_end, inside = row["headings"], row["header_end"], False
+            if headings and row["end"] > header_end:
+                start = max(row["start"], header_end)
+                piece = ByteRange(row["path"], start, row["end"], inside and start > header_end)
+                self.ranges[tuple(headings)].append(piece)
+            inside = row["ends_inside"][inside]
+
+    def read(
+        self, ranges: Sequence[ByteRange], names: Sequence[str], kept: Sequence[str]
+    ) -> DataFrame:
+        """The `kept` columns, as text, of records whose cells have these `names`; and `DAMAGE`."""
+        schema = pa.schema({**dict.fromkeys(kept, pa.string()), DAMAGE: _DAMAGE_TYPE})
+        dialect = self._dialect
+
+        def parse_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                yield from _parsed(ByteRange(**row), dialect, names, schema)
+
+        return self._in_tasks(ranges).mapInArrow(parse_ranges, from_arrow_schema(schema))
+
+    def _survey(self) -> list[dict]:
+        """One row per range, in order: no more than Spark itself holds to plan a scan."""
+        pieces, dialect = [], self._dialect
+        for path, size in self._sizes.items():
+            starts = [0] if is_compressed(path) else range(0, size, self._step)
+            pieces += [ByteRange(path, *ends) for ends in zip(starts, [*starts[1:], _FILE_END])]
+
+        def survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [_surveyed(ByteRange(**row), dialect) for row in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(rows, _SURVEY)
+
+        if not pieces:
+            return []
+        found = self._in_tasks(pieces).mapInArrow(survey_ranges, from_arrow_schema(_SURVEY))
+        return found.toArrow().sort_by([("path", "ascending"), ("start", "ascending")]).to_pylist()
+
+    def _in_tasks(self, pieces: Sequence[ByteRange]) -> DataFrame:
+        lengths = np.array([min(end, self._sizes[path]) - start for path, start, end, _ in pieces])
+        costs = lengths.clip(min(_OPEN_BYTES, self._step))
+        rows = pa.Table.from_pylist([piece._asdict() for piece in pieces])
+        return in_tasks(self._spark, rows, (np.cumsum(costs) - costs) // self._step)

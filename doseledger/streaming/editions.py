@@ -19,8 +19,9 @@ from doseledger.plans.editions import replace_series, series_diff
 from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
 from doseledger.plans.reports import CONSTANT_DOLLARS, cell_changes
 from doseledger.schemas import TableSchema, require_columns
-from doseledger.sources.delimited import read_export
+from doseledger.sources.delimited import read_export_records
 from doseledger.sources.parquet import read_by_prefix, read_by_schema, read_declared, write_table
+from doseledger.sources.records import DAMAGE
 from doseledger.sources.tables import Tables
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming.job import StreamJob, watch_folder
@@ -58,18 +59,20 @@ class _EditionStream(StreamJob):
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         arrived = defaultdict(list)
         for edition, path in batch.collect():
-            arrived[edition].append(files.literal(path))
+            arrived[edition].append(path)
         for edition, paths in arrived.items():
             write_table(self._read(paths), f"{self.folder}/delivered/{edition}/batch-{batch_id}")
         if arrived:
             self._update(sorted(arrived))
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        texts = [path for path in paths if not path.endswith(".parquet")]
+        """The keys and years of some files. Text keeps the `DAMAGE` of its records beside them."""
+        texts = [files.literal(path) for path in paths if not path.endswith(".parquet")]
         exports = read_by_schema(self.spark, [path for path in paths if path.endswith(".parquet")])
-        exports += [read_export(self.spark, texts, _KEYS)] if texts else []
+        exports += [read_export_records(self.spark, texts, list(_KEYS))] if texts else []
         rows = union_all(require_columns(export, _KEYS, "edition") for export in exports)
-        return rows.select([F.col(name).cast("string") for name in [*_KEYS, *year_columns(rows)]])
+        cells = [F.col(name).cast("string") for name in [*_KEYS, *year_columns(rows)]]
+        return rows.select(*cells, *([DAMAGE] if texts else []))
 
     def _editions(self) -> list[int]:
         return sorted(map(int, files.list_names(self.spark, f"{self.folder}/delivered")))
