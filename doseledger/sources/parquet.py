@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from doseledger import files
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import ddl
 from doseledger.session import run_together
+from doseledger.sources.footers import group_by_schema
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -52,12 +52,15 @@ def write_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFram
 
 
 def read_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One table for each distinct schema among some Parquet files or folders."""
-    alike: dict[StructType, list[str]] = defaultdict(list)
-    found = run_together(spark, lambda path: spark.read.parquet(path).schema, paths)
-    for schema, path in zip(found, paths):
-        alike[schema].append(path)
-    return [spark.read.schema(schema).parquet(*group) for schema, group in alike.items()]
+    """One table for each distinct schema among some Parquet files or folders.
+
+    The number of jobs that this takes depends on the number of schemas, not on that of the files.
+    """
+
+    def read(group: Sequence[str]) -> DataFrame:
+        return spark.read.parquet(*map(files.literal, group), mergeSchema=False)
+
+    return run_together(spark, read, group_by_schema(spark, paths))
 
 
 def read_by_prefix(

@@ -124,6 +124,33 @@ def test_yearly_files_are_stacked_although_their_columns_drift(spark, tmp_path):
         parquet.read_by_prefix(spark, str(tmp_path), "finance")
 
 
+def test_the_jobs_that_a_prefix_takes_do_not_grow_with_its_files(spark, tmp_path):
+    def jobs_for(n_files):
+        for n in range(n_files):
+            columns = {"value": [n], "extra": ["x"]} if n % 2 else {"value": [float(n)]}
+            pq.write_table(pa.table(columns), tmp_path / f"t{n_files}_{n}.parquet")
+        before = spark._jsc.sc().dagScheduler().numTotalJobs()
+        stacked = parquet.read_by_prefix(spark, str(tmp_path), f"t{n_files}_")
+        totals = stacked.selectExpr("sum(value)", "count(extra)").first()
+        assert totals == (sum(range(n_files)), n_files // 2)
+        return spark._jsc.sc().dagScheduler().numTotalJobs() - before
+
+    assert jobs_for(2_000) == jobs_for(100) <= 10
+
+
+def test_yearly_folders_may_be_mixed_partitioned_or_empty(spark, tmp_path):
+    for name, value in (("t_1/a", 1), ("t_1/b", 2.5), ("t_[2]/a", 3), ("t_3/part=x/a", 4)):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"value": [value]}), tmp_path / name)
+    (tmp_path / "t_4").mkdir()
+    (tmp_path / "t_4" / "_SUCCESS").touch()
+    expected = [(1, None), (2.5, None), (3, None), (4, "x")]
+    assert_rows(parquet.read_by_prefix(spark, str(tmp_path), "t_"), expected)
+    (tmp_path / "t_notes.txt").write_text("not a table")
+    with pytest.raises(Exception, match="t_notes.txt is not a Parquet file"):
+        parquet.read_by_prefix(spark, str(tmp_path), "t_")
+
+
 def test_a_column_that_is_text_in_any_year_is_text_in_all(spark, tmp_path):
     for year, group in enumerate([None, 7, "High income"]):
         pq.write_table(pa.table({"GROUP": [group], "A.B": [NAN]}), tmp_path / f"t_{year}.parquet")
