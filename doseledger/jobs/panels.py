@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
 
-from doseledger import schemas
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from doseledger import files, schemas
+from doseledger.jobs.salvage import set_aside
 from doseledger.plans import macro
 from doseledger.plans.coverage import latest_coverage
 from doseledger.plans.fiscal import indicator_panel
+from doseledger.plans.indicators import all_indicators
 from doseledger.plans.mart import country_year_mart
 from doseledger.scratch import materialize
-from doseledger.sources.delimited import read_export, read_typed_csv
+from doseledger.sources.delimited import read_export_records, read_typed_csv
 from doseledger.sources.parquet import write_partitions, write_table
+from doseledger.sources.records import DAMAGE
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import (
     ANCHOR_YEAR,
     BASE_YEAR,
     COUNTRY_YEAR,
-    FISCAL_SUBJECTS,
     MACRO_FIRST_YEAR,
     ZERO_DOSE_YEAR,
 )
 
+MAX_SUBJECT_COLUMNS = 500
+
 
-def store_series_panel(series: DataFrame, path: str) -> DataFrame:
+def store_series_panel(
+    series: DataFrame, path: str, max_columns: int = MAX_SUBJECT_COLUMNS
+) -> DataFrame:
     """Replace the macro panel from a stored series table, sorted by country and year; return it.
 
-    It has a column for every subject with values, and always those of the fiscal indicators.
+    Every subject with values is stored, as `macro.whole_panel` lays them out.
     """
-    subjects = dict.fromkeys([*FISCAL_SUBJECTS, *macro.subjects_with_values(series)])
-    return write_table(macro.macro_panel(series, list(subjects)).orderBy(*COUNTRY_YEAR), path)
+    return write_table(macro.whole_panel(series, max_columns).orderBy(*COUNTRY_YEAR), path)
 
 
 def store_macro_panel(
@@ -44,8 +52,21 @@ def store_macro_panel(
 def import_macro_export(
     spark: SparkSession, export_path: str, panel_path: str, first_year: int = MACRO_FIRST_YEAR
 ) -> DataFrame:
-    """Replace the macro panel from the text export, and return it as stored."""
-    return store_macro_panel(read_export(spark, export_path), panel_path, first_year)
+    """Replace the macro panel from the text export, and return it as stored.
+
+    A cell that cannot be decoded is unknown. Its record is kept in `<panel_path>_damaged`.
+    """
+
+    def is_used(name: str) -> bool:
+        return bool(re.fullmatch(r"y\d{4}", name)) and int(name[1:]) >= first_year
+
+    records, seen = read_export_records(spark, export_path, keep=is_used), Observation()
+    counted = records.observe(seen, F.count(DAMAGE).alias("n_damaged"))
+    panel = store_macro_panel(counted, panel_path, first_year)
+    damaged_path = f"{panel_path.rstrip('/')}_damaged"
+    if panel.isEmpty() or seen.get["n_damaged"] or files.exists(spark, damaged_path):
+        set_aside(records.where(F.isnotnull(DAMAGE)), damaged_path)
+    return panel
 
 
 def store_indicator_panel(
@@ -70,6 +91,11 @@ def with_stored_panels(tables: Tables, folder: str) -> Tables:
     return tables.replacing(indicator_panel=indicators)
 
 
+def store_all_indicators(tables: Tables, path: str) -> DataFrame:
+    """Replace the table of all indicators per country and year, and return it as stored."""
+    return write_table(all_indicators(tables), path)
+
+
 def store_mart(tables: Tables, path: str) -> DataFrame:
     """Replace the country-year mart, by year, and return it as stored."""
     return write_table(country_year_mart(tables), path, "year")
@@ -85,10 +111,15 @@ def compact_coverage(coverage: DataFrame, path: str) -> DataFrame:
 def load_gni_files(
     spark: SparkSession, current_path: str, constant_path: str, rejected_folder: str
 ) -> dict[str, DataFrame]:
-    """The two national income tables by name. Records without a year are stored as rejected."""
+    """The two national income tables by name.
+
+    Records without a year, and those that cannot be decoded, are stored in `rejected_folder`.
+    """
     loaded = {}
     sources = ((schemas.GNI_CURRENT, current_path), (schemas.GNI_CONSTANT, constant_path))
     for schema, path in sources:
-        loaded[schema.name], rejected = read_typed_csv(spark, path, schema.required, "year")
-        write_table(rejected, f"{rejected_folder}/{schema.name}")
+        records = read_typed_csv(spark, path, schema.required, "year")
+        write_table(records.rejected, f"{rejected_folder}/{schema.name}")
+        set_aside(records.damaged, f"{rejected_folder}/{schema.name}_damaged")
+        loaded[schema.name] = records.accepted
     return loaded

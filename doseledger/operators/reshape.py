@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import as_column
+from doseledger.schemas import quoted
+
+BY_CODE = "by_code"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -47,23 +50,44 @@ def widen(
     keys: Sequence[str],
     code: str,
     value: str,
-    columns: Mapping[str, str],
+    columns: Mapping[str, str] | None = None,
     fill: float | None = None,
 ) -> DataFrame:
-    """One row per key that has a known value, with the mean of each code in its own column.
+    """One row per key that has a known value, with the mean of each code.
+
+    `columns` maps codes to the names of their columns, whose empty cells get `fill`. That takes one
+    shuffle where `pivot` takes two. Without `columns`, no code need be known beforehand and their
+    number has no limit: each row has the codes that it has values for in the map `by_code`, in
+    ascending order, and `project_codes` gives any of them a column later.
 
-    `columns` maps codes to column names. Rows with a null key or code are dropped, and empty
-    cells get `fill`. This takes one shuffle where `pivot` takes two.
+    Rows with a null key or code are dropped.
     """
-    code_of_row, value_of_row = F.col(code), F.col(value)
+    known = rows.dropna(subset=[*keys, code, value])
+    if columns is None:
+        if fill is not None:
+            raise ValueError("a map has no empty cells; give the fill to project_codes")
+        cells = known.groupBy(*keys, code).agg(F.avg(value).alias(value))
+        entries = F.sort_array(F.collect_list(F.struct(code, value)))
+        return cells.groupBy(*keys).agg(F.map_from_entries(entries).alias(BY_CODE))
     means = (
-        F.avg(F.when(code_of_row == wanted, value_of_row)).alias(name)
+        F.avg(F.when(F.col(code) == wanted, F.col(value))).alias(name)
         for wanted, name in columns.items()
     )
-    wide = rows.dropna(subset=[*keys, code, value]).groupBy(*keys).agg(*means)
+    wide = known.groupBy(*keys).agg(*means)
     return wide if fill is None else wide.fillna(fill, list(columns.values()))
 
 
+def project_codes(
+    sparse: DataFrame, columns: Mapping[str, str], fill: float | None = None
+) -> DataFrame:
+    """Replace the map `by_code` by the named columns for some codes, with `fill` where absent."""
+    cells = (
+        F.coalesce(F.try_element_at(BY_CODE, F.lit(code)), F.lit(fill)).alias(name)
+        for code, name in columns.items()
+    )
+    return sparse.select(*map(quoted, sparse.drop(BY_CODE).columns), *cells)
+
+
 def lengthen(
     rows: DataFrame, ids: Sequence[Column | str], year_columns: Mapping[str, int], value: str
 ) -> DataFrame:

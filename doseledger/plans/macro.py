@@ -7,16 +7,19 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.text import MISSING_MARKERS, ZERO_MARKER, cell_value, to_year
-from doseledger.operators.reshape import distinct_values, lengthen
+from doseledger.operators.reshape import BY_CODE, lengthen, widen
 from doseledger.operators.series import Series
 from doseledger.schemas import MACRO_PANEL, SchemaError
 from doseledger.vocabulary import ANCHOR_YEAR, COUNTRY_YEAR, FISCAL_SUBJECTS, MACRO_FIRST_YEAR
 
 SERIES_KEY = ["country_code", "subject_code"]
+OTHER_SUBJECTS = "other_subjects"
+
+_OTHER_COLUMNS = (*COUNTRY_YEAR, "n_subjects", OTHER_SUBJECTS)
 
 
 def year_columns(export: DataFrame, first_year: int = MACRO_FIRST_YEAR) -> dict[str, int]:
@@ -84,10 +87,11 @@ def series_values(export: DataFrame) -> DataFrame:
     return lengthen(series_table(export), SERIES_KEY, year_columns(export), "value")
 
 
-def subjects_with_values(series: DataFrame) -> list[str]:
-    """The subjects that have a known value anywhere in a series table."""
+def subjects_with_values(series: DataFrame, most: int) -> list[str]:
+    """Up to `most` subjects with a known value in a series table, those of most countries first."""
     any_known = series.dropna(how="all", subset=list(year_columns(series, first_year=0)))
-    return distinct_values(any_known, "subject_code")
+    by_use = any_known.groupBy("subject_code").count().orderBy(F.desc("count"), "subject_code")
+    return [row.subject_code for row in by_use.limit(most).collect()]
 
 
 def subject_column(subject: str) -> str:
@@ -97,7 +101,7 @@ def subject_column(subject: str) -> str:
     shadow another column, gets a suffix that keeps it apart.
     """
     name = subject.lower()
-    if re.fullmatch("[A-Z][A-Z0-9_]*", subject) and name not in (*COUNTRY_YEAR, "n_subjects"):
+    if re.fullmatch("[A-Z][A-Z0-9_]*", subject) and name not in _OTHER_COLUMNS:
         return name
     return f"{re.sub('[^a-z0-9]', '_', name)}__{hashlib.sha256(subject.encode()).hexdigest()[:12]}"
 
@@ -127,6 +131,34 @@ def macro_panel(series: DataFrame, subjects: Sequence[str] = FISCAL_SUBJECTS) ->
     )
 
 
+def whole_panel(series: DataFrame, max_columns: int) -> DataFrame:
+    """The panel of all subjects with values, however many there are.
+
+    The fiscal subjects and the `max_columns` most widely reported have columns. The values of any
+    others are in the map `other_subjects`, and `project_subjects` finds a subject in either place.
+    """
+    found = subjects_with_values(series, max_columns + 1)
+    subjects = list(dict.fromkeys([*FISCAL_SUBJECTS, *sorted(found[:max_columns])]))
+    panel, no_others = macro_panel(series, subjects), F.expr("CAST(map() AS map<string, double>)")
+    if len(found) <= max_columns:
+        return panel.withColumn(OTHER_SUBJECTS, no_others)
+    rest = series.where(~F.col("subject_code").isin(subjects))
+    values = lengthen(rest, SERIES_KEY, year_columns(series, first_year=0), "value")
+    joined = panel.join(widen(values, COUNTRY_YEAR, "subject_code", "value"), COUNTRY_YEAR, "left")
+    return joined.withColumn(OTHER_SUBJECTS, F.coalesce(BY_CODE, no_others)).drop(BY_CODE)
+
+
+def project_subjects(panel: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """Any subjects of a whole panel as columns, null where unknown."""
+
+    def values(subject: str) -> Column:
+        name = subject_column(subject)
+        in_map = F.try_element_at(OTHER_SUBJECTS, F.lit(subject))
+        return F.col(name) if name in panel.columns else in_map.alias(name)
+
+    return panel.select(*COUNTRY_YEAR, *map(values, subjects))
+
+
 def fiscal_panel(export: DataFrame) -> DataFrame:
     """The panel of the subjects that the fiscal indicators need, straight from the export."""
     return macro_panel(series_table(export))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doseledger.jobs.panels import store_mart
+from doseledger.jobs.panels import store_all_indicators, store_mart
 from doseledger.plans import benchmarks, countries, mart, per_infant, spending
 from doseledger.scratch import scratch_path
 from doseledger.sources.tables import Tables
@@ -72,3 +72,15 @@ def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_income_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent spending per infant rises with one percent more income, per region."""
     return benchmarks.income_elasticity(_mart(spark, data_dir, "region", "gni", "per_infant"))
+
+
+def pivot_all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator that each country and year has, stored without any list of codes."""
+    stored = store_all_indicators(Tables(spark, data_dir), scratch_path(spark, "indicators"))
+    return stored.selectExpr(
+        "country_code",
+        "year",
+        "map_keys(by_code) AS codes",
+        "map_values(by_code) AS code_values",
+        "size(by_code) AS n_codes",
+    )
