@@ -7,18 +7,31 @@ multiplies those numbers in place of the rows, so a million copies on each side
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.tally import WHOLE_NUMBER
+from doseledger.operators.reshape import union_all
 from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
 
 COPIES = "copies"
 _COPIES_PER_RUN = 100_000
 _TILE_SIDE = 128
+_MAX_BROADCAST_BYTES = 32 << 20
+# A constant map is searched from its start, so beyond this many labels a hash join is faster.
+_MAX_INLINE_LABELS = 100
+_LABEL_SALTS = 32
+
+_labels_read: WeakKeyDictionary[DataFrame, dict[str, str] | None] = WeakKeyDictionary()
+_labels_lock = Lock()
 
 
 def copies_of(rows: DataFrame) -> Column:
@@ -40,48 +53,105 @@ def combinations(*counts: Column | str) -> Column:
     return product
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast only if it is small enough."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= _MAX_BROADCAST_BYTES else rows
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, side: int, always_split: Column
+) -> DataFrame:
+    right, n_tasks, parts = materialize(right), shuffle_partitions(right.sparkSession), []
+    if how == "full":
+        left = materialize(left)
+        parts.append(right.join(left.select(keys).distinct(), keys, "anti"))
+    strips = F.least(F.ceil(F.count("*") / side), F.lit(n_tasks))
+    by_key = right.dropna(subset=keys).groupBy(keys).agg(strips.alias("_rights"))
+    crowded = by_key.where((F.col("_rights") > 1) | always_split)
+
+    if not crowded.isEmpty():
+        left = left if how == "full" else materialize(left)
+        crowded = left.groupBy(keys).agg(strips.alias("_lefts")).join(crowded, keys)
+        crowded, tile = broadcast_if_small(materialize(crowded)), [*keys, "_left", "_right"]
+
+        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+            salted = rows.join(crowded, keys).select(
+                *rows.columns,
+                F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+                F.expr(f"explode(sequence(0, {other}s - 1))").alias(other),
+            )
+            return salted.repartition(n_tasks, *tile).hint("merge")
+
+        tiled = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
+        parts.append(tiled.drop("_left", "_right"))
+        left, right = (rows.join(crowded, keys, "anti") for rows in (left, right))
+    return union_all([left.join(right, keys, "inner" if how == "inner" else "left"), *parts])
+
+
 def join_in_tiles(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     side: int = _TILE_SIDE,
+    null_safe: bool | Collection[str] = False,
 ) -> DataFrame:
-    """An inner or left join of distinct rows, in which no key's matches are one task's work.
+    """An inner, left or full join of distinct rows, in which no key's matches are one task's work.
 
-    Spark splits a key that is large in bytes, but not one whose two modest sides multiply. So for
-    a key with more than `side` rows on the right, both sides are salted into strips of about that
-    many rows, and each pair of strips, a tile, is joined on its own.
+    Spark splits a key that is large in bytes, but not one whose two modest sides multiply, and none
+    at all in a full join. So for a key with more than `side` rows on the right, both sides are
+    salted into strips, and each pair of strips, a tile, is joined on its own. A full join is the
+    left join and the unmatched rest.
+
+    A null matches nothing, except in the keys that `null_safe` names, or in all if it is true.
+    Such a null gathers the rows of any number of entities, so it is always split like a hot key.
     """
-    keys, right = list(keys), materialize(right)
-    strips = F.ceil(F.count("*") / side)
-    crowded = right.groupBy(keys).agg(strips.alias("_rights")).dropna().where("_rights > 1")
-    if crowded.isEmpty():
-        return left.join(right, keys, how)
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"cannot join in tiles as '{how}'")
+    boxed = list(keys if null_safe is True else null_safe or ())
+    # Within a struct, null is a value like any other.
+    boxes = {key: F.struct(F.col(key).alias("content")) for key in boxed}
+    contents = {key: F.col(key)["content"] for key in boxed}
+    has_null = reduce(or_, map(F.isnull, contents.values()), F.lit(False))
+    sides = (rows.withColumns(boxes) for rows in (left, right))
+    return _join_in_tiles(*sides, list(keys), how, side, has_null).withColumns(contents)
+
 
-    left = materialize(left)
-    crowded = materialize(left.groupBy(keys).agg(strips.alias("_lefts")).join(crowded, keys))
-    tile = [*keys, "_left", "_right"]
+def join_counted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool | Collection[str] = False,
+) -> DataFrame:
+    """Join two counted tables into the counted form of their join, as `join_in_tiles` does."""
+    right = right.withColumnRenamed(COPIES, "_matches")
+    joined = join_in_tiles(left, right, keys, how, null_safe=null_safe)
+    return joined.withColumn(COPIES, combinations(COPIES, "_matches")).drop("_matches")
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        salted = rows.join(crowded, keys).select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
-            F.expr(f"explode(sequence(0, {other}s - 1))").alias(other),
-        )
-        return salted.repartition(shuffle_partitions(rows.sparkSession), *tile).hint("merge")
 
-    tiled = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
-    rest = left.join(crowded, keys, "anti").join(right.join(crowded, keys, "anti"), keys, how)
-    return rest.unionByName(tiled.drop("_left", "_right"))
+def join_repeating(
+    rows: DataFrame,
+    others: Sequence[DataFrame],
+    keys: Sequence[str],
+    how: str = "left",
+    null_safe: bool | Collection[str] = False,
+) -> DataFrame:
+    """Join plain tables to `rows` in turn. Any side may repeat keys and rows without limit."""
+    joined = counted(rows)
+    for other in others:
+        joined = join_counted(joined, counted(other), keys, how, null_safe)
+    return uncounted(joined)
 
 
-def join_counted(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def look_up(
+    rows: DataFrame, unique: DataFrame, keys: Sequence[str], null_safe: Collection[str] = ()
 ) -> DataFrame:
-    """Join two counted tables into the counted form of their inner or left join."""
-    joined = join_in_tiles(left, right.withColumnRenamed(COPIES, "_matches"), keys, how)
-    return joined.withColumn(COPIES, combinations(COPIES, "_matches")).drop("_matches")
+    """Left-join a table with one row per key. Nothing multiplies, so only nulls need splitting."""
+    if null_safe:
+        return join_in_tiles(rows, unique, keys, "left", null_safe=null_safe)
+    return rows.join(unique, list(keys), "left")
 
 
 def uncounted(rows: DataFrame, run: int = _COPIES_PER_RUN) -> DataFrame:
@@ -113,16 +183,32 @@ def align(unique: DataFrame, repeating: DataFrame, keys: Sequence[str]) -> DataF
     return unmatched.unionByName(repeating.join(unique, keys, "left"), allowMissingColumns=True)
 
 
+def _few_labels(labels: DataFrame) -> dict[str, str] | None:
+    """A label table's content if it is small enough to go into a plan. It is read only once."""
+    with _labels_lock:
+        if labels not in _labels_read:
+            found = labels.select("raw_label", "label").dropna().take(_MAX_INLINE_LABELS + 1)
+            _labels_read[labels] = dict(found) if len(found) <= _MAX_INLINE_LABELS else None
+        return _labels_read[labels]
+
+
 def recode(rows: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each cell of `columns` that equals a `raw_label` by its `label`; others stay.
 
-    Spark broadcasts the label table while its size allows that, and shuffles otherwise.
+    A few labels become one constant lookup for all columns, without any join. A larger table is
+    broadcast if its size allows, and is otherwise joined under a salt, since any label may be hot.
     """
-    for column in columns:
-        lookup = labels.selectExpr("raw_label AS _raw", "label AS _label")
-        kept = (
-            f"coalesce(_label, `{name}`) AS `{name}`" if name == column else f"`{name}`"
-            for name in rows.columns
-        )
-        rows = rows.join(lookup, F.expr(f"`{column}` = _raw"), "left").selectExpr(*kept)
-    return rows
+    if (few := _few_labels(labels)) is not None:
+        lookup = F.from_json(F.lit(json.dumps(few)), "map<string, string>")
+        recoded = {name: F.coalesce(F.try_element_at(lookup, name), name) for name in columns}
+        return rows.withColumns(recoded)
+
+    plain = labels.selectExpr("raw_label AS _raw", "label AS _label")
+    table = broadcast_if_small(plain)
+    n_salts = _LABEL_SALTS if table is plain else 1
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(n_salts)))
+    for name in columns:
+        matched = salted.withColumn("_raw", F.col(name)).join(table, ["_raw", "_salt"], "left")
+        salted = matched.withColumn(name, F.coalesce("_label", name)).drop("_raw", "_label")
+    return salted.select(rows.columns)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import round_scaled
 from doseledger.functions.tally import Tally
-from doseledger.operators.joins import combinations, copies_of, join_in_tiles, recode
+from doseledger.operators.joins import combinations, copies_of, join_in_tiles, look_up, recode
 from doseledger.operators.reshape import stack_groups
 from doseledger.plans.per_infant import surviving_infants
 from doseledger.vocabulary import (
@@ -57,6 +57,7 @@ def budget_matrix(
     types: Sequence[str] = SPENDING_TYPES,
     indicators: Sequence[str] = FINANCE_INDICATORS,
     source: str = INFANT_SOURCE,
+    null_safe: Collection[str] = (),
 ) -> DataFrame:
     """One row per country name and year with a known spending and a known finance figure.
 
@@ -86,7 +87,8 @@ def budget_matrix(
     infants = surviving_infants(populations, source).groupBy(*COUNTRY_YEAR).agg(
         F.count("*").alias("n_infants")
     )
-    matched = spent.join(financed, COUNTRY_YEAR, "left").join(infants, COUNTRY_YEAR, "left")
+    matched = look_up(spent, financed, COUNTRY_YEAR, null_safe)
+    matched = look_up(matched, infants, COUNTRY_YEAR, null_safe)
     weights = {
         **dict.fromkeys(types, combinations("n_infants", "n_finance")),
         **dict.fromkeys(indicators, combinations("n_infants", "n_spending")),

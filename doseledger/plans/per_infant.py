@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,10 @@ def total_spending(spending: DataFrame) -> DataFrame:
 
 
 def per_infant_figures(
-    spending: DataFrame, populations: DataFrame, source: str = INFANT_SOURCE
+    spending: DataFrame,
+    populations: DataFrame,
+    source: str = INFANT_SOURCE,
+    null_safe: Collection[str] = (),
 ) -> DataFrame:
     """Each total over each infant count of its country and year, as a counted table.
 
@@ -48,12 +53,16 @@ def per_infant_figures(
     """
     totals = counted(total_spending(spending), *COUNTRY_YEAR, "country", "type", "amount")
     infants = counted(surviving_infants(populations, source))
-    matched = join_counted(totals, infants, COUNTRY_YEAR, "left")
+    matched = join_counted(totals, infants, COUNTRY_YEAR, "left", null_safe)
     return matched.withColumn("per_infant", divide("amount", "infants"))
 
 
 def per_infant_means(
-    spending: DataFrame, populations: DataFrame, labels: DataFrame, source: str = INFANT_SOURCE
+    spending: DataFrame,
+    populations: DataFrame,
+    labels: DataFrame,
+    source: str = INFANT_SOURCE,
+    null_safe: Collection[str] = (),
 ) -> DataFrame:
     """Mean spending per infant by country name and year, once for each set of the name's labels.
 
@@ -61,11 +70,12 @@ def per_infant_means(
     country that changed income group appears in both throughout. `tev` and `teri` are the tallies
     behind the two means.
     """
-    figures = recode(per_infant_figures(spending, populations, source), labels, ["country"])
+    figures = per_infant_figures(spending, populations, source, null_safe)
     figure = Tally.of("per_infant", 3).repeated(COPIES).to_column("figure")
     of_type = {kind.lower(): F.when(F.col("type") == kind, F.col("figure")) for kind in TOTAL_TYPES}
     means = (
-        figures.select("*", figure)
+        recode(figures, labels, ["country"])
+        .select("*", figure)
         .groupBy("country", "year")
         .agg(*(Tally.from_column(each).merged().to_column(name) for name, each in of_type.items()))
         .withColumns({f"{name}_per_infant": Tally.from_column(name).mean(3) for name in of_type})

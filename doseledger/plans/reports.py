@@ -16,7 +16,7 @@ from doseledger import schemas
 from doseledger.functions.numbers import round_published
 from doseledger.functions.tally import Tally, TallyOfMeans
 from doseledger.operators.comparators import compare
-from doseledger.operators.joins import combinations, recode
+from doseledger.operators.joins import combinations, look_up, recode
 from doseledger.operators.reshape import union_all
 from doseledger.plans.fiscal import FISCAL_CENTRE, FISCAL_WIDTH
 from doseledger.plans.health_budget import budget_matrix, budget_spending
@@ -32,12 +32,22 @@ from doseledger.vocabulary import COUNTRY_LABELS, COUNTRY_YEAR, INFANT_SOURCE
 
 @dataclass(frozen=True)
 class Settings:
-    """Whose population figures the reports use, and where the fiscal and share bands end."""
+    """Whose population figures the reports use, and where the fiscal and share bands end.
+
+    Rows without a country code match nothing, since unnamed countries are not the same country.
+    With `match_missing_codes` they all match each other within a year, as in a pandas merge.
+    """
 
     population_source: str = INFANT_SOURCE
     fiscal_centre: float = FISCAL_CENTRE
     fiscal_width: float = FISCAL_WIDTH
     share_edges: Sequence[float] = SHARE_BAND_EDGES
+    match_missing_codes: bool = False
+
+    @property
+    def null_safe(self) -> tuple[str, ...]:
+        """The join keys in which a null matches a null."""
+        return ("country_code",) if self.match_missing_codes else ()
 
 
 @dataclass(frozen=True)
@@ -69,12 +79,11 @@ class Report:
 
 def _vaccine_spending(tables: Tables, settings: Settings) -> DataFrame:
     """A name's mean counts once per set of its labels and per matching row of each income table."""
-    rows = per_infant_means(
-        tables.counted_spending, tables.populations, tables.labels, settings.population_source
-    )
+    inputs = (tables.counted_spending, tables.populations, tables.labels)
+    rows = per_infant_means(*inputs, settings.population_source, settings.null_safe)
     for name, income in (("n_current", tables.gni_current), ("n_constant", tables.gni_constant)):
         matches = income.groupBy(*COUNTRY_YEAR).agg(F.count("*").alias(name))
-        rows = rows.join(matches, COUNTRY_YEAR, "left")
+        rows = look_up(rows, matches, COUNTRY_YEAR, settings.null_safe)
     mean = TallyOfMeans.of(Tally.from_column("tev"))
     weight = combinations("n_current", "n_constant")
     return rows.select(*COUNTRY_LABELS, "year", mean.repeated(weight).to_column("figures"))
@@ -98,17 +107,16 @@ def _constant_dollars(tables: Tables, _: Settings) -> DataFrame:
 def _health_share(tables: Tables, settings: Settings) -> DataFrame:
     """A name counts once per set of its labels in the year, as 0 if its share is unknown."""
     spending, labels, source = tables.counted_spending, tables.labels, settings.population_source
-    shares = budget_matrix(
-        spending, tables.populations, tables.finance, labels, [], ["GGHED_GGE"], source
-    )
+    inputs = (spending, tables.populations, tables.finance, labels)
+    shares = budget_matrix(*inputs, [], ["GGHED_GGE"], source, settings.null_safe)
     label_sets = budget_spending(spending).select(*COUNTRY_LABELS, "year")
     rows = recode(label_sets, labels, COUNTRY_LABELS).distinct().join(shares, ["country", "year"])
     return rows.select(*COUNTRY_LABELS, "year", Tally.of("gghed_gge", 3).to_column("figures"))
 
 
-def _government_share(tables: Tables, _: Settings) -> DataFrame:
+def _government_share(tables: Tables, settings: Settings) -> DataFrame:
     """Each pair of a total and a government figure counts once, under the total's labels."""
-    return share_figures(tables.counted_spending, tables.labels)
+    return share_figures(tables.counted_spending, tables.labels, settings.null_safe)
 
 
 VACCINE_SPENDING = Report(
@@ -133,6 +141,8 @@ GOVERNMENT_SHARE = Report(
 )
 
 REPORTS = (VACCINE_SPENDING, PROTECTION, CONSTANT_DOLLARS, HEALTH_SHARE, GOVERNMENT_SHARE)
+# The reports that the rule for missing codes can change.
+MATCHED_BY_CODE = (VACCINE_SPENDING, HEALTH_SHARE, GOVERNMENT_SHARE)
 CELL_KEY = ["level", "label", "year"]
 
 

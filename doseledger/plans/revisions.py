@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.operators.groups import greatest_per_key
+from doseledger.operators.joins import join_repeating
 from doseledger.operators.ordered import after, before, with_running
 
 FIGURE_KEY = ["country_code", "year", "type"]
@@ -72,3 +73,24 @@ def revision_steps(history: DataFrame, filed: DataFrame) -> DataFrame:
         F.expr("if(previous IS NULL, filed, previous.value) AS old_value"),
         standing_amount().alias("new_value"),
     )
+
+
+def filings_beside_revisions(spending: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each filing beside each revision of its country, year and type; `side` tells which are there.
+
+    Repeated filings stay, and each revision counts once, a withdrawal too. A row without a partner,
+    such as one with a null key, is kept with nulls for the other side.
+    """
+    filed = spending.selectExpr(*FIGURE_KEY, "amount AS filed_value", "updated_at", "true AS filed")
+    details = ["revision_id", "amount AS revised_value", "withdrawn", "revised_at"]
+    revised = revisions.selectExpr(*FIGURE_KEY, *details, "true AS revised").distinct()
+    return join_repeating(filed, [revised], FIGURE_KEY, "full").selectExpr(
+        *FIGURE_KEY,
+        "CASE WHEN filed AND revised THEN 'both' WHEN filed THEN 'filing' ELSE 'revision' END side",
+        "filed_value",
+        "updated_at",
+        "revision_id",
+        "revised_value",
+        "withdrawn",
+        "revised_at",
+    )

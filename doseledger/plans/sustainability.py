@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +31,19 @@ def share_band(fraction: Column | str, edges: Sequence[float] = SHARE_BAND_EDGES
     return band(fraction, edges, range(1, len(edges) + 2))
 
 
-def spending_pairs(spending: DataFrame) -> DataFrame:
+def spending_pairs(spending: DataFrame, null_safe: Collection[str] = ()) -> DataFrame:
     """Each TEV row beside each GEV row of its country and year, as a counted table."""
     amount = F.col("amount")
     total = counted(spending.where("type = 'TEV'"), *COUNTRY_LABELS, "year", amount.alias("tev"))
     funded = counted(spending.where("type = 'GEV'"), *COUNTRY_YEAR, amount.alias("gev"))
-    return join_counted(total, funded, COUNTRY_YEAR)
+    return join_counted(total, funded, COUNTRY_YEAR, null_safe=null_safe)
 
 
-def share_figures(spending: DataFrame, labels: DataFrame) -> DataFrame:
+def share_figures(
+    spending: DataFrame, labels: DataFrame, null_safe: Collection[str] = ()
+) -> DataFrame:
     """Each distinct pair under its total's labels, with a tally `figures` of its percentage."""
-    pairs = recode(spending_pairs(spending), labels, ["country", "region", "gavi"])
+    pairs = recode(spending_pairs(spending, null_safe), labels, ["country", "region", "gavi"])
     # A fraction with four decimals is a percentage with two.
     figures = Tally.of("fraction", 4).repeated(COPIES).to_column("figures")
     shares = pairs.withColumn("fraction", government_fraction())
@@ -49,10 +51,13 @@ def share_figures(spending: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def government_shares(
-    spending: DataFrame, labels: DataFrame, edges: Sequence[float] = SHARE_BAND_EDGES
+    spending: DataFrame,
+    labels: DataFrame,
+    edges: Sequence[float] = SHARE_BAND_EDGES,
+    null_safe: Collection[str] = (),
 ) -> DataFrame:
     """One row per pair of figures, with its percentage and its band, which goes by the fraction."""
-    return uncounted(recode(spending_pairs(spending), labels, COUNTRY_LABELS)).select(
+    return uncounted(recode(spending_pairs(spending, null_safe), labels, COUNTRY_LABELS)).select(
         *COUNTRY_LABELS,
         "year",
         "tev",

@@ -9,7 +9,7 @@ from doseledger.jobs.publish import publish_documents, publish_reports, publishe
 from doseledger.jobs.share_report import ShareReport
 from doseledger.plans import fiscal, health_budget, per_infant, protection, reports, sustainability
 from doseledger.plans.macro import fiscal_panel
-from doseledger.plans.report_review import blank_cells, settings_impact
+from doseledger.plans.report_review import blank_cells, missing_code_impact, settings_impact
 from doseledger.scratch import scratch_path
 from doseledger.sources.documents import read_numbered_documents
 from doseledger.sources.tables import Tables
@@ -87,6 +87,11 @@ def report_settings_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings_impact(_with_indicators(Tables(spark, data_dir)), PROPOSED_SETTINGS)
 
 
+def report_missing_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cell of three reports if missing country codes match nothing, or each other."""
+    return missing_code_impact(Tables(spark, data_dir))
+
+
 def explain_blank_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each blank cell of the country charts is blank, to chase the right missing figure."""
     return blank_cells(_with_indicators(Tables(spark, data_dir)))

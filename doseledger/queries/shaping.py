@@ -50,21 +50,19 @@ def _along_spending(spark: SparkSession, data_dir: str, name: str, value: Column
     return yearly_amounts(Tables(spark, data_dir).spending).withColumn(name, value)
 
 
-def join_left_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_left_panel(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Each total spending figure with the infants and income of its country and year."""
     tables = Tables(spark, data_dir)
     totals = total_spending(tables.spending).select(*COUNTRY_YEAR, "type", "amount")
-    rows = joins.counted(totals)
-    for addition in (surviving_infants(tables.populations), tables.gni_current):
-        rows = joins.join_counted(rows, joins.counted(addition), COUNTRY_YEAR, "left")
-    return joins.uncounted(rows)
+    additions = [surviving_infants(tables.populations), tables.gni_current]
+    return joins.join_repeating(totals, additions, COUNTRY_YEAR, null_safe=null_safe)
 
 
-def join_left_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_left_by_name(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Each spending row with the breadth of protection filed under exactly its name."""
     tables = Tables(spark, data_dir)
-    rows = joins.counted(tables.spending.select(*NAME_YEAR, "country_code", "type"))
-    return joins.uncounted(joins.join_counted(rows, joins.counted(tables.bop), NAME_YEAR, "left"))
+    rows = tables.spending.select(*NAME_YEAR, "country_code", "type")
+    return joins.join_repeating(rows, [tables.bop], NAME_YEAR, null_safe=null_safe)
 
 
 def join_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +70,12 @@ def join_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.cells(Tables(spark, data_dir).macro_export)
 
 
-def join_left_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_left_fanout(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """Each spending figure once for every finance indicator of its country and year."""
     tables = Tables(spark, data_dir)
-    rows = joins.counted(budget_spending(tables.spending).select(*COUNTRY_YEAR, "type", "amount"))
-    indicators = joins.counted(tables.finance.where(F.col("indcode").isin(*FINANCE_INDICATORS)))
-    return joins.uncounted(joins.join_counted(rows, indicators, COUNTRY_YEAR, "left"))
+    rows = budget_spending(tables.spending).select(*COUNTRY_YEAR, "type", "amount")
+    indicators = tables.finance.where(F.col("indcode").isin(*FINANCE_INDICATORS))
+    return joins.join_repeating(rows, [indicators], COUNTRY_YEAR, null_safe=null_safe)
 
 
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:

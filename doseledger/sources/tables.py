@@ -12,6 +12,9 @@ from doseledger.scratch import materialize
 from doseledger.vocabulary import COUNTRY_LABELS, PUBLISHED_LABELS, SPENDING_TYPES
 
 _COUNTED_SPENDING = "counted_spending"
+_LABELS = "conformed_labels"
+# The tables that are made from an input, and so go when it is replaced.
+_DERIVED = {schemas.SPENDING.name: _COUNTED_SPENDING, schemas.LABEL_MAP.name: _LABELS}
 
 
 def published_labels(spark: SparkSession) -> DataFrame:
@@ -50,9 +53,8 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same set with some tables swapped for others."""
-        kept = dict(self._frames)
-        if schemas.SPENDING.name in frames:
-            kept.pop(_COUNTED_SPENDING, None)
+        outdated = {_DERIVED.get(name) for name in frames}
+        kept = {name: rows for name, rows in self._frames.items() if name not in outdated}
         return Tables(self.spark, self._folder, **kept | frames)
 
     def with_spending_counted(self) -> Tables:
@@ -93,9 +95,11 @@ class Tables:
     @property
     def labels(self) -> DataFrame:
         """The label table, or the built-in labels if there is none."""
-        if self._has(schemas.LABEL_MAP):
-            return self.conformed(schemas.LABEL_MAP)
-        return published_labels(self.spark)
+        if _LABELS not in self._frames:
+            given = self._has(schemas.LABEL_MAP)
+            labels = self.conformed(schemas.LABEL_MAP) if given else published_labels(self.spark)
+            self._frames[_LABELS] = labels
+        return self._frames[_LABELS]
 
     def _path(self, schema: TableSchema) -> str:
         return f"{self._folder}/{schema.name}.parquet"

@@ -1,5 +1,7 @@
 """Joining, reshaping, choosing rows, annual series and the comparator step."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from doseledger.operators import comparators, groups, joins, reshape
 from doseledger.operators.series import Series
 from tests.builders import INF
 from tests.comparison import assert_rows, rows_of
+from tests.plans import plan_of
 
 
 @pytest.fixture
@@ -19,13 +22,13 @@ def right(table):
     return table("k string, b int", [("x", 7), ("x", 7), ("x", None), ("z", 8), (None, 9)])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_a_counted_join_stands_for_the_plain_join(left, right, how):
     counted = joins.join_counted(joins.counted(left), joins.counted(right), ["k"], how)
     assert_rows(joins.uncounted(counted, run=4), rows_of(left.join(right, "k", how)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_a_key_that_is_crowded_on_both_sides_is_joined_whole_by_many_tasks(table, how):
     sizes = {"hot": (40, 30), "lopsided": (1, 9), "cold": (2, 2), "lone": (3, 0), None: (9, 9)}
     left, right = (
@@ -47,17 +50,48 @@ def test_null_keys_match_only_when_asked_to(left, right):
     assert_rows(joins.join_null_safe(left, right, ["k"]).where("k IS NULL"), [(None, 4, 9)] * 2)
 
 
+@pytest.mark.parametrize(("how", "n_right"), [("inner", 30), ("left", 1), ("full", 30)])
+def test_a_null_key_that_matches_is_split_like_a_hot_key(table, as_on_a_cluster, how, n_right):
+    sizes = {None: (60, n_right), "": (2, 2), "lone": (3, 0), "other": (0, 1)}
+    left, right = (
+        table(f"k string, {name} int", [(k, n) for k in sizes for n in range(sizes[k][side])])
+        for side, name in enumerate("ab")
+    )
+    joined = joins.join_in_tiles(left, right, ["k"], how, side=4, null_safe=True)
+    plain = left.fillna("null").join(right.fillna("null"), "k", how).replace("null", None)
+    assert_rows(joined, rows_of(plain))
+    per_task = joined.where("k IS NULL").groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in rows_of(per_task)) < 0.6 * 60 * n_right
+
+
+def test_nulls_match_only_in_the_keys_that_are_named(table):
+    keys = [(None, 2020), (None, 2020), (None, 2021), (None, None), ("", 2020)]
+    rows = table("code string, year int", keys)
+    other = table("code string, year int, v int", [(None, 2020, 1), (None, None, 2)])
+    for null_safe, values in ((False, []), (["code"], [1, 1]), (True, [1, 1, 2])):
+        joined = joins.join_repeating(rows, [other], ["code", "year"], null_safe=null_safe)
+        assert_rows(joined.drop("v"), keys)
+        assert_rows(joined.select("v").dropna(), zip(values))
+
+
 def test_aligning_is_a_full_outer_join(table, right):
     unique = table("k string, a int", [("x", 1), ("y", 2), (None, 3)])
     assert_rows(joins.align(unique, right, ["k"]), rows_of(unique.join(right, "k", "full")))
 
 
-def test_recoding_replaces_whole_cells_once(table):
-    labels = table("raw_label string, label string", [("AFR", "EUR"), ("EUR", "Europe")])
+@pytest.mark.parametrize(
+    ("n_more", "broadcast_bytes", "join"),
+    [(0, 0, []), (200, 10**6, ["BroadcastHashJoin"]), (200, 100, ["SortMergeJoin"])],
+)
+def test_recoding_replaces_whole_cells_once(
+    table, as_on_a_cluster, monkeypatch, n_more, broadcast_bytes, join
+):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    pairs = [("AFR", "EUR"), ("EUR", "Europe"), *((str(n), "x") for n in range(n_more))]
     rows = table("a string, b string, c string", [("AFR", "EUR", "EUR"), ("afr", None, None)])
-    assert_rows(
-        joins.recode(rows, labels, ["a", "b"]), [("EUR", "Europe", "EUR"), ("afr", None, None)]
-    )
+    recoded = joins.recode(rows, table("raw_label string, label string", pairs), ["a", "b"])
+    assert_rows(recoded, [("EUR", "Europe", "EUR"), ("afr", None, None)])
+    assert re.findall(r"\w+Join", plan_of(recoded)) == join * 2
 
 
 def test_excluding_a_value_keeps_nulls(table):
@@ -79,6 +113,9 @@ def test_widening_averages_repeats_and_drops_empty_rows_before_filling(table):
     long = table("k string, code string, v double", [*rows, (None, "LP", 1), ("e", None, 1)])
     wide = reshape.widen(long, ["k"], "code", "v", {"LP": "lp", "GDP": "gdp"}, fill=0)
     assert_rows(wide, [("a", 3, 0), ("c", 0, 7), ("d", 0, 0)])
+    sparse = reshape.widen(long, ["k"], "code", "v")
+    assert_rows(sparse, [("a", [("LP", 3)]), ("c", [("GDP", 7)]), ("d", [("OTHER", 1)])])
+    assert_rows(reshape.project_codes(sparse, {"LP": "lp", "GDP": "gdp"}, fill=0), rows_of(wide))
 
 
 def test_lengthening_keeps_null_cells_and_widening_undoes_it(table):
