@@ -1,9 +1,9 @@
-"""Reading JSON records by declared fields, and finding those that are not declared."""
+"""Reading JSON records by their declared fields alone."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from operator import getitem
 
@@ -13,34 +13,8 @@ from pyspark.sql import functions as F
 from doseledger.functions.numbers import as_column
 from doseledger.schemas import ddl
 
-_JSON_TYPES = {
-    str: "string",
-    int: "integer",
-    float: "float",
-    bool: "boolean",
-    list: "array",
-    type(None): "null",
-}
 _NUMERIC_KINDS = ("int", "bigint", "double")
 
-# The members of an object, each as its text if it is a string and as JSON if it is not.
-MEMBERS = "map<string, string>"
-OTHER_FIELDS = "array<struct<path: string, value: string>>"
-
-
-def json_type(value: object) -> str:
-    """The JSON type of a parsed leaf. A number is an 'integer' if it was written like one."""
-    return _JSON_TYPES[type(value)]
-
-
-def leaves(members: Mapping[str, object], prefix: str = "") -> Iterator[tuple[str, object]]:
-    """The values within a parsed object that are not objects themselves, by dotted path."""
-    for name, value in members.items():
-        if isinstance(value, dict):
-            yield from leaves(value, f"{prefix}{name}.")
-        else:
-            yield prefix + name, value
-
 
 def _by_depth(fields: Mapping[str, str]) -> tuple[dict[str, str], dict[str, dict[str, str]]]:
     """An object's own fields, and the fields within each of its nested objects."""
@@ -62,20 +36,6 @@ def record_type(fields: Mapping[str, str]) -> str:
     return f"struct<{ddl(members)}>"
 
 
-def other_fields(members: Column, fields: Mapping[str, str], prefix: str = "") -> Column:
-    """Those of a record's `MEMBERS`, at any depth, that are not among the declared `fields`."""
-    own, nested = _by_depth(fields)
-    unknown = F.filter(F.map_entries(members), lambda each: ~each["key"].isin(*own, *nested))
-    found = F.transform(
-        unknown, lambda each: F.struct(F.concat(F.lit(prefix), each.key), each.value)
-    )
-    deeper = (
-        other_fields(F.from_json(members[name], MEMBERS), inner, f"{prefix}{name}.")
-        for name, inner in nested.items()
-    )
-    return F.concat(F.coalesce(found.cast(OTHER_FIELDS), F.array()), *deeper)
-
-
 def json_field(record: Column | str, path: str, kind: str) -> Column:
     """The field at a dotted path of a parsed record; null if it is absent or does not fit.
 

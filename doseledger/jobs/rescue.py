@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doseledger.functions.json import leaves
 from doseledger.jobs.ingest import fetches_of, report_errors
 from doseledger.operators.reshape import union_all
-from doseledger.schemas import LANDED, SchemaError, ddl
+from doseledger.schemas import LANDED, ddl
+from doseledger.scratch import materialize
 from doseledger.session import run_together
 from doseledger.sources.landed import LandedTable
+from doseledger.sources.leaves import Leaves, compact, json_type, map_records, text_of
 
 _PLACE = {"request_year": "int", "feed_id": "bigint", "record_no": "bigint"}
 _RESCUED = (
     "array<struct<path: string, reason: string, text_value: string, number_value: double,"
     " json_value: string>>"
 )
-_PAGES_PER_BATCH = 256
 
 
 def _declared(table: str) -> dict[str, str]:
@@ -34,61 +31,53 @@ def _columns(table: str) -> dict[str, str]:
     return _PLACE | _declared(table) | {"rescued": _RESCUED}
 
 
-def _typed(value: object, kind: str) -> str | float | int | None:
+def _typed(spelling: str, kind: str) -> str | float | int | None:
     """A JSON value as text, a double or a 32-bit integer, or None if it is something else."""
     if kind == "string":
-        return value if isinstance(value, str) else None
-    if type(value) not in (int, float):
+        return text_of(spelling) if json_type(spelling) == "string" else None
+    if json_type(spelling) not in ("integer", "float"):
         return None
+    number = float(spelling)
     if kind == "double":
-        # By way of its digits, an integer beyond the doubles is infinite instead of an error.
-        return float(str(value))
-    return int(value) if -(2**31) <= value < 2**31 and value == int(value) else None
+        return number
+    return int(number) if -(2**31) <= number < 2**31 and number.is_integer() else None
 
 
-def _sorted_out(record: Mapping, declared: Mapping[str, str]) -> dict:
-    """A record's declared fields, typed, and all its other values as `rescued`."""
-    typed = {name: _typed(record.get(name), kind) for name, kind in declared.items()}
-    kept = dict(leaves({name: value for name, value in record.items() if name not in declared}))
-    kept |= {name: record.get(name) for name, value in typed.items() if value is None}
+def _sorted_out(leaves: Leaves, declared: Mapping[str, str]) -> list:
+    """A record's declared fields, typed, and then the list of all its other values."""
+    typed = {name: _typed(leaves.get(name, "null"), kind) for name, kind in declared.items()}
     rescued = [
         {
             "path": path,
             "reason": "mistyped" if path in declared else "undeclared",
-            "text_value": _typed(value, "string"),
-            "number_value": _typed(value, "double"),
-            "json_value": json.dumps(value, ensure_ascii=False, separators=(",", ":")),
+            "text_value": _typed(spelling, "string"),
+            "number_value": _typed(spelling, "double"),
+            "json_value": compact(spelling),
         }
-        for path, value in kept.items()
-        if value is not None
+        for path, spelling in leaves.items()
+        if typed.get(path) is None and json_type(spelling) != "null"
     ]
-    return typed | {"rescued": rescued}
+    return [*typed.values(), rescued]
 
 
-def _strict_records(pages: DataFrame, table: str, fail_on_mistyped: bool) -> DataFrame:
-    declared, schema = _declared(table), StructType.fromDDL(ddl(_columns(table)))
-    fields = to_arrow_schema(schema)
+def _strict_records(pages: DataFrame, table: str) -> DataFrame:
+    declared = _declared(table)
+    records = map_records(
+        pages.selectExpr("year AS request_year", "feed_id", "skip_rows", "body"),
+        lambda leaves: _sorted_out(leaves, declared),
+        StructType.fromDDL(ddl(declared | {"rescued": _RESCUED})),
+        whole=declared,
+    )
+    return records.withColumn("record_no", F.expr("skip_rows + record_no")).drop("skip_rows")
 
-    def records_of(page: Mapping) -> Iterator[dict]:
-        records = json.loads(page["body"], parse_constant=lambda _: None)["value"]
-        for record_no, record in enumerate(records, page["skip_rows"]):
-            place = dict(zip(_PLACE, (page["year"], page["feed_id"], record_no)))
-            row = _sorted_out(record if isinstance(record, dict) else {"": record}, declared)
-            for value in row["rescued"]:
-                if fail_on_mistyped and value["reason"] == "mistyped":
-                    raise SchemaError(
-                        f"{table}: {value['path']} is {value['json_value']} in {place}"
-                    )
-            yield place | row
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAGES_PER_BATCH):
-                some = batch.slice(start, _PAGES_PER_BATCH).to_pylist()
-                rows = [row for page in some for row in records_of(page)]
-                yield pa.RecordBatch.from_pylist(rows, fields)
-
-    return pages.select("year", "feed_id", "skip_rows", "body").mapInArrow(parse, schema)
+def _refusing_mistyped(records: DataFrame, table: str) -> DataFrame:
+    first = F.get(F.filter("rescued", lambda value: value["reason"] == "mistyped"), 0)
+    complaint = F.format_string(
+        f"{table}: %s is %s in year %d, feed %d, record %d", first.path, first.json_value, *_PLACE
+    )
+    checked = F.when(first.isNull(), F.col("rescued")).otherwise(F.raise_error(complaint))
+    return records.withColumn("rescued", checked)
 
 
 def ingest_strictly(
@@ -104,13 +93,16 @@ def ingest_strictly(
     Text takes only JSON strings, doubles only numbers, and the year only whole 32-bit numbers. Any
     other value of a declared field is kept in the record's `rescued` list as 'mistyped', or with
     `fail_on_mistyped` stops the job. All other fields are kept there by dotted path as
-    'undeclared'. Null and a bare NaN are not kept, and of a repeated path the last counts.
+    'undeclared'. Null and a bare NaN are not kept, and of a repeated path the last counts. In
+    `json_value`, numbers keep their spelling and half a surrogate pair stays an escape.
     """
     spark, fetches = pages.sparkSession, fetches_of(pages, tables, years, run_no)
+    landing = materialize(fetches.landing_pages(), "source_table")
 
     def land(table: str) -> None:
-        of_table = fetches.landing_pages(F.col("source_table") == table)
-        records = _strict_records(of_table, table, fail_on_mistyped)
+        records = _strict_records(landing.where(F.col("source_table") == table), table)
+        if fail_on_mistyped:
+            records = _refusing_mistyped(records, table)
         LandedTable(spark, folder, table, _columns(table)).replace_years(records)
 
     run_together(spark, land, tables)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 
@@ -11,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from doseledger.functions.json import json_type, leaves
 from doseledger.scratch import materialize
+from doseledger.sources.leaves import json_type, page_records, with_valid_bodies
 from doseledger.sources.pages import (
     ANNOTATIONS,
     Fetches,
@@ -53,16 +52,12 @@ def annotated_records(pages: DataFrame) -> DataFrame:
 
 
 def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count each batch's records by leaf, and all of them under a null path.
-
-    Spark's own parsers forget how a number was written, and refuse a record with a repeated key.
-    """
+    """Count each batch's records by leaf, and all of them under a null path."""
     for batch in batches:
         counts: Counter[tuple] = Counter()
         for table, year, body in zip(*batch.to_pydict().values()):
-            for record in json.loads(body)["value"]:
-                found = leaves(record) if isinstance(record, dict) else ()
-                kinds = {(None, None), *((path, json_type(value)) for path, value in found)}
+            for leaves in page_records(body):
+                kinds = [(None, None), *zip(leaves, map(json_type, leaves.values()))]
                 counts.update((table, year, *kind) for kind in kinds)
         rows = [(*key, count) for key, count in counts.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LEAF_COUNTS)))
@@ -70,7 +65,7 @@ def _count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def schema_drift(pages: DataFrame) -> DataFrame:
     """Per table and year, in how many records each leaf path occurs with each JSON type."""
-    bodies = good_pages(pages).select(*_TABLE_YEAR, "body")
+    bodies = with_valid_bodies(good_pages(pages).select(*_TABLE_YEAR, "body"))
     counts = materialize(
         bodies.mapInArrow(_count_leaves, from_arrow_schema(_LEAF_COUNTS))
         .groupBy(*_TABLE_YEAR, "path", "json_type")

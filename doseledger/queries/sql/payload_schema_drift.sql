@@ -6,7 +6,8 @@ WITH RECURSIVE members(source_table, year, path, member) AS (
     FROM (SELECT *, unnest(json_keys(member)) AS name FROM members)
 )
 SELECT source_table, year, path,
-       CASE json_type(member) WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'float'
+       CASE json_type(member) WHEN 'VARCHAR' THEN 'string'
+                              WHEN 'DOUBLE' THEN if(member::TEXT = 'NaN', 'null', 'float')
                               WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
                               ELSE lower(json_type(member)) END AS json_type,
        count(*) AS n_records, any_value(n_total) AS n_total

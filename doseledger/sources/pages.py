@@ -7,12 +7,14 @@ records received, and is *complete* if that leads to an empty array.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doseledger.functions.json import MEMBERS, json_field, other_fields, record_type
+from doseledger.functions.json import json_field, record_type
+from doseledger.functions.members import parsed_members, with_fields
 from doseledger.operators.paths import hops_taken
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import LANDED
@@ -77,17 +79,10 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return each_page_once(pages.where(record_count().isNotNull()))
 
 
-def explode_records(good: DataFrame, fields: Mapping[str, str], whole: bool = False) -> DataFrame:
-    """One row per `record` of each of the good pages, with its 0-based `record_no` there.
-
-    The record is parsed for the given `fields`. With `whole`, all its `members` come beside it.
-    """
-    forms = {"record": record_type(fields)} | ({"members": MEMBERS} if whole else {})
-    parsed = (F.from_json("body", f"value array<{kind}>")["value"] for kind in forms.values())
-    lists = good.withColumns(dict(zip(forms, parsed)))
-    page = good.drop("body").columns
-    records = lists.select(*page, F.posexplode(F.arrays_zip(*forms)).alias("record_no", "forms"))
-    return records.select(*page, "record_no", "forms.*")
+def explode_records(good: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row per `record` of the good pages, parsed for `fields`, with its 0-based `record_no`."""
+    records = F.from_json("body", f"value array<{record_type(fields)}>")["value"]
+    return good.select("*", F.posexplode(records).alias("record_no", "record")).drop("body")
 
 
 def flattened(fields: Mapping[str, str]) -> list[Column]:
@@ -95,24 +90,27 @@ def flattened(fields: Mapping[str, str]) -> list[Column]:
     return [json_field("record", path, kind).alias(path) for path, kind in fields.items()]
 
 
-def fetched_records(
-    landing_pages: DataFrame, fields: Mapping[str, str], whole: bool = False
-) -> DataFrame:
-    """The `fields` of each record on the pages, with its 0-based `record_no` in its fetch.
+def _origin() -> list[Column | str]:
+    """Where a record came from. The year asked for is renamed, as records have their own YEAR."""
+    place = F.expr("skip_rows + record_no AS record_no")
+    return ["source_table", "feed_id", "run_no", F.col("year").alias("request_year"), place]
+
+
+def fetched_records(landing_pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The `fields` of each record on the pages, with its 0-based `record_no` in its fetch."""
+    return explode_records(landing_pages, fields).select(*_origin(), *flattened(fields))
+
 
-    The year asked for becomes `request_year`, because records have a YEAR of their own. With
-    `whole`, any `other_fields` of a record are kept as a list of paths and values.
+def whole_records(landing_pages: DataFrame, *kept: str) -> DataFrame:
+    """The same for pages of any landed tables, with the fields of all those tables.
+
+    Whatever a record's own table does not declare is listed in `other_fields`, from the same parse.
     """
-    others = [other_fields(F.col("members"), fields).alias("other_fields")] if whole else []
-    return explode_records(landing_pages, fields, whole).select(
-        "source_table",
-        "feed_id",
-        "run_no",
-        F.col("year").alias("request_year"),
-        F.expr("skip_rows + record_no AS record_no"),
-        *flattened(fields),
-        *others,
-    )
+    numbered = F.posexplode(parsed_members("body")).alias("record_no", "members")
+    records = landing_pages.select("*", numbered).select(*_origin(), *kept, "members")
+    paths = json.dumps({table: list(record_fields(table)) for table in LANDED})
+    declared = F.from_json(F.lit(paths), "map<string, array<string>>")[F.col("source_table")]
+    return with_fields(records, "members", all_record_fields(), declared)
 
 
 def by_table(role: str) -> Column:
@@ -134,7 +132,7 @@ class Fetches:
     """
 
     def __init__(self, pages: DataFrame):
-        self._pages = pages
+        self.spark, self._pages = pages.sparkSession, pages
         size = record_count().alias("size")
         # Where an offset was answered more than once, the earliest good page counts.
         good_page = F.when(F.isnotnull("size"), F.col("page_id"))
@@ -155,6 +153,7 @@ class Fetches:
             *FETCH, "start", "try_add(start, nullif(size, 0)) AS end", "page_id", "repeated"
         )
         self._followed = materialize(hops_taken(answers, FETCH))
+        self._landing = self._followed.where("finished AND end IS NOT NULL")
 
     def outcomes(self) -> DataFrame:
         """One row per fetch: how its requests were used, where it ended and if it is complete."""
@@ -178,13 +177,18 @@ class Fetches:
         """The fetches that are complete and have records."""
         return self._followed.where("end IS NULL AND start > 0").select(*FETCH)
 
-    def landing_pages(self, wanted: Column | str = "true") -> DataFrame:
-        """The pages that hold the records of the `wanted` complete fetches, each once.
+    def landing_entries(self) -> DataFrame:
+        """The log's entries that hold the records of complete fetches, from one scan and one join.
+
+        Those marked `repeated` are there more than once.
+        """
+        return self._pages.join(self._landing.select(*PAGE, "repeated"), PAGE)
+
+    def landing_pages(self) -> DataFrame:
+        """The same pages, each once.
 
         Only the pages that the log repeats are brought together to be told apart.
         """
-        pages = self._pages.where(wanted)
-        landing = self._followed.where("finished AND end IS NOT NULL").where(wanted)
-        single = pages.join(landing.where("NOT repeated"), PAGE, "semi")
-        repeated = pages.join(landing.where("repeated"), PAGE, "semi")
+        single = self._pages.join(self._landing.where("NOT repeated"), PAGE, "semi")
+        repeated = self._pages.join(self._landing.where("repeated"), PAGE, "semi")
         return single.unionByName(each_page_once(repeated))

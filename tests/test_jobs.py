@@ -1,21 +1,36 @@
 """What the batch jobs store, and how they behave when rerun or stopped."""
 
+import json
+import re
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from doseledger.jobs import ingest, panels, rescue
 from doseledger.jobs.merges import ObservationStore, SpendingStore
 from doseledger.jobs.progress import Progress
-from doseledger.jobs.publish import publish_reports
+from doseledger.jobs.publish import publish_reports, published_cells
 from doseledger.jobs.rebuild import rebuild
 from doseledger.jobs.share_report import ShareReport
 from doseledger.jobs.validate import validate_tables
 from doseledger.plans import macro, reports
+from doseledger.plans.indicators import chosen_indicators
 from doseledger.schemas import SchemaError
 from doseledger.sources import landed as landed_tables
-from tests.builders import NAN, at, data_files, export, fetch, first_dose, page, revision, spent
+from tests.builders import (
+    INF,
+    NAN,
+    at,
+    data_files,
+    export,
+    fetch,
+    first_dose,
+    page,
+    revision,
+    spent,
+)
 from tests.comparison import assert_rows, rows_of
 
 
@@ -50,6 +65,65 @@ def test_ingest_keeps_undeclared_fields_at_any_depth(spark, inputs, tmp_path):
     assert kept == {0: [("name", "[1]"), ("SOURCE.REVIEW.BY", "me")], 1: []}
 
 
+def test_one_parse_tells_numbers_from_strings_that_look_like_them(spark, inputs, tmp_path):
+    texts = ["5", "-1e3", " 7", "+7", "NaN", '"NaN"', "'5", "''", '{"CODE":"1"}', '["2"]', "\\", ""]
+    records = [dict.fromkeys(["NAME", "BOP", "SOURCE", "FLAGS", text], text) for text in texts]
+    records += [{"NAME": {"5": [text]}, "7": [text], "FLAGS": [text], "BOP": -5} for text in texts]
+    pages = inputs(api_pages=fetch(1, records)).api_pages
+    ingest.ingest_tables(pages, ["bop"], [2020], str(tmp_path))
+    columns = ["NAME", "BOP", "`SOURCE.CODE`", "FLAGS", "other_fields.path", "other_fields.value"]
+    as_json = json.JSONEncoder(separators=(",", ":")).encode
+    assert_rows(
+        landed(spark, tmp_path, *columns),
+        [(text, None, None, None, ["SOURCE", text], [text, text]) for text in texts]
+        + [(as_json({"5": [text]}), -5, None, [text], ["7"], [as_json([text])]) for text in texts],
+    )
+
+
+def test_ingest_takes_the_last_of_a_repeated_name_and_counts_its_records(spark, inputs, tmp_path):
+    records = [
+        r'{"BOP": 1, "BOP": 2, "\u004eAME": "A", "SOURCE": {"CODE": "a", "CODE": "b"}}',
+        r'{"BOP": "\u0035", "NAME": NaN, "VALUE": 3}',
+        '{"BOP": NaN, "SOURCE": null}',
+        '{"BOP": -1e400}',
+    ]
+    log = [page(1, 0, f'{{"value": [{",".join(records)}]}}'), page(2, 4, [])] * 2
+    ingest.ingest_tables(inputs(api_pages=log).api_pages, ["bop", "finance"], [2020], str(tmp_path))
+    assert_rows(
+        landed(spark, tmp_path, "NAME", "BOP", "`SOURCE.CODE`", F.size("other_fields")),
+        [("A", 2, "b", 0), (None, None, None, 1), (None, None, None, 0), (None, -INF, None, 0)],
+    )
+    assert json.loads((tmp_path / "counts" / "run-1.json").read_text()) == {
+        "bop": {"n_records": 4, "n_with_value": 2, "n_with_other_fields": 1},
+        "finance": {"n_records": 0, "n_with_value": 0, "n_with_other_fields": 0},
+    }
+
+
+def test_a_strict_ingest_loses_nothing_of_a_strange_page(spark, inputs, tmp_path):
+    records = [
+        r'{"NOTE": "cut \ud83d", "\ud83d": 1, "NAME": "\ude00"}',
+        '{"a.b": 1, "a": {"b": 2}, "a.b": 3}',
+        '{"a": {"b": 1}, "a": {"c": 2}}',
+        '{"x": 1e400, "y": [NaN, 1.10, "NaN"]}',
+    ]
+    pages = inputs(api_pages=[page(1, 0, f'{{"value": [{",".join(records)}]}}'), page(2, 4, [])])
+    rescue.ingest_strictly(pages.api_pages, ["bop"], [2020], str(tmp_path))
+    kept = rescue.rescued_values(spark, str(tmp_path))
+    assert_rows(kept.select("text_value").dropna(), [("cut \N{REPLACEMENT CHARACTER}",)])
+    assert_rows(
+        kept.select("record_no", "path", "json_value"),
+        [
+            (0, "NOTE", r'"cut \ud83d"'),
+            (0, r"\ud83d", "1"),
+            (1, "a.b", "3"),
+            (2, "a.b", "1"),
+            (2, "a.c", "2"),
+            (3, "x", "1e400"),
+            (3, "y", '[null,1.10,"NaN"]'),
+        ],
+    )
+
+
 def test_a_strict_ingest_keeps_or_refuses_what_does_not_fit(spark, inputs, tmp_path):
     records = [
         '{"NAME": 5, "YEAR": 2020.0, "BOP": {"a": 1},'
@@ -161,7 +235,37 @@ def test_the_indicator_panel_takes_any_number_of_subjects(spark, inputs, tmp_pat
     tables = inputs().replacing(macro_export=export(spark, [2024], rows))
     tables = panels.with_stored_panels(tables, str(tmp_path))
     assert_rows(tables.indicator_panel.select("country_code", "year", "usd"), [("A", 2024, None)])
-    assert len(macro.subjects_with_values(macro.series_table(tables.macro_export))) == 10_001
+
+
+def test_the_macro_panel_stores_any_number_of_subjects_and_gives_any_a_column(spark, tmp_path):
+    rows = [("A", f"S{n}", str(n), None) for n in range(10_001)] + [("B", "S9999", "1", "2")]
+    panel = panels.store_macro_panel(export(spark, [2023, 2024], rows), str(tmp_path))
+    widest = panel.where("country_code = 'A'").first().asDict()
+    in_columns = {name.upper(): widest[name] for name in widest if re.fullmatch(r"s\d+", name)}
+    assert len(in_columns) == panels.MAX_SUBJECT_COLUMNS and "S9999" in in_columns
+    assert in_columns | widest["other_subjects"] == {f"S{n}": n for n in range(10_001)}
+    assert widest["n_subjects"] == 10_001
+    assert_rows(
+        macro.project_subjects(panel, ["S9999", "S9998", "absent"]),
+        [("A", 2023, 9999, 9998, None), ("B", 2023, 1, None, None), ("B", 2024, 2, None, None)],
+    )
+
+
+def test_all_indicators_are_stored_under_their_exact_codes_and_any_can_be_chosen(
+    spark, inputs, tmp_path
+):
+    amounts = [("GEV", 1), ("GEV", 1), ("GEV", 4), ("gev", 5), ("GEV ", 6), (None, 7), ("TEV", NAN)]
+    tables = inputs(
+        spending=[spent(code, *each) for each in amounts for code in ("A", None)],
+        finance=[("B", 2020, f"F{n}", n) for n in range(10_001)],
+        coverage=[first_dose("A", 80, 1, 2020), ("A", 2020, "DTPCV1", "WUENIC", 0, 1, 7)],
+    ).replacing(macro_export=export(spark, [2020], [("A", "LP", "1,000")]))
+    stored = panels.store_all_indicators(tables, str(tmp_path))
+    assert_rows(stored.selectExpr("country_code", "size(by_code)"), [("A", 5), ("B", 10_001)])
+    codes = ["spending.GEV", "spending.gev", "coverage.WUENIC.DTPCV1", "macro.LP", "finance.F77"]
+    chosen = chosen_indicators(stored, codes)
+    assert_rows(chosen, [("A", 2020, 2, 5, 80, 1000, None), ("B", 2020, *[None] * 4, 77)])
+    assert len({name.lower() for name in chosen.columns}) == 7
 
 
 def test_compacted_coverage_is_in_order_and_rewritten_by_year(inputs, tmp_path, as_on_a_cluster):
@@ -211,6 +315,19 @@ def test_a_report_can_be_published_for_other_years(inputs, tmp_path):
     assert len(list(tmp_path.glob("documents/fin_sus_*.json"))) == 3
 
 
+def test_the_table_of_cells_equals_the_documents_and_keeps_other_metrics(spark, inputs, tmp_path):
+    rows = [spent("A", "TEV", 4), spent("A", "GEV", 1)]
+    for report, spending in (
+        (reports.GOVERNMENT_SHARE, rows),
+        (reports.PROTECTION, [spent("B", "TEV", 1)] * 2),
+        (reports.PROTECTION, rows),
+    ):
+        cells = publish_reports(inputs(spending=spending), str(tmp_path), [report], [2020])
+    assert_rows(cells, rows_of(published_cells(spark, str(tmp_path / "documents"))))
+    countries = cells.where("level = 'country'").select("metric", "label", "value")
+    assert_rows(countries, [("fin_sus", "Land A", 25), ("bop", "Land A", None)])
+
+
 def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark, tmp_path):
     first = export(spark, [2028, 2029], [(code, "LP", "1", "1") for code in "ABC"])
     second = export(

@@ -85,6 +85,13 @@ def test_drift_types_numbers_by_spelling_and_counts_a_path_once_per_record(input
     assert_rows(drift, [("bop", 2020, *leaf, 1, 4) for leaf in leaves])
 
 
+def test_drift_survives_half_a_surrogate_pair_and_deep_nesting(inputs):
+    deep = '{"d":' * 900 + "1" + "}" * 900
+    log = [page(1, 0, rf'{{"value": [{{"\ud83d": "\ud83d", "n": NaN}}, {deep}]}}')]
+    drift = payloads.schema_drift(inputs(api_pages=log).api_pages).select("path", "json_type")
+    assert_rows(drift, [(r"\ud83d", "string"), ("n", "null"), (".".join("d" * 900), "integer")])
+
+
 def test_integers_stay_integers_beside_decimals_of_the_same_field(inputs):
     log = [page(1, 0, [{"BOP": 5}], year=2019), page(2, 0, [{"BOP": 5.5}])]
     drift = payloads.schema_drift(inputs(api_pages=log).api_pages)
