@@ -60,6 +60,39 @@ def test_the_impact_of_settings_is_that_of_rewriting_them_in_the_sql(spark, data
     assert_matches_sql(QUERIES["report_settings_impact"](spark, data_dir), moved, data_dir)
 
 
+def test_the_impact_of_missing_codes_is_that_of_giving_them_all_one_code(spark, data_dir, tmp_path):
+    copy_with_odd_rows(data_dir, tmp_path)
+    metrics = "('vaccine_spent', 'gghed_gge', 'fin_sus')"
+    strict = f"FROM ({sql.statement('report_all')}) WHERE metric IN {metrics}"
+    codes = {"spending": "country", "populations": "country_fk", "finance": "country"}
+    codes |= dict.fromkeys(["gni_current", "gni_constant"], "country_code")
+    renamed = ", ".join(
+        f"{name} AS (SELECT * REPLACE (coalesce({code}, 'no code') AS {code}) FROM main.{name})"
+        for name, code in codes.items()
+    )
+    moved = changed_cells(strict, f"WITH {renamed} {strict}", "metric, level, label, year")
+    named = f"SELECT * RENAME (old_value AS strict_value, new_value AS legacy_value) FROM ({moved})"
+    impact = QUERIES["report_missing_key_impact"](spark, str(tmp_path))
+    assert_matches_sql(impact, named, tmp_path)
+    assert impact.where("change != 'same'").select("metric").distinct().count() == 3
+
+
+@pytest.mark.parametrize("name", ["join_left_panel", "join_left_by_name", "join_left_fanout"])
+def test_the_left_joins_can_match_missing_keys(spark, data_dir, tmp_path, name):
+    copy_with_odd_rows(data_dir, tmp_path)
+    statement = sql.statement(name).replace("s.country AS raw_code", "[s.country] AS raw_code")
+    changes = {
+        "country_fk AS raw_code": "[country_fk] AS raw_code",
+        "SELECT raw_code AS": "SELECT raw_code[1] AS",
+        "g.country_code = raw_code": "[g.country_code] = raw_code",
+        "b.name = nameworken": "[b.name] = [nameworken]",
+        "raw_code = country_code": "[raw_code] = [country_code]",
+    }
+    for plain, boxed in changes.items():
+        statement = statement.replace(plain, boxed)
+    assert_matches_sql(QUERIES[name](spark, str(tmp_path), null_safe=True), statement, tmp_path)
+
+
 def test_the_mart_reads_only_the_tables_columns_and_rows_it_needs(spark, data_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(country_year_mart(Tables(spark, data_dir), ["dtp3"]))
@@ -85,4 +118,5 @@ def test_a_single_run_is_landed_straight_from_the_page_log(spark, data_dir, conf
     watch_plans(monkeypatch, plans.append)
     QUERIES["ingest_tables"](spark, data_dir)
     scans = re.findall("FileScan.*body:string", "".join(plans))
-    assert scans and all("api_pages.parquet" in scan for scan in scans)
+    assert len(scans) == 2 and all("api_pages.parquet" in scan for scan in scans)
+    assert "".join(plans).count("from_json(StructField(value") == 1
