@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import itertools
 import json
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import NamedTuple
@@ -187,6 +188,20 @@ class PagedService:
             if failures:
                 time.sleep(self.pause_seconds * 2 ** (failures - 1))
 
+    def answers(
+        self, feed_id: int, source_table: str, year: int
+    ) -> Iterator[tuple[PageRequest, str | None]]:
+        """Page through a whole fetch, yielding each request that brought records and its body.
+
+        If the fetch breaks off, the request that failed comes last, without a body.
+        """
+        unsplit = replace(self, segment_rows=sys.maxsize)
+        for request, reply, _ in unsplit.exchanges(feed_id, source_table, year):
+            if received := reply.record_count():
+                yield request, reply.body
+        if received is None:
+            yield request, None
+
     def log_batches(self, segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Fetch a task's segments, handing on their log entries in batches of bounded size."""
         entries, characters = [], 0
