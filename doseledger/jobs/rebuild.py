@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,12 @@ from doseledger.vocabulary import LANDED_YEARS
 log = logging.getLogger(__name__)
 
 
+def stored_tables(inputs: Tables, folder: str, panel: str) -> Tables:
+    """The inputs, with the landed tables and one of the panels taken from a rebuild's folder."""
+    frames = {table: read_landed(inputs.spark, f"{folder}/landed", table) for table in LANDED}
+    return inputs.replacing(**frames, **{panel: inputs.spark.read.parquet(f"{folder}/{panel}")})
+
+
 def rebuild(
     inputs: Tables,
     export_path: str,
@@ -37,12 +44,7 @@ def rebuild(
     for schema in (GNI_CURRENT, GNI_CONSTANT):
         inputs.stored(schema)
     progress = progress or Progress(spark, folder)
-    landed = f"{folder}/landed"
-
-    def stored(panel: str) -> Tables:
-        frames = {table: read_landed(spark, landed, table) for table in LANDED}
-        return inputs.replacing(**frames, **{panel: spark.read.parquet(f"{folder}/{panel}")})
-
+    landed, stored = f"{folder}/landed", partial(stored_tables, inputs, folder)
     stages = {
         "ingest": lambda: ingest_tables(inputs.api_pages, list(LANDED), years, landed, run_no),
         "macro_panel": lambda: import_macro_export(spark, export_path, f"{folder}/macro_panel"),
