@@ -6,21 +6,25 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger import queries, vocabulary
-from doseledger.jobs import ingest, panels, rescue
+from doseledger.jobs import infer, ingest, panels, rescue, salvage
 from doseledger.jobs.publish import publish_bands, publish_reports
 from doseledger.jobs.rebuild import rebuild
+from doseledger.jobs.refetch import refetch
 from doseledger.jobs.validate import validate_tables
 from doseledger.plans.countries import country_dimension
+from doseledger.plans.indicators import chosen_indicators
 from doseledger.plans.report_review import settings_impact
 from doseledger.plans.reports import REPORTS, Settings
 from doseledger.schemas import LANDED
 from doseledger.session import build_session
 from doseledger.sources import paged_api
+from doseledger.sources.dialect import Dialect
 from doseledger.sources.parquet import read_by_prefix, write_table
 from doseledger.sources.tables import Tables
 from doseledger.streaming.editions import ExportToCharts, MacroEditions
@@ -59,12 +63,12 @@ def year_range(text: str) -> range:
     return years
 
 
-def table_order(text: str) -> tuple[str, str]:
-    """Read "bop=NAME,YEAR" as a landed table and the fields that its pages are ordered by."""
-    table, _, fields = text.partition("=")
-    if table not in LANDED or not fields:
+def assignment(text: str) -> tuple[str, str]:
+    """Read "bop=NAME,YEAR" or "year=int" as a name and its value."""
+    name, _, value = text.partition("=")
+    if not name or not value:
         raise ValueError(text)
-    return table, fields
+    return name, value
 
 
 def _tables(spark: SparkSession, args: Namespace) -> Tables:
@@ -83,6 +87,8 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
 
 def _fetch(spark: SparkSession, args: Namespace) -> int:
     """Page through the service and add the requests and replies to a page log."""
+    if unasked := dict(args.order_by).keys() - set(args.tables):
+        raise SystemExit(f"--order-by names tables that are not fetched: {sorted(unasked)}")
     token = Path(args.token_file).read_text().strip() if args.token_file else None
     transport = paged_api.ODataTransport(args.url, order_by=dict(args.order_by))
     service = paged_api.PagedService(transport, token, args.page_size, connections=args.connections)
@@ -93,6 +99,8 @@ def _fetch(spark: SparkSession, args: Namespace) -> int:
 
 def _land_run(pages: DataFrame, folder: str, args: Namespace) -> int:
     arguments = (pages, args.tables, args.years, folder, args.run)
+    if args.infer:
+        return infer.ingest_inferred(*arguments)
     if args.mistyped:
         return rescue.ingest_strictly(*arguments, fail_on_mistyped=args.mistyped == "fail")
     return ingest.ingest_tables(*arguments)
@@ -122,8 +130,21 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> None:
     panels.store_indicator_panel(_tables(spark, args), args.out, *years)
 
 
+def _all_indicators(spark: SparkSession, args: Namespace) -> None:
+    """Store every indicator of every table in one row per country and year."""
+    stored = panels.store_all_indicators(_tables(spark, args), f"{args.out}/all")
+    if args.codes:
+        write_table(chosen_indicators(stored, args.codes), f"{args.out}/chosen")
+
+
+def _salvage(spark: SparkSession, args: Namespace) -> None:
+    """Load delimited files as a typed table, setting records with undecodable bytes aside."""
+    dialect = Dialect(args.separator, args.encoding)
+    salvage.salvage_csv(spark, args.files, dict(args.columns), args.out, dialect)
+
+
 def _settings(args: Namespace) -> Settings:
-    return Settings(args.population_source, args.fiscal_centre, args.fiscal_width, args.share_edges)
+    return Settings(**{setting.name: getattr(args, setting.name) for setting in fields(Settings)})
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +165,11 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     rebuild(_tables(spark, args), args.export, args.out, args.years, args.run)
 
 
+def _refetch(spark: SparkSession, args: Namespace) -> None:
+    """Carry the page log's later runs through a finished rebuild to the republished charts."""
+    refetch(_tables(spark, args), args.out, args.years, args.after_run)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Sort the rows of the five landed tables into accepted and quarantined."""
     write_table(validate_tables(_tables(spark, args), args.out, args.years), f"{args.out}/counts")
@@ -187,6 +213,9 @@ def _setting_options() -> ArgumentParser:
     options.add_argument("--fiscal-centre", type=float, default=usual.fiscal_centre)
     options.add_argument("--fiscal-width", type=float, default=usual.fiscal_width)
     options.add_argument("--share-edges", nargs="+", type=float, default=usual.share_edges)
+    options.add_argument(
+        "--match-missing-codes", action="store_true", help="join rows without a code to each other"
+    )
     return options
 
 
@@ -207,7 +236,7 @@ def _parser() -> ArgumentParser:
     run = ArgumentParser(add_help=False, parents=[years])
     run.add_argument("--run", type=int, default=1, help="number of the run in the page log")
     tables = ArgumentParser(add_help=False, parents=[run])
-    tables.add_argument("--tables", nargs="+", choices=LANDED, default=list(LANDED))
+    tables.add_argument("--tables", nargs="+", default=list(LANDED), help="others need --infer")
     export = ArgumentParser(add_help=False)
     export.add_argument("--export", required=True, help="the economic export, as downloaded")
 
@@ -220,20 +249,30 @@ def _parser() -> ArgumentParser:
     command.add_argument(
         "--order-by",
         nargs="+",
-        type=table_order,
+        type=assignment,
         default=[],
         metavar="TABLE=FIELDS",
         help="ask for a stable order, without which pages may overlap",
     )
     command.add_argument("--land", help="then land this run in this folder")
     mistyped = {"choices": ["keep", "fail"], "help": "type strictly, and keep or refuse the rest"}
-    command.add_argument("--mistyped", **mistyped)
+    inferred = {"action": "store_true", "help": "make every delivered field a typed column"}
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--mistyped", **mistyped)
+    mode.add_argument("--infer", **inferred)
 
     mode = (command := job("ingest", _ingest, tables)).add_mutually_exclusive_group()
     command.add_argument("--pages", required=True, help="the page log")
     mode.add_argument("--resume", action="store_true", help="skip finished table-years")
     mode.add_argument("--all-runs", action="store_true", help="apply every run, in order")
     mode.add_argument("--mistyped", **mistyped)
+    mode.add_argument("--infer", **inferred)
+
+    command = job("salvage", _salvage)
+    command.add_argument("--files", required=True, help="a file, a folder or a pattern")
+    command.add_argument("--columns", required=True, nargs="+", type=assignment, help="NAME=TYPE")
+    command.add_argument("--separator", default=Dialect.sep)
+    command.add_argument("--encoding", default=Dialect.encoding)
 
     command = job("macro-panel", _macro_panel, export)
     command.add_argument("--first-year", type=int, default=vocabulary.MACRO_FIRST_YEAR)
@@ -243,6 +282,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--anchor-year", type=int, default=vocabulary.ANCHOR_YEAR)
     command.add_argument("--zero-dose-year", type=int, default=vocabulary.ZERO_DOSE_YEAR)
 
+    command = job("all-indicators", _all_indicators, inputs)
+    command.add_argument("--codes", nargs="+", help="also store these as columns, like finance.LP")
+
     metrics = [report.metric for report in REPORTS]
     command = job("reports", _reports, inputs, _setting_options())
     command.add_argument("--metrics", nargs="+", choices=metrics, default=metrics)
@@ -252,6 +294,8 @@ def _parser() -> ArgumentParser:
     job("compare-settings", _compare_settings, inputs, _setting_options())
 
     job("rebuild", _rebuild, inputs, run, export)
+    command = job("refetch", _refetch, inputs, years)
+    command.add_argument("--after-run", type=int, default=1, help="the last run already applied")
     job("validate", _validate, inputs, years)
 
     command = job("stream", _stream, inputs)

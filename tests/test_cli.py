@@ -154,3 +154,27 @@ def test_a_backward_year_range_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("validate --years 2025-2018 --out {0}", tmp_path)
     assert "--years" in capsys.readouterr().err
+
+
+def test_undeclared_tables_damaged_files_and_all_indicators_have_commands(tmp_path):
+    log = fetch(1, [{"RAIN": {"MM": 3}}], source_table="weather")
+    store_inputs(tmp_path, api_pages=log, spending=[spent("A", "TEV", 100)])
+    run("ingest --pages {0}/api_pages.parquet --tables weather --infer --out {0}/landed", tmp_path)
+    assert pq.read_table(tmp_path / "landed" / "weather")["RAIN.MM"].to_pylist() == [3]
+
+    # Made up, and damaged on purpose.
+    (tmp_path / "kept.csv").write_bytes(b"year;name\n2020;A\n2021;\xc5\n")
+    run("salvage --files {0}/kept.csv --separator ; --columns year=int --out {0}/kept", tmp_path)
+    for part, year in (("sound", 2020), ("damaged", 2021)):
+        assert pq.read_table(tmp_path / "kept" / part)["year"].to_pylist() == [year]
+
+    run("all-indicators --data {0} --codes spending.TEV --out {0}/wide", tmp_path)
+    assert_rows(pq.read_table(tmp_path / "wide" / "chosen"), [("A", 2020, 100)])
+
+
+def test_the_reports_match_missing_codes_only_when_asked_to(tmp_path):
+    store_inputs(tmp_path, spending=[spent(None, "TEV", 8), spent(None, "GEV", 2)])
+    for option, expected in (("", {}), ("--match-missing-codes", {"High Income": {"2020": 25}})):
+        run(f"reports --data {{0}} --metrics fin_sus --out {{0}}/reports {option}", tmp_path)
+        published = tmp_path / "reports" / "documents" / "fin_sus_gavi.json"
+        assert json.loads(published.read_text()) == expected
