@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -19,8 +18,6 @@ PROFILE_MEASURES = ("per_infant", "gni", "gov_share", "dtp3")
 PROFILE_YEARS = range(2018, 2024)
 AXES = ("spending", "income", "funding", "coverage")
 
-_PROFILES_PER_TASK = 250_000
-
 
 def country_profiles(mart: DataFrame, years: Sequence[int] = PROFILE_YEARS) -> DataFrame:
     """Each country's mean on the four `AXES`, as standard scores. It needs all four."""
@@ -45,15 +42,14 @@ def nearest_peers(profiles: DataFrame, k: int = 5) -> DataFrame:
     return neighbours.withColumnRenamed("neighbour", "peer_code")
 
 
-def _assign_groups(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
+def _assign_groups(profiles: DataFrame, k: int, restarts: int, n_tasks: int) -> DataFrame:
     """Add the `prediction` of the best of several k-means runs."""
     location = F.array(*(round_scaled(axis, 9) for axis in AXES))
-    count, n_locations = profiles.agg(F.count("*"), F.count_distinct(location)).first()
-    if n_locations <= k:
+    if profiles.select(location).distinct().count() <= k:
         return profiles.withColumn("prediction", location)
     # The seeding samples by partition and position, so both are fixed for the sake of reruns.
     points = checkpoint(
-        profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "country_code")
+        profiles.repartition(n_tasks, "country_code")
         .sortWithinPartitions("country_code")
         .withColumn("features", array_to_vector(location))
     )
@@ -69,9 +65,15 @@ def _assign_groups(profiles: DataFrame, k: int, restarts: int) -> DataFrame:
     return min(models, key=shortfall).transform(points)
 
 
-def peer_clusters(profiles: DataFrame, k: int = 5, restarts: int = 4) -> DataFrame:
-    """Divide countries into `k` groups, numbered in order of their smallest country code."""
-    assigned = _assign_groups(profiles, k, restarts)
+def peer_clusters(
+    profiles: DataFrame, k: int = 5, restarts: int = 4, n_tasks: int = 8
+) -> DataFrame:
+    """Divide countries into `k` groups, numbered in order of their smallest country code.
+
+    The restarts run side by side, each in `n_tasks` tasks. The same arguments give the same groups,
+    however the input is partitioned.
+    """
+    assigned = _assign_groups(profiles, k, restarts, n_tasks)
     summary = F.struct(
         F.min("country_code").alias("first_code"),
         "prediction",
