@@ -1,124 +1,94 @@
 """Finding passages of benchmark items in documents with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A-Z goes to lower case, and every run of other ASCII
-characters than letters and digits becomes one space. All windows of all items go into one
-automaton, which reads each document once. No document is shuffled.
+characters than letters and digits separates two words. All windows of all items go into one
+automaton, which reads each document once. No document is shuffled or copied.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doseledger.llm.texts import analysed, utf8
-from doseledger.scratch import materialize
+from doseledger import files
+from doseledger.llm.runs import edges_of, flat_bytes
+from doseledger.llm.texts import alphanumeric_words, normalised, whole_text, with_analysis
+from doseledger.llm.word_automaton import UNKNOWN, WordAutomaton
+from doseledger.scratch import scratch_path
 
 WINDOW_WORDS = 10
 
-_SEPARATOR = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]")
-_NORMAL_BYTES = _SEPARATOR.sub(b" ", bytes(range(256)).lower())
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
-_FINDINGS = f"n_words bigint, item_ids array<string>, hit_spans {_SPANS}"
+_FINDINGS = f"n_words bigint, n_hit bigint, item_ids array<string>, hit_spans {_SPANS}"
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
+def _shared(spark: SparkSession, arrays: Mapping[str, object]) -> Callable[[], dict[str, pa.Array]]:
+    """Send arrays to each executor as one file, which all its workers map into memory."""
+    folder, name = posixpath.split(scratch_path(spark, "automaton"))
+    path = f"{files.located(spark, folder)}/{name}"
+    lists = (pa.LargeListArray.from_arrays([0, len(each)], each) for each in arrays.values())
+    row, (system, location) = pa.record_batch(list(lists), list(arrays)), files.arrow_path(path)
+    with system.open_output_stream(location) as stream, pa.ipc.new_file(stream, row.schema) as file:
+        file.write(row)
+    spark.sparkContext.addFile(files.qualified(spark, path))
 
+    def load() -> dict[str, pa.Array]:
+        mapped = pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0)
+        return {column: mapped[column].values for column in mapped.schema.names}
 
-def _spelled(words: Sequence[bytes]) -> str:
-    """The form the automaton reads. The outer spaces keep a match from starting inside a word."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    return load
 
 
-def _word_edges(text: bytes) -> np.ndarray:
-    """Each word's start and end in the original text, in code points."""
-    normal = np.frombuffer(text.translate(_NORMAL_BYTES), np.uint8)
+def _word_edges(text: pa.Array) -> np.ndarray:
+    """Each word's start and end in one original text, in code points."""
+    normal, _ = flat_bytes(normalised(text))
     starts_character = normal >> 6 != 0b10
     in_word = normal[starts_character] != ord(" ")
     return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes) -> tuple[int, list[str], list[tuple]]:
-    """A text's number of words, the items found in it, and its maximal runs of hit words."""
-    words = _words(text)
-    spelled = _spelled(words)
-    matches = list(automaton.iter(spelled)) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
-
-    last_spaces, windows = zip(*matches)
-    spaces = np.flatnonzero(np.frombuffer(spelled.encode("latin-1"), np.uint8) == ord(" "))
-    ends = np.searchsorted(spaces, last_spaces)
-    firsts = ends - [length for length, _ in windows]
-    opened, closed = (np.bincount(each, minlength=len(spaces)) for each in (firsts, ends))
-    runs = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2)
-    edges = _word_edges(text)
-    spans = [(edges[first, 0], edges[end - 1, 1], first, end) for first, end in runs]
-    return len(words), sorted(set().union(*{items for _, items in windows})), spans
-
-
-def _item_windows(
-    benchmark: DataFrame, item_id: str, fields: Sequence[str], window_words: int
-) -> DataFrame:
-    """Each distinct window of each item."""
-
-    def windows_of(text: bytes) -> list[str]:
-        words = _words(text)
-        starts = range(max(len(words) - window_words, 0) + 1) if words else ()
-        return [_spelled(words[start : start + window_words]) for start in starts]
-
-    def analysis(texts: pa.Array) -> list[list[list[str]]]:
-        return [[windows_of(text) for text in utf8(texts)]]
-
-    passages = benchmark.select(
-        F.col(item_id).cast("string").alias("item_id"),
-        F.explode(F.array(*(F.col(field).cast("string") for field in fields))).alias("text"),
-    )
-    windows = analysed("text", "windows array<string>", lambda: analysis)["windows"]
-    return passages.select("item_id", F.explode(windows).alias("window")).distinct()
-
-
-def _findings(windows: DataFrame, text: str) -> Column:
-    """What the automaton of some windows, whose size the caller has bounded, finds in a text."""
-    automaton = ahocorasick.Automaton()
-    grouped = windows.toArrow().group_by("window").aggregate([("item_id", "distinct")])
-    for row in grouped.to_pylist():
-        window = row["window"]
-        automaton.add_word(window, (window.count(" ") - 1, frozenset(row["item_id_distinct"])))
-    automaton.make_automaton()
-    shared = windows.sparkSession.sparkContext.broadcast(automaton)
-
-    def analysis(texts: pa.Array) -> list[tuple]:
-        return list(zip(*(_scan(shared.value, each) for each in utf8(texts))))
-
-    return analysed(text, _FINDINGS, lambda: analysis)
-
-
-def _combined(earlier: Column, later: Column) -> Column:
-    """The findings of two automata as one would have reported them."""
-
-    def extend(runs: Column, span: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"])).withField(
-            "end_word", F.greatest(last["end_word"], span["end_word"])
-        )
-        merged = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
-        touching = span["first_word"] <= last["end_word"]
-        return F.when(touching, merged).otherwise(F.array_append(runs, span))
-
-    spans = F.sort_array(F.concat(earlier["hit_spans"], later["hit_spans"]))
-    return F.struct(
-        later["n_words"].alias("n_words"),
-        F.sort_array(F.array_union(earlier["item_ids"], later["item_ids"])).alias("item_ids"),
-        F.aggregate(spans, F.array().cast(_SPANS), extend).alias("hit_spans"),
-    )
+class _Scanner:
+    """Runs the automaton over a task's texts."""
+
+    def __init__(self, arrays: dict[str, pa.Array], window_words: int):
+        self._vocabulary, self._item_ids = arrays.pop("vocabulary"), arrays.pop("item_ids")
+        numbers = {name: array.to_numpy() for name, array in arrays.items()}
+        self._automaton = WordAutomaton(numbers, window_words)
+
+    def _findings(
+        self, text: pa.Array, firsts: np.ndarray, ends: np.ndarray, states: np.ndarray
+    ) -> tuple[int, list[str], list[tuple]]:
+        """One text's number of hit words, its items, and its maximal runs of hit words."""
+        edges = _word_edges(text)
+        opened, closed = (np.bincount(at, minlength=len(edges) + 1) for at in (firsts, ends))
+        is_hit = np.cumsum(opened - closed) > 0
+        runs = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2)
+        spans = [(edges[first, 0], edges[end - 1, 1], first, end) for first, end in runs]
+        items = self._item_ids.take(self._automaton.passages_of(states)).drop_null().unique()
+        return is_hit.sum(), sorted(items.to_pylist()), spans
+
+    def __call__(self, texts: pa.Array) -> list:
+        words = alphanumeric_words(texts)
+        numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(UNKNOWN).to_numpy()
+        n_words = np.bincount(words.owner, minlength=len(texts))
+        stream = np.insert(numbers[words.ids], np.cumsum(n_words), UNKNOWN)
+        ends, lengths, states = self._automaton.scan(stream)
+
+        starts, findings = edges_of(n_words + 1), [(0, [], [])] * len(texts)
+        owners = np.searchsorted(starts, ends) - 1
+        for number in np.unique(owners):
+            own = owners == number
+            own_ends = ends[own] - starts[number]
+            matches = (own_ends - lengths[own], own_ends, states[own])
+            findings[number] = self._findings(texts.slice(number, 1), *matches)
+        return [n_words, *zip(*findings)]
 
 
 def find_contamination(
@@ -127,16 +97,16 @@ def find_contamination(
     *,
     window_words: int = WINDOW_WORDS,
     fields: Sequence[str] = ("text",),
-    max_pattern_bytes: int = 8 << 20,
+    max_benchmark_bytes: int = 256 << 20,
     item_id: str = "item_id",
     text: str = "text",
 ) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of a benchmark window.
 
     A window is `window_words` consecutive words of one of an item's `fields`, such as its question
-    and its answer, or all the words of a shorter field. The automaton takes up to 50 bytes of
-    memory per byte of its windows. If those exceed `max_pattern_bytes`, they are dealt out to
-    several automata that read the documents in turn, with the same result.
+    and its answer, or all the words of a shorter field. The automaton takes about seven times the
+    benchmark's size on each executor, and thirty times while the submitting machine builds it. A
+    benchmark beyond `max_benchmark_bytes` is refused before it is fetched.
 
     Adds `n_words`, `n_hit`, `item_ids` (sorted as strings) and `hit_spans`, in place of any columns
     of those names. A span is a maximal run of hit words, with `start` and `end` in code points of
@@ -148,26 +118,18 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    windows = materialize(_item_windows(benchmark, item_id, fields, window_words))
-    pattern_bytes = windows.agg(F.sum(F.length("window"))).first()[0] or 1
-    n_automata = math.ceil(pattern_bytes / max_pattern_bytes)
-    share = F.pmod(F.xxhash64("window", "item_id"), F.lit(n_automata))
-
-    found = _findings(windows.where(share == 0), text)
-    for number in range(1, n_automata):
-        # Storing each pass keeps Spark from running all automata in one task.
-        docs = materialize(docs.withColumn("hit_spans", found))
-        found = _combined(F.col("hit_spans"), _findings(windows.where(share == number), text))
-    n_hit = F.aggregate(
-        found["hit_spans"],
-        F.lit(0).cast("bigint"),
-        lambda total, span: total + span["end_word"] - span["first_word"],
-    )
-    return docs.withColumns(
-        {
-            "n_words": found["n_words"],
-            "n_hit": n_hit,
-            "item_ids": found["item_ids"],
-            "hit_spans": found["hit_spans"],
-        }
-    )
+    passages = benchmark.select(
+        F.col(item_id).cast("string").alias("item_id"),
+        F.explode(F.array(*map(whole_text, fields))).alias("text"),
+    ).distinct()
+    size = passages.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size:,} bytes; raise max_benchmark_bytes or split it")
+
+    item_ids, texts = (column.combine_chunks() for column in passages.toArrow().columns)
+    words = alphanumeric_words(texts)
+    lengths = np.bincount(words.owner, minlength=len(texts))
+    arrays = WordAutomaton.build(words.ids, lengths, window_words).arrays
+    arrays |= {"vocabulary": words.vocabulary, "item_ids": item_ids}
+    load = _shared(docs.sparkSession, arrays)
+    return with_analysis(docs, text, _FINDINGS, lambda: _Scanner(load(), window_words))

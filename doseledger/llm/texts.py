@@ -25,7 +25,6 @@ Model = TypeVar("Model")
 
 _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 2048
-# Maps A-Z to lower case, and the rest of ASCII but for letters and digits to a space.
 _NORMAL_BYTES = np.frombuffer(
     re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).lower()), np.uint8
 )
@@ -115,7 +114,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), owner)
 
 
+def normalised(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case, and a space for any other ASCII than letters and digits."""
+    data, edges = flat_bytes(texts)
+    return as_binary(_NORMAL_BYTES[data], edges).view(pa.large_string())
+
+
 def alphanumeric_words(texts: pa.Array) -> Words:
     """The runs of letters, digits and characters beyond ASCII, with A-Z in lower case."""
-    data, edges = flat_bytes(texts)
-    return split_words(as_binary(_NORMAL_BYTES[data], edges).view(pa.large_string()))
+    return split_words(normalised(texts))

@@ -2,11 +2,16 @@
 
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from doseledger.llm.decontamination import find_contamination
+from doseledger.llm.word_automaton import UNKNOWN, WordAutomaton
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose
+from tests.plans import plan_of, watch_plans
 
 ITEMS = "item_id bigint, text string"
 
@@ -32,20 +37,41 @@ def plain_search(text, items, size):
     return len(words), len(hit), sorted(str(item) for item in found - {None}), spans
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 150])
-def test_hits_items_and_offsets_with_one_automaton_or_several(table, max_pattern_bytes):
+@settings(deadline=None, database=None, max_examples=200)
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=9), max_size=5),
+    st.lists(st.integers(0, 3), max_size=40),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_occurrence_of_every_window(passages, text, window):
+    words = sum(passages, [])
+    text = [word if word in words else UNKNOWN for word in text + words] * 4
+    lengths = np.array(list(map(len, passages)), int)
+    automaton = WordAutomaton.build(np.array(words, int), lengths, window)
+    found = [
+        (end, length, passage)
+        for end, length, state in zip(*automaton.scan(np.array(text, int)))
+        for passage in automaton.passages_of([state])
+    ]
+    assert sorted(found) == sorted(
+        (end, size, number)
+        for number, passage in enumerate(passages)
+        if (size := min(len(passage), window))
+        for end in range(size, len(text) + 1)
+        if any(passage[at : at + size] == text[end - size : end] for at in range(len(passage)))
+    )
+
+
+@pytest.mark.parametrize("size", [1, 4, 10])
+def test_hits_items_and_offsets_are_those_of_a_plain_search(table, size):
     items = [(number, prose(number, number, "abé")) for number in range(2, 13)]
     items += [(20, None), (21, "?!"), (None, "x"), items[3], (2, "😀 İi"), (100, items[7][1])]
     texts = [*ODD_TEXTS, *(prose(seed, 200, "abéAB-") for seed in range(30))]
     texts += [f"😀é, {text.upper()}...{text.replace(' ', ' -- ')}" for _, text in items[:11]]
-    found = find_contamination(
-        table(DOCS, enumerate(texts)),
-        table(ITEMS, items),
-        window_words=4,
-        max_pattern_bytes=max_pattern_bytes,
-    )
+    docs = table(DOCS, enumerate(texts))
+    found = find_contamination(docs, table(ITEMS, items), window_words=size)
     assert by_id(found, "n_words", "n_hit", "item_ids", "hit_spans") == {
-        number: plain_search(text, items, 4) for number, text in enumerate(texts)
+        number: plain_search(text, items, size) for number, text in enumerate(texts)
     }
 
 
@@ -66,6 +92,18 @@ def test_odd_rows_and_the_end_of_a_very_long_text(table):
     assert_rows(found.select("doc_id", "n_words", "n_hit"), expected)
 
 
+def test_a_large_benchmark_takes_one_scan_and_no_copy_of_the_documents(table, monkeypatch):
+    items = [(number, prose(number, 100, "abcdefghijklmnop")) for number in range(8_000)]
+    docs = table(f"{DOCS}, marker int", [(n, f"x {items[n][1]}") for n in (0, 7_999)])
+    plans, benchmark = [], table(ITEMS, items)
+    watch_plans(monkeypatch, plans.append)
+    found = find_contamination(docs, benchmark)
+    assert "marker" not in "".join(plans) and plan_of(found).count("analyse_texts(") == 1
+    assert by_id(found, "n_hit", "item_ids") == {0: (100, ["0"]), 7_999: (100, ["7999"])}
+    with pytest.raises(ValueError, match="raise max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=10**6)
+
+
 def test_empty_tables(table):
     assert find_contamination(table(DOCS, []), table(ITEMS, [(1, "a")])).isEmpty()
     found = find_contamination(table(DOCS, [(1, "a b")]), table(ITEMS, []))
