@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from doseledger.llm.sampling import bounded_sample_per_group
 from doseledger.llm.texts import broadcast, byte_lengths, slices, utf8, whole_text, with_analysis
+from doseledger.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -138,15 +139,16 @@ def learn_languages(
     *,
     order: int = 4,
     texts_per_language: int = 2000,
-    max_grams: int = 2_000_000,
+    max_grams: int = 20_000_000,
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageProfiles:
     """Count contexts of up to `order` bytes in a sample of each language's whole texts.
 
-    The sample has at most `texts_per_language` distinct texts, so repeated rows count once. Only
-    the `max_grams` most frequent grams leave the cluster, which bounds the model at about 50 bytes
-    each. Rows with a null language, and null or empty texts, teach nothing.
+    The sample has at most `texts_per_language` distinct texts, so repeated rows count once. Every
+    gram in it is kept. The model is broadcast at about 50 bytes a gram, and one with more than
+    `max_grams` is refused before it is fetched. Rows with a null language, and null or empty texts,
+    teach nothing.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 0 and {_MAX_ORDER}")
@@ -164,12 +166,15 @@ def learn_languages(
         labelled.where("lang IS NOT NULL"), "lang", texts_per_language
     )
     counts = sample.mapInArrow(count, "lang string, gram bigint, n bigint")
-    totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # A gram's endings are at least as frequent and are smaller numbers, so they come before it.
-    kept = totals.orderBy(F.desc("n"), "gram", "lang").limit(max_grams).toArrow().to_pandas()
+    totals = materialize(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    if (n_grams := totals.count()) > max_grams:
+        raise ValueError(
+            f"the sample has {n_grams:,} grams, too many to broadcast;"
+            " lower texts_per_language or order, or raise max_grams"
+        )
     trees = {
         language: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy())
-        for language, rows in kept.groupby("lang")
+        for language, rows in totals.toArrow().to_pandas().groupby("lang")
     }
     return LanguageProfiles(order, trees)
 

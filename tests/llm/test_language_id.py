@@ -58,9 +58,25 @@ def test_code_lengths_are_exact(training, order):
     np.testing.assert_allclose(bits, expected, rtol=1e-12)
 
 
-@pytest.mark.parametrize("max_grams", [40, 10_000])
-def test_the_next_byte_has_total_probability_one_even_in_a_pruned_tree(training, max_grams):
-    tree = learn_languages(training, order=2, max_grams=max_grams).trees["aa"]
+def test_predictions_and_scores_follow_from_the_plain_code_lengths(table, training):
+    texts = [prose(seed, 1 + seed % 3, "bcdé") for seed in range(40)]
+    result = identify_languages(table(DOCUMENTS, enumerate(texts)), learn_languages(training))
+    for row in result.collect():
+        odds = {lang: 2 ** -plain_code_length(TRAINING[lang], row.text, 4) for lang in TRAINING}
+        assert row.lang_pred == max(odds, key=odds.get)
+        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()))
+
+
+def test_a_small_language_keeps_its_whole_tree_or_the_model_is_refused(table):
+    docs = table(DOCUMENTS, [(0, "xyz zy", "small"), (1, prose(1, 50_000), "large")])
+    bits = learn_languages(docs).code_lengths(pa.array(["zyx xyz"]))
+    assert bits[0, 1] == pytest.approx(plain_code_length(["xyz zy"], "zyx xyz", 4))
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        learn_languages(docs, max_grams=40)
+
+
+def test_the_next_byte_has_total_probability_one(training):
+    tree = learn_languages(training, order=2).trees["aa"]
     for older, newer in (b"ab", b" a", b"za", b"zz"):
         grams = (older + 1) << 18 | (newer + 1) << 9 | np.arange(1, 257)
         assert np.exp2(-tree.code_lengths(grams, 2)).sum() == pytest.approx(1)
