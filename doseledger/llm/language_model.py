@@ -1,55 +1,40 @@
 """Scoring texts with an n-gram model of the whole corpus, which no single machine has to hold.
 
 1. Texts are cut into blocks of bounded size, in the order they are read.
-2. Each block counts its distinct n-grams and sends them, by hash, to shards.
-3. Each shard adds up the counts and answers every block with the corpus counts it asked for.
+2. Each block counts its distinct n-grams and sends them, by hash, into a `count_exchange`.
+3. That adds up the counts and answers every block with the corpus counts it asked for.
 4. Each block builds the part of the backoff automaton that it can reach, and traverses it.
 
-Nothing is pruned or broadcast. A frequent word reaches its shard once per block, and copies fill
-blocks like any other text, so there is no hot key. The counts travel as compressed lists, since a
-row for each n-gram would be ten times the size of the corpus.
+Nothing is pruned or broadcast. A frequent word is sent once per block, and copies fill blocks like
+any other text, so there is no hot key.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doseledger.llm.backoff_automaton import BackoffAutomaton, NgramTrie
+from doseledger.llm.count_exchange import QUESTIONS, Answers, Butterfly, answered_totals, exchange
 from doseledger.llm.texts import slices, whole_text
 from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
-_ANSWERS = "block bigint, shard int, counts binary, n_tokens bigint, n_words bigint"
-_SHARDS_PER_BLOCK = 2
+_NODES_PER_BLOCK = 2
 _PROMPT_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A word's key is its hash with the lowest bit set. A longer n-gram's has the lowest byte cleared.
 _WORD_BIT = np.uint64(1)
 _LOW_BYTE = np.uint64(0xFF)
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, so their leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    block_end = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(block_end) for plane in planes]
-    return b"".join(blocks) + stream.flush()
-
-
-def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
-
-
 def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     """Store consecutive rows in compressed blocks, which fixes them for both later passes."""
 
@@ -90,77 +75,57 @@ def _keys(trie: NgramTrie) -> np.ndarray:
     return keys
 
 
-def _questions(block: int, trie: NgramTrie, n_shards: int) -> pa.RecordBatch:
-    """A block's n-grams for each shard: the gaps between their sorted keys, and their counts."""
+def _sorted_counts(trie: NgramTrie) -> tuple[np.ndarray, np.ndarray]:
     keys = _keys(trie)
     counts = trie.train_count[np.argsort(keys)]
     keys.sort()
-    edges = np.searchsorted(keys, np.arange(n_shards, dtype=np.uint64) * ((2**64 - 1) // n_shards))
-    edges = np.append(edges, len(keys))
-    shards = np.flatnonzero(np.diff(edges))
-    shares = [slice(edges[shard], edges[shard + 1]) for shard in shards]
-    return pa.record_batch(
-        {
-            "block": np.full(len(shards), block),
-            "shard": shards.astype(np.int32),
-            "gaps": [_packed(np.diff(keys[share], prepend=np.uint64(0))) for share in shares],
-            "counts": [_packed(counts[share]) for share in shares],
-        }
-    )
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    """One shard's corpus counts for each block. The first row also has the shard's word totals."""
-    asked = [np.cumsum(_unpacked(gaps)) for gaps in questions["gaps"]]
-    keys, key_of = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = np.concatenate([_unpacked(each) for each in questions["counts"]])
-    totals = np.bincount(key_of, counts).astype(np.int64)
-    answers = np.split(totals[key_of], np.cumsum([len(each) for each in asked[:-1]], dtype=int))
-    word_totals = totals[keys & _WORD_BIT > 0]
-    is_first = np.arange(len(asked)) == 0
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "counts": [_packed(answer) for answer in answers],
-            "n_tokens": is_first * word_totals.sum(),
-            "n_words": is_first * np.count_nonzero(word_totals),
-        }
-    )
+    return keys, counts
 
 
 def _counts_by_node(trie: NgramTrie, answers: pa.Table) -> np.ndarray:
     """Match a block's answers, which come in the order of their keys, to its n-grams."""
     unanswered, counts = np.argsort(_keys(trie)), np.empty(len(trie), np.int64)
-    for answer in map(_unpacked, answers.sort_by("shard")["counts"]):
+    for answer in answered_totals(answers):
         counts[unanswered[: len(answer)]] = answer
         unanswered = unanswered[len(answer) :]
     return counts
 
 
-def _stored_without_shuffle(rows: DataFrame) -> DataFrame:
-    """Store rows, and have Spark free their shuffle now and not at its next garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_PROMPT_CLEANUP)
-    settings.set(_PROMPT_CLEANUP, True)
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_PROMPT_CLEANUP, before)
+def _tidy_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session that frees each shuffle as soon as its query is done.
+
+    The counts' shuffle is twice the corpus, and would otherwise stay until a garbage collection.
+    """
+    copy = spark.newSession()
+    for name, value in (spark.conf.getAll | {_PROMPT_CLEANUP: "true"}).items():
+        if copy.conf.get(name, None) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
+def _reopened(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a table of another session."""
+    view = f"handed_over_{uuid.uuid4().hex}"
+    stored.createGlobalTempView(view)
+    rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return rows
 
 
-def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int) -> DataFrame:
-    """Every shard's answers to every block."""
+def _corpus_counts(blocks: DataFrame, order: int, block_bytes: int, fan_out: int) -> Answers:
+    """The corpus counts of every block's n-grams."""
+    spark = blocks.sparkSession
     full_blocks = math.ceil((blocks.agg(F.sum("size")).first()[0] or 0) / block_bytes)
-    n_shards = max(_SHARDS_PER_BLOCK * full_blocks, shuffle_partitions(blocks.sparkSession))
+    n_nodes = max(_NODES_PER_BLOCK * full_blocks, shuffle_partitions(spark))
+    network = Butterfly.of(n_nodes, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch["block"].to_pylist(), batch["rows"]):
-                yield _questions(block, _opened(content, order)[1], n_shards)
+                yield network.ask(block, *_sorted_counts(_opened(content, order)[1]))
 
-    questions = blocks.mapInArrow(ask, "block bigint, shard int, gaps binary, counts binary")
-    return _stored_without_shuffle(questions.groupBy("shard").applyInArrow(_answers, _ANSWERS))
+    answers = exchange(network, _reopened(blocks, _tidy_session(spark)).mapInArrow(ask, QUESTIONS))
+    return answers._replace(rows=_reopened(answers.rows, spark))
 
 
 def score_texts(
@@ -170,6 +135,7 @@ def score_texts(
     order: int = 3,
     prior: float = 1000.0,
     block_bytes: int = 12 << 20,
+    fan_out: int = 256,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -179,8 +145,9 @@ def score_texts(
     `prior` is the number of observations after which a history is trusted as much as the next
     shorter one. Words are told apart by 63 bits of a hash, and longer n-grams by 56.
 
-    A task needs about 25 times `block_bytes` in memory. Blocks and shards exchange one list for
-    each pair, so raise it with the corpus, to 256 MB at 100 TB. No score depends on it.
+    A task needs about 25 times `block_bytes` in memory. A block's counts are cut into at most
+    `fan_out` lists at a time, so they are routed in one step up to 1.5 GB of text, in two up to
+    400 GB, and in three up to 100 TB. No score depends on either setting.
 
     Returns, for each input row, the id, `held_out`, `n_tokens`, `n_known` (tokens that occur in
     training), `train_tokens` (all training tokens), `base_score` (the log10 probability by word
@@ -190,15 +157,14 @@ def score_texts(
     false, and a null id is carried along. Repeated rows each count and are each returned. Without
     training texts all scores are 0. An empty table gives no rows. Other columns are ignored.
     """
-    if order < 1 or not prior > 0:
-        raise ValueError("order and prior must be positive")
+    if order < 1 or not prior > 0 or fan_out < 2:
+        raise ValueError("order and prior must be positive, and fan_out at least 2")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(
         F.col(doc_id).alias("id"), is_held_out.alias("held_out"), whole_text(text).alias("text")
     )
     blocks = _blocks(rows, block_bytes)
-    answers = _corpus_counts(blocks, order, block_bytes)
-    n_tokens, n_words = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    answers, n_tokens, n_words = _corpus_counts(blocks, order, block_bytes, fan_out)
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         described, trie = _opened(block["rows"][0], order)
@@ -216,14 +182,14 @@ def score_texts(
         )
 
     schema = StructType([*rows.drop("text").schema.toNullable(), *StructType.fromDDL(_SCORES)])
-    by_block = answers.select("block", "shard", "counts").groupBy("block")
+    by_block = answers.groupBy("sender")
     scores = blocks.drop("size").groupBy("block").cogroup(by_block).applyInArrow(score, schema)
     return scores.select(
         F.col("id").alias(doc_id),
         "held_out",
         "n_tokens",
         "n_known",
-        F.lit(n_tokens or 0).cast("bigint").alias("train_tokens"),
+        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
         "base_score",
         "score",
     )
