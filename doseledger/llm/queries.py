@@ -121,6 +121,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             "record_id",
             "record_type",
             "refers_to",
+            "problem",
             F.col("page_id").cast("bigint"),
             F.length("payload").cast("bigint").alias("payload_bytes"),
             F.sha1("payload").alias("payload_digest"),
@@ -132,6 +133,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.coalesce(name, f"revisited.{name}").alias(name) for name in measures),
         "record_type",
         F.col("revisited.page_id").alias("refers_to"),
+        "problem",
     )
 
 

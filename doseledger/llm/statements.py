@@ -51,7 +51,7 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
     if(response = page_id, 'response', 'revisit') AS record_type,
-    nullif(response, page_id) AS refers_to
+    nullif(response, page_id) AS refers_to, NULL::TEXT AS problem
 FROM payloads
 """
 

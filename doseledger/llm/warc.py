@@ -23,9 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger import files
+from doseledger.files import arrow_path
 from doseledger.llm import warc_records
 from doseledger.llm.lookup import N_ROWS, lookup
+from doseledger.llm.runs import edges_of
 from doseledger.llm.warc_records import DamagedRecord
+from doseledger.scratch import materialize
+from doseledger.session import in_tasks
+from doseledger.sources.parquet import empty_table
 
 # The header behind each text column of a record. WARC-Page-ID is this library's own extension.
 _HEADERS = {
@@ -40,18 +45,14 @@ _HEADERS = {
 }
 _DESCRIPTION = [(name, pa.string()) for name in ["archive", *_HEADERS]]
 _RECORD = pa.schema([*_DESCRIPTION, ("payload", pa.binary()), ("problem", pa.string())])
-_SEGMENT = pa.schema(
-    [
-        ("origin", pa.string()),
-        ("description", pa.struct(_DESCRIPTION)),
-        ("number", pa.string()),
-        ("total_length", pa.string()),
-        ("block", pa.binary()),
-    ]
+# A part of an archive is a whole record, or a segment whose `payload` is its undecoded block.
+_PART = pa.schema(
+    [*_RECORD, *((name, pa.string()) for name in ("origin", "segment_number", "total_length"))]
 )
 _MEMBER = pa.schema([("member", pa.binary())])
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES, _BATCH_ROWS = 4 << 20, 4096
+_TASK_BYTES = 64 << 20
 # Spark's text writer ends each row with a separator. A gzip member ends with the highest byte of
 # its length, which is nearly always zero, so that byte is left for the writer to add.
 _MEMBER_END = b"\0"
@@ -140,6 +141,25 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return lookup(keyed, payloads.where(F.col(N_ROWS) > 1), "key", "identity").drop("key")
 
 
+def _files_in_tasks(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `path` of each file that a pattern names, dealt out to tasks by size."""
+    sizes = files.file_sizes(spark, pattern)
+    if not sizes:
+        return empty_table(spark, {"path": "string"})
+    offsets = edges_of(list(sizes.values()))
+    share = min(offsets[-1] // spark.sparkContext.defaultParallelism + 1, _TASK_BYTES)
+    return in_tasks(spark, pa.table({"path": list(sizes)}), offsets[:-1] // share)
+
+
+def _name_as_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the files that Spark has committed their extension. A retry skips those that have it."""
+    for batch in batches:
+        for system, location in map(arrow_path, batch["path"].to_pylist()):
+            if system.get_file_info(location).is_file:
+                system.move(location, f"{location.removesuffix('.txt')}.warc.gz")
+        yield batch
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -189,9 +209,8 @@ def write_archives(
     members = _with_originals(described, min_revisit_bytes).mapInArrow(serialise, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", _MEMBER_END.decode())
-    spark = pages.sparkSession
-    for name in files.list_names(spark, folder):
-        files.move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    written = _files_in_tasks(pages.sparkSession, files.literal(folder))
+    written.mapInArrow(_name_as_archives, written.schema).write.save(format="noop", mode="append")
 
 
 def _description(archive: str, headers: Mapping[str, str]) -> dict:
@@ -215,30 +234,23 @@ def _decoded(description: Mapping, block: bytes) -> dict:
     return {**description, "payload": payload}
 
 
-def _whole_records(archive: Mapping) -> Iterator[dict]:
-    try:
-        for headers, block in warc_records.records_in(archive["content"]):
-            if "warc-segment-number" not in headers:
-                yield _decoded(_description(archive["path"], headers), block)
-    except DamagedRecord as damage:
-        yield {"archive": archive["path"], "problem": str(damage)}
-
-
-def _segments(archive: Mapping) -> Iterator[dict]:
-    """An archive's segments up to any damage, which `_whole_records` reports."""
-    try:
-        for headers, block in warc_records.records_in(archive["content"]):
-            if "warc-segment-number" in headers:
-                origin = headers.get("warc-segment-origin-id")
-                yield {
-                    "origin": origin or headers.get("warc-record-id"),
-                    "description": None if origin else _description(archive["path"], headers),
-                    "number": headers["warc-segment-number"],
-                    "total_length": headers.get("warc-segment-total-length"),
-                    "block": block,
-                }
-    except DamagedRecord:
-        return
+def _parts(path: str) -> Iterator[dict]:
+    """An archive's whole records and segments, up to any damage, which is then reported."""
+    system, location = arrow_path(path)
+    with system.open_input_stream(location, compression=None) as stream:
+        try:
+            for headers, block in warc_records.records_in(stream):
+                if "warc-segment-number" in headers:
+                    yield _description(path, headers) | {
+                        "origin": headers.get("warc-segment-origin-id"),
+                        "segment_number": headers["warc-segment-number"],
+                        "total_length": headers.get("warc-segment-total-length"),
+                        "payload": block,
+                    }
+                else:
+                    yield _decoded(_description(path, headers), block)
+        except DamagedRecord as damage:
+            yield {"archive": path, "problem": str(damage)}
 
 
 def _reassembled(record: Mapping) -> dict:
@@ -264,31 +276,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Damage is reported in `problem`, beside a null payload: segments that are missing or contradict
     each other, a wrong total length or SHA-1 digest, or broken framing. A file that breaks off
-    gives its records up to there and one such row. A file is held whole in a task, so must be under
-    2 GB.
-    """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    gives its records up to there and one such row. An empty file or folder gives no rows.
 
-    def find_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for archive in _rows(batches) for record in _whole_records(archive))
-        return _batched(records, _RECORD, "payload")
+    Each file is read once, as a stream, and may have any size. What it holds is stored in scratch
+    space, from where only the segments are shuffled.
+    """
 
-    def find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (segment for archive in _rows(batches) for segment in _segments(archive))
-        return _batched(segments, _SEGMENT, "block")
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for archive in _rows(batches) for part in _parts(archive["path"]))
+        return _batched(parts, _PART, "payload")
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = ((_reassembled(record), record["n_stored"]) for record in _rows(batches))
         records = (record for record, n_stored in whole for _ in range(max(n_stored, 1)))
         return _batched(records, _RECORD, "payload")
 
+    parts = _files_in_tasks(spark, path).mapInArrow(read_parts, from_arrow_schema(_PART))
+    parts = materialize(parts.withColumn("is_whole", F.isnull("segment_number")), "is_whole")
     segment = F.struct(
-        F.col("number").try_cast("bigint").alias("number"),
+        F.col("segment_number").try_cast("bigint").alias("number"),
         F.col("total_length").try_cast("bigint").alias("total_length"),
-        "block",
+        F.col("payload").alias("block"),
     )
-    by_origin = archives.mapInArrow(find_segments, from_arrow_schema(_SEGMENT)).groupBy(
-        "origin", segment.alias("segment")
+    by_origin = (
+        parts.where("NOT is_whole")
+        .withColumn("description", F.when(F.isnull("origin"), F.struct("archive", *_HEADERS)))
+        .groupBy(F.coalesce("origin", "record_id").alias("origin"), segment.alias("segment"))
     )
     distinct = by_origin.agg(F.min("description").alias("first"), F.count("description").alias("n"))
     grouped = distinct.groupBy("origin").agg(
@@ -296,15 +309,16 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.sum("n").alias("n_stored"),
         F.sort_array(F.collect_list("segment")).alias("segments"),
     )
-    schema = from_arrow_schema(_RECORD)
-    return archives.mapInArrow(find_whole, schema).union(grouped.mapInArrow(reassemble, schema))
+    reassembled = grouped.mapInArrow(reassemble, from_arrow_schema(_RECORD))
+    return parts.where("is_whole").select(_RECORD.names).union(reassembled)
 
 
 def with_revisited(records: DataFrame, *columns: str) -> DataFrame:
     """Add `revisited`, a struct of some `columns` of the record that each revisit refers to.
 
-    It is null for other records and where that record is absent. `records` is read three times, so
-    it should be a stored table.
+    It is null for other records and where that record is absent, and replaces any column of its
+    name. Every row stays, and an empty table gives none. `records` is read three times, so it
+    should be a stored table.
     """
     target = F.coalesce("refers_to", "record_id", "archive")
     keyed = records.drop("revisited").select(F.struct("*").alias("record"), target.alias("target"))

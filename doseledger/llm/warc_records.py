@@ -6,10 +6,14 @@ import gzip
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from io import BytesIO
+from io import BufferedReader, BytesIO
+from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_PIECE_BYTES = 1 << 20
+# Writers cut longer records into segments, so a greater length is taken to be corrupt.
+_MAX_BLOCK_BYTES = 1 << 30
 _CHUNK_START = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 
@@ -58,25 +62,40 @@ def compressed_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(b"".join([head, _BLANK_LINE, block, _BLANK_LINE]), 1, mtime=0)
 
 
-def records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers, with names in lower case, and the block of each record of a WARC file."""
-    stream = BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+def _block(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a corrupt length claims no more memory than the archive can fill."""
+    if not 0 <= length <= _MAX_BLOCK_BYTES:
+        raise ValueError("no block can have this length")
+    pieces = []
+    while length and (piece := stream.read(min(length, _PIECE_BYTES))):
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
+
+
+def records_in(archive: bytes | BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The headers, with names in lower case, and the block of each record of a WARC file.
+
+    A stream is read one record at a time.
+    """
+    source = BytesIO(archive) if isinstance(archive, bytes) else archive
+    stream = BufferedReader(source, _PIECE_BYTES)
+    if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream, mode="rb")
     try:
-        while version := stream.readline():
+        while version := stream.readline(_PIECE_BYTES):
             if not version.startswith(b"WARC/"):
                 raise ValueError("no WARC version line")
             headers, name = {}, None
-            while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
+            while line := stream.readline(_PIECE_BYTES).decode(errors="replace").rstrip("\r\n"):
                 if line[0] in " \t":
                     headers[name] += f" {line.strip()}"
                 else:
                     name, value = line.split(":", 1)
                     headers[name := name.lower()] = value.strip()
-            block = stream.read(int(headers["content-length"]))
+            block = _block(stream, int(headers["content-length"]))
             if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
                 raise ValueError("the block is not as long as declared")
             yield headers, block
-    except (EOFError, KeyError, OSError, OverflowError, ValueError, zlib.error) as error:
+    except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
         raise DamagedRecord("unreadable archive") from error

@@ -10,6 +10,7 @@ from doseledger.llm.warc_records import DamagedRecord, records_in, response_payl
 from doseledger.scratch import materialize
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose
+from tests.plans import watch_plans
 
 PAGES = "page_id bigint, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\nServer: test\r\n\r\n"
@@ -121,6 +122,18 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
     )
 
 
+def test_a_corrupt_length_is_a_problem_and_archives_are_read_once(spark, tmp_path, monkeypatch):
+    sound = record(b"HTTP/1.1 200 OK\r\n\r\nfine")
+    for length in (10**15, 10**9, -1):
+        corrupt = sound.replace(b"Length: 23", b"Length: %d" % length)
+        (tmp_path / f"{length}.warc.gz").write_bytes(gzip.compress(sound + corrupt + sound))
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    records = read_archives(spark, str(tmp_path)).select("payload", "problem")
+    assert_rows(records, [(b"fine", None), (None, "unreadable archive")] * 3)
+    assert "".join(plans).count("read_parts(") == 1
+
+
 def test_no_pages_give_an_empty_archive(spark, table, tmp_path):
     write_archives(table(PAGES, []), str(tmp_path / "empty"))
     assert with_revisited(read_archives(spark, str(tmp_path / "empty")), "payload").isEmpty()
