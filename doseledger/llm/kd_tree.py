@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
+from doseledger.llm.runs import edges_of
+
 _ROOT = 1
 _LEAF_POINTS = 64
+# More than a matrix product can be off by, relative to the squared lengths that go into it.
+_ROUNDING = 1e-13
 
 
 def depth_for(n_points: int, leaf_points: int) -> int:
@@ -49,6 +54,11 @@ class KdTree:
             nodes = 2 * nodes + (points[rows, self._axis[nodes]] > self._cut[nodes])
         return nodes - self.n_leaves
 
+    def gaps_to(self, leaf: int, points: np.ndarray) -> np.ndarray:
+        """The squared distance of each point from a leaf."""
+        node = self.n_leaves + leaf
+        return squared_lengths(points - points.clip(self._low[node], self._high[node]))
+
     def leaves_near(self, point: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
         """The leaves within a squared distance of a point, nearest first, and their own."""
         nodes, gaps = np.array([_ROOT]), np.zeros(1)
@@ -64,31 +74,37 @@ class PointIndex:
     """Some points, sorted into the leaves of a tree of their own."""
 
     def __init__(self, points: np.ndarray):
-        self._points = points
         self._tree = KdTree(points, depth_for(len(points), _LEAF_POINTS))
         leaves = self._tree.leaves_of(points)
-        sizes = np.bincount(leaves, minlength=self._tree.n_leaves)
-        self._members = np.split(np.argsort(leaves, kind="stable"), np.cumsum(sizes)[:-1])
+        self._rows = np.argsort(leaves, kind="stable")
+        self._points = points[self._rows]
+        self._edges = edges_of(np.bincount(leaves, minlength=self._tree.n_leaves))
+
+    def _distances(self, queries: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Squared distances, rounded down. A leaf beyond a query's limit is left at infinity."""
+        distances = np.full((len(queries), len(self._points)), np.inf)
+        for leaf, (start, end) in enumerate(pairwise(self._edges)):
+            near = np.flatnonzero(self._tree.gaps_to(leaf, queries) <= limits)
+            some, points = queries[near], self._points[start:end]
+            lengths = squared_lengths(some)[:, None] + squared_lengths(points)
+            distances[near, start:end] = lengths * (1 - _ROUNDING) - 2 * some @ points.T
+        return distances
 
     def nearest_first(
-        self, point: np.ndarray, limit: float, step: int
-    ) -> Iterator[tuple[np.ndarray, float]]:
-        """The rows within a squared distance, nearest first and up to `step` at a time.
+        self, queries: np.ndarray, limits: np.ndarray, step: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For many queries at once, the rows within their squared `limits`, in widening shells.
 
-        With them comes a squared distance that no later row is nearer than. Leaves are opened as
-        needed, twice as many each time, and a row waits until no closed leaf can hold a nearer one.
+        A shell is pairs of a query and a row. The first has each query's `step` nearest rows, and
+        each further one reaches twice as many. The caller may lower `limits` in between.
         """
-        leaves, gaps = self._tree.leaves_near(point, limit)
-        rows, distances, opened = np.zeros(0, int), np.zeros(0), 0
-        while opened < len(leaves):
-            more = np.concatenate([self._members[leaf] for leaf in leaves[opened : 2 * opened + 1]])
-            opened = 2 * opened + 1
-            frontier = gaps[opened] if opened < len(leaves) else limit
-            rows = np.concatenate([rows, more])
-            distances = np.concatenate([distances, squared_lengths(self._points[more] - point)])
-            ready = np.flatnonzero(distances <= frontier)
-            ready = ready[np.argsort(distances[ready], kind="stable")]
-            for start in range(0, len(ready), step):
-                portion = ready[start : start + step]
-                yield rows[portion], distances[portion[-1]]
-            rows, distances = rows[distances > frontier], distances[distances > frontier]
+        distances = self._distances(queries, limits)
+        ranks = step * 2 ** np.arange(depth_for(len(self._points), step) + 1)
+        radii = np.sort(distances)[:, ranks.clip(max=len(self._points)) - 1]
+        reached = np.full(len(queries), -np.inf)
+        for radius in radii.T:
+            active, radius = np.flatnonzero(reached < limits), np.minimum(radius, limits)
+            own = distances[active]
+            pairs = np.nonzero((own > reached[active, None]) & (own <= radius[active, None]))
+            yield active[pairs[0]], self._rows[pairs[1]]
+            reached = radius

@@ -14,13 +14,13 @@ tells which other cells the stopping test cannot rule out, and only those are se
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.llm.kd_tree import KdTree, PointIndex, depth_for, squared_lengths
 from doseledger.llm.sampling import bounded_sample
@@ -30,8 +30,11 @@ from doseledger.session import shuffle_partitions
 
 _QUERY = ["query_id", "query_digest"]
 _TILE = ["cell", "part", "block"]
-_FOUND = "query_id bigint, query_digest bigint, id bigint, score double"
-_VERIFIED_AT_ONCE = 128
+_FOUND = pa.schema({**dict.fromkeys([*_QUERY, "id"], pa.int64()), "score": pa.float64()})
+# A search starts with this many times k points.
+_FIRST_SHELL = 16
+_PAIRS_AT_ONCE = 1 << 20
+_COMPONENTS_AT_ONCE = 1 << 17
 _MIN_SAMPLED_PER_CELL = 8
 _QUERIES_PER_BLOCK = 4096
 # The squares of larger components would overflow.
@@ -63,13 +66,24 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """The rows with an id and a vector that is finite and not zero."""
     named = rows.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    finite = F.forall("vector", lambda component: F.abs(component) < _LARGEST_COMPONENT)
+    finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     not_zero = F.exists("vector", lambda component: component != 0)
     return named.where(F.col("id").isNotNull() & finite & not_zero)
 
 
+def _common_length(rows: DataFrame) -> int:
+    """The length of some usable vectors. Any that cannot be measured fail the job here."""
+    size, largest = F.size("vector"), F.array_max(F.transform("vector", lambda each: F.abs(each)))
+    shortest, longest, component = rows.agg(F.min(size), F.max(size), F.max(largest)).first()
+    if shortest != longest:
+        raise ValueError(f"the vectors differ in length, from {shortest} to {longest}")
+    if (component or 0) >= _LARGEST_COMPONENT:
+        raise ValueError(f"a component of {component} is too large to square")
+    return longest or 1
+
+
 def _projected(rows: DataFrame, directions: np.ndarray) -> DataFrame:
-    """Store the distinct vectors of the right length, each with its projected `point`."""
+    """Store the distinct vectors, each with its projected `point`."""
     length, n_projections = directions.shape
 
     def project(vectors: pa.Array) -> pa.Array:
@@ -78,8 +92,28 @@ def _projected(rows: DataFrame, directions: np.ndarray) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * n_projections, points.ravel())
 
     point = F.arrow_udf(project, "array<double>")("vector")
-    distinct = rows.where(F.size("vector") == length).distinct()
-    return materialize(distinct.withColumns({"digest": F.xxhash64("vector"), "point": point}))
+    described = {"digest": F.xxhash64("vector"), "point": point}
+    return materialize(rows.distinct().withColumns(described))
+
+
+class _Best:
+    """The k nearest so far for each of some queries, and the `bounds` that a newcomer must meet."""
+
+    def __init__(self, bounds: np.ndarray, k: int):
+        self.bounds, self._k = bounds.copy(), k
+        self.ids = np.zeros((len(bounds), k), np.int64)
+        self.distances = np.full((len(bounds), k), np.inf)
+
+    def add(self, queries: np.ndarray, ids: np.ndarray, distances: np.ndarray) -> None:
+        if not len(touched := np.unique(queries)):
+            return
+        queries = np.concatenate([queries, touched.repeat(self._k)])
+        ids = np.concatenate([ids, self.ids[touched].ravel()])
+        distances = np.concatenate([distances, self.distances[touched].ravel()])
+        ranked = np.lexsort((ids, distances, queries))
+        kept = ranked[np.searchsorted(queries[ranked], touched)[:, None] + np.arange(self._k)]
+        self.ids[touched], self.distances[touched] = ids[kept], distances[kept]
+        self.bounds[touched] = np.minimum(self.bounds[touched], self.distances[touched, -1])
 
 
 @dataclass(frozen=True)
@@ -102,33 +136,35 @@ class _Search:
         outranked[span:] = (vectors[span:] == vectors[:-span]).all(axis=1)
         return part.filter(~outranked)
 
-    def _found(self, queries: pa.Table, part: pa.Table) -> Iterator[tuple[int, int, int, float]]:
-        ids, vectors = part["id"].to_numpy(), _matrix(part["vector"], self.length)
-        index = PointIndex(_matrix(part["point"], self.n_projections))
-        for query_id, digest, bound, vector, point in zip(
-            queries["query_id"].to_pylist(),
-            queries["query_digest"].to_pylist(),
-            queries["bound"].to_pylist(),
-            _matrix(queries["query_vector"], self.length),
-            _matrix(queries["query_point"], self.n_projections),
-        ):
-            best: list[tuple[float, int]] = []
-            limit = self.stretch * bound**2
-            for rows, reached in index.nearest_first(point, limit, _VERIFIED_AT_ONCE):
-                distances = np.sqrt(squared_lengths(vectors[rows] - vector))
-                near = (distances <= bound) & (ids[rows] != query_id)
-                best = sorted([*best, *zip(distances[near], ids[rows[near]])])[: self.k]
-                if len(best) == self.k:
-                    bound = best[-1][0]
-                if reached > self.stretch * bound**2:
-                    break
-            yield from ((query_id, digest, neighbour, distance) for distance, neighbour in best)
+    def _nearest(
+        self, queries: pa.Table, index: PointIndex, ids: np.ndarray, vectors: np.ndarray
+    ) -> pa.Table:
+        own_ids, best = queries["query_id"].to_numpy(), _Best(queries["bound"].to_numpy(), self.k)
+        asked = _matrix(queries["query_vector"], self.length)
+        limits = self.stretch * best.bounds**2
+        points = _matrix(queries["query_point"], self.n_projections)
+        for shell in index.nearest_first(points, limits, _FIRST_SHELL * self.k):
+            n_portions = len(shell[0]) * self.length // _COMPONENTS_AT_ONCE + 1
+            for query, row in np.array_split(np.stack(shell), n_portions, axis=1):
+                distances = np.sqrt(squared_lengths(vectors[row] - asked[query]))
+                near = (distances <= best.bounds[query]) & (ids[row] != own_ids[query])
+                best.add(query[near], ids[row[near]], distances[near])
+            # The stopping test: a shell beyond this is unlikely to hold anything nearer.
+            limits[:] = self.stretch * best.bounds**2
+        query, place = np.nonzero(np.isfinite(best.distances))
+        found = [best.ids[query, place], best.distances[query, place]]
+        return pa.table([*queries.select(_QUERY).take(query).columns, *found], schema=_FOUND)
 
     def run(self, queries: pa.Table, part: pa.Table) -> pa.Table:
         """Each query's nearest neighbours in this part, as far as they are within its `bound`."""
-        found = self._found(queries, self._contenders(part)) if len(queries) and len(part) else ()
-        fields = [*((name, pa.int64()) for name in [*_QUERY, "id"]), ("score", pa.float64())]
-        return pa.Table.from_struct_array(pa.array(list(found), pa.struct(fields)))
+        if not len(queries) or not len(part):
+            return _FOUND.empty_table()
+        part = self._contenders(part)
+        index = PointIndex(_matrix(part["point"], self.n_projections))
+        ids, vectors = part["id"].to_numpy(), _matrix(part["vector"], self.length)
+        step = _PAIRS_AT_ONCE // len(part) + 1
+        blocks = (queries.slice(start, step) for start in range(0, len(queries), step))
+        return pa.concat_tables(self._nearest(block, index, ids, vectors) for block in blocks)
 
 
 def _visit(visits: DataFrame, indexed: DataFrame, search: _Search) -> DataFrame:
@@ -148,7 +184,8 @@ def _visit(visits: DataFrame, indexed: DataFrame, search: _Search) -> DataFrame:
         side.toDF(*side.columns).repartition(width, *_TILE).groupBy(_TILE)
         for side in (queries, parts)
     )
-    return left.cogroup(right).applyInArrow(lambda some, part: search.run(some, part), _FOUND)
+    schema = from_arrow_schema(_FOUND)
+    return left.cogroup(right).applyInArrow(lambda some, part: search.run(some, part), schema)
 
 
 def nearest_neighbours(
@@ -156,9 +193,9 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     *,
-    confidence: float = 0.99,
-    n_projections: int = 10,
-    cell_rows: int = 8192,
+    confidence: float = 0.97,
+    n_projections: int = 24,
+    cell_rows: int = 4096,
     sample_rows: int = 131_072,
     seed: int = 0,
     vec_id: str = "vec_id",
@@ -174,15 +211,16 @@ def nearest_neighbours(
     distance in double precision. Ties go to the smaller id. With fewer than `k` candidates all are
     returned.
 
-    Rows take no part if their id is null, or their vector is null, empty or zero, holds a component
-    that is null, not finite or too large to square, or has another length than most `vectors`.
-    Repeated rows count once, while different vectors under one id are searched for separately.
-    If either table is empty there are no rows. Other columns are ignored.
+    Rows take no part if their id is null, or their vector is null, empty or zero, or holds a
+    component that is null or not finite. Other vectors of unequal length, or with a component too
+    large to square, fail the job. Repeated rows count once, while different vectors under one id
+    are searched for separately. If either table is empty there are no rows. Other columns are
+    ignored.
     """
     if k < 1 or n_projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and n_projections must be positive, and confidence between 0 and 1")
-    candidates = _usable(vectors, vec_id, vector)
-    length = candidates.agg(F.mode(F.size("vector"), True)).first()[0] or 1
+    candidates, queries = (_usable(rows, vec_id, vector) for rows in (vectors, queries))
+    length = _common_length(candidates.union(queries))
     directions = np.random.default_rng(seed).standard_normal((length, n_projections))
     search = _Search(k, chi_square_quantile(confidence, n_projections), length, n_projections)
 
@@ -208,7 +246,7 @@ def nearest_neighbours(
         "part", F.pmod(F.xxhash64("id", "digest"), "n_parts")
     )
 
-    asked = _projected(_usable(queries, vec_id, vector), directions)
+    asked = _projected(queries, directions)
     asked = asked.toDF(*(f"query_{name}" for name in asked.columns))
     asked = asked.withColumn("home", cell_of("query_point"))
     home_part = F.pmod(F.xxhash64(*_QUERY), "n_parts")

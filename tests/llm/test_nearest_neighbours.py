@@ -33,11 +33,22 @@ def test_chi_square_quantiles_match_the_tables():
 def test_points_come_nearest_first(limit):
     points = np.random.default_rng(0).standard_normal((3000, 4)).round(1)
     points[:1000] = points[0]
-    distances = ((points - points[1500]) ** 2).sum(axis=1)
-    portions = PointIndex(points).nearest_first(points[1500], limit + 1e-9, 50)
-    rows = np.concatenate([rows for rows, _ in portions])
-    assert sorted(rows) == list(np.flatnonzero(distances <= limit + 1e-9))
-    assert (np.diff(distances[rows]) > -1e-12).all()
+    queries = points[[0, 1500, 2999]]
+    shells = list(PointIndex(points).nearest_first(queries, np.full(3, limit + 1e-9), 50))
+    for number, query in enumerate(queries):
+        distances = ((points - query) ** 2).sum(axis=1)
+        own = [rows[asking == number] for asking, rows in shells]
+        assert sorted(np.concatenate(own)) == list(np.flatnonzero(distances <= limit + 1e-9))
+        assert (np.diff(np.concatenate([np.sort(distances[rows]) for rows in own])) > -1e-9).all()
+
+
+def test_a_search_ends_when_its_limit_is_lowered():
+    points = np.random.default_rng(0).standard_normal((3000, 4))
+    limits, seen = np.full(2, np.inf), []
+    for asking, _ in PointIndex(points).nearest_first(points[:2], limits, 50):
+        seen.extend(asking)
+        limits[0] = 0
+    assert np.bincount(seen).tolist() == [50, 3000]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -56,7 +67,7 @@ def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(table, spread,
 
 
 def test_odd_rows_ties_and_too_few_candidates(table):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [1e200, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [0.0] * 3]
     rows = [(1, [1.0, 0.0]), (9, [1.0, 2.0]), (9, [1.0, 2.0]), (4, [1.0, -2.0]), (7, [1.0, 0.0])]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, 20)]
     vectors = table(f"{VECTORS}, score int, cell int, id int", rows)
@@ -65,6 +76,13 @@ def test_odd_rows_ties_and_too_few_candidates(table):
     assert_rows(found, [*of_one, (9, 1, 1, 2.0), (9, 2, 7, 2.0), (9, 3, 4, 4.0)])
 
 
+@pytest.mark.parametrize(("odd", "reason"), [([1.0] * 3, "length"), ([-1e200, 1.0], "too large")])
+def test_a_vector_that_cannot_be_measured_is_never_dropped_silently(table, odd, reason):
+    vectors = table(VECTORS, [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, odd)])
+    with pytest.raises(ValueError, match=reason):
+        nearest_neighbours(vectors, vectors.limit(1))
+
+
 def test_empty_tables(table):
     none, one = table(VECTORS, []), table(VECTORS, [(1, [1.0])])
     assert nearest_neighbours(none, one).isEmpty() and nearest_neighbours(one, none).isEmpty()
