@@ -3,7 +3,8 @@
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds
 `documents`, `labels` and `benchmark`. A stage's result is stored as Parquet in the shared scratch
 folder and read again by the next, so a lost executor never costs more than the stage at hand.
-All stages but the last return the columns that they were given. An empty table stays empty.
+All stages but the last return the columns that they were given, whatever their names. Every stage
+reads even a very long text whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doseledger.files import OwnFolder
 from doseledger.llm.decontamination import find_contamination
 from doseledger.llm.mixing import mix_sources
 from doseledger.llm.personal_data import mask_personal_data
 from doseledger.llm.quality import learn_quality, score_quality
 from doseledger.llm.queries import read_table
 from doseledger.llm.simhash import drop_near_duplicates
-from doseledger.scratch import materialize
+from doseledger.schemas import require_columns
+from doseledger.scratch import scratch_path
+
+_LENGTH = {"n_chars": "bigint"}
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -34,10 +39,12 @@ def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled neighbours reject.
 
-    A null or empty text gets the mean label. Copies share one fate. Without labels all stay.
+    A text that is null, empty or only white space goes too. Copies share one fate. Without labels
+    all other documents stay.
     """
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
-    return _unwrapped(score_quality(_wrapped(docs), model).where("predicted = 1"), docs)
+    written = _wrapped(docs).where(F.col("text").rlike(r"\S"))
+    return _unwrapped(score_quality(written, model).where("predicted = 1"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +56,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage anywhere. Null and empty texts stay."""
+    """Drop the documents that hold a benchmark passage anywhere.
+
+    Null and empty texts stay, and repeated rows share one fate.
+    """
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _unwrapped(found.where("n_hit = 0"), docs)
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and correct `n_chars`. Every row stays, those without any unchanged."""
+    require_columns(docs, _LENGTH, "documents")
     n_chars = F.when(F.col("n_masked") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
     masked = mask_personal_data(_wrapped(docs))
     corrected = F.col("others").withField("n_chars", n_chars)
@@ -65,9 +76,10 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample and shuffle, so that each source weighs the square root of its characters.
 
-    A null source is one of its own. The columns of `mix_sources` replace any of the same name.
+    A null source is one of its own, and repeated rows are drawn equally often. The columns of
+    `mix_sources` replace any of the same name.
     """
-    return mix_sources(docs, size="n_chars")
+    return mix_sources(require_columns(docs, _LENGTH, "documents"), size="n_chars")
 
 
 STAGES = [
@@ -80,9 +92,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. The mixture comes back in its shuffled order."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. The mixture comes back in its shuffled order.
+
+    A stage's scratch table is removed once the next is stored, so two exist at a time at most.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     *cleaning, (_, last) = STAGES
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in cleaning:
+        kept, folder = stage(spark, docs, sf_dir), OwnFolder(spark, scratch_path(spark, name))
+        kept.write.parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(kept.schema).parquet(folder.path), folder
     return last(spark, docs, sf_dir)

@@ -1,14 +1,17 @@
 """The pipeline's stages on a made-up corpus with planted cases."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from doseledger.llm.mixing import RESULT_COLUMNS
+from doseledger.schemas import SchemaError
 from doseledger.scratch import materialize
 from tests.builders import arrow_table
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpus import DOCUMENTS, prose
+from tests.llm.corpus import DOCS, DOCUMENTS, prose
 
 SCHEMA = f"{DOCUMENTS}, score int, n_hit int, n_masked int, others int, identity int"
 PASSAGE = prose(500, 15)
@@ -32,11 +35,10 @@ def store(folder, documents, labels):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     clean = [document(number, prose(number, 300), f"source{number % 2}") for number in range(30)]
-    clean += [
-        document(None, prose(31, 300), None), document(32, None), document(33, prose(33, 10**5))
-    ]
+    clean += [document(None, prose(31, 300), None), document(33, prose(33, 10**5))]
     junk = [document(number, prose(number, 99).replace(" ", "$$$ ")) for number in range(40, 60)]
-    copies = [clean[0], document(70, clean[1][1].replace(" ", "\n")), document(71, "")]
+    junk += [document(60, None), document(61, ""), document(62, " \n")]
+    copies = [clean[0], document(70, clean[1][1].replace(" ", "\n"))]
     leak = document(80, f"{prose(80, 200)} {PASSAGE} {prose(81, 50)}")
     private, masked = (
         document(90, f"{prose(90, 300)} {end}") for end in ("a@example.org", "[EMAIL]")
@@ -52,6 +54,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         assert_rows(docs, clean + others)
 
     mixture = corpus_pipeline.run(spark, folder)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    left = [name for name, _ in corpus_pipeline.STAGES if any(scratch.glob(f"*/{name}-*/*"))]
+    assert left == ["personal_data"]
     assert mixture.columns == [*docs.columns, *RESULT_COLUMNS]
     assert rows_of(mixture) == rows_of(corpus_pipeline.mix(spark, docs, folder))
     assert len(clean) / 3 < len(set(rows_of(mixture.select(docs.columns)))) <= len(clean)
@@ -59,3 +64,9 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(tmp_path, [], [])).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.mask_identifiers, corpus_pipeline.mix])
+def test_the_stages_that_need_lengths_say_so(spark, table, tmp_path, stage):
+    with pytest.raises(SchemaError, match="'n_chars' is missing"):
+        stage(spark, table(DOCS, []), str(tmp_path))
