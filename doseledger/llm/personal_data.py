@@ -122,7 +122,8 @@ def mask_personal_data(
     """Replace what `find_personal_data` finds by marks, and count the spans in `n_masked`.
 
     That column replaces any of its name. Every row is kept, and a text without personal data, null
-    included, stays exactly as it is.
+    included, stays exactly as it is. A very long text is masked whole, and an empty table gives no
+    rows.
     """
     cascade = standard_transducers() if transducers is None else transducers
 

@@ -112,7 +112,8 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of `near_duplicate_groups`, with all of its columns.
 
     It is the row with the smallest id, null ids coming last. Rows that tie on the id are told apart
-    by a hash of their scalar columns, and of repeated rows one stays.
+    by a hash of their scalar columns, and of repeated rows one stays. Columns may have any names,
+    and an empty table gives no rows.
 
     The decisions are made on ids and hashes. Texts pass through one join with them, and through a
     second one only if a row that stays is repeated. The decisions grow with the corpus, so they are

@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
+from functools import reduce
 from itertools import count
+from struct import pack
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from doseledger.llm.mixing import RESULT_COLUMNS, mix_sources, poisson_quantile
@@ -37,6 +40,27 @@ def test_counts_invert_the_poisson_distribution_at_any_rate(table):
     assert_rows(counts, [(*case, quantile(*case)) for case in cases])
 
 
+def plain_hash(*values):
+    """Spark's XXH64 of some bytes, in which each value's hash seeds the next."""
+    return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+
+def test_counts_and_order_follow_from_the_hashes(table, as_on_a_cluster):
+    rows = [(n, f"text {n}", "en", ["web", "web", "books", None][n % 4], n) for n in range(1, 200)]
+    sizes = Counter()
+    for *_, source, size in rows:
+        sizes[source] += size
+    expected = []
+    for doc_id, text, _, source, _ in rows:
+        weight = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        identity = pack("<Q", plain_hash(pack("<i", 7), pack("<q", doc_id), text.encode()))
+        rate = 2 * weight * sizes.total() / sizes[source]
+        copies = range(1, quantile(rate, plain_hash(identity) / 2**64) + 1)
+        expected += [(plain_hash(identity, pack("<q", copy)), doc_id, copy) for copy in copies]
+    mixed = mix_sources(table(DOCUMENTS, rows), size="n_chars", budget=2, seed=7)
+    assert rows_of(mixed.select("doc_id", "copy_no")) == [row[1:] for row in sorted(expected)]
+
+
 def test_sources_reach_their_weights_and_counts_are_poisson(skewed):
     mixed = mix_sources(skewed, {"web": 1, "books": 1, None: 2, "absent": 9}, budget=2).toPandas()
     shares = mixed.source.fillna("none").value_counts() / 40_000

@@ -1,5 +1,9 @@
 """Neighbour votes against a plain calculation, and accuracy on held-out texts."""
 
+import re
+import string
+from zlib import crc32
+
 import numpy as np
 import pytest
 
@@ -30,6 +34,36 @@ def test_votes_are_weighted_by_exact_cosines_in_every_block():
     np.testing.assert_allclose(model.vote(counts, 7), expected, atol=1e-9)
 
 
+def plain_terms(text):
+    counts, last_use = np.zeros(2048), {}
+    for place, word in enumerate(text.split()):
+        shape = re.sub("[a-zé]", "a", re.sub("[A-ZÉ]", "A", re.sub(r"\d", "0", word)))
+        counts[crc32(word.strip(string.punctuation).lower().encode()) % 1760] += 1
+        counts[1760 + crc32(re.sub(r"(.)\1+", r"\1", shape).encode()) % 256] += 1
+        counts[2016 + (place - last_use.get(word, place)).bit_length()] += 1
+        last_use[word] = place
+    return np.sqrt(counts)
+
+
+def test_scores_equal_those_of_plain_terms_and_an_exact_decomposition(table):
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    texts, labels = [prose(seed, 60, "abéAÉ7,!") for seed in range(50)], np.arange(24) % 2
+    terms = np.array(list(map(plain_terms, texts)))
+    weighted = unit(terms * (1 + np.log(25 / (1 + np.count_nonzero(terms[:24], axis=0)))))
+    latent = unit(weighted @ np.linalg.svd(weighted[:24], full_matrices=False).Vh[:12].T)
+    expected = [
+        np.average(labels[nearest], weights=cosines[nearest])
+        for cosines in latent @ latent[:24].T
+        for nearest in [np.argsort(-cosines)[:5]]
+    ]
+    docs = table(DOCS, enumerate(texts))
+    model = learn_quality(docs, table(LABELS, enumerate(labels)), dimensions=12)
+    scores = by_id(score_quality(docs, model, neighbours=5), "score")
+    assert scores == pytest.approx(dict(enumerate(expected)), abs=1e-4)
+
+
 def test_tied_neighbours_all_vote_and_opposite_ones_do_not():
     examples = np.array([[1.0, 0], [1, 0], [1, 0], [-1, 0]])
     model = QualityModel(np.eye(2), examples, np.array([1.0, 0, 0, 1]))
