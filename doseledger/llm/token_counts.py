@@ -1,58 +1,78 @@
 """Exact token counts for texts of any length, by overlap resynchronisation.
 
-A tokenizer needs about a hundred times a text's size in memory, so a long text is encoded in
-overlapping chunks. A chunk's first and last tokens may be wrong, since it is cut anywhere. Two
-chunks are spliced at a place in their overlap where both start a pre-token with the same token,
-and which is too far from the left chunk's end to have felt the cut. That place is stable:
+A tokenizer needs some hundred times a text's size in memory, so every text is encoded in
+overlapping chunks; a short one is a single chunk. A chunk's first and last tokens may be wrong,
+since it is cut anywhere. Two chunks are spliced at a place in their overlap where both start a
+pre-token with the same token, and which is too far from the left chunk's end to have felt the cut.
+That place is stable:
 
 - The left chunk is right up to there, by induction from the start of the text.
 - Pre-tokenizers do not look back, so from a true boundary the right chunk splits as the text does.
 - Merges never cross pre-tokens, so equal pre-tokens give equal tokens.
 
-Where there is no such place, as within a long run of one letter, the overlap is doubled.
+If one pre-token fills the whole overlap, as in a long run of letters, byte-pair encoding offers
+another proof. Tokens are the encoding of their text exactly if each adjacent pair of them is that
+of its own (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So the chunks may be
+spliced at any token that they share. Where there is no stable place, the overlap is doubled.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.models import BPE
 
+from doseledger.llm.byte_pairs import id_encoder, plain_tokenizer
 from doseledger.llm.texts import Analysis, byte_lengths, with_analysis
 
 # How far past a boundary a split pattern may look before it decides on it.
 _LOOKAHEAD_CHARS = 8
-# The byte-level split pattern always starts a pre-token at a space after a visible character.
-_SURE_BOUNDARY = re.compile(r" (?<=[\w!-~] )")
-_MAX_REMEMBERED_CHARS = 8 << 20
+_MAX_OVERLAP_CHARS = 1 << 19
 
 
 class _Chunk:
-    """The tokens of `text[start:end]`."""
-
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int):
-        self.start, self.end = start, min(end, len(text))
-        encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
-        self.ids, self._offsets = encoding.ids, encoding.offsets
-        self._pre_tokens = encoding.word_ids
-
-    def boundaries(self, after: int, until: int) -> dict[tuple[int, int], int]:
-        """The tokens that begin a pre-token in a stretch of the text, by their offset and id."""
-        first, stop = (
-            bisect_right(self._offsets, place - self.start, key=lambda span: span[0])
-            for place in (after, until)
-        )
-        return {
-            (self.start + self._offsets[token][0], self.ids[token]): token
-            for token in range(max(first, 1), stop)
-            if self._pre_tokens[token] != self._pre_tokens[token - 1]
-        }
+    """The tokens of a stretch of text. Their offsets are worked out only if a splice needs them."""
+
+    def __init__(self, tokenizer: Tokenizer, content: str, start: int, ids: np.ndarray):
+        self._tokenizer, self._content = tokenizer, content
+        self.start, self.end, self.ids = start, start + len(content), ids
+
+    @cached_property
+    def _encoding(self) -> Encoding:
+        return self._tokenizer.encode(self._content, add_special_tokens=False)
+
+    def _span(self, token: int) -> tuple[int, int]:
+        first, end = self._encoding.token_to_chars(token)
+        return self.start + first, self.start + end
+
+    def _tokens_until(self, place: int) -> int:
+        return bisect_right(range(len(self.ids)), place, key=lambda each: self._span(each)[0])
+
+    def token_start_near(self, place: int, reach: int) -> int:
+        """The start of the token at a place, if that is within `reach`; else the place itself."""
+        start = self._span(token - 1)[0] if (token := self._tokens_until(place)) else place
+        return start if place - start <= reach else place
+
+    def boundaries(self, after: int, until: int) -> tuple[dict[tuple, int], dict[tuple, int]]:
+        """The tokens of a stretch that begin a pre-token, and those that only begin a character.
+
+        Each is listed under its offset in the text and its id.
+        """
+        between, within = {}, {}
+        ids, pre_token = self.ids, self._encoding.token_to_word
+        for token in range(max(self._tokens_until(after), 1), self._tokens_until(until)):
+            offset = self._span(token)[0]
+            if pre_token(token) != pre_token(token - 1):
+                between[offset, ids[token]] = token
+            elif offset >= self._span(token - 1)[1]:
+                within[offset, ids[token]] = token
+        return between, within
 
 
 class ChunkedEncoder:
@@ -60,72 +80,50 @@ class ChunkedEncoder:
 
     def __init__(self, tokenizer: Tokenizer, chunk_chars: int, overlap_chars: int):
         self._tokenizer, self._chunk_chars, self._overlap = tokenizer, chunk_chars, overlap_chars
-        added = tokenizer.get_added_tokens_decoder().values()
+        self._encode = id_encoder(tokenizer)
+        added, model = tokenizer.get_added_tokens_decoder().values(), tokenizer.model
         self._margin = _LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
+        self._pairwise = isinstance(model, BPE) and not (model.dropout or model.fuse_unk)
 
     def stretches(self, text: str) -> Iterator[list[int]]:
         """The text's token ids, from one splice to the next."""
-        left, settled = _Chunk(self._tokenizer, text, 0, self._chunk_chars), 0
+        return (chunk.ids[first:end].tolist() for chunk, first, end in self._settled(text))
+
+    def count(self, text: str) -> tuple[int, int]:
+        """The text's number of tokens, and the number of splices that it took."""
+        lengths = [end - first for _, first, end in self._settled(text)]
+        return sum(lengths), len(lengths) - 1
+
+    def _chunk(self, text: str, start: int, end: int) -> _Chunk:
+        return _Chunk(self._tokenizer, text[start:end], start, self._encode(text[start:end]))
+
+    def _splice(self, left: _Chunk, right: _Chunk) -> tuple[int, int] | None:
+        """The token of each chunk at the first stable place in their overlap."""
+        stretch = (right.start, left.end - self._margin)
+        ours, our_inner = left.boundaries(*stretch)
+        theirs, their_inner = right.boundaries(*stretch)
+        if self._pairwise and not ours and not theirs and stretch[1] - stretch[0] > self._margin:
+            ours, theirs = our_inner, their_inner
+        common = min(ours.keys() & theirs.keys(), default=None)
+        return common and (ours[common], theirs[common])
+
+    def _settled(self, text: str) -> Iterator[tuple[_Chunk, int, int]]:
+        """Each chunk with the range of its tokens that are the text's."""
+        left, settled = self._chunk(text, 0, self._chunk_chars), 0
         overlap = self._overlap
         while left.end < len(text):
-            seam, safe_end = left.end - overlap, left.end - self._margin
-            right = _Chunk(self._tokenizer, text, seam, left.end + self._chunk_chars)
-            ours, theirs = left.boundaries(seam, safe_end), right.boundaries(seam, safe_end)
-            if common := ours.keys() & theirs.keys():
-                splice = min(common)
-                yield left.ids[settled : ours[splice]]
-                left, settled, overlap = right, theirs[splice], self._overlap
-            else:
-                left = _Chunk(self._tokenizer, text, left.start, left.end + overlap)
+            # Starting where a token does keeps both chunks in step within a run of one letter.
+            seam = left.token_start_near(left.end - overlap, self._chunk_chars - self._overlap)
+            right = self._chunk(text, seam, left.end + self._chunk_chars)
+            if splice := self._splice(left, right):
+                yield left, settled, splice[0]
+                left, settled, overlap = right, splice[1], self._overlap
+            elif overlap < _MAX_OVERLAP_CHARS:
+                left = self._chunk(text, left.start, left.end + overlap)
                 overlap *= 2
-        yield left.ids[settled:]
-
-
-def _splits_at_spaces(settings: dict) -> bool:
-    """Whether a tokenizer is sure to break at every `_SURE_BOUNDARY`."""
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
-    )
-
-
-class _Counter:
-    """Counts tokens in one task. Texts of a single chunk need neither offsets nor splices."""
-
-    def __init__(self, definition: str, chunk_chars: int, overlap_chars: int):
-        plain = {"truncation": None, "padding": None, "post_processor": None}
-        settings = json.loads(definition) | plain
-        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
-        self._encoder = ChunkedEncoder(self._tokenizer, chunk_chars, overlap_chars)
-        self._chunk_chars, self._by_words = chunk_chars, _splits_at_spaces(settings)
-        self._word_tokens: dict[str, int] = {}
-        self._remembered_chars = 0
-
-    def _length(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))
-
-    def _length_by_words(self, text: str) -> int:
-        """The same length, with each distinct word encoded only once."""
-        if self._remembered_chars > _MAX_REMEMBERED_CHARS:
-            self._word_tokens, self._remembered_chars = {}, 0
-        first, *words = _SURE_BOUNDARY.split(text)
-        for word in set(words).difference(self._word_tokens):
-            self._word_tokens[word] = self._length(f" {word}")
-            self._remembered_chars += len(word)
-        return self._length(first) + sum(map(self._word_tokens.get, words))
-
-    def _count(self, text: str) -> tuple[int, int]:
-        if self._by_words and len(text) <= self._chunk_chars:
-            return self._length_by_words(text), 0
-        lengths = [len(ids) for ids in self._encoder.stretches(text)]
-        return sum(lengths), len(lengths) - 1
-
-    def __call__(self, texts: pa.Array) -> list:
-        return [byte_lengths(texts), *zip(*map(self._count, texts.to_pylist()))]
+            else:
+                raise ValueError(f"no token boundary is stable in characters {seam} to {left.end}")
+        yield left, settled, len(left.ids)
 
 
 def count_tokens(
@@ -142,6 +140,9 @@ def count_tokens(
     or end token is added, nothing is truncated or padded, and a special token's string within a
     text is that one token. The counts do not depend on `chunk_chars` or `overlap_chars`.
 
+    Memory is bounded however long a text is. With byte-pair encoding that holds for unbroken runs
+    too; half a million characters without any stable boundary fail the job with a clear message.
+
     The new columns replace any of the same name. A null text counts as empty, with no bytes and
     no tokens. Repeated rows are each counted, and an empty table gives no rows.
     """
@@ -150,6 +151,7 @@ def count_tokens(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def prepare() -> Analysis:
-        return _Counter(definition.value, chunk_chars, overlap_chars)
+        encoder = ChunkedEncoder(plain_tokenizer(definition.value), chunk_chars, overlap_chars)
+        return lambda texts: [byte_lengths(texts), *zip(*map(encoder.count, texts.to_pylist()))]
 
     return with_analysis(docs, text, "n_bytes bigint, n_tokens bigint, n_splices bigint", prepare)

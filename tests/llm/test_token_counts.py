@@ -6,7 +6,11 @@ from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE, WordLevel
+from tokenizers.pre_tokenizers import ByteLevel
 
+from doseledger.llm import token_counts
+from doseledger.llm.byte_pairs import id_encoder, merge_ranks
 from doseledger.llm.token_counts import ChunkedEncoder, count_tokens
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose
@@ -33,6 +37,23 @@ def whole(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_merging_by_rank_gives_the_same_ids_for_every_kind_of_character():
+    tokenizer = Tokenizer.from_file(str(path_of(FILES[0])))
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = ["", " " * 1_100_000 + "x", "".join(f"1{chr(code)}'s\n\n{chr(code)}" for code in codes)]
+    encode = id_encoder(tokenizer)
+    assert len(merge_ranks(tokenizer)) == 50_256
+    assert all(encode(text).tolist() == whole(tokenizer, text) for text in texts)
+
+
+def test_a_vocabulary_that_ranks_would_get_wrong_is_merged_by_its_pairs():
+    entries = [*ByteLevel.alphabet(), "bc", "ab", "abc"]
+    merges = [("b", "c"), ("a", "b"), ("ab", "c")]
+    tokenizer = Tokenizer(BPE({entry: n for n, entry in enumerate(entries)}, merges))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    assert merge_ranks(tokenizer) is None and len(id_encoder(tokenizer)("abc")) == 2
+
+
 @pytest.mark.parametrize("name", FILES)
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(1, 1), (30, 4), (64, 64), (200, 40)])
 def test_spliced_tokens_are_those_of_the_whole_text(name, chunk_chars, overlap_chars):
@@ -42,6 +63,24 @@ def test_spliced_tokens_are_those_of_the_whole_text(name, chunk_chars, overlap_c
         assert sum(encoder.stretches(text), []) == whole(tokenizer, text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_unbroken_runs_are_spliced_too_so_that_chunks_stay_small(name):
+    tokenizer, draw = Tokenizer.from_file(str(path_of(name))), random.Random(1)
+    runs = [f"x{unit * (20_000 // len(unit))}" for unit in ("a", "rn", "-", "7", "😀", "the")]
+    runs += ["".join(draw.choices(some, k=20_000)) for some in ("ab", "etaoin", "漢字の", "01")]
+    for text in runs:
+        stretches = list(ChunkedEncoder(tokenizer, 1001, 256).stretches(text))
+        assert sum(stretches, []) == whole(tokenizer, text) and len(stretches) > 10
+
+
+def test_a_run_without_any_stable_boundary_is_refused(monkeypatch):
+    monkeypatch.setattr(token_counts, "_MAX_OVERLAP_CHARS", 1000)
+    encoder = ChunkedEncoder(Tokenizer(WordLevel({"?": 0}, unk_token="?")), 200, 50)
+    assert encoder.count("a" * 900) == (1, 0)
+    with pytest.raises(ValueError, match="no token boundary is stable"):
+        encoder.count("a" * 9000)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_of_odd_short_and_very_long_texts(table, name):
     tokenizer = Tokenizer.from_file(str(path_of(name)))
