@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from doseledger.llm.runs import as_lists, edges_of, joined, owners_of, ranges, run_sums
 from doseledger.llm.texts import Analysis, broadcast, with_analysis
 from doseledger.llm.token_links import ID_BITS, pack_links
-from doseledger.llm.vocabularies import JointEncoder, TokenizerFile, Tokens
+from doseledger.llm.vocabularies import TokenizerFile, Tokens, encode_alike
 
 COLUMNS = {
     "n_a": "bigint",
@@ -155,11 +155,10 @@ def align_tokens(
         n_ids = max(len(vocabulary.lengths) for vocabulary in vocabularies)
         if n_ids > 1 << ID_BITS:
             raise ValueError(f"a vocabulary may have {1 << ID_BITS:,} ids at most")
-        encoder = JointEncoder(*vocabularies)
         marked_ids = pa.array([f"{token}{mark}" for token in range(n_ids) for mark in _MARKS])
 
         def analysis(texts: pa.Array) -> list:
-            alignment = _Alignment(*encoder.encode(texts), marked_ids)
+            alignment = _Alignment(*encode_alike(vocabularies, texts), marked_ids)
             return [getattr(alignment, name) for name in columns]
 
         return analysis

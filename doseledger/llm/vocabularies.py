@@ -1,18 +1,8 @@
-"""Tokenizers seen as ways to cut the bytes of a space and a text into tokens.
-
-The usual tokenizers never join the end of one word to the space before the next. Where that can be
-shown from a tokenizer's definition, its library encodes each distinct word once per task, and the
-tokens of a text are strung together from those of its words.
-"""
+"""Tokenizers seen as ways to cut the bytes of a space and a text into tokens."""
 
 from __future__ import annotations
 
-import json
-import os
-import re
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,168 +10,95 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
-from doseledger.llm.runs import as_binary, edges_of, flat_bytes, joined, ranges, run_sums
+from doseledger.llm.byte_pairs import entry_bytes, id_encoder, plain_tokenizer
+from doseledger.llm.runs import edges_of, joined
 
-_SPACE = ord(" ")
-# The bytes with which a white-space character may begin in UTF-8.
-_MAY_BEGIN_BLANK = np.isin(range(256), list(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"))
-_MAX_REMEMBERED_TOKENS = 3_000_000
 
+class Tokens(NamedTuple):
+    """The tokens of some texts in reading order, and the `edges` of each text among them."""
 
-class TokenizerFile(NamedTuple):
-    """The content of a `.json` file of `tokenizers`, or of a `.model` file of SentencePiece."""
+    ids: np.ndarray
+    byte_lengths: np.ndarray
+    edges: np.ndarray
 
-    suffix: str
-    content: bytes
+    def only(self, kept: np.ndarray) -> Tokens:
+        """The same texts, of which those not `kept` have no tokens."""
+        sizes = np.diff(self.edges)
+        chosen = kept.repeat(sizes)
+        return Tokens(self.ids[chosen], self.byte_lengths[chosen], edges_of(sizes * kept))
 
-    @classmethod
-    def read(cls, path: str | Path) -> TokenizerFile:
-        """Read a file on this machine."""
-        path = Path(path)
-        if path.suffix not in (".json", ".model"):
-            raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
-        return cls(path.suffix, path.read_bytes())
 
-    def load(self) -> Vocabulary:
-        """The tokenizer that the file defines."""
-        return _ByteLevel(self.content) if self.suffix == ".json" else _Pieces(self.content)
+class Vocabulary:
+    """The bytes that each id stands for, and the function that encodes a space and a text."""
 
+    def __init__(self, spellings: Sequence[bytes], encode: Callable[[str], Sequence[int]]):
+        self._spellings, self._encode = pa.array(spellings, pa.large_binary()), encode
+        self.lengths = np.array(list(map(len, spellings)))
 
-def plain_tokenizer(definition: str | bytes) -> Tokenizer:
-    """A tokenizer that adds, truncates and pads nothing, and keeps to its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    plain = {"truncation": None, "padding": None, "post_processor": None}
-    return Tokenizer.from_str(json.dumps(json.loads(definition) | plain))
+    def encode(self, texts: Sequence[str]) -> Tokens:
+        """The tokens of each whole text."""
+        encoded = [np.asarray(self._encode(text), np.int32) for text in texts]
+        ids = np.concatenate(encoded)
+        return Tokens(ids, self.lengths[ids], edges_of(list(map(len, encoded))))
 
+    def spelled(self, tokens: Tokens) -> pa.Array:
+        """The bytes of each text's tokens, joined."""
+        return joined(self._spellings.take(tokens.ids), tokens.edges)
 
-class Vocabulary(ABC):
-    """A tokenizer, with the bytes that each of its ids stands for."""
 
-    def __init__(self, spellings: Sequence[bytes], keeps_words_apart: bool):
-        self.spellings = pa.array(spellings, pa.large_binary())
-        self.lengths = np.array(list(map(len, spellings)))
-        self.keeps_words_apart = keeps_words_apart
-
-    @abstractmethod
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of texts that begin with a space. Special tokens' strings are plain text."""
-
-
-class _ByteLevel(Vocabulary):
-    def __init__(self, definition: bytes):
-        settings = json.loads(definition)
-        if (settings["decoder"] or {}).get("type") != "ByteLevel":
-            raise ValueError("a .json tokenizer must be byte-level for its tokens to have bytes")
-        self._tokenizer = plain_tokenizer(definition)
-        self._tokenizer.encode_special_tokens = True
-        # Visible Latin-1 bytes stand for themselves, and the others for the characters from U+0100.
-        stand_ins = count(0x100)
-        visible = [chr(byte).isprintable() and byte != _SPACE for byte in range(256)]
-        byte_of = {next(stand_ins): byte for byte in range(256) if not visible[byte]}
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        splitter = settings["pre_tokenizer"] or {}
-        super().__init__(
-            [(entry or "").translate(byte_of).encode("latin-1", "replace") for entry in entries],
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and all(token["special"] for token in settings["added_tokens"]),
-        )
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-
-class _Pieces(Vocabulary):
-    def __init__(self, model: bytes):
-        self._processor = SentencePieceProcessor(model_proto=model)
-        spellings = list(map(self._spelling, range(len(self._processor))))
-        super().__init__(spellings, not any(re.search(b"[^ ] ", each) for each in spellings))
-
-    def _spelling(self, token: int) -> bytes:
-        piece = self._processor.id_to_piece(token)
-        if self._processor.is_byte(token):
+def _byte_level(definition: bytes) -> Vocabulary:
+    tokenizer = plain_tokenizer(definition)
+    if not isinstance(tokenizer.decoder, ByteLevel):
+        raise ValueError("a .json tokenizer must be byte-level for its tokens to have bytes")
+    tokenizer.encode_special_tokens = True
+    entries = [tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size())]
+    encode = id_encoder(tokenizer)
+    return Vocabulary(list(map(entry_bytes, entries)), lambda text: encode(f" {text}"))
+
+
+def _pieces(model: bytes) -> Vocabulary:
+    processor = SentencePieceProcessor(model_proto=model)
+
+    def spelling(token: int) -> bytes:
+        piece = processor.id_to_piece(token)
+        if processor.is_byte(token):
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        # The model puts the first space back itself.
-        return self._processor.encode([text[1:] for text in texts], num_threads=1)
+    # The model adds the space itself.
+    return Vocabulary(list(map(spelling, range(len(processor)))), processor.encode)
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts in reading order, and the `edges` of each text among them."""
+class TokenizerFile(NamedTuple):
+    """The content of a `.json` file of `tokenizers`, or of a `.model` file of SentencePiece."""
 
-    ids: np.ndarray
-    byte_lengths: np.ndarray
-    edges: np.ndarray
+    suffix: str
+    content: bytes
 
+    @classmethod
+    def read(cls, path: str | Path) -> TokenizerFile:
+        """Read a file on this machine."""
+        path = Path(path)
+        if path.suffix not in (".json", ".model"):
+            raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
+        return cls(path.suffix, path.read_bytes())
 
-class _WordTokens:
-    """One vocabulary's tokens for numbered words. A word that they do not spell has none."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._ids = np.zeros(0, np.int32)
-        self.sizes = np.zeros(0, np.int64)
-
-    def extend(self, words: pa.Array) -> None:
-        encoded = self._vocabulary.encode(words.cast(pa.large_string()).to_pylist())
-        lists = pa.array(encoded, pa.large_list(pa.int32()))
-        ids, edges = lists.values.to_numpy(), lists.offsets.to_numpy()
-        spelled = joined(self._vocabulary.spellings.take(ids), edges)
-        faithful = pc.equal(spelled, words).to_numpy(zero_copy_only=False)
-        self._ids = np.concatenate([self._ids, ids[np.repeat(faithful, np.diff(edges))]])
-        self.sizes = np.concatenate([self.sizes, np.diff(edges) * faithful])
-
-    def of(self, words: np.ndarray, text_edges: np.ndarray) -> Tokens:
-        sizes = self.sizes[words]
-        ids = self._ids[ranges(edges_of(self.sizes)[words], sizes)]
-        return Tokens(ids, self._vocabulary.lengths[ids], edges_of(sizes)[text_edges])
-
-
-class JointEncoder:
-    """Encodes texts with several tokenizers, whose tokens then cover the very same bytes."""
-
-    def __init__(self, *vocabularies: Vocabulary):
-        self._vocabularies = vocabularies
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._known = list(map(_WordTokens, self._vocabularies))
-
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text after a space, cut before the spaces that join two words; and its edges."""
-        data, edges = flat_bytes(texts)
-        data, edges = np.insert(data, edges[:-1], _SPACE), edges + np.arange(len(edges))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if all(vocabulary.keeps_words_apart for vocabulary in self._vocabularies):
-            space = data == _SPACE
-            is_cut[1:-2] = ~space[:-2] & space[1:-1] & ~_MAY_BEGIN_BLANK[data[2:]]
-        is_cut[edges] = True
-        cuts = np.flatnonzero(is_cut)
-        return as_binary(data, cuts), np.searchsorted(cuts, edges)
-
-    def _numbered(self, words: pa.Array) -> np.ndarray:
-        if self._known[0].sizes.sum() + len(self._numbers) > _MAX_REMEMBERED_TOKENS:
-            self._forget()
-        coded, known, n_known = words.dictionary_encode(), self._numbers, len(self._numbers)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        numbers = np.array([known.setdefault(word, len(known)) for word in distinct])
-        for tokens in self._known:
-            tokens.extend(coded.dictionary.filter(numbers >= n_known))
-        return numbers[coded.indices.to_numpy()]
-
-    def encode(self, texts: pa.Array) -> list[Tokens]:
-        """Each tokenizer's tokens. A text that is empty, or that any of them alters, has none."""
-        words, edges = self._words(texts)
-        numbers = self._numbered(words)
-        altered = np.any([tokens.sizes[numbers] == 0 for tokens in self._known], axis=0)
-        kept = (run_sums(altered, edges) == 0) & (pc.binary_length(texts).to_numpy() > 0)
-        n_words = np.diff(edges)
-        numbers, edges = numbers[np.repeat(kept, n_words)], edges_of(n_words * kept)
-        return [tokens.of(numbers, edges) for tokens in self._known]
+    def load(self) -> Vocabulary:
+        """The tokenizer that the file defines. To it, special tokens' strings are plain text."""
+        return _byte_level(self.content) if self.suffix == ".json" else _pieces(self.content)
+
+
+def encode_alike(vocabularies: Sequence[Vocabulary], texts: pa.Array) -> list[Tokens]:
+    """Each tokenizer's tokens, which cover the very same bytes.
+
+    A text that is empty, or that any of the tokenizers alters, has none.
+    """
+    strings = texts.to_pylist()
+    expected = pa.array([f" {text}" for text in strings], pa.large_binary())
+    encoded = [vocabulary.encode(strings) for vocabulary in vocabularies]
+    kept = np.array([text != "" for text in strings])
+    for vocabulary, tokens in zip(vocabularies, encoded):
+        kept &= pc.equal(vocabulary.spelled(tokens), expected).to_numpy(zero_copy_only=False)
+    return [tokens.only(kept) for tokens in encoded]

@@ -12,7 +12,6 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from doseledger.llm import vocabularies
 from doseledger.llm.token_alignment import COLUMNS, align_tokens, group_labels
 from doseledger.llm.token_links import ID_BITS, count_links, unpack_links, with_link_support
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose
@@ -95,9 +94,7 @@ def test_pointer_jumping_labels_the_stretches_between_common_ends():
             assert (found == np.searchsorted(np.intersect1d(*ends), each)).all()
 
 
-@pytest.mark.parametrize("remembered", [0, 10**6])
-def test_every_column_equals_that_of_the_whole_texts(table, configure, monkeypatch, remembered):
-    monkeypatch.setattr(vocabularies, "_MAX_REMEMBERED_TOKENS", remembered)
+def test_every_column_equals_that_of_a_plain_alignment(table, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 60)
     result = align_tokens(table(DOCS, enumerate(awkward_texts())), *files(), columns=list(COLUMNS))
     for row in result.collect():
