@@ -41,7 +41,8 @@ def entry_bytes(entry: str) -> bytes:
     return entry.translate(_BYTE_OF_STAND_IN).encode("latin-1", "replace")
 
 
-def _is_plain_byte_level(settings: dict) -> bool:
+def is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer only splits by the usual pattern and then merges byte pairs."""
     model, splitter, added = settings["model"], settings["pre_tokenizer"], settings["added_tokens"]
     plain_splitter = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     return (
@@ -58,7 +59,7 @@ def _is_plain_byte_level(settings: dict) -> bool:
 def merge_ranks(tokenizer: Tokenizer) -> dict[bytes, int] | None:
     """The id of each token's bytes, if merging by those ids gives the same tokens; else None."""
     settings = json.loads(tokenizer.to_str())
-    if not _is_plain_byte_level(settings):
+    if not is_plain_byte_level(settings):
         return None
     ids, merged = settings["model"]["vocab"], list(map("".join, settings["model"]["merges"]))
     single = [entry for entry in ids if len(entry) == 1]

@@ -8,7 +8,8 @@ the way there. A few such rounds over all tokens at once label even a very long
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from doseledger.llm.runs import as_lists, edges_of, joined, owners_of, ranges, run_sums
-from doseledger.llm.texts import Analysis, broadcast, with_analysis
-from doseledger.llm.token_links import ID_BITS, pack_links
+from doseledger.llm.texts import broadcast, with_analysis
+from doseledger.llm.token_links import ID_BITS, merge_links, pack_links
 from doseledger.llm.vocabularies import TokenizerFile, Tokens, encode_alike
 
 COLUMNS = {
@@ -34,6 +35,8 @@ COLUMNS = {
 
 # What follows an id in the notation: within a side, between sides, between groups, and at the end.
 _MARKS = (",", "|", ";", "")
+_SLICE_BYTES = 512 << 10
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _ID_MASK = (1 << ID_BITS) - 1
 
 
@@ -69,19 +72,22 @@ class _Side:
 
 
 class _Alignment:
-    """The groups of some texts, with one attribute for each of `COLUMNS`."""
+    """The groups of some texts, with one attribute for each of `COLUMNS`.
 
-    def __init__(self, a: Tokens, b: Tokens, marked_ids: pa.Array):
+    Byte positions are counted from `offset`.
+    """
+
+    def __init__(self, a: Tokens, b: Tokens, marked_ids: pa.Array, offset: int):
         self._a, self._b = map(_Side, (a, b), group_labels(a.byte_lengths, b.byte_lengths))
         self._text_edges = np.searchsorted(self._a.edges, a.edges)
-        self._marked_ids = marked_ids
+        self._marked_ids, self._offset = marked_ids, offset
         self.n_a, self.n_b, self.n_groups = map(np.diff, (a.edges, b.edges, self._text_edges))
         self.n_links = run_sums(self._a.sizes * self._b.sizes, self._text_edges)
 
     @cached_property
     def groups(self) -> pa.Array:
         places = edges_of(self._a.tokens.byte_lengths)[self._a.edges]
-        origins = np.repeat(places[self._text_edges[:-1]], self.n_groups) + len(" ")
+        origins = np.repeat(places[self._text_edges[:-1]], self.n_groups) + len(" ") - self._offset
         fields = {
             "start": np.maximum(places[:-1] - origins, 0),
             "end": places[1:] - origins,
@@ -123,6 +129,57 @@ class _Alignment:
         return [pack_links(pairs[start:end], n_links[start:end]) for start, end in pairwise(edges)]
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """A text in stretches of moderate length, without the single spaces between them."""
+    start = 0
+    while cut := _BETWEEN_WORDS.search(text, start + _SLICE_BYTES):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
+def _joined_value(column: str, parts: Sequence[Sequence]) -> Sequence:
+    """One text's value in a column, from those of its stretches."""
+    match column:
+        case "groups":
+            groups = pa.concat_arrays([part.flatten() for part in parts])
+            return as_lists(groups, [0, len(groups)])
+        case "notation":
+            return [";".join(part[0].as_py() for part in parts)]
+        case "links":
+            return [merge_links([part[0] for part in parts])]
+    return sum(parts)
+
+
+class _Aligner:
+    """Aligns a task's texts."""
+
+    def __init__(self, files: Sequence[TokenizerFile], columns: Sequence[str]):
+        self._vocabularies, self._columns = [file.load() for file in files], columns
+        n_ids = max(len(vocabulary.lengths) for vocabulary in self._vocabularies)
+        if n_ids > 1 << ID_BITS:
+            raise ValueError(f"a vocabulary may have {1 << ID_BITS:,} ids at most")
+        self._marked_ids = pa.array([f"{token}{mark}" for token in range(n_ids) for mark in _MARKS])
+
+    def _aligned(self, texts: pa.Array, offset: int = 0) -> tuple[list, bool]:
+        """The chosen columns, and whether any text has tokens."""
+        alignment = _Alignment(*encode_alike(self._vocabularies, texts), self._marked_ids, offset)
+        return [getattr(alignment, name) for name in self._columns], alignment.n_groups.any()
+
+    def __call__(self, texts: pa.Array) -> list:
+        if len(texts) > 1 or not all(each.keeps_words_apart for each in self._vocabularies):
+            return self._aligned(texts)[0]
+        # A text that comes alone may be very long. No group reaches across a space between words.
+        parts, offset = [], 0
+        for stretch in _stretches(texts[0].as_py()):
+            values, has_tokens = self._aligned(pa.array([stretch]), offset)
+            if not has_tokens:
+                return values
+            parts.append(values)
+            offset += len(f"{stretch} ".encode())
+        return list(map(_joined_value, self._columns, zip(*parts)))
+
+
 def align_tokens(
     docs: DataFrame,
     a_file: str | Path,
@@ -142,25 +199,12 @@ def align_tokens(
     - `notation`: the same ids as text, such as `a1,a2|b1;a3|b2,b3`.
     - `n_links`, `links`: the pairs of an A and a B token in one group; see `token_links`.
 
-    A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it.
-    A very long text is aligned whole, in about a hundred times its size of memory. The new columns
-    replace any of the same name, repeated rows get equal results, and an empty table gives no
-    rows. Nothing is shuffled.
+    A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it. A
+    very long text is aligned whole, half a megabyte at a time; only a stretch without any space
+    between words needs up to a hundred times its size in memory. The new columns replace any of the
+    same name, repeated rows get equal results, and an empty table gives no rows. Nothing is
+    shuffled.
     """
     schema = ", ".join(f"`{name}` {COLUMNS[name]}" for name in columns)
     files = broadcast(docs.sparkSession, [TokenizerFile.read(a_file), TokenizerFile.read(b_file)])
-
-    def prepare() -> Analysis:
-        vocabularies = [file.load() for file in files()]
-        n_ids = max(len(vocabulary.lengths) for vocabulary in vocabularies)
-        if n_ids > 1 << ID_BITS:
-            raise ValueError(f"a vocabulary may have {1 << ID_BITS:,} ids at most")
-        marked_ids = pa.array([f"{token}{mark}" for token in range(n_ids) for mark in _MARKS])
-
-        def analysis(texts: pa.Array) -> list:
-            alignment = _Alignment(*encode_alike(vocabularies, texts), marked_ids)
-            return [getattr(alignment, name) for name in columns]
-
-        return analysis
-
-    return with_analysis(docs, text, schema, prepare, slice_bytes=512 << 10)
+    return with_analysis(docs, text, schema, lambda: _Aligner(files(), columns), _SLICE_BYTES)

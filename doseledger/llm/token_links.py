@@ -7,7 +7,7 @@ number of its links.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Iterator
 
 import numpy as np
@@ -40,6 +40,15 @@ def unpack_links(packed: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), n_links
 
 
+def merge_links(parts: Sequence[bytes]) -> bytes:
+    """The links of several stretches of one text together."""
+    pairs, n_links = map(np.concatenate, zip(*map(unpack_links, parts)))
+    distinct, places = np.unique(pairs, return_inverse=True)
+    totals = np.zeros_like(distinct)
+    np.add.at(totals, places, n_links)
+    return pack_links(distinct, totals)
+
+
 def _unpack_column(links: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, n_links = zip(*map(unpack_links, links.to_pylist()))
     return np.concatenate(pairs), np.concatenate(n_links), edges_of(list(map(len, pairs)))

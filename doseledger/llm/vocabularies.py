@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -12,7 +14,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers.decoders import ByteLevel
 
-from doseledger.llm.byte_pairs import entry_bytes, id_encoder, plain_tokenizer
+from doseledger.llm.byte_pairs import entry_bytes, id_encoder, is_plain_byte_level, plain_tokenizer
 from doseledger.llm.runs import edges_of, joined
 
 
@@ -31,11 +33,17 @@ class Tokens(NamedTuple):
 
 
 class Vocabulary:
-    """The bytes that each id stands for, and the function that encodes a space and a text."""
+    """The bytes that each id stands for, and the function that encodes a space and a text.
 
-    def __init__(self, spellings: Sequence[bytes], encode: Callable[[str], Sequence[int]]):
+    It `keeps_words_apart` if it is sure to start afresh at a single space between two words.
+    """
+
+    def __init__(
+        self, spellings: Sequence[bytes], encode: Callable[[str], Sequence], keeps_words_apart: bool
+    ):
         self._spellings, self._encode = pa.array(spellings, pa.large_binary()), encode
         self.lengths = np.array(list(map(len, spellings)))
+        self.keeps_words_apart = keeps_words_apart
 
     def encode(self, texts: Sequence[str]) -> Tokens:
         """The tokens of each whole text."""
@@ -54,8 +62,8 @@ def _byte_level(definition: bytes) -> Vocabulary:
         raise ValueError("a .json tokenizer must be byte-level for its tokens to have bytes")
     tokenizer.encode_special_tokens = True
     entries = [tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size())]
-    encode = id_encoder(tokenizer)
-    return Vocabulary(list(map(entry_bytes, entries)), lambda text: encode(f" {text}"))
+    encode, is_plain = id_encoder(tokenizer), is_plain_byte_level(json.loads(tokenizer.to_str()))
+    return Vocabulary(list(map(entry_bytes, entries)), lambda text: encode(f" {text}"), is_plain)
 
 
 def _pieces(model: bytes) -> Vocabulary:
@@ -67,8 +75,10 @@ def _pieces(model: bytes) -> Vocabulary:
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
 
+    spellings = list(map(spelling, range(len(processor))))
+    spans_words = any(re.search(b"[^ ] ", each) for each in spellings)
     # The model adds the space itself.
-    return Vocabulary(list(map(spelling, range(len(processor)))), processor.encode)
+    return Vocabulary(spellings, processor.encode, not spans_words)
 
 
 class TokenizerFile(NamedTuple):

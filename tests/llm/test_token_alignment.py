@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from doseledger.llm import token_alignment
 from doseledger.llm.token_alignment import COLUMNS, align_tokens, group_labels
 from doseledger.llm.token_links import ID_BITS, count_links, unpack_links, with_link_support
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, prose
@@ -94,8 +95,9 @@ def test_pointer_jumping_labels_the_stretches_between_common_ends():
             assert (found == np.searchsorted(np.intersect1d(*ends), each)).all()
 
 
-def test_every_column_equals_that_of_a_plain_alignment(table, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 60)
+@pytest.mark.parametrize("slice_bytes", [1, 5000])
+def test_every_column_equals_that_of_a_plain_alignment(table, monkeypatch, slice_bytes):
+    monkeypatch.setattr(token_alignment, "_SLICE_BYTES", slice_bytes)
     result = align_tokens(table(DOCS, enumerate(awkward_texts())), *files(), columns=list(COLUMNS))
     for row in result.collect():
         groups = plain_groups(row.text)
