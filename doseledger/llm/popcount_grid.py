@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doseledger.operators.joins import broadcast_if_small
 from doseledger.scratch import materialize
 
 STRIP_ROWS = 512
@@ -72,7 +73,7 @@ def _tiles(points: DataFrame, radius: int, strip_rows: int) -> DataFrame:
     ]
     placed = embedded.withColumn("cell", F.explode(F.array(*cells)))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / strip_rows).alias("strips"))
-    crowded = materialize(sizes.where("strips > 2"))
+    crowded = broadcast_if_small(materialize(sizes.where("strips > 2")))
 
     strips = F.coalesce("strips", F.lit(2))
     own = F.pmod(F.xxhash64("fingerprint"), strips)
