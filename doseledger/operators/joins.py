@@ -59,33 +59,39 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= _MAX_BROADCAST_BYTES else rows
 
 
+def _tiled(left: DataFrame, right: DataFrame, keys: list[str], crowded: DataFrame) -> DataFrame:
+    """The inner join on the `crowded` keys, each with its numbers of strips on both sides."""
+    tile = [*keys, "_left", "_right"]
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = rows.join(crowded, keys).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1))").alias(other),
+        )
+        return salted.repartition(shuffle_partitions(rows.sparkSession), *tile).hint("merge")
+
+    tiled = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
+    return tiled.drop("_left", "_right")
+
+
 def _join_in_tiles(
-    left: DataFrame, right: DataFrame, keys: list[str], how: str, side: int, always_split: Column
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, side: int, watched: Column
 ) -> DataFrame:
-    right, n_tasks, parts = materialize(right), shuffle_partitions(right.sparkSession), []
-    if how == "full":
-        left = materialize(left)
-        parts.append(right.join(left.select(keys).distinct(), keys, "anti"))
-    strips = F.least(F.ceil(F.count("*") / side), F.lit(n_tasks))
+    """Tile the keys that are crowded on the right, and the `watched` ones crowded on the left."""
+    right, parts = materialize(right), []
+    strips = F.least(F.ceil(F.count("*") / side), F.lit(shuffle_partitions(right.sparkSession)))
     by_key = right.dropna(subset=keys).groupBy(keys).agg(strips.alias("_rights"))
-    crowded = by_key.where((F.col("_rights") > 1) | always_split)
-
-    if not crowded.isEmpty():
-        left = left if how == "full" else materialize(left)
-        crowded = left.groupBy(keys).agg(strips.alias("_lefts")).join(crowded, keys)
-        crowded, tile = broadcast_if_small(materialize(crowded)), [*keys, "_left", "_right"]
-
-        def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-            salted = rows.join(crowded, keys).select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), f"{own}s").alias(own),
-                F.expr(f"explode(sequence(0, {other}s - 1))").alias(other),
-            )
-            return salted.repartition(n_tasks, *tile).hint("merge")
-
-        tiled = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile)
-        parts.append(tiled.drop("_left", "_right"))
+    suspects = by_key.where((F.col("_rights") > 1) | watched)
+    if how == "full" or not suspects.isEmpty():
+        left = materialize(left)
+        on_left = left.groupBy(keys).agg(strips.alias("_lefts"))
+        crowded = on_left.join(suspects, keys).where("_lefts > 1 OR _rights > 1")
+        crowded = broadcast_if_small(materialize(crowded))
+        parts.append(_tiled(left, right, keys, crowded))
         left, right = (rows.join(crowded, keys, "anti") for rows in (left, right))
+    if how == "full":
+        parts.append(right.join(materialize(left.select(keys).distinct()), keys, "anti"))
     return union_all([left.join(right, keys, "inner" if how == "inner" else "left"), *parts])
 
 
@@ -102,7 +108,7 @@ def join_in_tiles(
     Spark splits a key that is large in bytes, but not one whose two modest sides multiply, and none
     at all in a full join. So for a key with more than `side` rows on the right, both sides are
     salted into strips, and each pair of strips, a tile, is joined on its own. A full join is the
-    left join and the unmatched rest.
+    left join and the unmatched rest, and tiles a key that is crowded on either side.
 
     A null matches nothing, except in the keys that `null_safe` names, or in all if it is true.
     Such a null gathers the rows of any number of entities, so it is always split like a hot key.
@@ -113,9 +119,9 @@ def join_in_tiles(
     # Within a struct, null is a value like any other.
     boxes = {key: F.struct(F.col(key).alias("content")) for key in boxed}
     contents = {key: F.col(key)["content"] for key in boxed}
-    has_null = reduce(or_, map(F.isnull, contents.values()), F.lit(False))
+    watched = reduce(or_, map(F.isnull, contents.values()), F.lit(how == "full"))
     sides = (rows.withColumns(boxes) for rows in (left, right))
-    return _join_in_tiles(*sides, list(keys), how, side, has_null).withColumns(contents)
+    return _join_in_tiles(*sides, list(keys), how, side, watched).withColumns(contents)
 
 
 def join_counted(
