@@ -139,7 +139,7 @@ def _all_indicators(spark: SparkSession, args: Namespace) -> None:
 
 def _salvage(spark: SparkSession, args: Namespace) -> None:
     """Load delimited files as a typed table, setting records with undecodable bytes aside."""
-    dialect = Dialect(args.separator, args.encoding)
+    dialect = Dialect(args.separator, args.encoding, args.fallback)
     salvage.salvage_csv(spark, args.files, dict(args.columns), args.out, dialect)
 
 
@@ -273,6 +273,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--columns", required=True, nargs="+", type=assignment, help="NAME=TYPE")
     command.add_argument("--separator", default=Dialect.sep)
     command.add_argument("--encoding", default=Dialect.encoding)
+    command.add_argument("--fallback", help="try this encoding on undecodable cells, like cp1252")
 
     command = job("macro-panel", _macro_panel, export)
     command.add_argument("--first-year", type=int, default=vocabulary.MACRO_FIRST_YEAR)

@@ -54,7 +54,7 @@ def import_macro_export(
 ) -> DataFrame:
     """Replace the macro panel from the text export, and return it as stored.
 
-    A cell that cannot be decoded is unknown. Its record is kept in `<panel_path>_damaged`.
+    A cell that cannot be decoded is unknown. Damaged records are copied to `<panel_path>_damaged`.
     """
 
     def is_used(name: str) -> bool:
@@ -113,7 +113,7 @@ def load_gni_files(
 ) -> dict[str, DataFrame]:
     """The two national income tables by name.
 
-    Records without a year, and those that cannot be decoded, are stored in `rejected_folder`.
+    Records without a year, and damaged ones, are stored in `rejected_folder`.
     """
     loaded = {}
     sources = ((schemas.GNI_CURRENT, current_path), (schemas.GNI_CONSTANT, constant_path))

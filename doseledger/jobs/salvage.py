@@ -23,7 +23,7 @@ _INCOME_SERIES = {"current": schemas.GNI_CURRENT, "constant": schemas.GNI_CONSTA
 
 
 class Salvaged(NamedTuple):
-    """The stored records of some files: those that could be decoded, and those set aside."""
+    """The stored records of some files: those that are sound, and those set aside."""
 
     sound: DataFrame
     damaged: DataFrame
@@ -33,7 +33,7 @@ def set_aside(damaged: DataFrame, path: str) -> DataFrame:
     """Replace the table of damaged records at `path`, warn if there are any, and return it."""
     stored = write_table(damaged, path)
     if count := stored.count():
-        log.warning("%d records hold bytes that cannot be decoded; see %s", count, path)
+        log.warning("%d records have undecodable bytes or too many cells; see %s", count, path)
     return stored
 
 
@@ -47,7 +47,8 @@ def salvage_csv(
     """Store the `columns` of some CSV files, typed, as `sound` and `damaged` in `folder`.
 
     A damaged record keeps the cells that could be decoded. Its `DAMAGE` has its file, offset and
-    original bytes, from which it can be mended by hand or read in the right encoding.
+    original bytes, from which it can be mended. If the dialect has a fallback encoding, the other
+    cells are read in that, and the record is still set aside for review.
     """
     records = read_typed_csv(spark, path, columns, dialect=dialect)
     sound = write_table(records.accepted, f"{folder}/sound")

@@ -33,14 +33,14 @@ EXPORT_HEADINGS = {
 }
 EXPORT_FORMAT = {"sep": "\t", "encoding": "UTF-16LE"}
 
-_BLANK_HEADING = r"_c\d+"
+_BLANK_HEADING = r"_c\d+\Z"
 
 
 class CheckedRecords(NamedTuple):
     """The records of some files, each in one of three tables.
 
     `accepted` is typed. `rejected` lacks a mandatory cell, and has all its cells as text. `damaged`
-    could not be decoded: it is typed like `accepted` as far as that goes, and has `DAMAGE` besides.
+    is typed like `accepted` as far as that goes, and has `DAMAGE` besides.
     """
 
     accepted: DataFrame
@@ -67,12 +67,14 @@ def read_records(
 ) -> DataFrame:
     """Read files or folders with every cell as text, matching columns by each file's headings.
 
-    Cells come back exactly as written. One that is empty, or missing from a short record, is null,
-    and cells beyond the last heading are not read. Quoted cells may span lines. The file extension
-    and a byte-order mark do not matter, and neither do the size and number of the files.
+    Cells come back exactly as written. One that is empty, or missing from a short record, is null.
+    Quoted cells may span lines. The file extension and a byte-order mark do not matter, and neither
+    do the size and number of the files.
 
-    A cell that is not valid in the encoding is null too, and `DAMAGE` then holds its record byte
-    for byte. No other cell is affected, and no byte becomes a replacement character.
+    A cell that is not valid in the encoding is null too, unless the dialect's fallback can read it.
+    No other cell is affected, and no byte becomes a replacement character. `DAMAGE` holds such a
+    record byte for byte, and also one with a cell beyond the last heading, whose cells may have
+    shifted.
 
     Columns are named by `rename` of their headings, and only those that `keep` accepts are built.
     Every file must have the `required` ones.

@@ -8,6 +8,7 @@ undecodable byte can swallow the separator that follows it.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -33,10 +34,14 @@ class Records(NamedTuple):
 
     def column(self, place: int) -> pa.Array:
         """Each record's cell at a place; null if it is empty or the record is shorter."""
+        absent = ~self.has_content(place, place + 1)
+        return self.cells.take(pa.array(self.first_cell + place, mask=absent))
+
+    def has_content(self, first: int, end: int | np.ndarray) -> np.ndarray:
+        """Whether each record has anything in its cells from one place up to another."""
         edges = np.frombuffer(self.cells.buffers()[1], np.int32)
-        chosen = self.first_cell + np.minimum(place, self.n_cells - 1)
-        absent = (place >= self.n_cells) | (edges[chosen] == edges[chosen + 1])
-        return self.cells.take(pa.array(chosen, mask=absent))
+        low, high = (edges[self.first_cell + np.minimum(at, self.n_cells)] for at in (first, end))
+        return high > low
 
 
 def _is_break(units: np.ndarray) -> np.ndarray:
@@ -80,10 +85,14 @@ class _Quotes:
 
 @dataclass(frozen=True)
 class Dialect:
-    """A separator and an encoding: UTF-8, UTF-16LE, UTF-16BE or a one-byte extension of ASCII."""
+    """A separator and an encoding: UTF-8, UTF-16LE, UTF-16BE or a one-byte extension of ASCII.
+
+    `fallback` is the encoding in which stray cells are known to have been pasted, such as cp1252.
+    """
 
     sep: str = ","
     encoding: str = "UTF-8"
+    fallback: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.sep) != 1 or not self.sep.isascii() or self.sep in '"\n\r':
@@ -101,12 +110,12 @@ class Dialect:
         """What a file may begin with; nothing if the encoding has no such mark."""
         return "\N{BYTE ORDER MARK}".encode(self.encoding, "ignore")
 
-    def decoded(self, data: bytes) -> str | None:
-        """The text, or None if the bytes are not valid in this encoding."""
-        try:
-            return data.decode(self.encoding)
-        except UnicodeDecodeError:
-            return None
+    def decoded(self, data: bytes, lenient: bool = False) -> str | None:
+        """The text, or None if the bytes are not valid. If `lenient`, the fallback is tried too."""
+        for encoding in filter(None, (self.encoding, lenient and self.fallback)):
+            with suppress(UnicodeDecodeError):
+                return data.decode(encoding)
+        return None
 
     def line_starts(self, data: bytes) -> np.ndarray:
         """The offsets that follow a line break."""

@@ -21,16 +21,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from doseledger.files import is_compressed, open_at
 from doseledger.session import in_tasks
-from doseledger.sources.dialect import Dialect
+from doseledger.sources.dialect import Dialect, Records
 
-# Null for a sound record. For one that cannot be decoded: where it stands, the heading and bytes of
-# its first undecodable cell, and all its own bytes but for the line end.
+# Null for a sound record. For one that cannot be decoded, or has a cell beyond the last heading:
+# where it stands, which of the two it is, the first such cell, and all its bytes but the line end.
 DAMAGE = "_damage"
 
 _DAMAGE_TYPE = pa.struct(
     {
         "file": pa.string(),
         "offset": pa.int64(),
+        "reason": pa.string(),
         "heading": pa.string(),
         "cell": pa.binary(),
         "record": pa.binary(),
@@ -77,8 +78,8 @@ def _whole_lines(piece: ByteRange, dialect: Dialect) -> Iterator[tuple[int, byte
         while data := stream.read(size):
             if offset + len(held) == piece.start == 0:
                 offset = len(data) - len(data := data.removeprefix(dialect.byte_order_mark))
-            starts, held = (len(held) + dialect.line_starts(data)).tolist(), held + data
-            if starts:
+            starts, held = len(held) + dialect.line_starts(data), held + data
+            if len(starts):
                 first = 0 if at_line_start else starts[0]
                 yield offset + first, held[first : starts[-1]]
                 offset, held, at_line_start = offset + starts[-1], held[starts[-1] :], True
@@ -146,31 +147,50 @@ def _task_bytes(spark: SparkSession, sizes: Mapping[str, int], dialect: Dialect)
 
 
 def _damaged_row(record: bytes, dialect: Dialect, names: Sequence[str], origin: dict) -> dict:
-    raw_cells = dialect.split(record).cells.to_pylist()
-    cells = list(map(dialect.decoded, raw_cells))
-    place = cells.index(None)
-    heading = names[place] if place < len(names) else None
-    damage = origin | {"heading": heading, "cell": raw_cells[place], "record": record}
-    return {name: cell or None for name, cell in zip(names, cells)} | {DAMAGE: damage}
+    cells = dialect.split(record).cells.to_pylist()
+    undecodable = [place for place, cell in enumerate(cells) if dialect.decoded(cell) is None]
+    surplus = [place for place in range(len(names), len(cells)) if cells[place]]
+    place = (undecodable or surplus)[0]
+    damage = origin | {
+        "reason": "undecodable" if undecodable else "surplus_cell",
+        "heading": names[place] if place < len(names) else None,
+        "cell": cells[place],
+        "record": record,
+    }
+    texts = (dialect.decoded(cell, lenient=True) or None for cell in cells)
+    return dict(zip(names, texts)) | {DAMAGE: damage}
+
+
+def _sorted_out(
+    path: str, offset: int, block: bytes, dialect: Dialect, names: Sequence[str]
+) -> tuple[Records, list[dict]]:
+    """A block's sound records in UTF-8, and a row for each of the others."""
+    in_utf8 = Dialect(dialect.sep)
+    if (text := dialect.decoded(block)) is not None:
+        records = in_utf8.split(text.encode())
+        if not records.has_content(len(names), records.n_cells).any():
+            return records, []
+
+    sound, damaged, records = [], [], dialect.split(block)
+    too_long = records.has_content(len(names), records.n_cells)
+    for start, end, has_surplus in zip(records.start.tolist(), records.end.tolist(), too_long):
+        if has_surplus or (text := dialect.decoded(block[start:end])) is None:
+            origin = {"file": path, "offset": offset + start}
+            damaged.append(_damaged_row(block[start:end], dialect, names, origin))
+        else:
+            sound.append(text)
+    return in_utf8.split("\n".join(sound).encode()), damaged
 
 
 def _parsed(
     piece: ByteRange, dialect: Dialect, names: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for offset, block in _whole_records(piece, dialect):
-        if (text := dialect.decoded(block)) is None:
-            sound, damaged, records = [], [], dialect.split(block)
-            for start, end in zip(records.start.tolist(), records.end.tolist()):
-                if (record := dialect.decoded(block[start:end])) is not None:
-                    sound.append(record)
-                else:
-                    origin = {"file": piece.path, "offset": offset + start}
-                    damaged.append(_damaged_row(block[start:end], dialect, names, origin))
-            yield pa.RecordBatch.from_pylist(damaged, schema)
-            text = "\n".join(sound)
-        records = Dialect(dialect.sep).split(text.encode())
+        records, damaged = _sorted_out(piece.path, offset, block, dialect, names)
         cells = [records.column(names.index(name)).view(pa.string()) for name in schema.names[:-1]]
         yield pa.record_batch([*cells, pa.nulls(len(records.start), _DAMAGE_TYPE)], schema=schema)
+        if damaged:
+            yield pa.RecordBatch.from_pylist(damaged, schema)
 
 
 class DelimitedFiles:

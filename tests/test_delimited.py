@@ -100,6 +100,22 @@ def test_a_bad_byte_sets_its_own_record_aside_and_no_other(spark, tmp_path, conf
     )
 
 
+def test_a_fallback_reads_stray_cells_and_a_surplus_cell_is_damage_too(spark, tmp_path):
+    # Made up, and damaged on purpose.
+    lines = [b"name,note", "Côte,é,,".encode(), b"C\xf4te,\xc3\xa9", b"\x81,x", b"Korea, Rep.,y"]
+    (tmp_path / "kept.csv").write_bytes(b"\n".join(lines))
+    found = delimited.read_records(spark, str(tmp_path), Dialect(fallback="cp1252"))
+    assert_rows(
+        found.select("name", "note", f"{DAMAGE}.reason", f"{DAMAGE}.record"),
+        [
+            ("Côte", "é", None, None),
+            ("Côte", "é", "undecodable", lines[2]),
+            (None, "x", "undecodable", lines[3]),
+            ("Korea", " Rep.", "surplus_cell", lines[4]),
+        ],
+    )
+
+
 def test_half_a_surrogate_pair_and_half_a_code_unit_are_damage(spark, tmp_path):
     # Made up, and damaged on purpose.
     text = "ISO\tWEO Subject Code\tUnits\tEstimates Start After\t2024\n"
@@ -126,7 +142,7 @@ def test_damaged_income_records_are_stored_and_the_load_goes_on(spark, tmp_path,
     for name, amount in (("gni_current", "3"), ("gni_current_damaged", 2)):
         stored = pq.read_table(tmp_path / "rejected" / name)
         assert stored["current_gni_usd"].to_pylist() == [amount]
-    assert "1 records hold bytes that cannot be decoded" in caplog.text
+    assert "1 records have undecodable bytes" in caplog.text
 
 
 def test_compressed_empty_and_mounted_files_are_read(spark, tmp_path, configure):
