@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doseledger.jobs.ingest import fetches_within, report_errors
 from doseledger.operators.reshape import union_all
-from doseledger.schemas import quoted
+from doseledger.schemas import SchemaError, quoted
 from doseledger.scratch import materialize
 from doseledger.session import run_together
 from doseledger.sources.inference import MAX_COLUMNS, Field, field_kinds, fields_of, typed_records
@@ -30,7 +30,9 @@ _VALUE_OF_TYPE = {"integer": "number_value", "double": "number_value", "list": "
 
 def stored_fields(records: DataFrame) -> list[Field]:
     """The fields of a table that `ingest_inferred` has landed."""
-    noted = (column for column in records.schema if "path" in column.metadata)
+    noted = [column for column in records.schema if column.name not in _PLACE]
+    if not all("path" in column.metadata for column in noted):
+        raise SchemaError("this table was landed under a declared schema; use another folder")
     return [Field(each.metadata["path"], each.name, each.metadata["kinds"]) for each in noted]
 
 

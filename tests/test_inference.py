@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from doseledger.jobs.infer import inferred_cells, ingest_inferred, read_inferred, stored_fields
+from doseledger.jobs.ingest import ingest_tables
 from doseledger.schemas import SchemaError
 from doseledger.sources import landed, leaves
 from doseledger.sources.inference import flatten_records
@@ -102,3 +103,14 @@ def test_a_table_with_too_many_fields_is_refused_before_it_is_written(inputs, tm
     with pytest.raises(SchemaError, match="over 3 distinct fields"):
         ingest_inferred(pages, ["bop"], [2020], str(tmp_path), max_columns=3)
     assert not (tmp_path / "bop").exists()
+
+
+def test_years_landed_under_a_declared_schema_are_never_rewritten(inputs, tmp_path):
+    log = [*fetch(1, [{"NAME": "A"}]), *fetch(3, [{"NAME": "B"}], year=2021)]
+    pages = inputs(api_pages=log).api_pages
+    ingest_tables(pages, ["bop"], [2019], str(tmp_path))
+    ingest_tables(pages, ["bop"], [2020], str(tmp_path))
+    before = data_files(tmp_path / "bop")
+    with pytest.raises(SchemaError, match="declared schema"):
+        ingest_inferred(pages, ["bop"], [2021], str(tmp_path))
+    assert data_files(tmp_path / "bop") == before
