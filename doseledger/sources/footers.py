@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -60,9 +61,9 @@ def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]
     """
     if not paths:
         return []
-    parts = [path.rpartition("/") for path in paths]
+    parts = list(map(posixpath.split, paths))
     folders = {folder: files.located(spark, folder) for folder in {part[0] for part in parts}}
-    located = [f"{folders[folder]}/{name}" for folder, _, name in parts]
+    located = [f"{folders[folder]}/{name}" for folder, name in parts]
     n_tasks = max(spark.sparkContext.defaultParallelism, len(paths) // _MAX_PATHS_PER_TASK)
     rows = pa.table({"path": paths, "located": located})
     tasks = in_tasks(spark, rows, np.arange(len(paths)) % n_tasks)

@@ -37,7 +37,7 @@ _DAMAGE_TYPE = pa.struct(
         "record": pa.binary(),
     }
 )
-_SURVEY = pa.schema(
+_OUTLINE = pa.schema(
     {
         "path": pa.string(),
         "start": pa.int64(),
@@ -132,7 +132,7 @@ def _header(path: str, dialect: Dialect) -> dict:
     return {}
 
 
-def _surveyed(piece: ByteRange, dialect: Dialect) -> dict:
+def _outline_of(piece: ByteRange, dialect: Dialect) -> dict:
     """What the other ranges of a file need to know of this one. Nothing follows the last."""
     header = _header(piece.path, dialect) if piece.start == 0 else {}
     endings = _endings(piece, dialect) if piece.end != _FILE_END else [False, False]
@@ -204,7 +204,7 @@ class DelimitedFiles:
         self._spark, self._sizes, self._dialect = spark, sizes, dialect
         self._step = _task_bytes(spark, sizes, dialect)
         self.ranges: dict[tuple[str, ...], list[ByteRange]] = defaultdict(list)
-        for row in self._survey():
+        for row in self._outlines():
             if row["start"] == 0:
                 headings, header_end, inside = row["headings"], row["header_end"], False
             if headings and row["end"] > header_end:
@@ -226,21 +226,21 @@ class DelimitedFiles:
 
         return self._in_tasks(ranges).mapInArrow(parse_ranges, from_arrow_schema(schema))
 
-    def _survey(self) -> list[dict]:
+    def _outlines(self) -> list[dict]:
         """One row per range, in order: no more than Spark itself holds to plan a scan."""
         pieces, dialect = [], self._dialect
         for path, size in self._sizes.items():
             starts = [0] if is_compressed(path) else range(0, size, self._step)
             pieces += [ByteRange(path, *ends) for ends in zip(starts, [*starts[1:], _FILE_END])]
 
-        def survey_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def outline_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [_surveyed(ByteRange(**row), dialect) for row in batch.to_pylist()]
-                yield pa.RecordBatch.from_pylist(rows, _SURVEY)
+                rows = [_outline_of(ByteRange(**row), dialect) for row in batch.to_pylist()]
+                yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
         if not pieces:
             return []
-        found = self._in_tasks(pieces).mapInArrow(survey_ranges, from_arrow_schema(_SURVEY))
+        found = self._in_tasks(pieces).mapInArrow(outline_ranges, from_arrow_schema(_OUTLINE))
         return found.toArrow().sort_by([("path", "ascending"), ("start", "ascending")]).to_pylist()
 
     def _in_tasks(self, pieces: Sequence[ByteRange]) -> DataFrame:
