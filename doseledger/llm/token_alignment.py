@@ -3,7 +3,7 @@
 Tokens that share a byte belong to one *group*, and so a group ends wherever both tokenizers end a
 token. Each token points to the farthest-right token of the other tokenizer that it overlaps. These
 pointers lead to the end of the group, and replacing every pointer by its target's pointer halves
-the way there. A few such rounds over all tokens at once label even a very long group.
+the way there. A few such passes over all tokens at once label even a very long group.
 """
 
 from __future__ import annotations
