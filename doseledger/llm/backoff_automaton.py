@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
+from doseledger.llm.runs import sorting_order
 from doseledger.llm.texts import split_words, utf8
 
 # The token that ends a text. It is also the history of the next text's first word.
@@ -34,7 +35,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E37_79B9_7F4A_7C15)
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's rank among the distinct keys, and for each rank one place where it occurs."""
-    by_key = np.argsort(keys).astype(np.int32)
+    by_key = sorting_order(keys).astype(np.int32)
     keys = keys[by_key]
     is_first = np.ones(len(keys), bool)
     is_first[1:] = keys[1:] != keys[:-1]
@@ -90,10 +91,9 @@ class NgramTrie:
         self.level_ends.append(len(self))
         nodes[places] = first_node + ranks
 
-    @staticmethod
-    def label(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    def label(self, prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
         """One number for each pair of a node and a word after it, ordered as the nodes are."""
-        return prefixes.astype(np.int64) << 32 | words
+        return prefixes.astype(np.int64) * len(self._word_hashes) + words
 
     def longer_ngrams(self) -> Iterator[slice]:
         """The nodes of two words and more in portions, each after its prefixes and suffixes."""
@@ -126,6 +126,7 @@ class BackoffAutomaton:
         self, trie: NgramTrie, counts: np.ndarray, n_tokens: int, n_words: int, prior: float
     ):
         self._order, self._counts, self._prior = len(trie.level_ends), counts, prior
+        self._label = trie.label
         self._labels, self._failure_targets = trie.label(trie.prefix, trie.word), trie.suffix
         self._is_arc = (counts > 0) | (trie.prefix == _ROOT)
         self._probabilities = (counts + 0.5) / (n_tokens + 0.5 * (n_words + 1))
@@ -147,8 +148,10 @@ class BackoffAutomaton:
         """Move each state over its word, failing until an arc fits. Returns the weights passed."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
+            # Arcs are found much sooner in ascending order, which stays within the cache.
+            waiting = waiting[sorting_order(self._label(states[waiting], words[waiting]))]
             here = states[waiting]
-            labels = NgramTrie.label(here, words[waiting])
+            labels = self._label(here, words[waiting])
             arc = np.searchsorted(self._labels, labels).clip(max=len(self._labels) - 1)
             fits = (self._labels[arc] == labels) & self._is_arc[arc]
             failure = self._prior / (self._counts[here] + self._prior)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from doseledger.llm.backoff_automaton import BackoffAutomaton, NgramTrie
 from doseledger.llm.count_exchange import QUESTIONS, Answers, Butterfly, answered_totals, exchange
+from doseledger.llm.runs import sorting_order
 from doseledger.llm.texts import slices, whole_text
 from doseledger.scratch import materialize
 from doseledger.session import shuffle_partitions
@@ -77,14 +78,13 @@ def _keys(trie: NgramTrie) -> np.ndarray:
 
 def _sorted_counts(trie: NgramTrie) -> tuple[np.ndarray, np.ndarray]:
     keys = _keys(trie)
-    counts = trie.train_count[np.argsort(keys)]
-    keys.sort()
-    return keys, counts
+    in_order = sorting_order(keys)
+    return keys[in_order], trie.train_count[in_order]
 
 
 def _counts_by_node(trie: NgramTrie, answers: pa.Table) -> np.ndarray:
     """Match a block's answers, which come in the order of their keys, to its n-grams."""
-    unanswered, counts = np.argsort(_keys(trie)), np.empty(len(trie), np.int64)
+    unanswered, counts = sorting_order(_keys(trie)), np.empty(len(trie), np.int64)
     for answer in answered_totals(answers):
         counts[unanswered[: len(answer)]] = answer
         unanswered = unanswered[len(answer) :]

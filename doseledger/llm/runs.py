@@ -27,6 +27,24 @@ def run_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(edges_of(values)[edges])
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The places of some integers, none negative, in ascending order.
+
+    NumPy sorts values several times as fast as places, so each place rides in the low bits of its
+    key. If that pushes out bits of the key, the few places left in the wrong order are mended.
+    """
+    place_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    packed = keys.astype(np.uint64)
+    packed >>= lost_bits
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    packed &= (1 << place_bits) - 1
+    order = packed.view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if lost_bits else order
+
+
 def as_lists(values: np.ndarray | pa.Array, edges: np.ndarray) -> pa.ListArray:
     """The runs as an Arrow column of lists."""
     return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), values)
