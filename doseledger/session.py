@@ -26,6 +26,9 @@ SETTINGS = {
     "spark.sql.python.filterPushdown.enabled": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many short stages, which otherwise spend much of their time compiling the same code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _MAX_PARALLEL_JOBS = 8
@@ -55,6 +58,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(rows: DataFrame, *ranges_of: str) -> DataFrame:
+    """Deal out a table that is too small for its scan to fill the cores. Any other is not moved.
+
+    Spark splits files by their compressed size, which says little about the work of parsing the
+    texts in them. Rows that are close in the columns `ranges_of` stay together.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    least_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > (cores - 1) * least_split:
+        return rows
+    return rows.repartitionByRange(cores, *ranges_of) if ranges_of else rows.repartition(cores)
+
+
 def in_tasks(spark: SparkSession, work: pa.Table, task_of_row: np.ndarray) -> DataFrame:
     """A list of work, such as files to read, with one partition for each value of `task_of_row`."""
     tasks, numbers = np.unique(task_of_row, return_inverse=True)

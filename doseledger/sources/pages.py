@@ -19,6 +19,7 @@ from doseledger.operators.paths import hops_taken
 from doseledger.operators.reshape import union_all
 from doseledger.schemas import LANDED
 from doseledger.scratch import materialize
+from doseledger.session import on_all_cores
 
 FETCH = ["feed_id", "run_no", "source_table", "year"]
 PAGE = ["page_id", "run_no"]
@@ -137,7 +138,8 @@ class Fetches:
         # Where an offset was answered more than once, the earliest good page counts.
         good_page = F.when(F.isnotnull("size"), F.col("page_id"))
         self._offsets = materialize(
-            pages.select(*FETCH, F.col("skip_rows").alias("start"), "page_id", size)
+            on_all_cores(pages)
+            .select(*FETCH, F.col("skip_rows").alias("start"), "page_id", size)
             .groupBy(*FETCH, "start", "page_id", "size")
             .count()
             .groupBy(*FETCH, "start")
@@ -182,7 +184,8 @@ class Fetches:
 
         Those marked `repeated` are there more than once.
         """
-        return self._pages.join(self._landing.select(*PAGE, "repeated"), PAGE)
+        pages = on_all_cores(self._pages, "source_table", "year", "page_id")
+        return pages.join(self._landing.select(*PAGE, "repeated"), PAGE)
 
     def landing_pages(self) -> DataFrame:
         """The same pages, each once.
