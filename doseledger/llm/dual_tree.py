@@ -23,7 +23,7 @@ _PORTION = 1 << 20
 
 
 class SparseRows(NamedTuple):
-    """Vectors as runs of distinct coordinates with their values. No vector is empty."""
+    """Vectors as runs of distinct coordinates with their values."""
 
     edges: np.ndarray
     coordinates: np.ndarray
@@ -39,9 +39,15 @@ class SparseRows(NamedTuple):
         places = ranges(self.edges[rows], sizes)
         return SparseRows(edges_of(sizes), self.coordinates[places], self.values[places])
 
+    def renumbered(self, numbers: np.ndarray) -> SparseRows:
+        """The same vectors with a new number for each coordinate. Those given -1 are left out."""
+        coordinates = numbers[self.coordinates]
+        kept = coordinates >= 0
+        return SparseRows(edges_of(kept)[self.edges], coordinates[kept], self.values[kept])
+
 
 class MaximaTree:
-    """A tree by `levels`, from the vectors themselves up to a single root.
+    """A tree by `levels`, from the vectors themselves up to a single root. None may be empty.
 
     Vectors are sorted by min-hashes of their coordinates, so that similar ones share a node and
     its maxima stay close to them. `order` gives the original row of each.

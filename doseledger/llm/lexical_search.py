@@ -8,16 +8,17 @@ in df documents:
     m      = 100 - b_percent + (b_percent * n * N) div L
     score  = the sum over the item's terms of weight * ((10^9 * tf) div (1000 * tf + k1_tenths * m))
 
-One scan reduces every document to its counts of the items' terms. Tasks then walk a tree of the
-items against trees of their own documents, so documents are never shuffled. They do so in waves
-that each hold sixteen times the documents of the one before. The k-th scores reached so far prune
-the next wave in every task, and keep the rows that tasks pass on from growing with their number.
+One scan reduces every document to its counts of the items' terms. For each block of items, tasks
+then walk its tree against trees of their own documents, so documents are never shuffled. They do so
+in waves that each hold sixteen times the documents of the one before. The k-th scores reached so
+far prune the next wave in every task, and keep the rows that tasks pass on from growing with their
+number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,7 @@ from doseledger.llm.dual_tree import MaximaTree, Search, SparseRows
 from doseledger.llm.runs import as_lists, edges_of
 from doseledger.llm.sampling import uniform
 from doseledger.llm.texts import Analysis, alphanumeric_words, analysed, broadcast, whole_text
+from doseledger.operators.reshape import distinct_values
 from doseledger.scratch import materialize
 
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -73,6 +75,13 @@ def _term_counts(owners: np.ndarray, terms: np.ndarray, n_texts: int) -> SparseR
     return SparseRows(edges_of(sizes), keys.astype(np.int32), counts.astype(np.int32))
 
 
+def _places(few: pa.Array, many: pa.Array) -> np.ndarray:
+    """Where each of some distinct terms stands among many, or -1. Only the few are indexed."""
+    matches, places = pc.index_in(many, few), np.full(len(few), -1, np.int32)
+    places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+    return places
+
+
 def _document_vectors(docs: DataFrame, terms: pa.Array, doc_id: str, text: str) -> DataFrame:
     """Store each document's `n_terms` and its counts of the given terms, by `tier`.
 
@@ -85,7 +94,7 @@ def _document_vectors(docs: DataFrame, terms: pa.Array, doc_id: str, text: str)
 
         def analysis(texts: pa.Array) -> list:
             words = alphanumeric_words(texts)
-            numbers = pc.index_in(words.vocabulary, wanted).fill_null(-1).to_numpy()[words.ids]
+            numbers = _places(words.vocabulary, wanted)[words.ids]
             known = numbers >= 0
             edges, *counts = _term_counts(words.owner[known], numbers[known], len(texts))
             n_terms = np.bincount(words.owner, minlength=len(texts))
@@ -109,54 +118,88 @@ def _waves(tier_sizes: Mapping[int, int]) -> Iterator[Column]:
             tiers = []
 
 
-def _best_in_each_task(
-    vectors: DataFrame, items: MaximaTree, floors: np.ndarray, scoring: _Scoring, k: int
-) -> DataFrame:
-    load = broadcast(vectors.sparkSession, (items, k, floors))
-
-    def search_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        search = Search(*load())
-        for batch in batches:
-            sizes = pc.list_value_length(batch["terms"]).to_numpy()
-            flat = (batch[name].flatten().to_numpy() for name in ("terms", "counts"))
-            counts = SparseRows(edges_of(sizes), *flat)
-            ids, n_terms = batch["doc_id"].to_numpy(), batch["n_terms"].to_numpy()
-            tree_of_row = counts.edges[:-1] // _COUNTS_PER_TREE
-            for tree in np.unique(tree_of_row):
-                rows = np.flatnonzero(tree_of_row == tree)
-                search.offer(scoring.saturated(counts.take(rows), n_terms[rows]), ids[rows])
-        yield pa.record_batch(list(search.results()), ["item", "doc_id", "score"])
-
-    candidates = vectors.where("doc_id IS NOT NULL AND size(terms) > 0")
-    return candidates.mapInArrow(search_documents, _FOUND)
-
-
-def _rank_block(
-    docs: DataFrame, texts: pa.Array, k: int, bm25: Bm25, doc_id: str, text: str
-) -> DataFrame:
-    """The ranking for each of some texts, which all have terms. Its place among them is `item`."""
-    words = alphanumeric_words(texts)
-    vectors = _document_vectors(docs, words.vocabulary, doc_id, text).where("n_terms > 0")
-    tiers = vectors.groupBy("tier").agg(F.count("*"), F.sum("n_terms")).collect()
-    scoring = _Scoring(bm25, sum(tier[1] for tier in tiers), sum(tier[2] for tier in tiers))
-
-    # This is one row for each term of the block at most.
-    used = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    weights = np.zeros(len(words.vocabulary), np.int64)
-    weights[used["term"].to_numpy()] = list(map(scoring.weight, used["count"].to_pylist()))
-    counts = _term_counts(words.owner, words.ids, len(texts))
-    weighted = counts._replace(values=counts.values * weights[counts.coordinates])
-    items, floors = MaximaTree(weighted, len(weights)), np.zeros(len(texts), np.int64)
-
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
-    best = vectors.limit(0).selectExpr("0L AS item", "doc_id", "0L AS score", "0 AS rank")
-    for in_wave in _waves({tier: size for tier, size, _ in tiers}):
-        last = best.where(F.col("rank") == k).toArrow()
-        floors[last["item"].to_numpy()] = last["score"].to_numpy()
-        found = _best_in_each_task(vectors.where(in_wave), items, floors, scoring, k)
-        ranked = found.union(best.drop("rank")).withColumn("rank", rank)
-        best = materialize(ranked.where(F.col("rank") <= k))
-    return best
+class _Corpus:
+    """The documents as stored counts of some `terms`, with the statistics that scores need."""
+
+    def __init__(self, docs: DataFrame, terms: pa.Array, bm25: Bm25, doc_id: str, text: str):
+        vectors = _document_vectors(docs, terms, doc_id, text).where("n_terms > 0")
+        tiers = vectors.groupBy("tier").agg(F.count("*"), F.sum("n_terms")).collect()
+        self._terms, self._vectors = terms, vectors
+        self._tier_sizes = {tier: size for tier, size, _ in tiers}
+        self._scoring = _Scoring(bm25, sum(self._tier_sizes.values()), sum(n for *_, n in tiers))
+
+        # This is one row for each of the terms at most.
+        used = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+        self._weights = np.zeros(len(terms), np.int64)
+        weights = map(self._scoring.weight, used["count"].to_pylist())
+        self._weights[used["term"].to_numpy()] = list(weights)
+
+    def ranking(self, texts: pa.Array, k: int) -> DataFrame:
+        """The best documents for some texts made of the terms. A text's place is its `item`."""
+        words = alphanumeric_words(texts)
+        weights = self._weights[_places(words.vocabulary, self._terms)]
+        counts = _term_counts(words.owner, words.ids, len(texts))
+        weighted = counts._replace(values=counts.values * weights[counts.coordinates])
+        items, floors = MaximaTree(weighted, len(weights)), np.zeros(len(texts), np.int64)
+        coordinates = pc.index_in(self._terms, words.vocabulary).fill_null(-1).to_numpy()
+
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), "doc_id"))
+        best = self._vectors.limit(0).selectExpr("0L AS item", "doc_id", "0L AS score", "0 AS rank")
+        for in_wave in _waves(self._tier_sizes):
+            last = best.where(F.col("rank") == k).toArrow()
+            floors[last["item"].to_numpy()] = last["score"].to_numpy()
+            found = self._best_in_each_task(in_wave, coordinates, items, k, floors)
+            ranked = found.union(best.drop("rank")).withColumn("rank", rank)
+            best = materialize(ranked.where(F.col("rank") <= k))
+        return best
+
+    def _best_in_each_task(
+        self, wave: Column, coordinates: np.ndarray, items: MaximaTree, k: int, floors: np.ndarray
+    ) -> DataFrame:
+        """`coordinates` gives each term's number in the item tree, or -1 if it has none."""
+        load = broadcast(self._vectors.sparkSession, (coordinates, items, k, floors))
+        scoring = self._scoring
+
+        def search_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers, *start = load()
+            search = Search(*start)
+            for batch in batches:
+                sizes = pc.list_value_length(batch["terms"]).to_numpy()
+                flat = (batch[name].flatten().to_numpy() for name in ("terms", "counts"))
+                counts = SparseRows(edges_of(sizes), *flat).renumbered(numbers)
+                ids, n_terms = batch["doc_id"].to_numpy(), batch["n_terms"].to_numpy()
+                matching = np.flatnonzero(np.diff(counts.edges))
+                tree_of_row = counts.edges[matching] // _COUNTS_PER_TREE
+                for tree in np.unique(tree_of_row):
+                    rows = matching[tree_of_row == tree]
+                    search.offer(scoring.saturated(counts.take(rows), n_terms[rows]), ids[rows])
+            yield pa.record_batch(list(search.results()), ["item", "doc_id", "score"])
+
+        candidates = self._vectors.where(wave).where("doc_id IS NOT NULL AND size(terms) > 0")
+        return candidates.mapInArrow(search_documents, _FOUND)
+
+
+def _blocks(texts: DataFrame, k: int, block_bytes: int) -> list[DataFrame]:
+    """The items, stored in blocks that are dealt by hash. None is empty."""
+    # An item also takes room for its ranking in every task.
+    size = texts.agg(F.sum(F.octet_length("text") + 16 * k)).first()[0] or 1
+    block = F.pmod(F.xxhash64("item_id", "text"), math.ceil(size / block_bytes))
+    stored = materialize(texts.withColumn("block", block), "block")
+    return [stored.where(F.col("block") == number) for number in distinct_values(stored, "block")]
+
+
+def _scans(blocks: Iterable[DataFrame], most: int) -> Iterator[tuple[pa.Array, list[DataFrame]]]:
+    """Runs of blocks with their distinct terms, which are at `most` that many or one block's."""
+    terms, run = pa.array([], pa.large_string()), []
+    for block in blocks:
+        own = alphanumeric_words(block.toArrow()["text"].combine_chunks()).vocabulary
+        merged = pc.unique(pa.concat_arrays([terms, own]))
+        if run and len(merged) > most:
+            yield terms, run
+            merged, run = own, []
+        terms, run = merged, [*run, block]
+    if run:
+        yield terms, run
 
 
 def rank_documents(
@@ -166,6 +209,7 @@ def rank_documents(
     k: int = 10,
     bm25: Bm25 = Bm25(),
     block_bytes: int = 16 << 20,
+    terms_per_scan: int = 4_000_000,
     item_id: str = "item_id",
     item_text: str = "text",
     doc_id: str = "doc_id",
@@ -176,7 +220,8 @@ def rank_documents(
     Terms are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A term
     that an item repeats counts each time. Ranks start at 1, and equal scores go by ascending
     `doc_id`, which must be an integer. Items are broadcast in blocks of about `block_bytes` of
-    text, and each block reads the corpus once.
+    text. The blocks share one scan of the corpus, and a further one is needed only for every
+    `terms_per_scan` distinct terms of the items.
 
     Null and empty texts have no terms, and very long ones are read whole. Each row of `docs` is a
     document, repeated or not; one with a null id counts in the statistics but is not ranked. Each
@@ -186,17 +231,14 @@ def rank_documents(
     if k < 1 or bm25.k1_tenths < 0 or not 0 <= bm25.b_percent <= 100:
         raise ValueError("k must be positive, k1 not negative, and b between 0 and 100 percent")
     texts = items.select(F.col(item_id).alias("item_id"), whole_text(item_text).alias("text"))
-    texts = materialize(texts.where(F.col("text").rlike(_TERM)).distinct())
-    # An item also takes room for its ranking in every task.
-    size = texts.agg(F.sum(F.octet_length("text") + 16 * k)).first()[0] or 0
-    n_blocks = math.ceil(size / block_bytes)
+    blocks = _blocks(texts.where(F.col("text").rlike(_TERM)).distinct(), k, block_bytes)
 
     rankings = [texts.limit(0).selectExpr("item_id", "0 AS rank", "0L AS doc_id", "0L AS score")]
-    for number in range(n_blocks):
-        block = texts.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number).toArrow()
-        if len(block):
-            ranked = _rank_block(docs, block["text"].combine_chunks(), k, bm25, doc_id, text)
+    for terms, run in _scans(blocks, terms_per_scan):
+        corpus = _Corpus(docs, terms, bm25, doc_id, text)
+        for block in (each.toArrow() for each in run):
+            ranked = corpus.ranking(block["text"].combine_chunks(), k)
             ids = pa.table({"item": np.arange(len(block)), "item_id": block["item_id"]})
             named = ranked.join(docs.sparkSession.createDataFrame(ids), "item")
-            rankings.append(named.select(rankings[0].columns))
+            rankings.append(materialize(named.select(rankings[0].columns)))
     return reduce(DataFrame.union, rankings)

@@ -13,6 +13,7 @@ from doseledger.llm.lexical_search import Bm25, rank_documents
 from doseledger.llm.runs import edges_of
 from tests.comparison import assert_rows
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose
+from tests.plans import watch_plans
 
 ITEMS = "item_id string, text string"
 
@@ -81,6 +82,17 @@ def test_rankings_equal_brute_force_over_waves_and_blocks(table, monkeypatch, k,
     assert_rows(result, plain_ranking(docs, items, k, bm25.k1_tenths, bm25.b_percent))
 
 
+@pytest.mark.parametrize(("terms_per_scan", "n_scans"), [(1000, 1), (1, 3)])
+def test_blocks_share_a_scan_while_their_terms_fit(table, monkeypatch, terms_per_scan, n_scans):
+    docs = [(n, f"t{n % 12} " * (1 + n % 3) + f"other{n}") for n in range(40)]
+    items = [(f"item {n}", f"t{n} absent{n}") for n in range(12)]
+    plans, limits = [], {"k": 2, "block_bytes": 200, "terms_per_scan": terms_per_scan}
+    watch_plans(monkeypatch, plans.append)
+    result = rank_documents(table(DOCS, docs), table(ITEMS, items), **limits)
+    assert_rows(result, plain_ranking(docs, items, 2))
+    assert sum("analyse_texts" in plan for plan in plans) == n_scans
+
+
 def test_long_texts_repeats_null_ids_and_clashing_columns(table):
     docs = [(1, prose(1, 800_000) + " needle"), (2, "needle"), (2, "needle"), (None, "needle hay")]
     items = [("a", "needle"), ("a", "needle"), (None, "NEEDLE, needle!"), ("b", "hay")]
