@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from doseledger.schemas import TableSchema, ddl
+from doseledger.streaming.copies import thin_copies
 
 
 def watch_folder(
@@ -76,7 +77,11 @@ class StreamJob(ABC):
                 query.stop()
 
     def once(self, arrivals: DataFrame, ids: Sequence[str], time: str) -> DataFrame:
-        """The stream without repeats of a row, which share its `ids` and `time`."""
+        """The stream without repeats of a row, which share its `ids` and `time`.
+
+        Repeats are thinned where they are read, so a row sent without end floods no single task.
+        """
+        arrivals = thin_copies(arrivals, [*ids, time])
         if self._max_lateness:
             arrivals = arrivals.withWatermark(time, self._max_lateness)
         return arrivals.dropDuplicates([*ids, time])

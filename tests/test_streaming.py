@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from doseledger.schemas import ddl
 from doseledger.sources.versioned import KeyedTable
 from doseledger.streaming import pages
+from doseledger.streaming.copies import thin_copies
 from doseledger.streaming.editions import MacroEditions
 from doseledger.streaming.indicators import GovernmentShare, ZeroDoseTotals
 from doseledger.streaming.revisions import RevisionAlerts, RevisionSessions, SpendingUpsert
@@ -72,6 +73,27 @@ def test_pages_land_once_despite_repeats_and_a_crash(spark, folder, deliver, cra
     assert_rows(spark.read.parquet(f"{folder}/quarantine").select("body"), [("<html>",)])
 
 
+def test_a_frequent_key_leaves_its_task_once_and_no_key_is_lost(table, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    frequent = [(-1, at(0), "again"), (None, None, "no key")]
+    rows = [row for n in range(100) for row in (*frequent, (n, at(n), "once"))]
+    arrivals = table("id int, sent timestamp, body string", rows).coalesce(1)
+    assert_rows(thin_copies(arrivals, ["id", "sent"]), set(rows))
+    assert_rows(thin_copies(arrivals.where("id < -1"), ["id"]), [])
+
+
+def test_the_copies_of_a_request_are_dropped_before_the_shuffle(spark, folder, tmp_path):
+    job, inbox = pages.FetchHealth(spark, folder), tmp_path / "inbox"
+    inbox.mkdir()
+    rows = [page(0, 0, [])] * 25_000 + [page(1, 0, [])]
+    pq.write_table(arrow_table(ddl(job.source.columns), rows), inbox / "rows.parquet")
+    (query,) = job.start(job.watch(str(inbox)))
+    query.awaitTermination()
+    (state,) = (op for op in query.recentProgress[0].stateOperators if op.operatorName == "dedupe")
+    assert state.numRowsTotal == 2 and state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert_rows(job.result().select("n_requests"), [(2,)] * 4)
+
+
 def test_a_late_request_still_counts_in_its_four_windows(spark, folder, deliver):
     throttled = page(15, 0, None, status=429)
     deliver(
