@@ -35,9 +35,18 @@ def test_the_hops_taken_are_those_of_a_step_by_step_walk(table, stretch):
     assert_rows(hops_taken(hops, ["chain"], stretch).select("chain", "start"), expected)
 
 
-def test_a_stray_hop_at_the_greatest_offset_is_just_not_taken(table):
+@pytest.mark.parametrize("stretch", [2, 2**32])
+def test_a_stray_hop_at_the_greatest_offset_is_just_not_taken(table, stretch):
     hops = table("chain int, start bigint, end bigint", [(1, 0, 5), (1, 5), (1, 2**63 - 1)])
-    assert_rows(hops_taken(hops, ["chain"], 2**32), [(1, 0, 5, True), (1, 5, None, True)])
+    assert_rows(hops_taken(hops, ["chain"], stretch), [(1, 0, 5, True), (1, 5, None, True)])
+
+
+@pytest.mark.parametrize(("stretch", "is_cut_up"), [(200, False), (150, True)])
+def test_a_chain_is_cut_up_for_its_hops_and_not_for_its_offsets(table, stretch, is_cut_up):
+    rows = [(1, n * 100, (n + 1) * 100) for n in range(199)] + [(1, 19_900, None)]
+    taken = hops_taken(table("chain int, start bigint, end bigint", rows), ["chain"], stretch)
+    assert_rows(taken, [(*row, True) for row in rows])
+    assert bool(taken.inputFiles()) == is_cut_up
 
 
 def test_components_are_found_through_a_long_chain_and_around_a_hub(table):
