@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from doseledger.jobs.panels import store_indicator_panel
-from doseledger.jobs.publish import publish_documents, publish_reports, published_cells
+from doseledger.jobs.publish import publish_documents, publish_reports
 from doseledger.jobs.share_report import ShareReport
 from doseledger.plans import fiscal, health_budget, per_infant, protection, reports, sustainability
 from doseledger.plans.macro import fiscal_panel
@@ -18,9 +18,7 @@ PROPOSED_SETTINGS = reports.Settings("CENSUS", 102, 10, (0.25, 0.5, 0.75, 1))
 
 
 def _published(tables: Tables, report: reports.Report) -> DataFrame:
-    folder = scratch_path(tables.spark, "documents")
-    publish_documents(tables, folder, [report])
-    return published_cells(tables.spark, folder)
+    return publish_documents(tables, scratch_path(tables.spark, "documents"), [report])
 
 
 def _with_indicators(tables: Tables) -> Tables:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from doseledger.jobs import ingest, panels, rescue
 from doseledger.jobs.merges import ObservationStore, SpendingStore
 from doseledger.jobs.progress import Progress
-from doseledger.jobs.publish import publish_reports, published_cells
+from doseledger.jobs.publish import publish_documents, publish_reports, published_cells
 from doseledger.jobs.rebuild import rebuild
 from doseledger.jobs.share_report import ShareReport
 from doseledger.jobs.validate import validate_tables
@@ -328,6 +328,14 @@ def test_the_table_of_cells_equals_the_documents_and_keeps_other_metrics(spark,
     assert_rows(countries, [("fin_sus", "Land A", 25), ("bop", "Land A", None)])
 
 
+def test_publishing_documents_returns_their_cells_without_reading_them(spark, inputs, tmp_path):
+    rows = [spent("A", "TEV", 4), spent("A", "GEV", 1), spent("B", "TEV", 0), spent("B", "GEV", 1)]
+    chosen = [reports.GOVERNMENT_SHARE, reports.PROTECTION]
+    cells = publish_documents(inputs(spending=rows), str(tmp_path), chosen)
+    assert_rows(cells, rows_of(published_cells(spark, str(tmp_path))))
+    assert {path.rpartition(".")[2] for path in cells.inputFiles()} == {"parquet"}
+
+
 def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark, tmp_path):
     first = export(spark, [2028, 2029], [(code, "LP", "1", "1") for code in "ABC"])
     second = export(
