@@ -6,34 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doseledger.operators.groups import greatest_per_key
-from doseledger.operators.reshape import distinct_values
+from doseledger.operators.reshape import distinct_values, lengthen
 from doseledger.plans.editions import replace_series
-from doseledger.plans.macro import SERIES_KEY, series_values
+from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
 from doseledger.plans.revisions import FIGURE_KEY, has_figure_key
 from doseledger.schemas import MACRO_EXPORT
 from doseledger.sources.parquet import write_table
-from doseledger.sources.versioned import KeyedTable, YearlyTable
+from doseledger.sources.versioned import KeyedTable, WholeTable, YearlyTable
 
 
 class ObservationStore:
-    """The economic series, each as the newest edition that lists it has it."""
+    """The economic series, each as the newest edition that lists it has it.
+
+    A series is replaced whole, so it is stored as one row with a column per year. A merge then
+    joins each key once rather than once per year, and no task has to sort its rows into years.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = YearlyTable(spark, folder)
+        self._table = WholeTable(spark, folder)
 
     def merge(self, export: DataFrame, edition: int) -> None:
         """Take in an edition with any years and column order. Its series replace older ones."""
-        # Null values are stored too, so that a series without any still has its edition.
-        values = series_values(MACRO_EXPORT.check(export)).withColumn("edition", F.lit(edition))
+        # A series without any value is stored too, so that it still has its edition.
+        series = series_table(MACRO_EXPORT.check(export)).withColumn("edition", F.lit(edition))
         if self._table.exists():
             stored = self._table.read()
             newer = stored.where(F.col("edition") > edition)
-            values = replace_series(stored, values.join(newer, SERIES_KEY, "anti"))
-        self._table.overwrite(values)
+            series = replace_series(stored, series.join(newer, SERIES_KEY, "anti"))
+        self._table.overwrite(series)
 
     def read(self) -> DataFrame:
         """One row per series and year with a known value, and the `edition` it is from."""
-        return self._table.read().where("value IS NOT NULL")
+        stored = self._table.read()
+        values = lengthen(stored, [*SERIES_KEY, "edition"], year_columns(stored), "value")
+        return values.where("value IS NOT NULL").select(*SERIES_KEY, "year", "value", "edition")
 
 
 class SpendingStore:

@@ -79,6 +79,23 @@ class _CommittedTable(ABC):
         files.publish_text(self.spark, self._commits, _commit_name(self._version() + 1), commit)
 
 
+class WholeTable(_CommittedTable):
+    """A table that every update replaces whole, possibly with other columns."""
+
+    def read(self) -> DataFrame:
+        """The table as of its newest commit. Later updates do not disturb the result."""
+        head = self._head()
+        paths = (f"{self.folder}/{part}" for part in head["parts"])
+        return self.spark.read.schema(ddl(head["columns"])).parquet(*paths)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the table by `rows`, which may be made from it."""
+        self._commit(rows, [self._write(rows)])
+
+    def _in_force(self) -> Iterable[str]:
+        return self._head()["parts"]
+
+
 class YearlyTable(_CommittedTable):
     """A table stored by its `year` column, for merges that rewrite some years at a time."""
 

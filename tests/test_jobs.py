@@ -350,6 +350,19 @@ def test_an_edition_replaces_its_series_whole_and_an_older_one_never_does(spark,
     )
 
 
+def test_a_merge_joins_and_stores_one_row_per_series_and_survives_a_stop(spark, tmp_path):
+    years = range(2011, 2030)
+    first = export(spark, years, [(code, "LP", *["1"] * len(years)) for code in "ABC"])
+    store = ObservationStore(spark, str(tmp_path))
+    store.merge(first, 1)
+    with pytest.raises(Exception, match="stopped"):
+        store.merge(first.withColumn("y2029", F.raise_error("stopped").cast("string")), 2)
+    assert_rows(store.read().groupBy("edition").count(), [(1, 3 * len(years))])
+    store.merge(export(spark, [2030], [("A", "LP", "2")]), 2)
+    assert_rows(store.read().groupBy("edition").count(), [(1, 2 * len(years)), (2, 1)])
+    assert spark.read.parquet(*store.read().inputFiles()).count() == 3
+
+
 def test_revisions_merge_in_any_order_and_leave_other_years_untouched(spark, inputs, tmp_path):
     filed = [
         spent("A", "TEV", 1, updated_at=at(99)),
