@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from doseledger.plans.macro import filled_series
 from doseledger.session import on_all_cores
+from tests.builders import export
 from tests.comparison import assert_rows
 
 
@@ -18,3 +20,15 @@ def test_a_small_table_is_dealt_out_to_all_cores(spark, ranges_of):
 def test_a_table_that_fills_the_cores_is_not_moved(spark):
     rows = spark.range(10**12)
     assert on_all_cores(rows) is rows
+
+
+@pytest.mark.parametrize("series_per_core", [100, 400])
+def test_more_series_are_filled_in_more_tasks_not_in_larger_ones(
+    spark, monkeypatch, series_per_core
+):
+    monkeypatch.setattr("doseledger.session._SORTED_ROWS_PER_TASK", 300, raising=False)
+    n_series = series_per_core * spark.sparkContext.defaultParallelism
+    rows = [(f"C{n}", "LP", "1", "n/a", "3") for n in range(n_series)]
+    filled = filled_series(export(spark, [2020, 2021, 2022], rows))
+    assert max(n for _, n in filled.groupBy(F.spark_partition_id()).count().collect()) <= 450
+    assert_rows(filled.groupBy("interpolated").count(), [(n, n_series) for n in (1, 2, 3)])
