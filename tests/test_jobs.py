@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from doseledger.jobs import ingest, panels, rescue
@@ -298,6 +299,21 @@ def test_validation_stores_each_row_whole_under_its_first_fault(inputs, table, t
     )
 
 
+def test_validation_replaces_both_folders_without_a_write_that_sorts(inputs, tmp_path, monkeypatch):
+    write, partitioned = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        partitioned.extend(options["partitionBy"])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    for value, verdict in ((-1, "quarantined"), (1, "accepted")):
+        validate_tables(inputs(bop=[("A", 2020, value)]), str(tmp_path))
+        stored = pq.read_table(tmp_path / "bop").select(["bop", "validation"])
+        assert stored.to_pydict() == {"bop": [value], "validation": [verdict]}
+    assert not partitioned
+
+
 def test_nothing_is_published_or_validated_if_any_input_is_mistyped(inputs, table, tmp_path):
     tables = inputs().replacing(bop=table("name string, year int, bop string", []))
     for job in (publish_reports, validate_tables):
