@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from doseledger.models import breaks, decline_risk, forecast, imputation, peers, regions
 from doseledger.operators import gaussian
-from doseledger.plans import coverage
+from doseledger.plans import coverage, macro
 from doseledger.queries import sql
 from doseledger.sources.tables import Tables
+from tests.builders import export
 from tests.comparison import assert_rows, rows_of, run_sql
 
 MART = (
@@ -232,6 +233,16 @@ def test_only_lasting_shifts_are_breaks(table):
     ]
 
 
+def test_breaks_of_many_series_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("doseledger.session._SORTED_ROWS_PER_TASK", 1000, raising=False)
+    rows = [(f"C{n}", "LP", *["1"] * 5, *["1,000"] * 5) for n in range(2000)]
+    found = breaks.series_breaks(macro.series_values(export(spark, range(2011, 2021), rows)))
+    found = frame(found.select("country_code", "year", F.spark_partition_id().alias("task")))
+    assert sorted(found.country_code) == sorted(row[0] for row in rows)
+    assert set(found.year) == {2016}
+    assert found.task.value_counts().max() <= 150
+
+
 def test_approximate_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     rows = Tables(spark, data_dir).coverage
     groups = frame(rows).dropna(subset="percentage").groupby([*coverage.MEASUREMENT, "year"])
