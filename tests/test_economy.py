@@ -6,6 +6,7 @@ from doseledger.plans import editions, fiscal, macro
 from doseledger.schemas import SchemaError
 from tests.builders import INF, export, first_dose
 from tests.comparison import assert_rows, rows_of
+from tests.plans import plan_of, watch_plans
 
 
 def economy(code, year, deflator=100, per_head=1000, dollars=None):
@@ -43,6 +44,19 @@ def test_the_indicator_panel_keeps_both_sides_and_rounds_children_half_to_even(i
     )
 
 
+def test_the_fiscal_measures_are_computed_once_and_stored_before_any_join(inputs, monkeypatch):
+    tables = inputs(
+        macro_panel=[economy("A", year) for year in (2022, 2023, None)],
+        coverage=[first_dose("A", 50, 8)],
+    )
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    panel = fiscal.indicator_panel(tables.macro_panel, tables.coverage).toArrow()
+    (measured,) = [plan for plan in plans if "Window" in plan]
+    assert "Join" not in measured
+    assert_rows(panel.select(["year", "zerodose"]), [(2022, 4), (2023, None), (None, None)])
+
+
 def test_the_fiscal_band_goes_by_the_rounded_index(table):
     indices = table("lcu double", [(None,), (95,), (95.0004,), (95.001,), (105,), (105.001,)])
     bands = [band for (band,) in rows_of(indices.select(fiscal.fiscal_band("lcu")))]
