@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +57,12 @@ def decline_risk(mart: DataFrame, last_training_year: int = LAST_TRAINING_YEAR)
 
     n_past, n_declined = past.agg(F.count("*"), F.count_if("declined")).first()
     if 0 < n_declined < n_past:
-        scored = LogisticRegression(regParam=0.01, tol=1e-5).fit(past).transform(scored)
+        model = LogisticRegression(regParam=0.01, tol=1e-5).fit(past)
+        # The model holds its session, which cannot be sent to tasks once it has observed a metric.
+        weights = enumerate(model.coefficients.toArray().tolist())
+        margin = sum(F.col("x")[place] * weight for place, weight in weights) + model.intercept
         # The last digits depend on the order in which tasks finish.
-        risk = round_scaled(vector_to_array(F.col("probability"))[1], 6)
+        risk = round_scaled(1 / (1 + F.exp(-margin)), 6)
     else:
         risk = F.lit((n_declined + 1) / (n_past + 2))
     return scored.select(*COUNTRY_YEAR, "dtp3", "declined", risk.alias("risk"))

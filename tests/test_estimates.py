@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from doseledger.models import breaks, decline_risk, forecast, imputation, peers, regions
@@ -149,6 +150,14 @@ def test_risk_ranks_later_declines_well_and_never_sees_the_future(mart):
     assert_rows(blind.drop("declined"), rows_of(result.where("year = 2023").drop("declined")))
 
 
+def test_risk_is_scored_in_a_session_that_has_observed_a_metric(spark, mart):
+    seen = Observation()
+    spark.range(1).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 1}
+    risks = frame(decline_risk.decline_risk(mart)).risk
+    assert risks.between(0, 1).all() and risks.nunique() > 1
+
+
 def test_imputed_shares_are_accurate_and_ignore_the_countrys_own(mart):
     result = imputation.impute_government_share(mart)
     known = frame(result).dropna()
