@@ -13,6 +13,7 @@ from doseledger.jobs.panels import import_macro_export, store_indicator_panel
 from doseledger.jobs.progress import Progress
 from doseledger.jobs.publish import publish_reports, published_cells
 from doseledger.schemas import GNI_CONSTANT, GNI_CURRENT, LANDED
+from doseledger.session import run_together
 from doseledger.sources.tables import Tables
 from doseledger.vocabulary import LANDED_YEARS
 
@@ -54,10 +55,14 @@ def rebuild(
         "reports": lambda: publish_reports(stored("indicator_panel"), f"{folder}/reports"),
     }
     finished = progress.finished()
-    for name, run in stages.items():
+
+    def run(name: str) -> None:
         if name in finished:
             log.info("stage %s is already finished", name)
-            continue
-        run()
+            return
+        stages[name]()
         progress.finish(name)
+
+    for independent in (["ingest", "macro_panel"], ["indicator_panel"], ["reports"]):
+        run_together(spark, run, independent)
     return published_cells(spark, f"{folder}/reports/documents")

@@ -169,3 +169,19 @@ def test_the_infant_count_comes_from_the_latest_year_that_is_not_later(inputs):
     result = per_infant.per_infant_as_of(tables.spending, tables.populations)
     expected = [(2018, None, None), (2019, 2019, 25), (2021, 2019, 25)]
     assert_rows(result.select("year", "population_year", "per_infant"), expected)
+
+
+def test_only_the_reported_years_of_the_panel_are_summed_and_no_label_is_lost(inputs, tmp_path):
+    cells = [("A", 2012, 1), ("A", 2023, 2), ("B", 2012, 3)]
+    tables = inputs(
+        spending=[spent("A", "TEV", 1), spent("B", "TEV", 1)],
+        indicator_panel=[dict(zip(("country_code", "year", "usd"), cell)) for cell in cells],
+    )
+    tables.indicator_panel.write.parquet(str(tmp_path / "panel"))
+    stored = tables.spark.read.parquet(str(tmp_path / "panel"))
+    for year, values in ((2023, [2, None]), (2012, [1, 3])):
+        usd = F.when(F.col("year") == year, F.col("usd")).otherwise(F.raise_error("other year"))
+        guarded = tables.replacing(indicator_panel=stored.withColumn("usd", usd))
+        report = unnest_years(reports.CONSTANT_DOLLARS.series(guarded, [year]))
+        countries = report.where("level = 'country'").select("label", "value")
+        assert_rows(countries, list(zip(["Land A", "Land B"], values)))
