@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import round_scaled
-from doseledger.operators.reshape import lengthen, union_all
+from doseledger.operators.reshape import union_all
 from doseledger.plans.fiscal import fiscal_band, fiscal_measures
 from doseledger.plans.macro import SERIES_KEY, macro_panel, series_table, year_columns
 from doseledger.vocabulary import BASE_YEAR, COUNTRY_YEAR
@@ -26,10 +26,16 @@ def edition_diff(export: DataFrame, update: DataFrame) -> DataFrame:
 
 
 def series_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
-    """The same for two series tables."""
-    replaced = stored.join(reissued, SERIES_KEY, "semi")
-    before = lengthen(replaced, SERIES_KEY, year_columns(replaced), "old_value")
-    after = lengthen(reissued, SERIES_KEY, year_columns(reissued), "new_value")
+    """The same for two series tables, which are joined before they are split into years."""
+    years = year_columns(stored) | year_columns(reissued)
+
+    def values(series: DataFrame, name: str) -> DataFrame:
+        cells = (year if year in series.columns else "double(NULL)" for year in years)
+        return series.selectExpr(*SERIES_KEY, f"array({', '.join(cells)}) AS {name}")
+
+    both = values(reissued, "_new").join(values(stored, "_old"), SERIES_KEY, "left")
+    pairs = ", ".join(f"{year}, _old[{n}], _new[{n}]" for n, year in enumerate(years.values()))
+    by_year = F.expr(f"stack({len(years)}, {pairs})").alias("year", "old_value", "new_value")
     old, new = F.col("old_value"), F.col("new_value")
     tolerance = _RELATIVE_TOLERANCE * F.greatest(F.abs(old), F.abs(new))
     change = (
@@ -38,7 +44,7 @@ def series_diff(stored: DataFrame, reissued: DataFrame) -> DataFrame:
         .when(F.abs(new - old) > tolerance, "revised")
     )
     return (
-        before.join(after, [*SERIES_KEY, "year"], "full")
+        both.select(*SERIES_KEY, by_year)
         .withColumns({"change": change, "ratio": F.try_divide(new, old)})
         .where("change IS NOT NULL")
     )

@@ -16,7 +16,7 @@ from doseledger.jobs.publish import publish_documents, published_cells
 from doseledger.operators.comparators import unnest_years
 from doseledger.operators.reshape import union_all
 from doseledger.plans.editions import replace_series, series_diff
-from doseledger.plans.macro import SERIES_KEY, series_table, year_columns
+from doseledger.plans.macro import SERIES_KEY, is_year_column, series_table, year_columns
 from doseledger.plans.reports import CONSTANT_DOLLARS, cell_changes
 from doseledger.schemas import TableSchema, require_columns
 from doseledger.sources.delimited import read_export_records
@@ -69,7 +69,8 @@ class _EditionStream(StreamJob):
         """The keys and years of some files. Text keeps the `DAMAGE` of its records beside them."""
         texts = [files.literal(path) for path in paths if not path.endswith(".parquet")]
         exports = read_by_schema(self.spark, [path for path in paths if path.endswith(".parquet")])
-        exports += [read_export_records(self.spark, texts, list(_KEYS))] if texts else []
+        if texts:
+            exports.append(read_export_records(self.spark, texts, list(_KEYS), is_year_column))
         rows = union_all(require_columns(export, _KEYS, "edition") for export in exports)
         cells = [F.col(name).cast("string") for name in [*_KEYS, *year_columns(rows)]]
         return rows.select(*cells, *([DAMAGE] if texts else []))

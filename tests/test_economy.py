@@ -94,3 +94,19 @@ def test_an_edition_differs_by_values_and_not_by_formatting(spark):
             (2030, None, 4, "added", None),
         ],
     )
+
+
+def test_editions_are_joined_once_before_they_are_split_into_years(spark):
+    old = export(spark, [2028, 2029], [("A", "LP", "1", "2"), ("B", "LP", "1", "2")])
+    new = export(spark, [2029], [("A", "LP", "4"), ("C", "LP", "5")])
+    changes = editions.edition_diff(old, new)
+    plan = plan_of(changes)
+    assert plan.count("Join") == 1 and plan.index("Generate") < plan.index("Join")
+    assert_rows(
+        changes.drop("subject_code"),
+        [
+            ("A", 2028, 1, None, "removed", None),
+            ("A", 2029, 2, 4, "revised", 2),
+            ("C", 2029, None, 5, "added", None),
+        ],
+    )
