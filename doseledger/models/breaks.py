@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doseledger.functions.numbers import finite
@@ -29,6 +29,8 @@ def series_breaks(
     """
     series = Series(*SERIES_KEY)
     whole, in_order = series.whole, series.in_order
+    # The first window is ordered so that its sort serves all the others.
+    all_years = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier, later = in_order.rowsBetween(-span, -1), in_order.rowsBetween(0, span - 1)
     by_ratio, level, flat = F.col("by_ratio"), F.col("level"), F.col("flat")
     step = (level - F.lag(level).over(in_order)) / (F.col("year") - F.lag("year").over(in_order))
@@ -47,7 +49,7 @@ def series_breaks(
     deviation = F.median(F.abs(F.col("step") - F.col("drift"))).over(whole)
     judged = (
         values.where(finite("value").isNotNull())
-        .withColumn("by_ratio", F.min("value").over(whole) >= 0)
+        .withColumn("by_ratio", F.min("value").over(all_years) >= 0)
         .withColumn("level", F.when(by_ratio, F.ln("value")).otherwise(F.col("value")))
         .where(level.isNotNull())
         .withColumn("step", step)

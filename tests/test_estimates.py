@@ -252,6 +252,14 @@ def test_breaks_of_many_series_are_sought_in_tasks_of_bounded_size(spark, monkey
     assert found.task.value_counts().max() <= 150
 
 
+def test_the_search_for_breaks_sorts_its_rows_once(table):
+    rows = [("A", "LP", year, 1.0 if year < 2016 else -50.0) for year in range(2020, 2010, -1)]
+    values = table("country_code string, subject_code string, year int, value double", rows)
+    found = breaks.series_breaks(values)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert_rows(found.select("year", "kind", "shift"), [(2016, "difference", -51)])
+
+
 def test_approximate_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
     rows = Tables(spark, data_dir).coverage
     groups = frame(rows).dropna(subset="percentage").groupby([*coverage.MEASUREMENT, "year"])

@@ -1,9 +1,11 @@
 """Dealing work out to tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from doseledger.plans.macro import filled_series
+from doseledger.plans.macro import filled_series, series_values
 from doseledger.session import on_all_cores
 from tests.builders import export
 from tests.comparison import assert_rows
@@ -32,3 +34,34 @@ def test_more_series_are_filled_in_more_tasks_not_in_larger_ones(
     filled = filled_series(export(spark, [2020, 2021, 2022], rows))
     assert max(n for _, n in filled.groupBy(F.spark_partition_id()).count().collect()) <= 450
     assert_rows(filled.groupBy("interpolated").count(), [(n, n_series) for n in (1, 2, 3)])
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_more_series_are_averaged_in_more_tasks_whatever_the_shuffle_width(
+    spark, monkeypatch, configure, tasks_per_core
+):
+    monkeypatch.setattr("doseledger.session._SORTED_ROWS_PER_TASK", 30)
+    configure("spark.sql.shuffle.partitions", 1)
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = [(f"C{n}", "LP", "1", "n/a", "3") for n in range(10 * n_tasks)]
+    values = series_values(export(spark, [2020, 2021, 2022], rows))
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall("Exchange .*", plan)
+    assert shuffles and all(f", {n_tasks})" in shuffle for shuffle in shuffles)
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert_rows(values.groupBy("value").count(), [(value, len(rows)) for value in (1, None, 3)])
+
+
+@pytest.mark.parametrize("n_partitions", [1, 2, 5])
+def test_each_known_cell_weighs_the_same_however_a_series_is_partitioned(spark, n_partitions):
+    rows = [
+        ("A", "LP", "1", "n/a", "n/a"),
+        ("A", "LP", "2", "--", None),
+        ("A", "LP", "9", "1,000", "junk"),
+        ("B", "LP", "5", "", "7"),
+        (None, "LP", "1", "1", "1"),
+    ]
+    values = series_values(export(spark, [2020, 2021, 2022], rows).repartition(n_partitions))
+    means = {"A": [4, 500, None], "B": [5, None, 7]}
+    expected = [(code, "LP", *cell) for code in means for cell in enumerate(means[code], 2020)]
+    assert_rows(values, expected)
