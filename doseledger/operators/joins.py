Share scans between both rules in report_missing_key_impact

Symptom: report_missing_key_impact built each of its three reports twice from scratch, and read 27.6 million rows for 3.5 million rows of input.
Evidence: Populations was scanned four times and spending was paired once per rule; each look-up that matches nulls stored both of its sides and read them back three times.
Fix: Both versions of a report are now one plan that shares its common shuffles, infant counts and spending pairs are prepared once, and a look-up that matches nulls is a single join with the null rows salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2492 -> 2081 s, shuffle 5.71 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.42 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 580 -> 647 MB; at 6 GB of input CPU 8120 -> 6628 s, shuffle 34.84 -> 28.34 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 14.36 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2470 -> 1985 s, shuffle 5.47 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.44 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 503 -> 307 MB.

@@ -154,10 +154,23 @@ def join_repeating(
 def look_up(
     rows: DataFrame, unique: DataFrame, keys: Sequence[str], null_safe: Collection[str] = ()
 ) -> DataFrame:
-    """Left-join a table with one row per key. Nothing multiplies, so only nulls need splitting."""
-    if null_safe:
-        return join_in_tiles(rows, unique, keys, "left", null_safe=null_safe)
-    return rows.join(unique, list(keys), "left")
+    """Left-join a table with one row per key. Nothing multiplies, so only nulls need splitting.
+
+    Rows with a null in a `null_safe` key are salted, and their one partner goes to every salt.
+    """
+    if not null_safe:
+        return rows.join(unique, list(keys), "left")
+    has_null = reduce(or_, map(F.isnull, null_safe))
+    n_salts = F.when(has_null, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    partners = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    aliases = {key: f"_right_{key}" for key in (*keys, "_salt")}
+    same = [
+        F.equal_null(key, alias) if key in null_safe else F.col(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
+    joined = salted.join(partners.withColumnsRenamed(aliases), same, "left")
+    return joined.drop("_salt", *aliases.values())
 
 
 def uncounted(rows: DataFrame, run: int = _COPIES_PER_RUN) -> DataFrame:

@@ -112,6 +112,18 @@ def test_all_reports_together_read_spending_and_coverage_once(
     assert scanned.count("spending") == scanned.count("coverage") == 1
 
 
+def test_both_rules_for_missing_codes_are_compared_from_one_scan_of_populations(
+    spark, data_dir, configure, monkeypatch
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plans = []
+    watch_plans(monkeypatch, plans.append)
+    QUERIES["report_missing_key_impact"](spark, data_dir)
+    scanned = re.findall(r"sf0\.01/(\w+)\.parquet", "".join(plans))
+    assert scanned.count("spending") == scanned.count("populations") == 1
+    assert sum("finance.parquet" in plan for plan in plans) == 1
+
+
 def test_a_single_run_is_landed_straight_from_the_page_log(spark, data_dir, configure, monkeypatch):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plans = []

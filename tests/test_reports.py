@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doseledger import schemas
 from doseledger.operators.comparators import unnest_years
 from doseledger.plans import fiscal, health_budget, per_infant, reports, sustainability
-from doseledger.plans.report_review import settings_impact
+from doseledger.plans.report_review import missing_code_impact, settings_impact
 from tests.builders import INF, NAN, infants, spent
 from tests.comparison import assert_rows, rows_of
 from tests.plans import plan_of
@@ -89,6 +89,24 @@ def test_equal_settings_move_nothing(inputs):
     assert settings_impact(tables, reports.Settings()).isEmpty()
 
 
+def test_missing_codes_match_each_other_with_their_repeats_under_the_legacy_rule_only(inputs):
+    codes = {"A": (40, 10), "": (8, 4), None: (100, 70)}
+    spending = [spent(c, k, v) for c, pair in codes.items() for k, v in zip(("TEV", "GEV"), pair)]
+    tables = inputs(
+        spending=[*spending, spent(None, "GEV", 70), spent(None, None, None, nameworken=None)],
+        populations=[infants("A", 4), infants(None, 2), (None, 2020, None, None, None, 1)],
+        finance=[("A", 2020, "GGHED_GGE", 10), (None, 2020, "GGHED_GGE", 20)],
+        gni_current=[(None, 2020, 1)] * 3 + [(None, None, 1)],
+    )
+    moved = missing_code_impact(tables).where("year = 2020 AND change != 'same'")
+    cells = [("vaccine_spent", 10, 40, 50), ("gghed_gge", 10, 15, 20), ("fin_sus", 37.5, 53.75, 70)]
+    expected = []
+    for metric, strict, legacy, own in cells:
+        expected += [(metric, each, strict, legacy, "changed") for each in (AFRICA, "High Income")]
+        expected += [(metric, "Land None", None, own, "added")]
+    assert_rows(moved.drop("level", "year"), expected)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_country_crowded_on_both_sides_is_no_single_tasks_work(inputs):
     tables = inputs(

@@ -9,7 +9,7 @@ from doseledger.operators import comparators, groups, joins, reshape
 from doseledger.operators.series import Series
 from tests.builders import INF
 from tests.comparison import assert_rows, rows_of
-from tests.plans import plan_of
+from tests.plans import plan_of, watch_plans
 
 
 @pytest.fixture
@@ -74,6 +74,25 @@ def test_nulls_match_only_in_the_keys_that_are_named(table):
         assert_rows(joined.select("v").dropna(), zip(values))
 
 
+def test_a_look_up_matches_nulls_in_the_named_keys_without_storing_anything(table, monkeypatch):
+    keys = [(None, 2020), (None, 2020), (None, 2021), (None, None), ("", 2020), ("A", None)]
+    rows = table("code string, year int", keys)
+    partners = [(None, 2020, 1), (None, None, 2), ("", 2020, 3), ("A", None, 4), ("B", 2020, 5)]
+    unique, plans = table("code string, year int, v int", partners), []
+    watch_plans(monkeypatch, plans.append)
+    found = joins.look_up(rows, unique, ["code", "year"], ["code"])
+    assert not plans
+    assert_rows(found, [(*key, v) for key, v in zip(keys, [1, 1, None, None, 3, None])])
+    assert_rows(joins.look_up(rows, unique.limit(0), ["code", "year"], ["code"]).drop("v"), keys)
+
+
+def test_a_look_up_spreads_the_rows_of_a_null_key_over_tasks(table, as_on_a_cluster):
+    rows = table("k string, a int", [(None, n) for n in range(300)])
+    found = joins.look_up(rows, table("k string, b int", [(None, 7)]), ["k"], ["k"])
+    assert_rows(found, [(None, n, 7) for n in range(300)])
+    assert max(n for _, n in rows_of(found.groupBy(F.spark_partition_id()).count())) < 0.6 * 300
+
+
 def test_aligning_is_a_full_outer_join(table, right):
     unique = table("k string, a int", [("x", 1), ("y", 2), (None, 3)])
     assert_rows(joins.align(unique, right, ["k"]), rows_of(unique.join(right, "k", "full")))
