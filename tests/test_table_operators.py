@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doseledger.operators import comparators, groups, joins, reshape
 from doseledger.operators.series import Series
-from tests.builders import INF
+from tests.builders import INF, NAN
 from tests.comparison import assert_rows, rows_of
 from tests.plans import plan_of, watch_plans
 
@@ -137,6 +137,17 @@ def test_widening_averages_repeats_and_drops_empty_rows_before_filling(table):
     assert_rows(reshape.project_codes(sparse, {"LP": "lp", "GDP": "gdp"}, fill=0), rows_of(wide))
 
 
+def test_a_map_of_codes_is_averaged_before_its_first_shuffle_and_listed_after_its_last(table):
+    rows = [("a", "x", 1), ("a", "x", 1), ("a", "x", 4), ("a", "", INF), ("", "X", 5)]
+    rows += [("b", "x", None), ("b", "y", NAN), (None, "x", 1), ("c", None, 1)]
+    long = table("k string, code string, v double", rows)
+    sparse = reshape.widen(long, ["k"], "code", "v")
+    last, *earlier = sparse._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "partial_collect_list" in last and "partial_avg" in earlier[-1]
+    assert_rows(sparse, [("a", [("", INF), ("x", 2)]), ("", [("X", 5)])])
+    assert_rows(reshape.widen(long.limit(0), ["k"], "code", "v"), [])
+
+
 def test_lengthening_keeps_null_cells_and_widening_undoes_it(table):
     wide = table("k string, y1 double, y2 double", [("a", 1, None), ("b", 2, 3)])
     long = reshape.lengthen(wide, ["k"], {"y1": 1, "y2": 2}, "v")
