@@ -124,6 +124,24 @@ def test_both_rules_for_missing_codes_are_compared_from_one_scan_of_populations(
     assert sum("finance.parquet" in plan for plan in plans) == 1
 
 
+def test_two_settings_are_compared_from_one_scan_of_each_input(
+    spark, data_dir, configure, monkeypatch
+):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Without adaptive execution, the plan shows beforehand which shuffles are used twice.
+    configure("spark.sql.adaptive.enabled", False)
+    plans = []
+    monkeypatch.setattr(
+        "tests.plans.plan_of", lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    )
+    watch_plans(monkeypatch, plans.append)
+    QUERIES["report_settings_impact"](spark, data_dir)
+    scanned = re.findall(r"sf0\.01/(\w+)\.parquet", "".join(plans))
+    for name in ("spending", "populations", "finance", "gni_current", "gni_constant"):
+        assert scanned.count(name) == 1, name
+
+
 def test_a_single_run_is_landed_straight_from_the_page_log(spark, data_dir, configure, monkeypatch):
     configure("spark.sql.maxMetadataStringLength", 1000)
     plans = []

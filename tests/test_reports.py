@@ -89,6 +89,28 @@ def test_equal_settings_move_nothing(inputs):
     assert settings_impact(tables, reports.Settings()).isEmpty()
 
 
+def test_settings_move_bands_and_cells_with_repeats_and_missing_codes_counted(inputs):
+    pair = [spent(code, *each) for code in ("A", None) for each in (("TEV", 100), ("GEV", 22))]
+    census = ("A", 2020, "CENSUS", "BOTH", "SURVIVING_INFANT", 5)
+    tables = inputs(
+        spending=[*pair, spent("A", "GEV", 22), spent("B", "TEV", None, nameworken=None)],
+        populations=[infants("A", 4), census, census, ("A", 2020, None, None, None, 1)],
+        indicator_panel=[("A", 2024, 110), ("A", 2024, 110), ("A", 2025, None), (None, 2024, 1)],
+    )
+    proposed = reports.Settings("CENSUS", 102, 10, (0.25, 0.5, 0.75, 1), match_missing_codes=True)
+    moved = settings_impact(tables, proposed).where("level = 'band' OR label = 'Land A'")
+    assert_rows(
+        moved.drop("level"),
+        [
+            ("vaccine_spent", "Land A", 2020, 25, 20, "changed"),
+            ("fiscal_band", "5", 2024, 2, None, "removed"),
+            ("fiscal_band", "3", 2024, None, 2, "added"),
+            ("share_band", "2", 2020, 2, None, "removed"),
+            ("share_band", "1", 2020, None, 3, "added"),
+        ],
+    )
+
+
 def test_missing_codes_match_each_other_with_their_repeats_under_the_legacy_rule_only(inputs):
     codes = {"A": (40, 10), "": (8, 4), None: (100, 70)}
     spending = [spent(c, k, v) for c, pair in codes.items() for k, v in zip(("TEV", "GEV"), pair)]
